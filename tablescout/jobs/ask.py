@@ -1,6 +1,8 @@
 """Answering whole tables of questions from the store."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -11,11 +13,11 @@ from tablescout.operators.context import DEFAULT_INSTRUCTIONS, assemble_context,
 from tablescout.operators.crawls import latest_crawl
 from tablescout.operators.joins import union_all, unseen
 from tablescout.operators.payloads import is_accepted
-from tablescout.operators.questions import validate_questions
-from tablescout.schemas import BIGINT, INT, REFERENCE_FIELDS, STRING, TIMESTAMP, record
+from tablescout.operators.questions import DEFAULT_TOP_K, validate_questions
+from tablescout.schemas import ASK_REQUESTS, BIGINT, INT, REFERENCE_FIELDS, STRING, TIMESTAMP, record
 from tablescout.search.knn import knn_join
 from tablescout.search.space import euclidean
-from tablescout.session import checkpoint
+from tablescout.session import checkpoint, local_frame, work_folder
 from tablescout.sources import files
 from tablescout.sources.store import Contents, SearchStore
 from tablescout.sources.table_set import Table, TableSet
@@ -86,6 +88,17 @@ def _succeeded(attempts: DataFrame) -> DataFrame:
     return attempts.where(F.col("error").isNull()).drop("error")
 
 
+def ask_one(question: str, store: Contents, embedder: Embedder, answerer: Answerer, top_k: int = DEFAULT_TOP_K) -> Row:
+    """Answer a single question. The row holds its ``answer``, ``references`` and ``context``."""
+    spark, body = store.texts.sparkSession, json.dumps({"question": question, "top_k": top_k})
+    output = TableSet(spark, work_folder(spark, "answer"))
+    ask(local_frame(spark, [(1, None, body, None)], ASK_REQUESTS), store, answerer, output, embedder)
+    if reply := output.read(ANSWERS).first():
+        return reply
+    cause = output.read(REFUSED_REQUESTS).union(output.read(FAILED_REQUESTS)).first().reject_reason
+    raise ValueError(f"The question was not answered: {cause}")
+
+
 def catalog_to_answers(
     rows: DataFrame, requests: DataFrame, folder: str, embedder: Embedder, answerer: Answerer
 ) -> DataFrame:

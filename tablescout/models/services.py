@@ -41,13 +41,6 @@ class HttpModel:
     key_variable: str | None = None
     timeout_seconds: float = 120
 
-    @classmethod
-    def configured(cls, spark: SparkSession, role: str) -> "HttpModel | None":
-        """The endpoint in ``spark.tablescout.<role>.url``, ``.model`` and ``.keyVariable``, if one is set."""
-        prefix = f"spark.tablescout.{role}"
-        url = spark.conf.get(f"{prefix}.url", None)
-        return cls(url, spark.conf.get(f"{prefix}.model"), spark.conf.get(f"{prefix}.keyVariable", None)) if url else None
-
     def embed(self, texts: Sequence[str]) -> list[list[float]]:
         """The vectors in a response ``{"data": [{"index": ..., "embedding": ...}]}``."""
         results = json.loads(self._post(list(texts)))["data"]
@@ -98,17 +91,27 @@ def offline_answer(prompt: str) -> tuple[str, str]:
     return text, json.dumps({"text": text})
 
 
-def hosted_embedder(spark: SparkSession, dims: int = HOSTED_DIMS) -> HostedEmbedder:
-    """The session's embedding endpoint. Without one, a stand-in whose vectors are labelled ``offline-<dims>``."""
-    if endpoint := HttpModel.configured(spark, "embedding"):
+def _endpoint(spark: SparkSession, role: str, allow_offline: bool) -> HttpModel | None:
+    prefix = f"spark.tablescout.{role}"
+    if url := spark.conf.get(f"{prefix}.url", None):
+        return HttpModel(url, spark.conf.get(f"{prefix}.model"), spark.conf.get(f"{prefix}.keyVariable", None))
+    if not allow_offline:
+        raise RuntimeError(f"Set {prefix}.url and {prefix}.model to use a hosted model")
+    log.warning("%s.url is not set; using the offline stand-in", prefix)
+    return None
+
+
+def hosted_embedder(spark: SparkSession, dims: int = HOSTED_DIMS, allow_offline: bool = False) -> HostedEmbedder:
+    """The model in ``spark.tablescout.embedding.url``, ``.model`` and ``.keyVariable``.
+
+    With ``allow_offline``, a session without one gets a stand-in whose vectors are labelled ``offline-<dims>``.
+    """
+    if endpoint := _endpoint(spark, "embedding", allow_offline):
         return HostedEmbedder(endpoint.model, dims, endpoint.embed)
-    log.warning("spark.tablescout.embedding.url is not set; embedding with the offline stand-in")
     return HostedEmbedder(f"offline-{dims}", dims, partial(offline_vectors, dims=dims))
 
 
-def hosted_answerer(spark: SparkSession) -> HostedAnswerer:
-    """The session's answer endpoint or, without one, a stand-in."""
-    if endpoint := HttpModel.configured(spark, "answer"):
-        return HostedAnswerer(endpoint.answer)
-    log.warning("spark.tablescout.answer.url is not set; answering with the offline stand-in")
-    return HostedAnswerer(offline_answer)
+def hosted_answerer(spark: SparkSession, allow_offline: bool = False) -> HostedAnswerer:
+    """The model in ``spark.tablescout.answer.*`` or, if there is none and that is allowed, a stand-in."""
+    endpoint = _endpoint(spark, "answer", allow_offline)
+    return HostedAnswerer(endpoint.answer if endpoint else offline_answer)

@@ -71,9 +71,12 @@ def ask_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hosted_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the request log with the session's hosted model: per request, its answer or the call's error."""
-    output = new_output(spark, "answers")
-    ask.ask(read_table(spark, data_dir, "ask_requests"), read_contents(spark, data_dir), hosted_answerer(spark), output)
+    """Answer the request log with the session's hosted model: per request, its answer or the call's error.
+
+    A session without an endpoint makes a dry run with the offline stand-in.
+    """
+    output, answerer = new_output(spark, "answers"), hosted_answerer(spark, allow_offline=True)
+    ask.ask(read_table(spark, data_dir, "ask_requests"), read_contents(spark, data_dir), answerer, output)
     answers = output.read(ask.ANSWERS).select("request_id", "question", "reference_ids", "answer")
     return answers.unionByName(output.read(ask.FAILED_REQUESTS).select("request_id", "error"), allowMissingColumns=True)
 

@@ -57,9 +57,12 @@ def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hosted_model_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Embed every description with the session's hosted model: per text, what was written or why not."""
+    """Embed every description with the session's hosted model: per text, what was written or why not.
+
+    A session without an endpoint makes a dry run with the offline stand-in.
+    """
     output = new_output(spark, "vectors")
     texts = read_table(spark, data_dir, "object_texts")
-    reembed.embed_descriptions(texts, hosted_embedder(spark), output, HOSTED_TEXTS_PER_STEP)
+    reembed.embed_descriptions(texts, hosted_embedder(spark, allow_offline=True), output, HOSTED_TEXTS_PER_STEP)
     written = output.read(VECTORS).drop("embedding")
     return written.unionByName(output.read(reembed.FAILED_TEXTS), allowMissingColumns=True)

@@ -115,7 +115,7 @@ def load_store_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A local session without that setting makes a dry run against Derby inside its own process.
     """
-    database = Database.configured(spark)
+    database = Database.configured(spark, allow_embedded=True)
     load_store(read_contents(spark, data_dir), database)
     vectors = database.read(VECTORS_TABLE).withColumn("embedding", F.from_json("embedding", "array<float>"))
     return database.read(TEXTS_TABLE).join(vectors, "text_id", "left")

@@ -16,7 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tablescout.operators.crawls import DESCRIBE, DESCRIBE_EXTENDED
 from tablescout.operators.joins import union_all
@@ -49,7 +49,23 @@ def quoted(*parts: str) -> str:
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A SQL string. The dollar sign is written in octal, since Spark would substitute ``${name}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\044") + "'"
+
+
+def _create_statement(name: str, table: DocumentedTable, table_format: str, folder: str) -> str:
+    def commented(clause: str, comment: str | None) -> str:
+        return f"{clause} COMMENT {_literal(comment)}" if comment else clause
+
+    columns = (
+        commented(StructType().add(column.name, column.dataType).toDDL(), table.column_comments.get(column.name))
+        for column in table.rows.schema
+    )
+    statement = f"CREATE TABLE {name} ({', '.join(columns)}) USING {table_format} LOCATION {_literal(folder)}"
+    if table.properties:
+        pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in table.properties.items())
+        statement += f" TBLPROPERTIES ({', '.join(pairs)})"
+    return commented(statement, table.comment)
 
 
 def with_instants(rows: DataFrame) -> DataFrame:
@@ -76,22 +92,9 @@ def publish_tables(
     """
 
     def publish(table: DocumentedTable) -> None:
-        name, comments = quoted(catalog, namespace, table.name), table.column_comments
-        columns = StructType(
-            [
-                StructField(c.name, c.dataType, metadata={"comment": comments[c.name]} if c.name in comments else None)
-                for c in table.rows.schema
-            ]
-        )
-        folder = f"{location}/{table.name}-{uuid.uuid4().hex}"
-        clauses = [f"USING {table_format}", f"LOCATION {_literal(folder)}"]
-        if table.comment:
-            clauses.append(f"COMMENT {_literal(table.comment)}")
-        if table.properties:
-            pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in table.properties.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+        name = quoted(catalog, namespace, table.name)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) {' '.join(clauses)}")
+        spark.sql(_create_statement(name, table, table_format, f"{location}/{table.name}-{uuid.uuid4().hex}"))
         table.rows.write.insertInto(name)
 
     location = files.qualified(spark, location)

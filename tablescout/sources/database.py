@@ -27,6 +27,8 @@ TEXTS_TABLE = "object_texts"
 VECTORS_TABLE = "embeddings"
 TEXTS_PER_TRANSACTION = 200_000
 
+_SETTINGS = "spark.tablescout.database"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -49,19 +51,23 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> "Database":
+    def configured(cls, spark: SparkSession, allow_embedded: bool = False) -> "Database":
         """The database in ``spark.tablescout.database.url``, ``.user`` and ``.password``.
 
-        Without a URL, a local session gets a new embedded database, which only its own process can see.
+        With ``allow_embedded``, a local session without a URL gets an embedded one.
         """
-        settings = {key: spark.conf.get(f"spark.tablescout.database.{key}", None) for key in ("url", "user", "password")}
+        settings = {key: spark.conf.get(f"{_SETTINGS}.{key}", None) for key in ("url", "user", "password")}
         if url := settings.pop("url"):
             return cls(spark, url, {key: value for key, value in settings.items() if value is not None})
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.tablescout.database.url to a database that all executors can reach")
-        log.warning("spark.tablescout.database.url is not set; using an embedded database")
-        folder = urlparse(work_folder(spark, "database")).path
-        os.makedirs(folder)
+        if not allow_embedded or spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {_SETTINGS}.url to a database that all executors can reach")
+        log.warning("%s.url is not set; using an embedded database", _SETTINGS)
+        return cls.embedded(spark, urlparse(work_folder(spark, "database")).path)
+
+    @classmethod
+    def embedded(cls, spark: SparkSession, folder: str) -> "Database":
+        """A database in a local folder that only this session's own process can open, for dry runs."""
+        os.makedirs(folder, exist_ok=True)
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 

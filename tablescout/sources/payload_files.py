@@ -1,10 +1,12 @@
 """Payloads as JSON Lines files: bare documents from a harvest, or logged requests with their ids."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablescout.operators.payloads import build_payloads, parse_payloads
-from tablescout.schemas import INGEST_REQUESTS
+from tablescout.schemas import INGEST_REQUESTS, TIMESTAMP
 
+_DOCUMENTS = "body string, crawl_date date"
 # Spark's default format would cut times to milliseconds.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -16,7 +18,14 @@ def write_payloads(batched_items: DataFrame, path: str) -> None:
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     """The parsed documents of a folder that ``write_payloads`` filled, with their ``crawl_date``."""
-    return parse_payloads(spark.read.schema("body string, crawl_date date").text(path))
+    return parse_payloads(spark.read.schema(_DOCUMENTS).text(path))
+
+
+def read_payloads_as_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The same documents as ingest requests. Ids follow from the contents, so ingesting a folder twice is harmless."""
+    documents = spark.read.schema(_DOCUMENTS).text(path)
+    received_at = F.col("crawl_date").cast(TIMESTAMP).alias("received_at")
+    return documents.select(F.xxhash64("crawl_date", "body").alias("payload_id"), received_at, "body")
 
 
 def write_requests(requests: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablescout.session import work_folder
 from tablescout.sources import files
-from tablescout.streaming.runner import Runner, read_inbox
+from tablescout.streaming.runner import Runner, await_all, read_inbox
 
 
 def replay(rows: DataFrame, start: Callable[[DataFrame, Runner], Sequence[StreamingQuery]], deliveries: int = 3) -> None:
@@ -23,10 +23,4 @@ def replay(rows: DataFrame, start: Callable[[DataFrame, Runner], Sequence[Stream
     files.make_folder(spark, inbox)
     for delivery in files.list_names(spark, outbox):
         files.rename(spark, f"{outbox}/{delivery}", f"{inbox}/{delivery}")
-        queries = start(read_inbox(spark, inbox, rows.schema), Runner(f"{folder}/progress"))
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(start(read_inbox(spark, inbox, rows.schema), Runner(f"{folder}/progress")))

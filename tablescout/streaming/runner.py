@@ -4,7 +4,7 @@ No stream sets a watermark, because no row is ever too late. State therefore las
 small: ids and partial sums in RocksDB, never bodies.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -46,6 +46,16 @@ class Runner:
             return writer.option("checkpointLocation", f"{self.progress}/{name}").trigger(**trigger).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only that long."""
