@@ -43,7 +43,7 @@ OPTIONS = {
     "embedder": {"help": "the embedding model: hash[:DIMS], hosted[:DIMS] or learned:FOLDER"},
     "inbox": {"help": "a folder in which Parquet files arrive"},
     "index": {"help": "the folder of a vector index"},
-    "input_format": {"choices": ["parquet", "json", "harvested"], "help": "'harvested' reads what export-payloads wrote"},
+    "input_format": {"choices": ["parquet", "json", "harvested"], "help": "'harvested' reads exported payloads"},
     "interval": {"help": "keep running with this pause, such as '30 seconds'; without it, drain the inbox and stop"},
     "label": {"help": "the catalog name to record, if not the session's"},
     "lists": {"type": int, "help": "the number of lists"},
@@ -141,7 +141,8 @@ def _ingest(spark, *, requests, store, embedder="hash", input_format="parquet"):
 
 def _ingest_crawl(spark, *, crawl, store, embedder="hash", merge=False, run_id=None, strict=False):
     """Harvest each catalog's latest crawl straight into a store."""
-    model, rows = _embedder(spark, embedder), latest_crawl(_read(spark, crawl, schemas.DESCRIBE_ROWS))
+    model = _embedder(spark, embedder)
+    rows = latest_crawl(_read(spark, crawl, schemas.DESCRIBE_ROWS))
     target = SearchStore(spark, store, model.dims)
     if merge:
         ingest.upsert_harvest(rows, target, model, strict).groupBy("action").count().show()
@@ -158,7 +159,8 @@ def _question(spark, *, text, store, top_k=DEFAULT_TOP_K, embedder="hash", answe
 
 def _ask(spark, *, requests, store, output, embedder=None, answerer="first-line"):
     """Answer a log of requests. Without an embedder they must bring their embeddings."""
-    contents, model = SearchStore(spark, store).contents(), embedder and _embedder(spark, embedder)
+    contents = SearchStore(spark, store).contents()
+    model = embedder and _embedder(spark, embedder)
     rows = _read(spark, requests, schemas.ASK_REQUESTS)
     ask.ask(rows, contents, _answerer(spark, answerer), TableSet(spark, output), model)
 
@@ -176,9 +178,8 @@ def _export_prompts(spark, *, questions, store, output):
 
 
 def _reembed(spark, *, store, output, embedder):
-    """Embed every stored description with another model, resuming where an earlier run stopped."""
-    texts = SearchStore(spark, store).contents().texts
-    reembed.embed_descriptions(texts, _embedder(spark, embedder), TableSet(spark, output))
+    """Copy a store to OUTPUT/store with another model's vectors, resuming where an earlier run stopped."""
+    reembed.migrate_store(SearchStore(spark, store), _embedder(spark, embedder), output)
 
 
 def _merge_vectors(spark, *, results, store):
@@ -194,7 +195,8 @@ def _dedupe(spark, *, store):
 
 def _delete_dropped(spark, *, crawl, store):
     """Delete the texts and vectors of tables that have left their catalog."""
-    maintenance.delete_dropped_tables(latest_crawl(_read(spark, crawl, schemas.DESCRIBE_ROWS)), SearchStore(spark, store))
+    rows = latest_crawl(_read(spark, crawl, schemas.DESCRIBE_ROWS))
+    maintenance.delete_dropped_tables(rows, SearchStore(spark, store))
 
 
 def _backfill(spark, *, store, model):
@@ -203,9 +205,11 @@ def _backfill(spark, *, store, model):
 
 
 def _compact(spark, *, store):
-    """Rewrite a store's texts and vectors in one piece each."""
+    """Rewrite a store's texts and vectors in one piece each, and print the folders it no longer needs."""
+    tables = SearchStore(spark, store).tables
     for table in (TEXTS, VECTORS):
-        SearchStore(spark, store).tables.compact(table)
+        tables.compact(table)
+    print(*tables.unused_folders(), sep="\n")
 
 
 def _build_index(spark, *, store, index, lists=indexing.DEFAULT_LISTS, retrain=False):

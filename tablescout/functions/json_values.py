@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # No JSON number, literal, array or object starts with this letter.
 _TAG = "s"
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_LITERAL = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,10 +28,25 @@ def _tagged_fields(keys: Sequence[str]) -> str:
 
 def parse_body(body: Column | str, keys: Sequence[str]) -> Column:
     """The given keys of a body, to be read with ``member``; null unless it is one JSON object."""
+    return _parse(body, _tagged_fields(keys))
+
+
+def parse_objects(body: Column | str, array_key: str, keys: Sequence[str]) -> Column:
+    """The given keys of each element of the array under ``array_key``, to be read with ``member``.
+
+    An element that is no object is null. So is the result, unless the body is one object with such an array.
+    """
+    # One pass reads a body of the expected shape. Any other has to be taken apart level by level.
+    at_once = member(_parse(body, f"{_TAG}{array_key}: array<struct<{_tagged_fields(keys)}>>"), array_key)
+    elements = F.from_json(member(parse_body(body, [array_key]), array_key), "array<string>")
+    return F.coalesce(at_once, F.transform(elements, lambda element: _as_object(element, keys)))
+
+
+def _parse(body: Column | str, fields: str) -> Column:
     tagged = F.regexp_replace(body, _STRING_LITERAL, f'"{_TAG}$1')
     # A body cannot hold the untagged key "end", so reaching it proves that nothing trails the object.
     framed = F.concat(F.lit('{"parts": ['), tagged, F.lit(', {"end": true}]}'))
-    schema = f"struct<parts: array<struct<{_tagged_fields(keys)}, end: boolean>>, malformed: string>"
+    schema = f"struct<parts: array<struct<{fields}, end: boolean>>, malformed: string>"
 
     def only_object(frame: Column) -> Column:
         return F.when(frame["malformed"].isNull() & F.get(frame["parts"], 1)["end"], F.get(frame["parts"], 0))
@@ -55,11 +70,5 @@ def as_string(value: Column) -> Column:
     return F.when(is_string(value), F.substr(value, F.lit(2)))
 
 
-def as_array(value: Column) -> Column:
-    """The tagged elements of a tagged value, or null if it is no array."""
-    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
-
-
-def as_object(value: Column, keys: Sequence[str]) -> Column:
-    """The given keys of a tagged value, to be read with ``member``; null if it is no object."""
+def _as_object(value: Column, keys: Sequence[str]) -> Column:
     return F.when(value.startswith("{"), F.from_json(value, f"struct<{_tagged_fields(keys)}>"))

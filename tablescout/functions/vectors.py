@@ -18,6 +18,11 @@ def is_finite(vector: Column | str) -> Column:
     return all_numbers & (F.array_max(vector) < math.inf) & (F.array_min(vector) > -math.inf)
 
 
+def fingerprint(vector: Column | str = "embedding") -> Column:
+    """A 128-bit hash, by which equal vectors are grouped and joined far faster than by their elements."""
+    return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+
+
 def _total(terms: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 

@@ -9,10 +9,10 @@ from pyspark.sql.types import ArrayType
 from tablescout.jobs.ingest import append_harvest
 from tablescout.models.answering import Answerer, generate_answers
 from tablescout.models.embedding import Embedder, embed_texts
+from tablescout.operators.constraints import is_accepted
 from tablescout.operators.context import DEFAULT_INSTRUCTIONS, assemble_context, build_prompts, ranked_references
 from tablescout.operators.crawls import latest_crawl
 from tablescout.operators.joins import union_all, unseen
-from tablescout.operators.payloads import is_accepted
 from tablescout.operators.questions import DEFAULT_TOP_K, validate_questions
 from tablescout.schemas import ASK_REQUESTS, BIGINT, INT, REFERENCE_FIELDS, STRING, TIMESTAMP, record
 from tablescout.search.knn import knn_join
@@ -35,7 +35,9 @@ ANSWERS = Table(
         answer=STRING,
     ),
 )
-REFUSED_REQUESTS = Table("refused_requests", record(request_id=BIGINT, asked_at=TIMESTAMP, body=STRING, reject_reason=STRING))
+REFUSED_REQUESTS = Table(
+    "refused_requests", record(request_id=BIGINT, asked_at=TIMESTAMP, body=STRING, reject_reason=STRING)
+)
 # One row per attempt in which a model failed. Such a request is tried again when it is next passed in.
 FAILED_REQUESTS = Table("failed_requests", record(request_id=BIGINT, asked_at=TIMESTAMP, body=STRING, error=STRING))
 
@@ -62,14 +64,16 @@ def ask(
     embedded here and compared with that model's vectors only, at six decimals so that ties are
     stable. The answer model is called even for a question without references.
     """
-    settled = union_all(output.read(table).select("request_id") for table in (ANSWERS, REFUSED_REQUESTS))
-    checked = validate_questions(unseen(requests.drop("embedding") if embedder else requests, settled, "request_id").distinct())
+    settled = union_all(*(output.read(table).select("request_id") for table in (ANSWERS, REFUSED_REQUESTS)))
+    fresh = unseen(requests.drop("embedding") if embedder else requests, settled, "request_id")
+    checked = validate_questions(fresh.dropDuplicates(["request_id"]))
     if embedder is None:
         missing = F.when(F.col("embedding").isNull(), "no_embedding")
         checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", missing))
     checked = checkpoint(checked)
 
-    questions, attempts = checked.where(is_accepted()).withColumn("question_id", F.col("request_id")), []
+    questions = checked.where(is_accepted()).withColumn("question_id", F.col("request_id"))
+    attempts = []
     if embedder is None:
         contexts = retrieve_context(questions, store)
     else:
@@ -81,7 +85,7 @@ def ask(
     with output.transaction() as change:
         change.append(ANSWERS, _succeeded(attempts[-1]))
         change.append(REFUSED_REQUESTS, checked.where(~is_accepted()))
-        change.append(FAILED_REQUESTS, union_all(failures))
+        change.append(FAILED_REQUESTS, union_all(*failures))
 
 
 def _succeeded(attempts: DataFrame) -> DataFrame:
@@ -90,12 +94,13 @@ def _succeeded(attempts: DataFrame) -> DataFrame:
 
 def ask_one(question: str, store: Contents, embedder: Embedder, answerer: Answerer, top_k: int = DEFAULT_TOP_K) -> Row:
     """Answer a single question. The row holds its ``answer``, ``references`` and ``context``."""
-    spark, body = store.texts.sparkSession, json.dumps({"question": question, "top_k": top_k})
+    spark = store.texts.sparkSession
+    body = json.dumps({"question": question, "top_k": top_k})
     output = TableSet(spark, work_folder(spark, "answer"))
     ask(local_frame(spark, [(1, None, body, None)], ASK_REQUESTS), store, answerer, output, embedder)
     if reply := output.read(ANSWERS).first():
         return reply
-    cause = output.read(REFUSED_REQUESTS).union(output.read(FAILED_REQUESTS)).first().reject_reason
+    *_, cause = output.read(REFUSED_REQUESTS).first() or output.read(FAILED_REQUESTS).first()
     raise ValueError(f"The question was not answered: {cause}")
 
 
@@ -107,7 +112,8 @@ def catalog_to_answers(
     Run again on the same folder, it resumes: the harvest is stored once and no request is answered twice.
     """
     spark = rows.sparkSession
-    store, output = SearchStore(spark, f"{folder}/store", embedder.dims), TableSet(spark, f"{folder}/answers")
+    store = SearchStore(spark, f"{folder}/store", embedder.dims)
+    output = TableSet(spark, f"{folder}/answers")
     if not store.exists:
         append_harvest(latest_crawl(rows), store, embedder)
     ask(requests, store.contents(), answerer, output, embedder)

@@ -7,6 +7,7 @@ gave no items because they could not be described, with the cause.
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from tablescout.operators.crawls import skipped_tables
 from tablescout.operators.items import harvest_items
 from tablescout.operators.joins import lookup
-from tablescout.operators.numbering import BATCH_SIZE, assign_batches
-from tablescout.schemas import CRAWL_KEY, DATE, INT, ITEM_TYPES, SIGHTING_KEY, STRING, record
+from tablescout.operators.numbering import BATCH_SIZE, table_batches
+from tablescout.schemas import CRAWL_KEY, DATE, INT, ITEM_TYPES, SIGHTING_KEY, SIGHTING_TYPES, SKIPPED_TABLES, record
 from tablescout.session import checkpoint, run_together
 from tablescout.sources import files
 from tablescout.sources.catalog import scan_tables, snapshot_tables
@@ -25,22 +26,24 @@ log = logging.getLogger(__name__)
 
 ITEMS_SCHEMA = record(crawl_date=DATE, row_seq=INT, **ITEM_TYPES)
 # Each batch's number, under the name of its first table.
-BATCHES_SCHEMA = record(catalog=STRING, crawl_date=DATE, batch_no=INT, namespace=STRING, table_name=STRING)
+BATCHES_SCHEMA = record(**SIGHTING_TYPES, batch_no=INT)
 
 
-def _export(rows: DataFrame, output: str, write: Callable[[str], None]) -> None:
+def _export(rows: DataFrame, output: str, strict: bool, write_items: Callable[[DataFrame, str], None]) -> None:
     spark = rows.sparkSession
     if files.exists(spark, f"{output}/skipped"):
         log.warning("%s is already complete and is left as it is", output)
         return
     with files.publishing(spark, output) as draft:
-        run_together(spark, [lambda: write(draft), lambda: skipped_tables(rows).write.parquet(f"{draft}/skipped")])
+        skipped_tables(rows).write.parquet(f"{draft}/skipped")
+        skipped = spark.read.schema(SKIPPED_TABLES).parquet(f"{draft}/skipped")
+        write_items(harvest_items(rows, strict, skipped), draft)
     log.info("Harvest complete; skipped tables are listed in %s/skipped", output)
 
 
 def harvest_to_table(rows: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Write the items of the crawls in ``rows`` to ``output/items`` and return that table."""
-    _export(rows, output, lambda draft: harvest_items(rows, strict).write.parquet(f"{draft}/items"))
+    _export(rows, output, strict, lambda items, draft: items.write.parquet(f"{draft}/items"))
     return rows.sparkSession.read.schema(ITEMS_SCHEMA).parquet(f"{output}/items")
 
 
@@ -59,19 +62,24 @@ def harvest(
 def harvest_to_payloads(rows: DataFrame, output: str, batch_size: int = BATCH_SIZE, strict: bool = False) -> None:
     """Write the items as JSON payloads to ``output/payloads``, and the batches' numbers to ``output/batches``."""
 
-    def write(draft: str) -> None:
-        batched = assign_batches(checkpoint(harvest_items(rows, strict)), batch_size)
+    def write(items: DataFrame, draft: str) -> None:
+        items = checkpoint(items)
+        tables = table_batches(items, batch_size)
         first_table = F.min(F.struct("namespace", "table_name")).alias("first")
-        batches = batched.groupBy(*CRAWL_KEY, "batch_no").agg(first_table).select(*CRAWL_KEY, "batch_no", "first.*")
-        writes = [lambda: write_payloads(batched, f"{draft}/payloads"), lambda: batches.write.parquet(f"{draft}/batches")]
+        batches = tables.groupBy(*CRAWL_KEY, "batch_no").agg(first_table).select(*CRAWL_KEY, "first.*", "batch_no")
+        writes = [
+            partial(write_payloads, lookup(items, tables, SIGHTING_KEY), f"{draft}/payloads"),
+            partial(batches.write.parquet, f"{draft}/batches"),
+        ]
         run_together(rows.sparkSession, writes)
 
-    _export(rows, output, write)
+    _export(rows, output, strict, write)
 
 
 def payload_summary(spark: SparkSession, output: str) -> DataFrame:
     """One row per document that ``harvest_to_payloads`` wrote: its batch, its size and its range of tables."""
-    first, last = F.element_at("items", 1), F.element_at("items", -1)
+    first = F.element_at("items", 1)
+    last = F.element_at("items", -1)
     tables = F.array_distinct(F.arrays_zip("items.namespace", "items.table_name"))
     documents = read_payloads(spark, f"{output}/payloads").select(
         "crawl_date",

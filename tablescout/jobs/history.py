@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame
 
 from tablescout.operators.history import COLUMN_KEY, column_states, column_versions, merge_versions
 from tablescout.operators.joins import lookup
-from tablescout.schemas import DATE, INT, SIGHTING_KEY, STRING, record
+from tablescout.schemas import DATE, INT, SIGHTING_KEY, SIGHTING_TYPES, STRING, record
 from tablescout.session import checkpoint
 from tablescout.sources.table_set import Table, TableSet
 
 VERSIONS = Table(
     "versions",
-    record(**dict.fromkeys(COLUMN_KEY, STRING), version=INT, data_type=STRING, comment=STRING, valid_from=DATE, valid_to=DATE),
+    record(
+        **dict.fromkeys(COLUMN_KEY, STRING),
+        version=INT,
+        data_type=STRING,
+        comment=STRING,
+        valid_from=DATE,
+        valid_to=DATE,
+    ),
     key=(*COLUMN_KEY, "version"),
 )
-MERGED_SIGHTINGS = Table("merged_sightings", record(catalog=STRING, crawl_date=DATE, namespace=STRING, table_name=STRING))
+MERGED_SIGHTINGS = Table("merged_sightings", record(**SIGHTING_TYPES))
 
 
 def merge_crawls(rows: DataFrame, history: TableSet) -> None:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tablescout.functions.vectors import has_direction
 from tablescout.jobs.maintenance import REFUSED_RESULTS, latest_results
-from tablescout.operators.constraints import validate_results
-from tablescout.operators.payloads import is_accepted
+from tablescout.operators.constraints import is_accepted, validate_results
+from tablescout.operators.joins import narrow_to, union_all
 from tablescout.search.clustering import Centroids, assign_lists, k_means, refine_centroids
 from tablescout.search.space import Space
 from tablescout.session import checkpoint
@@ -15,7 +15,9 @@ from tablescout.sources.index import ENTRIES, VectorIndex
 DEFAULT_LISTS = 100
 
 
-def ivf_build(vectors: DataFrame, index: VectorIndex, lists: int = DEFAULT_LISTS, centroids: Centroids | None = None) -> None:
+def ivf_build(
+    vectors: DataFrame, index: VectorIndex, lists: int = DEFAULT_LISTS, centroids: Centroids | None = None
+) -> None:
     """File the vectors under the given centroids or under ``lists`` learned ones. An existing index stays."""
     if index.exists:
         return
@@ -50,7 +52,7 @@ def update_index(results: DataFrame, texts: DataFrame, index: VectorIndex, centr
     """
     checked = checkpoint(validate_results(results, texts, index.space.dims))
     stamp = F.struct("embedded_at", "result_id")
-    applied = index.tables.read(ENTRIES).where(F.col("result_id").isNotNull()).join(checked, "text_id", "left_semi")
+    applied = narrow_to(index.tables.read(ENTRIES).where(F.col("result_id").isNotNull()), checked, ["text_id"])
     newer = (
         latest_results(checked)
         .join(applied.select("text_id", stamp.alias("applied")), "text_id", "left")
@@ -59,5 +61,5 @@ def update_index(results: DataFrame, texts: DataFrame, index: VectorIndex, centr
     )
     filed = assign_lists(newer.where(has_direction()), centroids)
     with index.tables.transaction() as change:
-        change.upsert(ENTRIES, filed.unionByName(newer.where(~has_direction()), allowMissingColumns=True))
+        change.upsert(ENTRIES, union_all(filed, newer.where(~has_direction()), fill_missing=True))
         change.upsert(REFUSED_RESULTS, checked.where(~is_accepted()))

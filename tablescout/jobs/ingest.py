@@ -1,20 +1,20 @@
 """Getting items into the store: from request payloads or straight from a crawl."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescout import schemas
 from tablescout.models.embedding import Embedder, embed_texts
+from tablescout.operators.constraints import is_accepted
 from tablescout.operators.crawls import skipped_tables
 from tablescout.operators.items import harvest_items
-from tablescout.operators.joins import lookup, unseen
+from tablescout.operators.joins import lookup, union_all, unseen
 from tablescout.operators.numbering import assign_ids
-from tablescout.operators.payloads import accepted_count, accepted_items, is_accepted, parse_payloads, validate_items
-from tablescout.schemas import BIGINT, DATE, INGEST_REQUESTS, OBJECT_KEY, STRING, TABLE_KEY, TIMESTAMP, record
-from tablescout.session import checkpoint, run_together
-from tablescout.sources import files
+from tablescout.operators.payloads import accepted_count, accepted_items, parse_payloads
+from tablescout.schemas import BIGINT, INGEST_REQUESTS, OBJECT_KEY, STRING, TABLE_KEY, TIMESTAMP, record
+from tablescout.session import checkpoint, spread
 from tablescout.sources.store import SearchStore
 from tablescout.sources.table_set import Table
 
@@ -25,9 +25,7 @@ RECEIPTS = Table("receipts", record(payload_id=BIGINT, status=STRING, n_stored=B
 FAILED_PAYLOADS = Table(
     "failed_payloads", record(payload_id=BIGINT, received_at=TIMESTAMP, body=STRING, status=STRING, cause=STRING)
 )
-SKIPPED_TABLES = Table(
-    "skipped_tables", record(catalog=STRING, crawl_date=DATE, namespace=STRING, table_name=STRING, cause=STRING)
-)
+SKIPPED_TABLES = Table("skipped_tables", schemas.SKIPPED_TABLES)
 
 ARRIVAL_ORDER = ("received_at", "payload_id", "item_seq")
 HARVEST_ORDER = (*TABLE_KEY, "row_seq")
@@ -37,6 +35,10 @@ def _settled(store: SearchStore) -> DataFrame:
     return store.tables.read(RECEIPTS).where(F.col("status") != "rolled_back")
 
 
+def _embedded(texts: DataFrame, embedder: Embedder) -> DataFrame:
+    return embed_texts(texts, "description", embedder)
+
+
 def ingest(requests: DataFrame, store: SearchStore, embedder: Embedder) -> None:
     """Store the items of each valid payload under new ids, in order of arrival, each with a vector.
 
@@ -44,14 +46,16 @@ def ingest(requests: DataFrame, store: SearchStore, embedder: Embedder) -> None:
     if the model fails on one of its items. Receipts are published together with the texts, so a
     ``payload_id`` that comes again is skipped, unless it was rolled back.
     """
-    fresh = unseen(requests.select(*INGEST_REQUESTS.names), _settled(store), "payload_id").distinct()
+    fresh = unseen(requests.select(*INGEST_REQUESTS.names), _settled(store), "payload_id")
+    fresh = spread(fresh, "payload_id").distinct()
     payloads = checkpoint(parse_payloads(fresh).withColumn("body", F.when(~is_accepted(), F.col("body"))))
-    items = embed_texts(assign_ids(accepted_items(payloads), ARRIVAL_ORDER, store.last_id), "description", embedder)
+    items = _embedded(assign_ids(accepted_items(payloads), ARRIVAL_ORDER, store.last_id), embedder)
 
     failures = items.where(F.col("error").isNotNull()).groupBy("payload_id").agg(F.min("error").alias("cause"))
     stored = lookup(items, failures, ["payload_id"], "left_anti")
-    rejected = payloads.where(~is_accepted()).select(*INGEST_REQUESTS.names, F.lit("rejected"), "reject_reason")
-    rolled_back = fresh.join(failures, "payload_id").select(*INGEST_REQUESTS.names, F.lit("rolled_back"), "cause")
+    rejected = payloads.where(~is_accepted()).withColumnRenamed("reject_reason", "cause")
+    rejected = rejected.withColumn("status", F.lit("rejected"))
+    rolled_back = fresh.join(failures, "payload_id").withColumn("status", F.lit("rolled_back"))
     failed = F.col("cause").isNotNull()
     outcome = {
         "status": F.when(failed, "rolled_back").when(is_accepted(), "stored").otherwise("rejected"),
@@ -59,7 +63,7 @@ def ingest(requests: DataFrame, store: SearchStore, embedder: Embedder) -> None:
     }
     with store.appending(stored, stored) as change:
         change.append(RECEIPTS, payloads.join(failures, "payload_id", "left").withColumns(outcome))
-        change.append(FAILED_PAYLOADS, rejected.union(rolled_back).toDF(*FAILED_PAYLOADS.schema.names))
+        change.append(FAILED_PAYLOADS, union_all(rejected, rolled_back, fill_missing=True))
 
 
 def payloads_to_retry(store: SearchStore) -> DataFrame:
@@ -76,25 +80,6 @@ def ingest_outcomes(store: SearchStore) -> DataFrame:
     return statuses.join(held, "payload_id", "left").fillna(0, ["n_texts", "n_vectors"])
 
 
-def screen_payloads(requests: DataFrame, output: str) -> DataFrame:
-    """A dry run of ``ingest`` that returns every item with its ``reject_reason``.
-
-    It writes the new folder ``output`` with the ``accepted`` items, the ``refused`` ones, and in
-    ``quarantine`` the bodies that hold no item array.
-    """
-    spark, no_items = requests.sparkSession, F.col("items").isNull()
-    payloads = checkpoint(parse_payloads(requests.distinct()).withColumn("body", F.when(no_items, F.col("body"))))
-    items = validate_items(payloads).drop("received_at")
-    tables = {
-        "accepted": items.where(is_accepted()),
-        "refused": items.where(~is_accepted()),
-        "quarantine": payloads.where(no_items).select(*INGEST_REQUESTS.names, "reject_reason"),
-    }
-    with files.publishing(spark, output) as draft:
-        run_together(spark, (partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()))
-    return spark.read.schema(items.schema).parquet(f"{output}/accepted", f"{output}/refused")
-
-
 def append_harvest(
     crawl: DataFrame, store: SearchStore, embedder: Embedder, run_id: str | None = None, strict: bool = False
 ) -> None:
@@ -107,9 +92,10 @@ def append_harvest(
     if run_id in earlier_runs:
         log.info("Harvest %s is already in the store", run_id)
         return
-    items = embed_texts(assign_ids(harvest_items(crawl, strict), HARVEST_ORDER, store.last_id), "description", embedder)
+    skipped = checkpoint(skipped_tables(crawl))
+    items = _embedded(assign_ids(harvest_items(crawl, strict, skipped), HARVEST_ORDER, store.last_id), embedder)
     with store.appending(items, items) as change:
-        change.replace(SKIPPED_TABLES, skipped_tables(crawl))
+        change.replace(SKIPPED_TABLES, skipped)
         if run_id is not None:
             change.properties["harvest_runs"] = [*earlier_runs, run_id]
 
@@ -122,19 +108,22 @@ def upsert_harvest(crawl: DataFrame, store: SearchStore, embedder: Embedder, str
     """
     content = ("data_type", "description")
     first_item = F.min(F.struct("row_seq", *content, "source_ref"))
-    harvested = harvest_items(crawl, strict).groupBy(*OBJECT_KEY).agg(first_item.alias("item"))
+    skipped = checkpoint(skipped_tables(crawl))
+    harvested = harvest_items(crawl, strict, skipped).groupBy(*OBJECT_KEY).agg(first_item.alias("item"))
     stored = store.contents().texts.groupBy(*OBJECT_KEY).agg(F.max(F.struct("text_id", *content)).alias("old"))
 
     same_type, same_description = (F.col("item")[name].eqNullSafe(F.col("old")[name]) for name in content)
-    action = F.when(F.col("old").isNull(), "inserted").when(same_type & same_description, "unchanged").otherwise("updated")
+    action = (
+        F.when(F.col("old").isNull(), "inserted").when(same_type & same_description, "unchanged").otherwise("updated")
+    )
     matched = checkpoint(
         lookup(harvested, stored, OBJECT_KEY).select(
             *OBJECT_KEY, "item.*", "old.text_id", action.alias("action"), (~same_description).alias("needs_vector")
         )
     )
     is_new = F.col("action") == "inserted"
-    objects = matched.where(~is_new).unionByName(assign_ids(matched.where(is_new), HARVEST_ORDER, store.last_id))
-    vectors = embed_texts(objects.where("needs_vector"), "description", embedder)
+    objects = union_all(matched.where(~is_new), assign_ids(matched.where(is_new), HARVEST_ORDER, store.last_id))
+    vectors = _embedded(objects.where("needs_vector"), embedder)
     with store.upserting(vectors, objects.where(F.col("action") != "unchanged")) as change:
-        change.replace(SKIPPED_TABLES, skipped_tables(crawl))
+        change.replace(SKIPPED_TABLES, skipped)
     return objects.select("text_id", "action")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablescout.operators.constraints import validate_results
+from tablescout.operators.constraints import is_accepted, validate_results
+from tablescout.operators.crawls import DESCRIBE, DESCRIBE_EXTENDED
 from tablescout.operators.joins import lookup, top_per_group
-from tablescout.operators.payloads import is_accepted
 from tablescout.schemas import BIGINT, OBJECT_KEY, STAGED_VECTORS, STRING, TABLE_KEY, record
-from tablescout.operators.crawls import DESCRIBE, DESCRIBE_EXTENDED
 from tablescout.session import checkpoint
 from tablescout.sources.store import SearchStore
 from tablescout.sources.table_set import Table
@@ -36,7 +35,8 @@ def merge_results(results: DataFrame, store: SearchStore) -> DataFrame:
     with store.upserting(winners) as change:
         change.upsert(REFUSED_RESULTS, checked.where(~is_accepted()))
     replaced = before.vectors.select("text_id", F.lit("updated").alias("action"))
-    return winners.join(replaced, "text_id", "left").fillna({"action": "inserted"}).select("text_id", "action", "result_id")
+    actions = winners.join(replaced, "text_id", "left").fillna({"action": "inserted"})
+    return actions.select("text_id", "action", "result_id")
 
 
 def dedupe(store: SearchStore) -> DataFrame:
@@ -76,7 +76,8 @@ def backfill_vectors(store: SearchStore, model: str) -> DataFrame:
     donors = texts.where(F.col("model") == model).dropna(subset="description")
     donors = donors.groupBy("description").agg(F.min("text_id").alias("donor_id"))
     donated = contents.vectors.select(F.col("text_id").alias("donor_id"), "embedding")
-    lacking = texts.where(~F.col("model").eqNullSafe(model)).select("text_id", "description", F.col("model").alias("old_model"))
+    lacking = texts.where(~F.col("model").eqNullSafe(model))
+    lacking = lacking.select("text_id", "description", F.col("model").alias("old_model"))
     status = (
         F.when(F.col("description").isNull(), "no_description")
         .when(F.col("donor_id").isNotNull(), "copied")

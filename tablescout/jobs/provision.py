@@ -104,14 +104,10 @@ def provision_gold(
     table_format: str = "parquet",
 ) -> DataFrame:
     """Replace the five tables with every row of their ``sources``, and list the namespace."""
-    tables = [
-        DocumentedTable(
-            name,
-            with_instants(sources[table.source]).select([F.col(column).cast(kind) for column, kind, _ in table.columns]),
-            table.comment,
-            {column: comment for column, _, comment in table.columns},
-            GOLD_PROPERTIES,
-        )
-        for name, table in GOLD_TABLES.items()
-    ]
+    tables = []
+    for name, table in GOLD_TABLES.items():
+        columns = [F.col(column).cast(data_type) for column, data_type, _ in table.columns]
+        comments = {column: comment for column, _, comment in table.columns}
+        rows = with_instants(sources[table.source]).select(columns)
+        tables.append(DocumentedTable(name, rows, table.comment, comments, GOLD_PROPERTIES))
     return publish_tables(spark, catalog, namespace, location, tables, table_format)

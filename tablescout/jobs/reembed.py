@@ -10,7 +10,7 @@ from tablescout.models.embedding import Embedder, embed_texts
 from tablescout.operators.constraints import validate_vectors
 from tablescout.schemas import BIGINT, STRING, record
 from tablescout.session import work_folder
-from tablescout.sources.store import VECTORS, ConstraintError
+from tablescout.sources.store import VECTORS, ConstraintError, SearchStore
 from tablescout.sources.table_set import Table, TableSet
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,24 @@ def embed_descriptions(
         log.info("Embedded step %d of %d", number, len(steps))
 
 
+def migrate_store(source: SearchStore, embedder: Embedder, folder: str) -> SearchStore:
+    """Build ``folder/store``: the texts of ``source`` under their own ids, with vectors of another model.
+
+    Progress is kept in ``folder/vectors``. Running again adds the vectors that the model failed on before.
+    """
+    spark = source.tables.spark
+    texts = source.contents().texts
+    progress = TableSet(spark, f"{folder}/vectors")
+    target = SearchStore(spark, f"{folder}/store", embedder.dims)
+    embed_descriptions(target.contents().texts if target.exists else texts, embedder, progress)
+    if target.exists:
+        target.upsert(progress.read(VECTORS).join(target.contents().vectors, "text_id", "left_anti"))
+    else:
+        with target.appending(texts, progress.read(VECTORS)) as change:
+            change.properties["last_id"] = source.last_id
+    return target
+
+
 def _in_steps(due: DataFrame, n_steps: int) -> list[DataFrame]:
     """Split the texts so that equal descriptions share a step, and each step reads only its own files."""
     if n_steps <= 1:

@@ -39,7 +39,7 @@ def fit_type_model(columns: DataFrame, iterations: int = 15) -> PipelineModel |
         return None
     stages = [
         Normalizer(inputCol="vector", outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=iterations, regParam=1e-3, probabilityCol="", rawPredictionCol=""),
+        LogisticRegression(family="multinomial", maxIter=iterations, regParam=1e-3),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=kinds.labels),
     ]
     return Pipeline(stages=stages).fit(kinds.transform(examples))

@@ -1,15 +1,17 @@
 """Embedding models. Descriptions and questions must go through the same one to be comparable."""
 
+import hashlib
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.functions.text import or_empty, tokens
+from tablescout.operators.joins import union_all
 from tablescout.schemas import VECTOR
 from tablescout.search.matrices import to_vectors, unit_rows
 
@@ -30,6 +32,10 @@ def embed_texts(rows: DataFrame, text_column: str, embedder: Embedder) -> DataFr
     return embedder.embed(rows.drop("embedding"), text_column).withColumns(labels)
 
 
+def _token_hash(token: str) -> int:
+    return int(hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()[:8], 16)
+
+
 @dataclass(frozen=True)
 class HashingEmbedder:
     """Feature hashing (Weinberger et al., 2009): token counts by MD5 bucket, scaled to unit length.
@@ -49,16 +55,15 @@ class HashingEmbedder:
         """Add ``embedding``, and an ``error`` that is always null."""
         dims = self.dims
 
-        def bucket(token: Column) -> Column:
-            return (F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint") % dims).cast("int")
-
         # Spark has no scatter function, and counting with array lambdas costs dims steps per token.
         @F.arrow_udf(VECTOR)
-        def unit_counts(buckets: pa.Array) -> pa.Array:
-            cells = pc.list_parent_indices(buckets).to_numpy() * dims + buckets.flatten().to_numpy()
-            return to_vectors(unit_rows(np.bincount(cells, minlength=len(buckets) * dims).reshape(-1, dims)))
+        def unit_counts(token_lists: pa.Array) -> pa.Array:
+            encoded = token_lists.flatten().dictionary_encode()
+            buckets = np.array([_token_hash(token) % dims for token in encoded.dictionary.to_pylist()], np.int64)
+            cells = pc.list_parent_indices(token_lists).to_numpy() * dims + buckets[encoded.indices.to_numpy()]
+            return to_vectors(unit_rows(np.bincount(cells, minlength=len(token_lists) * dims).reshape(-1, dims)))
 
-        embedding = unit_counts(F.transform(tokens(or_empty(text_column)), bucket))
+        embedding = unit_counts(tokens(or_empty(text_column)))
         return rows.withColumns({"embedding": embedding, "error": F.lit(None).cast("string")})
 
 
@@ -74,4 +79,4 @@ class LengthLimited:
         length = F.char_length(or_empty(text_column))
         error = F.when(length == 0, "empty text").when(length > self._max_chars, "text too long")
         refused = rows.where(error.isNotNull()).withColumn("error", error)
-        return self._embedder.embed(rows.where(error.isNull()), text_column).unionByName(refused, allowMissingColumns=True)
+        return union_all(self._embedder.embed(rows.where(error.isNull()), text_column), refused, fill_missing=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout.schemas import VECTOR
-from tablescout.search.matrices import sum_over_batches, to_matrix, to_vectors
+from tablescout.search.matrices import reduce_batches, to_matrix, to_vectors
 
 _SAVED_SCHEMA = "element int, mean double, directions array<double>"
 
@@ -30,7 +30,7 @@ class Projection:
             with_ones = np.column_stack([to_matrix(batch["embedding"], dims), np.ones(batch.num_rows)])
             return with_ones.T @ with_ones
 
-        totals = sum_over_batches(vectors.select("embedding"), moments, (dims + 1, dims + 1))
+        totals = reduce_batches(vectors.select("embedding"), moments, (dims + 1, dims + 1))
         averages = totals / max(1.0, totals[-1, -1])
         mean = averages[-1, :-1]
         rising = np.linalg.eigh(averages[:-1, :-1] - np.outer(mean, mean)).eigenvectors

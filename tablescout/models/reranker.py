@@ -5,9 +5,8 @@ it has, and which question words go with which words of the name. The last lets
 Azerbaijani "hesab" asks for tables called "account".
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StandardScaler, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,49 +17,51 @@ from tablescout.operators.joins import lookup
 from tablescout.session import checkpoint
 
 _TABLE_OF_QUESTION = ("question_id", "table_name")
-_MEASURES = ["distance_gap", "log_rank", "log_hits", "has_table_item", "name_overlap"]
 _WORD_PAIR_BUCKETS = 1 << 14
+_EXAMPLES_PER_TASK = 200_000
 
 
 def _table_features(hits: DataFrame, questions: DataFrame) -> DataFrame:
-    """One row per question and table name among its hits."""
+    """One row of ``features`` per question and table name among its hits. All are of a similar scale."""
     tables = hits.groupBy(*_TABLE_OF_QUESTION).agg(
         F.min("distance").alias("distance"),
         F.log(F.min("rank")).alias("log_rank"),
         F.log(F.count("*")).alias("log_hits"),
-        F.bool_or(is_table()).cast("double").alias("has_table_item"),
+        F.bool_or(is_table()).alias("has_table_item"),
     )
     asked = questions.select("question_id", F.array_distinct(tokens("question")).alias("asked"))
-    named = F.array_distinct(tokens(or_empty("table_name")))
+    tables = tables.join(asked, "question_id").withColumn("named", F.array_distinct(tokens(or_empty("table_name"))))
+
+    nearest, farthest = (extreme("distance").over(Window.partitionBy("question_id")) for extreme in (F.min, F.max))
     word_pairs = F.transform("named", lambda name: F.transform("asked", lambda word: F.concat_ws(" ", word, name)))
-    features = {
-        "distance_gap": F.col("distance") - F.min("distance").over(Window.partitionBy("question_id")),
-        "name_overlap": F.size(F.array_intersect("asked", "named")) / F.greatest(F.size("named"), F.lit(1)),
-        "word_pairs": F.flatten(word_pairs),
-    }
-    return tables.join(asked, "question_id").withColumn("named", named).withColumns(features)
+    tables = tables.withColumns(
+        {
+            "distance_gap": F.coalesce(F.try_divide(F.col("distance") - nearest, farthest - nearest), F.lit(0.0)),
+            "name_overlap": F.size(F.array_intersect("asked", "named")) / F.greatest(F.size("named"), F.lit(1)),
+            "word_pairs": F.flatten(word_pairs),
+        }
+    )
+    hashing = HashingTF(inputCol="word_pairs", outputCol="pair_buckets", numFeatures=_WORD_PAIR_BUCKETS, binary=True)
+    inputs = ["distance_gap", "log_rank", "log_hits", "has_table_item", "name_overlap", "pair_buckets"]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(hashing.transform(tables))
 
 
-def fit_reranker(hits: DataFrame, labelled: DataFrame, iterations: int = 25) -> PipelineModel | None:
+def fit_reranker(hits: DataFrame, labelled: DataFrame, iterations: int = 15) -> LogisticRegressionModel | None:
     """Train on the described hits of questions with a ``wanted_table``; None if no hit is of a wanted table."""
     label = (F.col("table_name") == F.col("wanted_table")).eqNullSafe(True).cast("double")
     tables = _table_features(hits, labelled).join(labelled.select("question_id", "wanted_table"), "question_id")
     # A question whose table is not among its hits says nothing about their order.
     tables = tables.withColumns({"label": label, "has_answer": F.max(label).over(Window.partitionBy("question_id"))})
-    examples = checkpoint(tables.where(F.col("has_answer") > 0).select(*_MEASURES, "word_pairs", "label"))
-    if examples.isEmpty():
+    examples = tables.where(F.col("has_answer") > 0).select("features", "label")
+    # The assembler names every bucket in the column's metadata, which each job would have to ship.
+    examples = checkpoint(examples.withMetadata("features", {}))
+    if not (n_examples := examples.count()):
         return None
-    stages = [
-        VectorAssembler(inputCols=_MEASURES, outputCol="measures"),
-        StandardScaler(inputCol="measures", outputCol="scaled", withMean=True),
-        HashingTF(inputCol="word_pairs", outputCol="pair_buckets", numFeatures=_WORD_PAIR_BUCKETS, binary=True),
-        VectorAssembler(inputCols=["scaled", "pair_buckets"], outputCol="features"),
-        LogisticRegression(family="binomial", maxIter=iterations, regParam=5e-4, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    learner = LogisticRegression(family="binomial", maxIter=iterations, regParam=5e-4, standardization=False)
+    return learner.fit(examples.coalesce(1 + n_examples // _EXAMPLES_PER_TASK))
 
 
-def rerank_hits(hits: DataFrame, questions: DataFrame, model: PipelineModel | None) -> DataFrame:
+def rerank_hits(hits: DataFrame, questions: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """Add ``score`` and ``new_rank`` to described hits. Without a model the order stays.
 
     A table's best hit scores the table's probability and each further hit one less, so every

@@ -47,7 +47,7 @@ class HttpModel:
         return [result["embedding"] for result in sorted(results, key=lambda result: result["index"])]
 
     def answer(self, prompt: str) -> tuple[str, str]:
-        """The text in a response ``{"output": [{"content": [{"type": "output_text", "text": ...}]}]}``, and the response."""
+        """The ``output_text`` parts of a response ``{"output": [{"content": [...]}]}``, and the raw response."""
         raw = self._post(prompt)
         parts = (part for message in json.loads(raw).get("output") or [] for part in message.get("content") or [])
         return "".join(part["text"] for part in parts if part.get("type") == "output_text"), raw

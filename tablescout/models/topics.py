@@ -28,7 +28,8 @@ class Topics:
     @classmethod
     def load(cls, spark: SparkSession, path: str, dims: int) -> "Topics":
         """Saved topics: one row each."""
-        table, space = spark.read.schema(_SAVED_SCHEMA).parquet(path).toArrow().sort_by("topic_id"), euclidean(dims)
+        table = spark.read.schema(_SAVED_SCHEMA).parquet(path).toArrow().sort_by("topic_id")
+        space = euclidean(dims)
         anchors, centres = (
             Centroids(space, table["topic_id"].to_numpy(), space.matrix(table[name])) for name in ("anchor", "centre")
         )
@@ -46,7 +47,8 @@ class Topics:
 
     def assign(self, questions: DataFrame) -> DataFrame:
         """Each question's ``topic_id``, that topic's size when it was learned, and its ``distance`` to the centre."""
-        clustering, space = self.clustering, self.clustering.centroids.space
+        clustering = self.clustering
+        space = self.clustering.centroids.space
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

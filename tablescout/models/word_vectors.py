@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablescout.functions.text import or_empty, tokens
 from tablescout.schemas import VECTOR
-from tablescout.search.matrices import sum_over_batches, to_matrix, to_vectors, unit_rows
+from tablescout.search.matrices import reduce_batches, to_matrix, to_vectors, unit_rows
 from tablescout.session import checkpoint
 
 _SAVED_SCHEMA = "model string, dims int, word string, vector array<double>"
@@ -67,7 +67,7 @@ class WordVectorEmbedder:
                 totals[used, size:] += features.T @ unit_rows(to_matrix(part["embedding"], dims))
             return totals
 
-        totals = sum_over_batches(examples, normal_equations, (size, size + dims))
+        totals = reduce_batches(examples, normal_equations, (size, size + dims))
         return cls(model, vocabulary, np.linalg.solve(totals[:, :size] + ridge * np.eye(size), totals[:, size:]))
 
     @classmethod
@@ -81,12 +81,14 @@ class WordVectorEmbedder:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write it to a new folder."""
-        words = spark.createDataFrame(pa.table({"word": self.vocabulary, "vector": to_vectors(self.vectors, np.float64)}))
+        table = pa.table({"word": self.vocabulary, "vector": to_vectors(self.vectors, np.float64)})
+        words = spark.createDataFrame(table)
         words.withColumns({"model": F.lit(self.model), "dims": F.lit(self.dims)}).write.parquet(path)
 
     def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add ``embedding``, and an ``error`` that is always null."""
-        vocabulary, elements = self.vocabulary, np.ascontiguousarray(self.vectors.T)
+        vocabulary = self.vocabulary
+        elements = np.ascontiguousarray(self.vectors.T)
 
         @F.arrow_udf(VECTOR)
         def unit_sum(word_lists: pa.Array) -> pa.Array:

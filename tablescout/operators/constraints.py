@@ -6,13 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.functions.vectors import is_finite
-from tablescout.operators.joins import lookup, union_all
+from tablescout.operators.joins import lookup, narrow_to, union_all, unseen
+
+
+def is_accepted() -> Column:
+    """True for a row that validation found nothing wrong with."""
+    return F.col("reject_reason").isNull()
+
+
+def null_fault(*required: str) -> Column:
+    """'null_<column>' for the first required column that is null, or null."""
+    return F.coalesce(*(F.when(F.col(name).isNull(), f"null_{name}") for name in required))
 
 
 def vector_fault(dims: int) -> Column:
     """The first rule of the vector store that a row (text_id, model, dims, embedding) breaks, or null."""
     return F.coalesce(
-        *(F.when(F.col(name).isNull(), f"null_{name}") for name in ("text_id", "model", "dims", "embedding")),
+        null_fault("text_id", "model", "dims", "embedding"),
         F.when(F.size("embedding") != dims, "wrong_length"),
         F.when(F.col("dims") != dims, "wrong_dims"),
         F.when(~is_finite("embedding"), "not_finite"),
@@ -26,12 +36,12 @@ def validate_vectors(vectors: DataFrame, dims: int) -> DataFrame:
 
 def orphan_vectors(vectors: DataFrame, texts: DataFrame) -> DataFrame:
     """The vectors whose non-null ``text_id`` names no text."""
-    return vectors.dropna(subset="text_id").join(texts, "text_id", "left_anti").select(*vectors.columns)
+    return unseen(vectors.dropna(subset="text_id"), texts, "text_id").select(*vectors.columns)
 
 
 def validate_results(results: DataFrame, texts: DataFrame, dims: int) -> DataFrame:
     """As ``validate_vectors``, with the further reason 'orphan' for a sound vector without a text."""
-    known = texts.join(results, "text_id", "left_semi").select("text_id", F.lit(True).alias("_has_text"))
+    known = narrow_to(texts.select("text_id", F.lit(True).alias("_has_text")), results, ["text_id"])
     reason = F.coalesce(vector_fault(dims), F.when(F.col("_has_text").isNull(), "orphan"))
     return lookup(results, known, ["text_id"]).withColumn("reject_reason", reason).drop("_has_text")
 
@@ -44,8 +54,9 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> D
 
 def duplicate_vector_keys(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The ids that would break the vector table's key if ``staged`` were simply appended."""
-    both = stored.select("text_id", "model", F.lit(True).alias("is_stored")).union(
-        staged.select("text_id", "model", F.lit(False))
+    both = union_all(
+        stored.select("text_id", "model", F.lit(True).alias("is_stored")),
+        staged.select("text_id", "model", F.lit(False).alias("is_stored")),
     )
     measures = (
         F.count_if("is_stored").alias("n_stored"),
@@ -79,4 +90,4 @@ def key_violations(tables: Mapping[str, DataFrame], foreign_keys: Sequence[tuple
         values = tables[name].dropna(subset=column).groupBy(column).agg(F.count("*").alias("n_rows"))
         parent_keys = tables[parent].select(F.col(tables[parent].columns[0]).alias(column))
         reports.append(report(values.join(parent_keys, column, "left_anti"), name, column, F.lit("orphan")))
-    return union_all(reports)
+    return union_all(*reports)

@@ -9,7 +9,7 @@ from tablescout.functions.text import or_empty, strip
 from tablescout.functions.vectors import has_direction
 from tablescout.operators.context import attach_texts
 from tablescout.operators.crawls import is_plain
-from tablescout.operators.joins import lookup, top_per_group
+from tablescout.operators.joins import lookup, narrow_to, union_all
 from tablescout.operators.questions import DEFAULT_TOP_K, embedded_requests, question_text, with_top_k
 from tablescout.operators.retrieval import search
 from tablescout.schemas import TABLE_KEY
@@ -51,7 +51,8 @@ def metric_agreement(questions: DataFrame, vectors: DataFrame, dims: int, k: int
     by_length = ordered_ids(knn_join(questions, vectors, euclidean(dims)), "euclidean")
     by_angle = ordered_ids(knn_join(questions, vectors.where(has_direction()), cosine(dims)), "cosine")
     lists = questions.join(by_length, "question_id", "left").join(by_angle, "question_id", "left")
-    left, right = F.coalesce("euclidean", F.array()), F.coalesce("cosine", F.array())
+    left = F.coalesce("euclidean", F.array())
+    right = F.coalesce("cosine", F.array())
     return lists.select(
         "question_id",
         F.size(F.array_intersect(left, right)).alias("n_shared"),
@@ -75,8 +76,8 @@ def recall_by_probes(
     sizes = members.groupBy("list_id").agg(F.count("*").alias("n_vectors"))
     true_hits = knn_join(questions, vectors, centroids.space).join(members, "text_id")
     true_hits = true_hits.groupBy("question_id", "list_id").agg(F.count("*").alias("n_hits"))
-    routes = assign_lists(questions, centroids, max(settings)).drop("embedding")
-    routes = top_per_group(routes, ["question_id"], ["distance", "list_id"], max(settings))
+    routes = questions.select("question_id", F.posexplode(centroids.nearest_lists(max(settings))))
+    routes = routes.select("question_id", "col.list_id", (F.col("pos") + 1).alias("rank"))
     visits = lookup(routes, sizes, ["list_id"]).join(true_hits, ["question_id", "list_id"], "full")
 
     def measures(probes: int):
@@ -103,7 +104,7 @@ def most_cited_tables(requests: DataFrame, store: Contents, k: int = DEFAULT_TOP
     per_request = hits.groupBy("question_id", *TABLE_KEY).agg(F.count("*").alias("n_hits"), F.min("rank").alias("rank"))
     cited = per_request.join(questions.select("question_id", "asked_at"), "question_id")
     return (
-        cited.unionByName(texts.select(*TABLE_KEY, F.lit(0).alias("n_hits")), allowMissingColumns=True)
+        union_all(cited, texts.select(*TABLE_KEY, F.lit(0).alias("n_hits")), fill_missing=True)
         .groupBy(*TABLE_KEY)
         .agg(
             F.sum("n_hits").alias("n_hits"),
@@ -126,8 +127,10 @@ def unanswered_questions(requests: DataFrame, vectors: DataFrame, dims: int, max
 def stale_references(questions: DataFrame, store: Contents, crawl: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The hits that the latest ``crawl`` shows to be 'table_gone', 'column_gone' or 'type_changed'."""
     hits = attach_texts(search(with_top_k(questions, k), store), store.texts)
-    hits = hits.where(F.col("obj_type").isin("table", "column")).dropna(subset=TABLE_KEY)
-    hits = lookup(hits.withColumn("column_name", or_empty("column_name")), crawl.select("catalog").distinct(), ["catalog"], "left_semi")
+    hits = hits.where(F.col("obj_type").isin("table", "column")).dropna(subset=TABLE_KEY).drop("description")
+    hits = lookup(hits, crawl.select("catalog").distinct(), ["catalog"], "left_semi")
+    hits = checkpoint(hits.withColumn("column_name", or_empty("column_name")))
+    crawl = narrow_to(crawl, hits, TABLE_KEY)
 
     readable = F.bool_or(is_plain()) & ~F.bool_or(is_plain() & F.col("error").isNotNull())
     tables = crawl.groupBy(*TABLE_KEY).agg(readable.alias("readable"))

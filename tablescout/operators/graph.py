@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.operators.joins import lookup
+from tablescout.operators.joins import lookup, union_all
 from tablescout.session import checkpoint
 
 EDGES_PER_BLOCK = 500_000
@@ -31,11 +31,16 @@ def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """The edges (node, neighbour) and their reverses."""
+    edges = edges.select("node", "neighbour")
+    return union_all(edges, edges.toDF("neighbour", "node"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (node, neighbour), the rows (node, root), where ``root`` is the component's smallest node."""
-    both_ways = edges.select("node", "neighbour").union(edges.select("neighbour", "node"))
-    schema = both_ways.withColumnRenamed("neighbour", "root").schema
-    return merge_components(both_ways.orderBy("node", "neighbour").mapInArrow(_label_blocks, schema))
+    schema = edges.select("node", F.col("neighbour").alias("root")).schema
+    return merge_components(both_ways(edges).orderBy("node", "neighbour").mapInArrow(_label_blocks, schema))
 
 
 def merge_components(partial: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def shortest_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
         placed = lookup(with_label(edges, labels, "target"), blocks, ["scope"])
         placed = placed.withColumn("block", F.pmod(F.xxhash64("source", "target"), F.col("n_blocks")))
         reached = placed.groupBy("scope", "block").applyInArrow(_follow_chains, labels.schema)
-        labels = checkpoint(best(labels.union(reached)))
+        labels = checkpoint(best(union_all(labels, reached)))
 
         offered = F.col("target_label").withField("depth", F.col("target_label.depth") + 1)
         improves = offered.isNotNull() & (F.col("source_label").isNull() | (offered < F.col("source_label")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablescout.operators.crawls import declared_columns
-from tablescout.operators.joins import lookup
+from tablescout.operators.joins import lookup, union_all
 from tablescout.schemas import SIGHTING_KEY, TABLE_KEY
 
 COLUMN_KEY = (*TABLE_KEY, "column_name")
@@ -37,7 +37,8 @@ def _with_adjacent_crawls(states: DataFrame) -> DataFrame:
             "next_date": F.lead("crawl_date").over(_by_date(*TABLE_KEY)),
         }
     )
-    state, by_date = F.struct("data_type", "comment"), _by_date(*COLUMN_KEY)
+    state = F.struct("data_type", "comment")
+    by_date = _by_date(*COLUMN_KEY)
     was_present = F.lag("crawl_date").over(by_date) == F.col("previous_date")
     return lookup(states, calendar, SIGHTING_KEY, "inner").withColumns(
         {"state": state, "previous": F.when(was_present, F.lag(state).over(by_date))}
@@ -46,7 +47,8 @@ def _with_adjacent_crawls(states: DataFrame) -> DataFrame:
 
 def schema_drift(states: DataFrame) -> DataFrame:
     """Columns that were added, removed, retyped or commented anew since the table's previous crawl."""
-    state, absent = F.col("state"), F.lit(None).cast("struct<data_type: string, comment: string>")
+    state = F.col("state")
+    absent = F.lit(None).cast("struct<data_type: string, comment: string>")
 
     def difference(since, until, old, new):
         dates = F.col(since).alias("previous_date"), F.col(until).alias("crawl_date")
@@ -104,14 +106,12 @@ def merge_versions(versions: DataFrame, merged_sightings: DataFrame, new_states:
     new_sightings = new_states.select(*SIGHTING_KEY).distinct()
     touched = lookup(versions, new_sightings, TABLE_KEY, "left_semi")
     change_dates = touched.withColumn("crawl_date", F.explode(F.array("valid_from", "valid_to")))
-    calendar = merged_sightings.withColumn("is_new", F.lit(False)).unionByName(
-        new_sightings.withColumn("is_new", F.lit(True))
-    )
-    resumes = ~F.col("is_new") & F.lag("is_new").over(_by_date(*TABLE_KEY))
+    calendar = union_all(new_sightings.withColumn("is_new", F.lit(True)), merged_sightings, fill_missing=True)
+    resumes = F.col("is_new").isNull() & F.lag("is_new").over(_by_date(*TABLE_KEY))
     resume_dates = calendar.withColumn("resumes", resumes).where("resumes")
-    dates = change_dates.select(*SIGHTING_KEY).union(resume_dates.select(*SIGHTING_KEY)).distinct()
+    dates = union_all(change_dates.select(*SIGHTING_KEY), resume_dates.select(*SIGHTING_KEY)).distinct()
 
     date = F.col("crawl_date")
     holds = (date >= F.col("valid_from")) & (F.col("valid_to").isNull() | (date < F.col("valid_to")))
     old_states = touched.join(dates, list(TABLE_KEY)).where(holds).select(*new_states.columns)
-    return lookup(column_versions(old_states.union(new_states)), touched, versions.columns, "left_anti")
+    return lookup(column_versions(union_all(old_states, new_states)), touched, versions.columns, "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablescout.functions.text import non_empty
 from tablescout.operators import crawls
 from tablescout.operators.items import table_comments
-from tablescout.operators.joins import lookup
+from tablescout.operators.joins import lookup, union_all
 from tablescout.schemas import SIGHTING_KEY, TABLE_KEY
 
 # Output columns and the rows of the extended description that hold them.
@@ -68,4 +68,4 @@ def column_listing(rows: DataFrame) -> DataFrame:
     described = lookup(columns, table_comments(rows, strict=True), SIGHTING_KEY)
     described = described.withColumns({"comment": non_empty("comment"), "failed": F.lit(False)})
     failed = skipped.select(*SIGHTING_KEY, F.lit(1).alias("row_seq"), F.lit(True).alias("failed"))
-    return described.unionByName(failed, allowMissingColumns=True)
+    return union_all(described, failed, fill_missing=True)

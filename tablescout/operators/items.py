@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablescout.functions.text import WHITE_SPACE_AND_SEPARATORS, non_empty, strip
 from tablescout.operators import crawls
-from tablescout.operators.joins import lookup
+from tablescout.operators.joins import lookup, union_all
 from tablescout.schemas import CRAWL_KEY, ITEM_FIELDS, SIGHTING_KEY
 
 # Descriptions of a table (namespace, table, comment) and of a column without a comment (name, type).
@@ -83,14 +83,19 @@ def column_items(columns: DataFrame, fallback: str = FALLBACK_DESCRIPTION) -> Da
 
 def union_items(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Table and column items together, repeats kept."""
-    return tables.unionByName(columns)
+    return union_all(tables, columns)
 
 
-def harvest_items(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """The items of all crawls in ``rows``. A table that failed either command gives none."""
+def harvest_items(rows: DataFrame, strict: bool = False, skipped: DataFrame | None = None) -> DataFrame:
+    """The items of all crawls in ``rows``. A table that failed either command gives none.
+
+    A job that has stored ``crawls.skipped_tables(rows)`` anyway can pass it in and save a scan.
+    """
+    if skipped is None:
+        statuses = rows.groupBy(*SIGHTING_KEY).agg(crawls.sighting_status().alias("status"))
+        skipped = statuses.where(F.col("status") != "ready")
     items = union_items(table_items(table_comments(rows, strict)), column_items(clean_columns(rows, strict)))
-    statuses = rows.groupBy(*SIGHTING_KEY).agg(crawls.sighting_status().alias("status"))
-    return lookup(items, statuses.where(F.col("status") != "ready"), SIGHTING_KEY, "left_anti")
+    return lookup(items, skipped.select(*SIGHTING_KEY), SIGHTING_KEY, "left_anti")
 
 
 def run_summary(rows: DataFrame) -> DataFrame:

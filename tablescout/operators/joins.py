@@ -1,19 +1,27 @@
 """Joins and rankings that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablescout.schemas import BIGINT
+from tablescout.session import avoid_union_defect, collect_bounded, estimated_bytes
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+MAX_NARROWING_KEYS = 1_000_000
+BYTES_WORTH_NARROWING = 64 << 20
+
+
+def union_all(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, matched by column name. With ``fill_missing``, absent columns are null."""
+    avoid_union_defect(frames[0].sparkSession)
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a frame with one row per key. Null keys match each other.
+    """Join ``rows`` to a frame with one or a few rows per key. Null keys match each other.
 
     Use this to bring an aggregate back to its rows. With plain equality Spark would reuse the
     aggregate's partitioning, and adaptive execution cannot split a hot key of such a join.
@@ -24,13 +32,26 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in ``history``.
+def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of ``table`` whose non-null keys are in ``wanted``, ahead of a join between the two.
 
-    History is first narrowed to the keys at hand, so a small delivery never shuffles a long past.
+    If the wanted keys prove few, they are broadcast, so that a small delivery never shuffles a large
+    table. A single id column also becomes a range that lets the scan skip files.
     """
-    known = history.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    if estimated_bytes(table) < BYTES_WORTH_NARROWING:
+        return table
+    number = F.col(keys[0]) if [table.schema[key].dataType for key in keys] == [BIGINT] else F.xxhash64(*keys)
+    few = collect_bounded(wanted.select(number.alias("_wanted")).distinct(), MAX_NARROWING_KEYS)
+    if few is None:
+        return table
+    in_range = table.where(number.between(*pc.min_max(few["_wanted"]).as_py().values()))
+    numbers = table.sparkSession.createDataFrame(few, "_wanted bigint")
+    return in_range.join(F.broadcast(numbers), number == F.col("_wanted"), "left_semi")
+
+
+def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in ``history``."""
+    return rows.join(narrow_to(history.select(key), rows, [key]), key, "left_anti")
 
 
 def top_per_group(

@@ -58,7 +58,8 @@ def _table_links(crawl: DataFrame) -> DataFrame:
     """Each table with each ``target_table`` it hints at, and the ``linked_table`` of that name or null."""
     tables = crawl.select(*NAMESPACE_KEY, F.col("table_name").alias("linked_table")).distinct()
     hints = key_hints(crawl).select(*TABLE_KEY, "target_table").distinct()
-    return checkpoint(hints.join(tables.withColumn("target_table", ascii_lower("linked_table")), [*_TARGET_TABLE], "left"))
+    targets = tables.withColumn("target_table", ascii_lower("linked_table"))
+    return checkpoint(hints.join(targets, list(_TARGET_TABLE), "left"))
 
 
 def _scope() -> Column:
@@ -74,7 +75,7 @@ def joinable_table_groups(crawl: DataFrame) -> DataFrame:
     """Each table with the group of tables that chains of hints tie it to, in either direction."""
     links = _table_links(crawl).where(F.col("table_name") != F.col("linked_table"))
     edges = links.select(_node("table_name").alias("node"), _node("linked_table").alias("neighbour"))
-    degrees = edges.union(edges.select("neighbour", "node")).distinct().groupBy("node").count()
+    degrees = graph.both_ways(edges).distinct().groupBy("node").count()
     tables = (
         crawl.select(*TABLE_KEY)
         .distinct()

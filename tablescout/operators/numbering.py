@@ -34,7 +34,12 @@ def assign_ids(rows: DataFrame, order_by: Sequence[str], after: int = 0, name: s
 
 
 def assign_batches(items: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``batch_no``: per crawl, whole tables in name order fill a batch until it has ``size`` items.
+    """Add ``batch_no``: per crawl, whole tables in name order fill a batch until it has ``size`` items."""
+    return lookup(items, table_batches(items, size), SIGHTING_KEY)
+
+
+def table_batches(items: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """The ``batch_no`` of every sighting that has items.
 
     Where a batch ends depends on all tables before it, yet one crawl may be most of the input.
     All that carries over from table to table, though, is how full the open batch is: one of
@@ -48,10 +53,9 @@ def assign_batches(items: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
         "part bigint, last_crawl string, fill array<bigint>, closed array<bigint>",
     )
     starts = _chain(outcomes.collect())
-    numbered = tables.mapInArrow(
-        lambda batches: _number_batches(batches, starts, size), tables.withColumn("batch_no", F.lit(0)).schema
-    )
-    return lookup(items, numbered.select(*SIGHTING_KEY, "batch_no"), SIGHTING_KEY, "inner")
+    schema = tables.withColumn("batch_no", F.lit(0)).schema
+    numbered = tables.mapInArrow(lambda batches: _number_batches(batches, starts, size), schema)
+    return numbered.select(*SIGHTING_KEY, "batch_no")
 
 
 def _table_sizes(batch: pa.RecordBatch) -> Iterator[tuple[int, str, int]]:
@@ -60,7 +64,9 @@ def _table_sizes(batch: pa.RecordBatch) -> Iterator[tuple[int, str, int]]:
 
 def _try_every_start(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """One row per partition: its last crawl's open fill and closed batches, for each fill at its start."""
-    last_crawl, fill, closed = None, np.arange(size), np.zeros(size, np.int64)
+    last_crawl = None
+    fill = np.arange(size)
+    closed = np.zeros(size, np.int64)
     for batch in batches:
         for part, crawl, n_items in _table_sizes(batch):
             if last_crawl not in (None, crawl):

@@ -6,7 +6,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.functions.json_values import as_array, as_object, as_string, is_string, member, parse_body
+from tablescout.functions.json_values import as_string, is_string, member, parse_body, parse_objects
+from tablescout.operators.constraints import is_accepted
 from tablescout.schemas import CRAWL_KEY, ITEM_FIELDS
 
 REQUIRED_FIELDS = ("obj_type", "description")
@@ -28,29 +29,18 @@ def parse_payloads(requests: DataFrame) -> DataFrame:
     * ``reject_reason``: 'not_object', 'no_items', 'bad_item', or null for a valid payload.
     * ``first_bad_item``: the position of the first faulty element, from 1.
     """
-    document = F.col("_document")
-    elements = F.transform(as_array(member(document, "items")), lambda element: as_object(element, ITEM_FIELDS))
+    items = F.transform(parse_objects("body", "items", ITEM_FIELDS), _item)
     first_bad = F.array_position(F.transform("items", lambda item: item["fault"].isNotNull()), True)
-    reason = (
-        F.when(document.isNull(), "not_object")
-        .when(F.col("items").isNull(), "no_items")
-        .when(F.col("first_bad_item").isNotNull(), "bad_item")
-    )
+    why_no_items = F.when(parse_body("body", ["items"]).isNull(), "not_object").otherwise("no_items")
+    reason = F.when(F.col("items").isNull(), why_no_items).when(F.col("first_bad_item").isNotNull(), "bad_item")
+    # Exploding a one-element array keeps later filters from inlining, and so repeating, the parse.
     return (
-        requests.withColumn("_document", parse_body("body", ["items"]))
-        # Exploding a one-element array keeps later filters from inlining, and so repeating, the parse.
-        .withColumn("items", F.explode(F.array(F.transform(elements, _item))))
+        requests.withColumn("items", F.explode(F.array(items)))
         .withColumn("first_bad_item", F.nullif(first_bad, F.lit(0)).cast("int"))
         .withColumn("reject_reason", reason)
-        .drop("_document")
     )
 
 
-def is_accepted() -> Column:
-    """True for a row that validation found nothing wrong with."""
-    return F.col("reject_reason").isNull()
-
-
 def accepted_count() -> Column:
     """How many items a parsed payload brings: none if it is refused."""
     return F.when(is_accepted(), F.size("items")).otherwise(0).cast("bigint")

@@ -30,11 +30,16 @@ def validate_questions(requests: DataFrame, default_k: int = DEFAULT_TOP_K) -> D
     is there it must be one to nine digits, quoted or not.
     """
     document = F.col("_document")
-    question, given = as_string(member(document, "question")), member(document, "top_k")
+    question = as_string(member(document, "question"))
+    given = member(document, "top_k")
     digits = F.coalesce(as_string(given), given)
     is_absent = given.isNull() & ~F.array_contains(F.json_object_keys("body"), "top_k")
     top_k = F.when(digits.rlike(_TOP_K_PATTERN), digits.try_cast("int")).when(is_absent, default_k)
-    reason = F.when(document.isNull(), "not_object").when(question.isNull(), "bad_question").when(top_k.isNull(), "bad_top_k")
+    reason = (
+        F.when(document.isNull(), "not_object")
+        .when(question.isNull(), "bad_question")
+        .when(top_k.isNull(), "bad_top_k")
+    )
     accepted = F.col("reject_reason").isNull()
     return (
         requests.withColumn("_document", parse_body("body", ["question", "top_k"]))
@@ -56,8 +61,8 @@ def with_top_k(questions: DataFrame, k: int) -> DataFrame:
 
 def embedded_requests(requests: DataFrame) -> DataFrame:
     """Each logged request that has an embedding, once, as (question_id, asked_at, embedding)."""
-    embedded = requests.where(F.col("embedding").isNotNull())
-    return embedded.select(F.col("request_id").alias("question_id"), "asked_at", "embedding").distinct()
+    embedded = requests.where(F.col("embedding").isNotNull()).dropDuplicates(["request_id"])
+    return embedded.select(F.col("request_id").alias("question_id"), "asked_at", "embedding")
 
 
 def worded_requests(requests: DataFrame) -> DataFrame:

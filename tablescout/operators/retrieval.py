@@ -1,17 +1,17 @@
 """Ways to search the store. Questions are rows (question_id, question, top_k, embedding)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.functions.text import tokens
 from tablescout.models.embedding import Embedder, embed_texts
 from tablescout.operators.context import attach_texts, is_table
-from tablescout.operators.joins import lookup, top_per_group
+from tablescout.operators.joins import lookup, top_per_group, union_all
 from tablescout.operators.questions import table_intent, with_top_k
 from tablescout.schemas import OBJECT_KEY, TABLE_KEY
 from tablescout.search.knn import knn_join
 from tablescout.search.space import euclidean
-from tablescout.session import checkpoint
+from tablescout.session import checkpoint, spread
 from tablescout.sources.store import Contents
 
 # The constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).
@@ -31,8 +31,8 @@ def distinct_object_search(questions: DataFrame, store: Contents) -> DataFrame:
     repeated = checkpoint(repeated.select("text_id", "group_id", "n_copies"))
     vectors = store.vectors.join(repeated, "text_id", "left").withColumn("group_id", F.coalesce("group_id", "text_id"))
     hits = knn_join(questions, vectors, euclidean(store.dims), per_group=1)
-    counts = vectors.select("text_id", F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
-    return hits.join(counts, "text_id").select("question_id", "rank", "text_id", "distance", "n_copies")
+    counted = hits.drop("group_id").join(repeated, "text_id", "left").fillna({"n_copies": 1})
+    return counted.select("question_id", "rank", "text_id", "distance", "n_copies")
 
 
 def intent_scoped_search(questions: DataFrame, store: Contents) -> DataFrame:
@@ -45,27 +45,30 @@ def intent_scoped_search(questions: DataFrame, store: Contents) -> DataFrame:
         flag = F.lit(prefer_tables).alias("prefer_tables")
         return attach_texts(hits, store.texts).select("question_id", "rank", flag, "text_id", "obj_type", "distance")
 
-    return search_among(table_vectors, True).union(search_among(store.vectors, False))
+    return union_all(search_among(table_vectors, True), search_among(store.vectors, False))
 
 
 def rank_tables(questions: DataFrame, store: Contents, n_hits: int = 50, n_tables: int = 5) -> DataFrame:
     """Each question's best tables by Borda count: every hit gives its table more points the nearer it is."""
     hits = attach_texts(search(with_top_k(questions, n_hits), store), store.texts).dropna(subset=TABLE_KEY)
     tables = hits.groupBy("question_id", *TABLE_KEY).agg(
-        F.sum(n_hits + 1 - F.col("rank")).alias("points"), F.count("*").alias("n_hits"), F.min("rank").alias("best_place")
+        F.sum(n_hits + 1 - F.col("rank")).alias("points"),
+        F.count("*").alias("n_hits"),
+        F.min("rank").alias("best_place"),
     )
     best = top_per_group(tables, ["question_id"], [F.desc("points"), "best_place"], n_tables)
     return best.select("question_id", "rank", *TABLE_KEY, "points", "n_hits", "best_place")
 
 
-def names_and_description() -> Column:
-    """A text's table name, column name and description, as far as it has them."""
-    return F.concat_ws(" ", "table_name", "column_name", "description")
+def _named_texts(texts: DataFrame) -> DataFrame:
+    """Each text's table name, column name and description as one ``text``, as far as it has them."""
+    text = F.concat_ws(" ", "table_name", "column_name", "description")
+    return spread(texts, "text_id").select("text_id", text.alias("text"))
 
 
 def search_with_names(questions: DataFrame, texts: DataFrame, embedder: Embedder) -> DataFrame:
     """Embed names along with descriptions, so that a commented column is also found by its name."""
-    vectors = embed_texts(texts.select("text_id", names_and_description().alias("text")), "text", embedder)
+    vectors = embed_texts(_named_texts(texts), "text", embedder)
     embedded = embed_texts(questions, "question", embedder)
     succeeded = F.col("error").isNull()
     return knn_join(embedded.where(succeeded), vectors.where(succeeded), euclidean(embedder.dims, decimals=6))
@@ -78,7 +81,7 @@ def word_search(questions: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     scored once, for its ``k`` lowest ids, so a token found in a third of all texts costs little.
     """
     asked = questions.select("question_id", F.explode(F.array_distinct(tokens("question"))).alias("token"))
-    postings = texts.select("text_id", F.explode(F.array_distinct(tokens(names_and_description()))).alias("token"))
+    postings = _named_texts(texts).select("text_id", F.explode(F.array_distinct(tokens("text"))).alias("token"))
     matched = postings.join(asked, "token", "left_semi")
     matched = checkpoint(matched.groupBy("text_id").agg(F.sort_array(F.collect_list("token")).alias("tokens")))
     weights = (
@@ -107,7 +110,7 @@ def hybrid_search(questions: DataFrame, store: Contents, list_length: int = 50,
     by_vector = search(with_top_k(questions, list_length), store).withColumn("vector_place", F.col("rank"))
     by_word = word_search(questions, store.texts, list_length).withColumn("word_place", F.col("rank"))
     fused = (
-        by_vector.unionByName(by_word, allowMissingColumns=True)
+        union_all(by_vector, by_word, fill_missing=True)
         .groupBy("question_id", "text_id")
         .agg(
             F.min("vector_place").alias("vector_place"),

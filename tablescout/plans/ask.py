@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescout.jobs import ask
+from tablescout.jobs.screening import screen_questions
 from tablescout.models import answering
 from tablescout.models.answering import FirstLineAnswerer
 from tablescout.models.embedding import HashingEmbedder
 from tablescout.models.services import hosted_answerer
 from tablescout.operators import context, questions
+from tablescout.operators.joins import union_all
 from tablescout.operators.retrieval import search
 from tablescout.plans.inputs import DIMS, new_output, read_contents, read_saved_questions
 from tablescout.schemas import REFERENCE_FIELDS
@@ -17,15 +19,14 @@ from tablescout.sources.tables import read_table
 
 def validate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every question request, and quarantine the malformed ones with their body."""
-    checked = questions.validate_questions(read_table(spark, data_dir, "ask_requests").select("request_id", "body").distinct())
-    refused = checked.dropna(subset="reject_reason").select("request_id", "body", "reject_reason")
-    refused.write.parquet(work_folder(spark, "refused-requests"))
+    checked = screen_questions(read_table(spark, data_dir, "ask_requests"), work_folder(spark, "refused-requests"))
     return checked.select("request_id", "question", "top_k", "reject_reason")
 
 
 def table_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged question asks for a table rather than a column."""
-    return questions.table_intent(questions.worded_requests(read_table(spark, data_dir, "ask_requests"))).drop("asked_at")
+    worded = questions.worded_requests(read_table(spark, data_dir, "ask_requests"))
+    return questions.table_intent(worded).drop("asked_at")
 
 
 def repeated_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prompt of every saved question to JSON files and read them back."""
-    saved, store = read_saved_questions(spark, data_dir), read_contents(spark, data_dir)
+    saved = read_saved_questions(spark, data_dir)
+    store = read_contents(spark, data_dir)
     return ask.export_prompts(saved, store, work_folder(spark, "prompts"))
 
 
@@ -75,14 +77,17 @@ def hosted_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A session without an endpoint makes a dry run with the offline stand-in.
     """
-    output, answerer = new_output(spark, "answers"), hosted_answerer(spark, allow_offline=True)
+    output = new_output(spark, "answers")
+    answerer = hosted_answerer(spark, allow_offline=True)
     ask.ask(read_table(spark, data_dir, "ask_requests"), read_contents(spark, data_dir), answerer, output)
     answers = output.read(ask.ANSWERS).select("request_id", "question", "reference_ids", "answer")
-    return answers.unionByName(output.read(ask.FAILED_REQUESTS).select("request_id", "error"), allowMissingColumns=True)
+    return union_all(answers, output.read(ask.FAILED_REQUESTS).select("request_id", "error"), fill_missing=True)
 
 
 def catalog_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw crawl to answers in one run, with one model for descriptions and questions."""
-    rows, requests = read_table(spark, data_dir, "describe_rows"), read_table(spark, data_dir, "ask_requests")
-    answers = ask.catalog_to_answers(rows, requests, work_folder(spark, "run"), HashingEmbedder(DIMS), FirstLineAnswerer())
+    rows = read_table(spark, data_dir, "describe_rows")
+    requests = read_table(spark, data_dir, "ask_requests")
+    folder = work_folder(spark, "run")
+    answers = ask.catalog_to_answers(rows, requests, folder, HashingEmbedder(DIMS), FirstLineAnswerer())
     return answers.select("request_id", "question", "reference_ids", "context", "answer")

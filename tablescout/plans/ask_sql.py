@@ -19,14 +19,16 @@ from tablescout.plans.shared_sql import (
 
 PARSED_REQUESTS = f"""
 SELECT request_id, asked_at, document, {json_string(member("document", "question"))} AS question,
-       if(list_contains(json_keys(document), 'top_k'), json_extract_string({member("document", "top_k")}, '$'), '12') AS digits
+       if(list_contains(json_keys(document), 'top_k'),
+          json_extract_string({member("document", "top_k")}, '$'), '12') AS digits
 FROM (SELECT DISTINCT request_id, asked_at, {JSON_OBJECT_BODY} AS document FROM ask_requests)"""
 
 VALIDATE_QUESTIONS = f"""
 SELECT request_id, CASE WHEN reject_reason IS NULL THEN question END AS question,
        CASE WHEN reject_reason IS NULL THEN try_cast(digits AS INT) END AS top_k, reject_reason
 FROM (SELECT *, CASE WHEN document IS NULL THEN 'not_object' WHEN question IS NULL THEN 'bad_question'
-                     WHEN NOT regexp_full_match(coalesce(digits, ''), '[0-9]{{1,9}}') THEN 'bad_top_k' END AS reject_reason
+                     WHEN NOT regexp_full_match(coalesce(digits, ''), '[0-9]{{1,9}}') THEN 'bad_top_k'
+                END AS reject_reason
       FROM ({PARSED_REQUESTS}))"""
 
 TABLE_INTENT = f"""

@@ -18,7 +18,8 @@ FROM (
     SELECT {TABLE}, {_detail("Type")} AS table_type, {_detail("Provider")} AS provider, {_detail("Owner")} AS owner,
            {_detail("Location")} AS location, {_detail("Table Properties")} AS properties,
            bool_or(col_name IN ('# Partition Information', '# Partitioning')) AS is_partitioned
-    FROM (SELECT *, min(row_seq) FILTER (col_name = '# Detailed Table Information') OVER (PARTITION BY {TABLE}) AS header
+    FROM (SELECT *, min(row_seq) FILTER (col_name = '# Detailed Table Information')
+                        OVER (PARTITION BY {TABLE}) AS header
           FROM {LATEST_CRAWL} WHERE command = 'describe_extended')
     WHERE header IS NOT NULL GROUP BY ALL)"""
 
@@ -37,7 +38,8 @@ _COVERAGE = """count(*) AS n_tables, count(*) FILTER (commented = 0) AS n_bare_t
     sum(commented)::BIGINT AS n_commented, sum(commented) / sum(n) AS coverage"""
 
 DOCUMENTATION_COVERAGE = f"""
-WITH sizes AS (SELECT {TABLE}, count(*) AS n, count(nullif(comment, '')) AS commented FROM {_CURRENT_COLUMNS} GROUP BY ALL)
+WITH sizes AS (
+    SELECT {TABLE}, count(*) AS n, count(nullif(comment, '')) AS commented FROM {_CURRENT_COLUMNS} GROUP BY ALL)
 SELECT 'namespace' AS level, catalog, namespace, {_COVERAGE} FROM sizes GROUP BY catalog, namespace
 UNION ALL SELECT 'catalog', catalog, NULL, {_COVERAGE} FROM sizes GROUP BY catalog
 UNION ALL SELECT 'all', NULL, NULL, {_COVERAGE} FROM sizes HAVING count(*) > 0"""

@@ -18,7 +18,8 @@ from tablescout.sources.tables import read_table
 
 def untrained_index(spark: SparkSession, data_dir: str) -> VectorIndex:
     """A new index of the stored vectors whose centroids are the first hundred distinct ones."""
-    vectors, index = read_table(spark, data_dir, "text_vectors"), VectorIndex(spark, work_folder(spark, "index"), cosine(DIMS))
+    vectors = read_table(spark, data_dir, "text_vectors")
+    index = VectorIndex(spark, work_folder(spark, "index"), cosine(DIMS))
     indexing.ivf_build(vectors, index, centroids=indexing.first_vectors_as_centroids(vectors, index.space))
     return index
 
@@ -35,7 +36,8 @@ def ivf_search(spark: SparkSession, data_dir: str, probes: int = 20) -> DataFram
     index = VectorIndex(spark, work_folder(spark, "index"), cosine(DIMS))
     indexing.ivf_build(read_table(spark, data_dir, "text_vectors"), index)
     requests = with_top_k(embedded_requests(read_table(spark, data_dir, "ask_requests")), DEFAULT_TOP_K)
-    return index.search(requests, probes).select(F.col("question_id").alias("request_id"), "rank", "text_id", "distance")
+    hits = index.search(requests, probes)
+    return hits.select(F.col("question_id").alias("request_id"), "rank", "text_id", "distance")
 
 
 def ivf_search_given_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def ivf_recall_by_probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ivf_refine_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from supplied centroids in ten passes, and show each vector's list before and after."""
-    vectors, index = read_table(spark, data_dir, "text_vectors"), VectorIndex(spark, work_folder(spark, "index"), cosine(DIMS))
+    vectors = read_table(spark, data_dir, "text_vectors")
+    index = VectorIndex(spark, work_folder(spark, "index"), cosine(DIMS))
     start = indexing.first_vectors_as_centroids(vectors, index.space)
     indexing.retrain_index(vectors, index, start)
     final = index.lists().select("text_id", "embedding", F.struct("list_id", "distance").alias("final"))
@@ -62,7 +65,8 @@ def ivf_refine_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compressed_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vectors at under a byte per element and search that copy for the saved questions."""
-    vectors, folder = read_table(spark, data_dir, "text_vectors"), work_folder(spark, "compressed")
+    vectors = read_table(spark, data_dir, "text_vectors")
+    folder = work_folder(spark, "compressed")
     compress_vectors(vectors, DIMS).write.parquet(folder)
     codes = spark.read.schema(COMPRESSED_SCHEMA).parquet(folder)
     return compressed_search(read_saved_questions(spark, data_dir), codes, vectors, DIMS)
@@ -70,7 +74,8 @@ def compressed_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_vector_dims(spark: SparkSession, data_dir: str, reduced_dims: int = 32) -> DataFrame:
     """Learn and save a projection to fewer elements, and write every vector shortened by it."""
-    vectors, folder = read_table(spark, data_dir, "text_vectors"), work_folder(spark, "reduced")
+    vectors = read_table(spark, data_dir, "text_vectors")
+    folder = work_folder(spark, "reduced")
     projection = Projection.fit(vectors, DIMS, reduced_dims)
     projection.save(spark, f"{folder}/projection")
     reduced = vectors.select("text_id", projection.apply().alias("reduced"))

@@ -17,7 +17,8 @@ def lists_by_distance(rows: str, key: str, centroids: str = FIRST_CENTROIDS) ->
 
 def _filed(centroids: str = FIRST_CENTROIDS) -> str:
     lists = lists_by_distance(NON_ZERO_VECTORS, "text_id", centroids)
-    return f"(SELECT text_id, list_id, distance, embedding FROM {lists} JOIN text_vectors USING (text_id) WHERE place = 1)"
+    return f"""(
+    SELECT text_id, list_id, distance, embedding FROM {lists} JOIN text_vectors USING (text_id) WHERE place = 1)"""
 
 
 def _moved(centroids: str) -> str:

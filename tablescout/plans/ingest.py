@@ -1,12 +1,13 @@
 """Queries that validate ingest requests, embed descriptions and fill a store."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablescout.jobs import ingest, reembed
+from tablescout.jobs.screening import screen_payloads
 from tablescout.models.embedding import HashingEmbedder, LengthLimited
 from tablescout.models.services import hosted_embedder
 from tablescout.operators import payloads
+from tablescout.operators.joins import union_all
 from tablescout.plans.inputs import DIMS, empty_store, new_output
 from tablescout.schemas import ITEM_FIELDS
 from tablescout.session import work_folder
@@ -20,7 +21,8 @@ HOSTED_TEXTS_PER_STEP = 1_000_000
 
 def ingested_items(store: SearchStore) -> DataFrame:
     """Every stored text with its vector and the payload it came in."""
-    return store.contents().joined().select("payload_id", "item_seq", "text_id", *ITEM_FIELDS, "model", "dims", "embedding")
+    stored = store.contents().joined()
+    return stored.select("payload_id", "item_seq", "text_id", *ITEM_FIELDS, "model", "dims", "embedding")
 
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def validate_payload_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the requests as JSON files, flatten them into items and show which are refused and why."""
     landing = work_folder(spark, "requests")
     write_requests(read_table(spark, data_dir, "ingest_requests"), landing)
-    return ingest.screen_payloads(read_requests(spark, landing), work_folder(spark, "screened"))
+    return screen_payloads(read_requests(spark, landing), work_folder(spark, "screened"))
 
 
 def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +67,4 @@ def hosted_model_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "object_texts")
     reembed.embed_descriptions(texts, hosted_embedder(spark, allow_offline=True), output, HOSTED_TEXTS_PER_STEP)
     written = output.read(VECTORS).drop("embedding")
-    return written.unionByName(output.read(reembed.FAILED_TEXTS), allowMissingColumns=True)
+    return union_all(written, output.read(reembed.FAILED_TEXTS), fill_missing=True)

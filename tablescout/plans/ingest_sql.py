@@ -18,7 +18,8 @@ SELECT payload_id, received_at, item_seq, {", ".join(f"{json_string(f'j.{field}'
             WHEN {" OR ".join(f"json_type(j.{field}) NOT IN ('VARCHAR', 'NULL')" for field in _OPTIONAL_FIELDS)}
             THEN 'bad_optional_field' END AS fault
 FROM (SELECT *, {", ".join(f"{member('element', field)} AS {field}" for field in _FIELDS)}
-      FROM (SELECT payload_id, received_at, unnest(elements) AS element, generate_subscripts(elements, 1)::INT AS item_seq
+      FROM (SELECT payload_id, received_at, unnest(elements) AS element,
+                   generate_subscripts(elements, 1)::INT AS item_seq
             FROM ({_PAYLOADS}))) j"""
 
 INGEST_RECEIPTS = f"""
@@ -27,12 +28,12 @@ SELECT payload_id, reject_reason IS NULL AS ok, if(reject_reason IS NULL, len(el
 FROM (SELECT *, CASE WHEN document IS NULL THEN 'not_object' WHEN elements IS NULL THEN 'no_items'
                      WHEN first_bad_item IS NOT NULL THEN 'bad_item' END AS reject_reason
       FROM ({_PAYLOADS})
-      LEFT JOIN (SELECT payload_id, min(item_seq) AS first_bad_item FROM ({_ELEMENTS}) WHERE fault IS NOT NULL GROUP BY ALL)
-      USING (payload_id))"""
+      LEFT JOIN (SELECT payload_id, min(item_seq) AS first_bad_item
+                 FROM ({_ELEMENTS}) WHERE fault IS NOT NULL GROUP BY ALL) USING (payload_id))"""
 
 VALIDATE_PAYLOAD_ITEMS = f"""
 SELECT payload_id, item_seq, {ITEM},
-       coalesce(fault, CASE WHEN count(fault) OVER (PARTITION BY payload_id) > 0 THEN 'bad_sibling' END) AS reject_reason
+       coalesce(fault, if(count(fault) OVER (PARTITION BY payload_id) > 0, 'bad_sibling', NULL)) AS reject_reason
 FROM ({_ELEMENTS})"""
 
 ACCEPTED_ITEMS = f"SELECT * EXCLUDE fault FROM ({_ELEMENTS}) QUALIFY count(fault) OVER (PARTITION BY payload_id) = 0"

@@ -34,7 +34,8 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerank_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a better order of the hits from the labelled questions, and apply it to all saved ones."""
-    store, held_out = read_contents(spark, data_dir), _held_out(F.col("question_id"))
+    store = read_contents(spark, data_dir)
+    held_out = _held_out(F.col("question_id"))
     questions = with_top_k(read_saved_questions(spark, data_dir), RERANKED_HITS)
     hits = checkpoint(attach_texts(search(questions, store), store.texts).drop("description"))
     model = reranker.fit_reranker(hits, questions.where(~held_out))
@@ -61,8 +62,11 @@ def train_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = store.texts.select("text_id", "description").dropna()
     texts = texts.withColumn("held_out", _held_out(F.char_length("description")))
     targets = store.vectors.where(has_direction()).select("text_id", "embedding")
-    embedder = WordVectorEmbedder.fit(texts.where(~F.col("held_out")).join(targets, "text_id"), DIMS, f"{CURRENT_MODEL}-local")
+    examples = texts.where(~F.col("held_out")).join(targets, "text_id")
+    embedder = WordVectorEmbedder.fit(examples, DIMS, f"{CURRENT_MODEL}-local")
     embedder.save(spark, work_folder(spark, "embedder"))
-    compared = embedder.embed(texts, "description").join(targets.withColumnRenamed("embedding", "target"), "text_id", "left")
+
+    embedded = embedder.embed(texts, "description")
+    compared = embedded.join(targets.withColumnRenamed("embedding", "target"), "text_id", "left")
     similarity = F.when(F.col("target").isNotNull(), F.coalesce(cosine_similarity("embedding", "target"), F.lit(0.0)))
     return compared.select("text_id", "held_out", "embedding", similarity.alias("similarity"))

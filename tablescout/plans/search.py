@@ -1,4 +1,4 @@
-"""Queries that search the store exactly, and that judge the results."""
+"""Queries that search the store exactly, and that measure the results."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,7 +56,8 @@ def rank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search for the saved questions in table names, column names and descriptions together."""
-    questions, texts = read_saved_questions(spark, data_dir), read_table(spark, data_dir, "object_texts")
+    questions = read_saved_questions(spark, data_dir)
+    texts = read_table(spark, data_dir, "object_texts")
     return retrieval.search_with_names(questions, texts, HashingEmbedder(NAME_SEARCH_DIMS))
 
 
@@ -72,7 +73,8 @@ def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where Euclidean distance and the cosine give a saved question different hits."""
-    return evaluation.metric_agreement(read_saved_questions(spark, data_dir), read_table(spark, data_dir, "text_vectors"), DIMS)
+    vectors = read_table(spark, data_dir, "text_vectors")
+    return evaluation.metric_agreement(read_saved_questions(spark, data_dir), vectors, DIMS)
 
 
 def most_cited_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +84,13 @@ def most_cited_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged questions to which nothing in the store is close."""
-    requests, vectors = read_table(spark, data_dir, "ask_requests"), read_table(spark, data_dir, "text_vectors")
+    requests = read_table(spark, data_dir, "ask_requests")
+    vectors = read_table(spark, data_dir, "text_vectors")
     return evaluation.unanswered_questions(requests, vectors, DIMS)
 
 
 def stale_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved questions' hits that point at something gone or retyped."""
-    questions, store = read_saved_questions(spark, data_dir), read_contents(spark, data_dir)
+    questions = read_saved_questions(spark, data_dir)
+    store = read_contents(spark, data_dir)
     return evaluation.stale_references(questions, store, read_latest_crawl(spark, data_dir))

@@ -23,7 +23,8 @@ _NAMES_AND_DESCRIPTION = "concat(table_name, ' ', column_name, ' ', description)
 
 NEAREST_ITEMS = f"""
 SELECT rank, text_id, distance, {OBJECT}, data_type, description
-FROM ({hits("(FROM saved_questions ORDER BY question_id LIMIT 1)", "text_vectors", 12)}) JOIN object_texts USING (text_id)"""
+FROM ({hits("(FROM saved_questions ORDER BY question_id LIMIT 1)", "text_vectors", 12)})
+JOIN object_texts USING (text_id)"""
 
 KNN_JOIN = hits("saved_questions", "text_vectors", _OWN_TOP_K)
 
@@ -119,7 +120,7 @@ WHERE distance > 0.8"""
 STALE_REFERENCES = f"""
 WITH crawl AS {LATEST_CRAWL},
 listed AS (
-    SELECT {TABLE}, count(*) FILTER (command = 'describe') > 0 AND count(error) FILTER (command = 'describe') = 0 AS readable,
+    SELECT {TABLE}, bool_or(command = 'describe') AND count(error) FILTER (command = 'describe') = 0 AS readable,
            list({stripped("col_name")} ORDER BY row_seq) FILTER (command = 'describe') AS names,
            list({stripped("data_type")} ORDER BY row_seq) FILTER (command = 'describe') AS types
     FROM crawl GROUP BY {TABLE})

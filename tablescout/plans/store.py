@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout.jobs import ingest, maintenance
+from tablescout.jobs.screening import screen_results
 from tablescout.models.embedding import HashingEmbedder
 from tablescout.operators import constraints, store_reports
+from tablescout.operators.joins import union_all
 from tablescout.plans.inputs import CURRENT_MODEL, DIMS, empty_store, filled_store, read_contents, read_latest_crawl
 from tablescout.schemas import ITEM_FIELDS, OBJECT_KEY
 from tablescout.session import work_folder
 from tablescout.sources.database import TEXTS_TABLE, VECTORS_TABLE, Database, load_store
+from tablescout.sources.store import TEXTS, VECTORS
 from tablescout.sources.tables import read_table
 
 
 def create_search_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored texts and vectors into a new, checked store and read it back joined."""
-    given, store = read_contents(spark, data_dir), empty_store(spark)
+    given = read_contents(spark, data_dir)
+    store = empty_store(spark)
     store.create(given.texts, given.vectors)
     return store.contents().joined("left").select("text_id", *ITEM_FIELDS, "model", "dims", "embedding")
 
@@ -55,9 +59,8 @@ def cascade_delete_dropped_tables(spark: SparkSession, data_dir: str) -> DataFra
     """Delete the texts and vectors of tables that left the catalog, and list the ids that remain."""
     store = filled_store(spark, data_dir)
     maintenance.delete_dropped_tables(read_latest_crawl(spark, data_dir), store)
-    remaining = store.contents()
-    texts = remaining.texts.select(F.lit("texts").alias("store_table"), "text_id")
-    return texts.union(remaining.vectors.select(F.lit("vectors"), "text_id"))
+    remaining = {table.name: store.tables.read(table) for table in (TEXTS, VECTORS)}
+    return union_all(*(rows.select(F.lit(name).alias("store_table"), "text_id") for name, rows in remaining.items()))
 
 
 def backfill_missing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +69,8 @@ def backfill_missing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each staged result by the store's rules, and quarantine those that fail."""
-    checked = constraints.validate_vectors(read_table(spark, data_dir, "staged_vectors"), DIMS)
-    checked.dropna(subset="reject_reason").write.parquet(work_folder(spark, "refused-results"))
+    """Check each staged result against the store's rules, and quarantine those that fail."""
+    checked = screen_results(read_table(spark, data_dir, "staged_vectors"), DIMS, work_folder(spark, "refused-results"))
     return checked.select("result_id", "text_id", F.array_size("embedding").alias("n_elements"), "reject_reason")
 
 
@@ -80,7 +82,8 @@ def orphan_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_vector_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that would be null or repeated if the staged results were appended to the vectors."""
-    stored, staged = read_table(spark, data_dir, "text_vectors"), read_table(spark, data_dir, "staged_vectors")
+    stored = read_table(spark, data_dir, "text_vectors")
+    staged = read_table(spark, data_dir, "staged_vectors")
     return constraints.duplicate_vector_keys(stored, staged)
 
 

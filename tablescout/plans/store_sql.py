@@ -5,7 +5,8 @@ from tablescout.plans.shared_sql import ITEM, LATEST_CRAWL, OBJECT, TABLE, cosin
 
 _LAST_ID = "(SELECT coalesce(max(text_id), 0) FROM object_texts)"
 
-CREATE_SEARCH_STORE = f"SELECT text_id, {ITEM}, model, dims, embedding FROM object_texts LEFT JOIN text_vectors USING (text_id)"
+CREATE_SEARCH_STORE = f"""
+SELECT text_id, {ITEM}, model, dims, embedding FROM object_texts LEFT JOIN text_vectors USING (text_id)"""
 
 LOAD_STORE_INTO_DATABASE = CREATE_SEARCH_STORE
 
@@ -20,7 +21,8 @@ newest AS (FROM stored QUALIFY text_id = max(text_id) OVER (PARTITION BY {OBJECT
 matched AS (
     SELECT h.* EXCLUDE text_id, s.text_id,
            CASE WHEN s.text_id IS NULL THEN 'inserted'
-                WHEN h.data_type IS DISTINCT FROM s.data_type OR h.description IS DISTINCT FROM s.description THEN 'updated'
+                WHEN h.data_type IS DISTINCT FROM s.data_type THEN 'updated'
+                WHEN h.description IS DISTINCT FROM s.description THEN 'updated'
                 ELSE 'unchanged' END AS action,
            if(h.description = s.description, s.model, 'hash-64') AS model
     FROM harvested h
@@ -70,7 +72,8 @@ BACKFILL_MISSING_VECTORS = f"""
 WITH stored AS ({CREATE_SEARCH_STORE}),
 donors AS (FROM stored WHERE model = 'emb-v2' QUALIFY text_id = min(text_id) OVER (PARTITION BY description))
 SELECT s.text_id, s.model AS old_model,
-       CASE WHEN s.description IS NULL THEN 'no_description' WHEN d.text_id IS NULL THEN 'pending' ELSE 'copied' END AS status,
+       CASE WHEN s.description IS NULL THEN 'no_description' WHEN d.text_id IS NULL THEN 'pending'
+            ELSE 'copied' END AS status,
        d.text_id AS donor_id, d.embedding
 FROM stored s LEFT JOIN donors d ON d.description = s.description WHERE s.model IS DISTINCT FROM 'emb-v2'"""
 
@@ -80,7 +83,8 @@ FROM staged_vectors ANTI JOIN object_texts USING (text_id) WHERE text_id IS NOT
 
 DUPLICATE_VECTOR_KEYS = """
 SELECT text_id, count(*) - count(result_id) AS n_stored, count(result_id) AS n_staged, count(DISTINCT model) AS n_models
-FROM (FROM text_vectors UNION ALL BY NAME FROM staged_vectors) GROUP BY text_id HAVING count(*) > 1 OR text_id IS NULL"""
+FROM (FROM text_vectors UNION ALL BY NAME FROM staged_vectors)
+GROUP BY text_id HAVING count(*) > 1 OR text_id IS NULL"""
 
 DUPLICATE_KEYS = f"""
 SELECT {TABLE}, column_name, count(*) AS n_rows FROM object_texts WHERE obj_type = 'column'

@@ -34,7 +34,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM ingest_requests WHERE body IS NOT NULL)
     WINDOW in_order AS (PARTITION BY body ORDER BY received_at, payload_id)),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY body ORDER BY received_at, payload_id) AS burst FROM marked)
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY body ORDER BY received_at, payload_id) AS burst
+    FROM marked)
 SELECT first(payload_id ORDER BY received_at, payload_id) AS first_payload_id, count(*) AS n_payloads,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM numbered GROUP BY body, burst HAVING n_payloads > 1"""

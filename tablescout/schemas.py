@@ -31,6 +31,7 @@ NAMESPACE_KEY = ("catalog", "namespace")
 TABLE_KEY = ("catalog", "namespace", "table_name")
 # A sighting is one table as one crawl saw it.
 SIGHTING_KEY = ("catalog", "crawl_date", "namespace", "table_name")
+SIGHTING_TYPES = dict(zip(SIGHTING_KEY, (STRING, DATE, STRING, STRING)))
 # An object is the table or column that an item describes.
 OBJECT_KEY = ("obj_type", "catalog", "namespace", "table_name", "column_name")
 
@@ -39,10 +40,7 @@ ITEM_FIELDS = (*REFERENCE_FIELDS, "source_ref")
 ITEM_TYPES = dict.fromkeys(ITEM_FIELDS, STRING)
 
 DESCRIBE_ROWS = record(
-    catalog=STRING,
-    crawl_date=DATE,
-    namespace=STRING,
-    table_name=STRING,
+    **SIGHTING_TYPES,
     command=STRING,
     row_seq=INT,
     col_name=STRING,
@@ -51,6 +49,7 @@ DESCRIBE_ROWS = record(
     error=STRING,
     fetched_at=TIMESTAMP,
 )
+SKIPPED_TABLES = record(**SIGHTING_TYPES, cause=STRING)
 INGEST_REQUESTS = record(payload_id=BIGINT, received_at=TIMESTAMP, body=STRING)
 OBJECT_TEXTS = record(text_id=BIGINT, **ITEM_TYPES)
 TEXT_VECTORS = record(text_id=BIGINT, model=STRING, dims=INT, embedding=VECTOR)

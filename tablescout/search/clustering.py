@@ -10,12 +10,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tablescout.schemas import BIGINT, record
-from tablescout.search.matrices import EqualRows, squared_distances, squared_norms, sum_over_batches, to_vectors
+from tablescout.search.matrices import EqualRows, reduce_batches, squared_norms, to_lists, to_vectors
 from tablescout.search.shortlists import Hits, Shortlists
 from tablescout.search.space import Space
 from tablescout.session import cached, collect_bounded
@@ -25,7 +25,6 @@ CENTROID_SCHEMA = record(list_id=BIGINT, centroid=ArrayType(DoubleType()))
 MAX_CENTROID_BYTES = 64 << 20
 
 _SEED_ROWS_PER_CENTROID = 40
-_ROUTED_PAIRS = 1 << 21
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,52 +58,21 @@ class Centroids:
         shortlists.add(self.vectors, self.list_ids)
         return Hits.join(shortlists.drain())
 
-    def reachable(self, vectors: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row, list_id) for every list that could hold something ``within`` that row's distance.
+    def nearest_lists(self, probes: int = 1, embedding: str = "embedding") -> Column:
+        """The same as a column: an array of (list_id, distance)."""
 
-        A list lies wholly beyond the plane halfway between its centroid and any other. So it is out
-        of reach if that plane, taken against the row's nearest centroid, is.
-        """
-        points, centres = self.space.points(vectors), self.space.points(self.vectors)
-        squared = squared_distances(points, centres)
-        spacing = squared_distances(centres[squared.argmin(axis=1)], centres)
-        tolerance = 1e-9 * (squared_norms(points)[:, None] + squared_norms(centres).max()) + 1e-300
-        margin = 2 * np.sqrt((spacing + tolerance) * self.space.squared_reach(within)[:, None])
-        rows, lists = np.nonzero(squared - squared.min(axis=1, keepdims=True) <= margin + tolerance)
-        return rows, self.list_ids[lists]
+        @F.arrow_udf("array<struct<list_id: bigint, distance: double>>")
+        def nearest_lists(embeddings: pa.Array) -> pa.Array:
+            hits = self.nearest(self.space.matrix(embeddings), probes)
+            lists = pa.StructArray.from_arrays([hits.id, hits.distance], ["list_id", "distance"])
+            return to_lists(hits.question, lists, len(embeddings))
 
+        return nearest_lists(embedding)
 
-def _with_fields(rows: DataFrame, **fields) -> StructType:
-    return StructType(rows.schema.fields + record(**fields).fields)
 
-
-def assign_lists(rows: DataFrame, centroids: Centroids, probes: int = 1) -> DataFrame:
-    """Repeat each row for the ``probes`` lists nearest its embedding, adding ``list_id`` and ``distance``."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = centroids.nearest(centroids.space.matrix(batch["embedding"]), probes)
-            for part in np.array_split(np.arange(len(hits.id)), probes):
-                routed = batch.take(hits.question[part]).append_column("list_id", pa.array(hits.id[part]))
-                yield routed.append_column("distance", pa.array(hits.distance[part]))
-
-    return rows.mapInArrow(assign, _with_fields(rows, list_id=BIGINT, distance=DoubleType()))
-
-
-def reachable_lists(rows: DataFrame, centroids: Centroids) -> DataFrame:
-    """Repeat each row for every list that could hold a vector ``within`` its distance, adding ``list_id``."""
-    step = max(1, _ROUTED_PAIRS // max(1, len(centroids)))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, step):
-                part = batch.slice(at, step)
-                row, list_id = centroids.reachable(centroids.space.matrix(part["embedding"]), part["within"].to_numpy())
-                for start in range(0, len(row), batch.num_rows):
-                    span = slice(start, start + batch.num_rows)
-                    yield part.take(row[span]).append_column("list_id", pa.array(list_id[span]))
-
-    return (rows if len(centroids) else rows.limit(0)).mapInArrow(route, _with_fields(rows, list_id=BIGINT))
+def assign_lists(rows: DataFrame, centroids: Centroids) -> DataFrame:
+    """Add the ``list_id`` of the centroid nearest each row's embedding, and the ``distance`` to it."""
+    return rows.select("*", F.inline(centroids.nearest_lists()))
 
 
 def seed_centroids(vectors: DataFrame, id_column: str, k: int, space: Space, seed: int = 0) -> Centroids:
@@ -185,7 +153,8 @@ def lloyd_passes(vectors: DataFrame, centroids: Centroids, passes: int) -> Itera
 
 
 def _lloyd_pass(blocks: DataFrame, centroids: Centroids) -> Clustering:
-    space, shape = centroids.space, (len(centroids), centroids.space.dims + 1)
+    space = centroids.space
+    shape = (len(centroids), centroids.space.dims + 1)
 
     def sums_and_sizes(batch: pa.RecordBatch) -> np.ndarray:
         totals = np.zeros(shape)
@@ -198,8 +167,9 @@ def _lloyd_pass(blocks: DataFrame, centroids: Centroids) -> Clustering:
             totals += np.column_stack([np.bincount(lists, term, len(centroids)) for term in terms])
         return totals
 
-    totals = sum_over_batches(blocks, sums_and_sizes, shape)
-    sums, sizes = totals[:, :-1], totals[:, -1].astype(np.int64)
+    totals = reduce_batches(blocks, sums_and_sizes, shape)
+    sums = totals[:, :-1]
+    sizes = totals[:, -1].astype(np.int64)
     # A centroid stays put if its list is empty or, for the cosine, its mean has no direction.
     moves = sums.any(axis=1) if space.metric == "cosine" else sizes > 0
     means = centroids.vectors.copy()

@@ -2,7 +2,6 @@
 
 Questions are rows (question_id, top_k, embedding), vectors are rows (text_id, embedding), and hits
 are rows (question_id, rank, text_id, distance), ranked from 1 with ties going to the lower id.
-No plan here forms pairs of rows: tasks keep shortlists, and only those are shuffled.
 
 * Questions that pass a size check are broadcast, and the vectors are scanned once where they lie.
 * Otherwise the vectors are clustered into lists. Each distinct question searches its nearest list,
@@ -10,41 +9,41 @@ No plan here forms pairs of rows: tasks keep shortlists, and only those are shuf
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.functions.vectors import cosine_similarity, euclidean_distance
-from tablescout.operators.joins import lookup, top_per_group
-from tablescout.search.clustering import Centroids, assign_lists, k_means, reachable_lists
-from tablescout.search.shortlists import Shortlists
+from tablescout.functions.vectors import cosine_similarity, euclidean_distance, fingerprint
+from tablescout.operators.joins import lookup, top_per_group, union_all
+from tablescout.search.candidates import Finder
+from tablescout.search.clustering import Centroids
+from tablescout.search.partitioning import Partitioning
 from tablescout.search.space import Space
-from tablescout.search.tiles import map_tiles, tile_rows
-from tablescout.session import checkpoint, collect_bounded
+from tablescout.session import checkpoint, collect_bounded, spread
 
 MAX_BROADCAST_QUESTIONS = 50_000
 MAX_BROADCAST_BYTES = 128 << 20
 MAX_BROADCAST_HITS = 1_000_000
-ROWS_PER_LIST = 8192
-MAX_LISTS = 2048
 
-_MAX_HITS_HELD = 4_000_000
-_CANDIDATES = "question_id bigint, top_k int, text_id bigint, distance double, group_id bigint"
+_QUESTIONS_WORTH_SPREADING = 5000
+_HIT = ("question_id", "rank", "text_id", "distance")
 
 
 def nearest(vectors: DataFrame, query_vector: Sequence[float], k: int = 12, metric: str = "euclidean") -> DataFrame:
     """The ``k`` vectors closest to one query, as rows (rank, text_id, distance)."""
-    space, query = Space(len(query_vector), metric), F.lit(np.asarray(query_vector, np.float64))
-    distance = (
-        1 - cosine_similarity("embedding", query) if space.metric == "cosine" else euclidean_distance("embedding", query)
-    )
+    space = Space(len(query_vector), metric)
+    query = F.lit(np.asarray(query_vector, np.float64))
+    if space.metric == "cosine":
+        distance = 1 - cosine_similarity("embedding", query)
+    else:
+        distance = euclidean_distance("embedding", query)
     wrong_length = F.raise_error(f"Every vector must have {space.dims} elements")
-    scored = vectors.select(F.when(F.size("embedding") == space.dims, distance).otherwise(wrong_length).alias("distance"), "text_id")
+    distance = F.when(F.size("embedding") == space.dims, distance).otherwise(wrong_length)
+
+    scored = vectors.select(distance.alias("distance"), "text_id")
     closest = scored.orderBy(F.asc_nulls_last("distance"), "text_id").limit(k).dropna()
     in_order = closest.agg(F.sort_array(F.collect_list(F.struct("distance", "text_id"))).alias("hits"))
     return in_order.select(F.posexplode("hits")).select((F.col("pos") + 1).alias("rank"), "col.text_id", "col.distance")
@@ -55,26 +54,28 @@ def knn_join(
 ) -> DataFrame:
     """Each question's ``top_k`` nearest vectors, exactly.
 
-    With ``per_group``, vectors carry a bigint ``group_id`` and a group takes at most that many of a
-    question's places. With ``probes``, the result may be approximate: when the questions are too
-    many to broadcast, one that fills its places from its ``probes`` nearest lists looks no further.
+    With ``per_group``, vectors and hits carry a bigint ``group_id``, and a group takes at most that
+    many of a question's places. With ``probes``, the result may be approximate: when the questions are
+    too many to broadcast, one that fills its places from its ``probes`` nearest lists looks no further.
     """
+    finder = Finder(space, per_group)
+    group = ["group_id"] if per_group else []
     questions = _asking(questions)
-    vectors = vectors.select("text_id", "embedding", *(["group_id"] if per_group else []))
+    vectors = vectors.select("text_id", "embedding", *group)
     if (few := _if_broadcastable(questions, space)) is not None:
-        return _scan(few, vectors, space, per_group)
-
-    questions = checkpoint(questions)
-    distinct = checkpoint(
-        questions.groupBy("embedding").agg(F.min("question_id").alias("question_id"), F.max("top_k").alias("top_k"))
-    )
-    if (few := _if_broadcastable(distinct, space)) is not None:
-        hits = _scan(few, vectors, space, per_group)
+        return _search_by_scan(finder, few, vectors).select(*_HIT, *group)
+
+    # Of equal questions, only the one that asks for the most is searched.
+    questions = checkpoint(questions.withColumn("fingerprint", fingerprint()))
+    distinct = checkpoint(top_per_group(questions, ["fingerprint"], [F.desc("top_k"), "question_id"], 1))
+    if (few := _if_broadcastable(_asking(distinct), space)) is not None:
+        hits = _search_by_scan(finder, few, vectors)
     else:
-        hits = _search_clustered(distinct, vectors, space, per_group, probes)
-    copies = lookup(questions, distinct.select("embedding", F.col("question_id").alias("searched_as")), ["embedding"])
-    copies = copies.join(hits.withColumnRenamed("question_id", "searched_as"), "searched_as")
-    return copies.where(F.col("rank") <= F.col("top_k")).select(*hits.columns)
+        hits = _search_by_lists(finder, _asking(distinct), vectors, probes)
+    searched = distinct.select("fingerprint", F.col("question_id").alias("searched_as"))
+    hits = hits.withColumnRenamed("question_id", "searched_as").drop("top_k")
+    shared_hits = lookup(lookup(questions, searched, ["fingerprint"]), hits, ["searched_as"], "inner")
+    return shared_hits.where(F.col("rank") <= F.col("top_k")).select(*_HIT, *group)
 
 
 def ivf_search(questions: DataFrame, centroids: Centroids, lists: DataFrame, probes: int = 1) -> DataFrame:
@@ -84,23 +85,19 @@ def ivf_search(questions: DataFrame, centroids: Centroids, lists: DataFrame, pro
     """
     if probes < 1:
         raise ValueError("probes must be at least 1")
-    questions, space = _asking(questions), centroids.space
+    finder = Finder(centroids.space)
+    questions = _asking(questions)
     lists = lists.select("list_id", "text_id", "embedding", F.col("list_id").alias("group_id"))
-    if (few := _if_broadcastable(questions, space)) is not None:
-        routes = centroids.nearest(space.matrix(few["embedding"]), probes)
+    if (few := _if_broadcastable(questions, centroids.space)) is not None:
+        routes = centroids.nearest(centroids.space.matrix(few["embedding"]), probes)
         by_list = pa.table({"list": routes.id, "row": routes.question}).group_by("list").aggregate([("row", "list")])
         askers = {key.as_py(): rows.values.to_numpy() for key, rows in zip(by_list["list"], by_list["row_list"])}
-        hits = _scan(few, lists.where(F.col("list_id").isin(list(askers))), space, askers=askers, keep_group=True)
+        probed = lists.where(F.col("list_id").isin(list(askers)))
+        hits = _rank_few(finder, few, finder.in_scan(few, probed, askers))
     else:
-        routed = checkpoint(assign_lists(questions, centroids, probes))
-        hits = _rank(_search_tiles(routed, lists, space), _largest_top_k(routed), keep_group=True)
-    return hits.withColumnRenamed("group_id", "list_id")
-
-
-def fit_lists(vectors: DataFrame, space: Space, n_vectors: int) -> Centroids:
-    """Centroids that cut ``n_vectors`` into lists worth a task's while. They assign without rounding."""
-    n_lists = min(MAX_LISTS, max(1, math.ceil(n_vectors / ROWS_PER_LIST)))
-    return k_means(vectors, "text_id", n_lists, space.unrounded(), passes=2).means
+        routed = checkpoint(questions.withColumn("list_ids", centroids.nearest_lists(probes)["list_id"]))
+        hits = finder.ranked(finder.in_tiles(routed, lists), _largest_top_k(routed))
+    return hits.select(*_HIT, F.col("group_id").alias("list_id"))
 
 
 def _asking(questions: DataFrame) -> DataFrame:
@@ -116,90 +113,31 @@ def _largest_top_k(questions: DataFrame) -> int:
     return questions.agg(F.max("top_k")).first()[0] or 0
 
 
-def _scan(
-    questions: pa.Table,
-    vectors: DataFrame,
-    space: Space,
-    per_group: int | None = None,
-    askers: dict[int, np.ndarray] | None = None,
-    keep_group: bool = False,
-) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast((questions, askers))
-    candidates = vectors.mapInArrow(lambda batches: _candidates(space, per_group, batches, *shared.value), _CANDIDATES)
+def _rank_few(finder: Finder, questions: pa.Table, candidates: DataFrame) -> DataFrame:
     limits = questions["top_k"].to_numpy().astype(np.int64)
-    hits = _rank(candidates, int(limits.max(initial=0)), per_group, keep_group)
+    hits = finder.ranked(candidates, int(limits.max(initial=0)))
     # The optimizer cannot know that the hits are few, and would shuffle the store to join them to it.
     return F.broadcast(hits) if limits.sum() <= MAX_BROADCAST_HITS else hits
 
 
-def _search_clustered(
-    questions: DataFrame, vectors: DataFrame, space: Space, per_group: int | None, probes: int | None
-) -> DataFrame:
-    centroids = fit_lists(vectors, space, vectors.count())
-    lists = checkpoint(assign_lists(vectors, centroids).drop("distance"))
-    largest = _largest_top_k(questions)
-
-    nearby = assign_lists(questions, centroids, probes or 1).drop("distance")
-    found = checkpoint(_search_tiles(nearby, lists, space, per_group))
-    last_hits = _shortlisted(found, largest, per_group).where(F.col("rank") == F.col("top_k"))
-    bounded = questions.join(last_hits.select("question_id", F.col("distance").alias("within")), "question_id", "left")
+def _search_by_scan(finder: Finder, questions: pa.Table, vectors: DataFrame) -> DataFrame:
+    if questions.num_rows > _QUESTIONS_WORTH_SPREADING:
+        vectors = spread(vectors, "text_id")
+    return _rank_few(finder, questions, finder.in_scan(questions, vectors))
+
+
+def _search_by_lists(finder: Finder, questions: DataFrame, vectors: DataFrame, probes: int | None) -> DataFrame:
+    largest_top_k = _largest_top_k(questions)
+    partitioning = Partitioning.fit(vectors, finder.space, vectors.count())
+    nearby = checkpoint(questions.withColumn("list_ids", partitioning.centroids.nearest_lists(probes or 1)["list_id"]))
+    found = checkpoint(finder.ranked(finder.in_tiles(nearby, partitioning.lists), largest_top_k))
+
+    last_hits = found.where(F.col("rank") == F.col("top_k")).select("question_id", F.col("distance").alias("within"))
+    unsettled = nearby.join(last_hits, "question_id", "left")
     if probes:
-        bounded = bounded.where(F.col("within").isNull())
-    searched = nearby.groupBy("question_id").agg(F.collect_list("list_id").alias("searched"))
-    bounded = checkpoint(bounded.fillna({"within": math.inf}).join(searched, "question_id"))
-
-    farther = reachable_lists(bounded, replace(centroids, space=space))
-    farther = farther.where(~F.array_contains("searched", F.col("list_id"))).drop("searched")
-    return _rank(found.union(_search_tiles(farther, lists, space, per_group)), largest, per_group)
-
-
-def _search_tiles(questions: DataFrame, lists: DataFrame, space: Space, per_group: int | None = None) -> DataFrame:
-    def search(asked: pa.Table, vectors: pa.Table) -> pa.Table:
-        batches = list(_candidates(space, per_group, vectors.combine_chunks().to_batches(), asked))
-        return pa.Table.from_batches(batches) if batches else pa.table({})
-
-    return map_tiles(questions, lists, ["list_id"], ("question_id", "text_id"), tile_rows(space), search, _CANDIDATES)
-
-
-def _candidates(
-    space: Space,
-    per_group: int | None,
-    batches: Iterator[pa.RecordBatch],
-    questions: pa.Table,
-    askers: dict[int, np.ndarray] | None = None,
-) -> Iterator[pa.RecordBatch]:
-    """One task's best vectors per question. ``askers`` limits each list to some rows of ``questions``."""
-    question_ids, limits = questions["question_id"].to_numpy(), questions["top_k"].to_numpy()
-    within = questions["within"].to_numpy() if "within" in questions.column_names else None
-    shortlists = Shortlists(space, space.matrix(questions["embedding"]), limits, per_group, within)
-
-    def add(vectors: pa.RecordBatch, asked_by: np.ndarray | None = None) -> None:
-        groups = vectors["group_id"].to_numpy() if "group_id" in vectors.column_names else None
-        shortlists.add(space.matrix(vectors["embedding"]), vectors["text_id"].to_numpy(), groups, asked_by)
-
-    def drain() -> Iterator[pa.RecordBatch]:
-        for hits in shortlists.drain():
-            columns = [question_ids[hits.question], limits[hits.question], hits.id, hits.distance, hits.group]
-            yield pa.record_batch(columns, ["question_id", "top_k", "text_id", "distance", "group_id"])
-
-    for batch in batches:
-        if askers is None:
-            add(batch)
-        else:
-            for list_id in pc.unique(batch["list_id"]).to_pylist():
-                add(batch.filter(pc.equal(batch["list_id"], list_id)), askers[list_id])
-        if len(shortlists) > _MAX_HITS_HELD:
-            yield from drain()
-    yield from drain()
-
-
-def _shortlisted(candidates: DataFrame, largest_top_k: int, per_group: int | None) -> DataFrame:
-    order = ["distance", "text_id"]
-    if per_group:
-        candidates = top_per_group(candidates, ["question_id", "group_id"], order, per_group)
-    return top_per_group(candidates, ["question_id"], order, largest_top_k).where(F.col("rank") <= F.col("top_k"))
-
-
-def _rank(candidates: DataFrame, largest_top_k: int, per_group: int | None = None, keep_group: bool = False) -> DataFrame:
-    hits = _shortlisted(candidates, largest_top_k, per_group)
-    return hits.select("question_id", "rank", "text_id", "distance", *(["group_id"] if per_group or keep_group else []))
+        unsettled = unsettled.where(F.col("within").isNull())
+    other_lists = F.array_except(partitioning.lists_in_reach(F.col("within")), "list_ids")
+    farther = checkpoint(unsettled.fillna({"within": math.inf}).withColumn("list_ids", other_lists))
+    if farther.isEmpty():
+        return found
+    return finder.ranked(union_all(found.drop("rank"), finder.in_tiles(farther, partitioning.lists)), largest_top_k)

@@ -1,15 +1,16 @@
-"""Moving vectors between Arrow batches and NumPy, and summing matrices over a DataFrame."""
+"""Moving vectors between Arrow batches and NumPy, and reducing a DataFrame to a matrix."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# How many bytes of partial sums one process receives at a time.
-_GATHER_BYTES = 256 << 20
+# How many bytes of partial results one process receives at most.
+_GATHER_BYTES = 512 << 20
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
@@ -28,6 +29,12 @@ def to_vectors(matrix: np.ndarray, dtype: type = np.float32) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.astype(dtype).ravel())
 
 
+def to_lists(rows: np.ndarray, values: pa.Array, n_rows: int) -> pa.Array:
+    """A column of ``n_rows`` lists, each holding in order the values that belong to its row."""
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n_rows))]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.take(np.argsort(rows, kind="stable")))
+
+
 def to_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
     """Each row of a matrix as its raw bytes."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix).ravel())]
@@ -71,30 +78,42 @@ class EqualRows:
         self.starts = np.cumsum(self.counts) - self.counts
 
 
-def sum_over_batches(
-    rows: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+def reduce_batches(
+    rows: DataFrame,
+    partial: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    combine: np.ufunc = np.add,
+    neutral: float = 0.0,
 ) -> np.ndarray:
-    """Add up ``partial(batch)`` over a scanned, cached or checkpointed DataFrame.
+    """Combine ``partial(batch)``, element by element, over a scanned, cached or checkpointed DataFrame.
 
-    Each task sums its own batches. With many tasks their sums are added in a tree.
+    Each task combines its own batches and sends the cells that are not ``neutral``. The results of
+    many tasks are combined in a tree.
     """
+    size = math.prod(shape)
+
+    def combined(terms: Iterable[tuple]) -> np.ndarray:
+        total = np.full(size, neutral)
+        for cells, values in terms:
+            total[cells] = combine(total[cells], values)
+        return total
 
-    def add_up(frame: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def per_task(frame: DataFrame, terms_of: Callable[[pa.RecordBatch], Iterable[tuple]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in batches:
-                total = term(batch) if total is None else total + term(batch)
-            if total is not None:
-                yield pa.record_batch({"total": [total.astype(np.float64).tobytes()]})
-
-        return frame.mapInArrow(run, "total binary")
-
-    def add_totals(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return sum((np.frombuffer(total.as_buffer()).reshape(shape) for total in totals["total"]), np.zeros(shape))
-
-    totals, n_totals = add_up(rows, partial), rows.rdd.getNumPartitions()
-    fan_in = max(2, _GATHER_BYTES // (8 * max(1, math.prod(shape))))
-    while n_totals > fan_in:
-        n_totals = math.ceil(n_totals / fan_in)
-        totals = add_up(totals.repartition(n_totals), add_totals)
-    return add_totals(totals.toArrow())
+            total = combined(chain.from_iterable(map(terms_of, batches)))
+            cells = np.flatnonzero(total != neutral)
+            yield pa.record_batch({"cells": [cells.tobytes()], "values": [total[cells].tobytes()]})
+
+        return frame.mapInArrow(run, "cells binary, values binary")
+
+    def received(results: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
+        for cells, values in zip(*results.columns):
+            yield np.frombuffer(cells.as_py(), np.int64), np.frombuffer(values.as_py())
+
+    results = per_task(rows, lambda batch: [(slice(None), partial(batch).ravel())])
+    n_results = rows.rdd.getNumPartitions()
+    fan_in = max(2, _GATHER_BYTES // max(1, 16 * size))
+    while n_results > fan_in:
+        n_results = math.ceil(n_results / fan_in)
+        results = per_task(results.repartition(n_results), received)
+    return combined(received(results.toArrow())).reshape(shape)

@@ -1,23 +1,22 @@
 """Groups of vectors that chains of short distances tie together (single linkage)."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescout.functions.vectors import fingerprint
 from tablescout.operators.graph import join_roots, merge_components
-from tablescout.operators.joins import lookup
-from tablescout.search.clustering import assign_lists, reachable_lists
-from tablescout.search.knn import fit_lists
+from tablescout.operators.joins import lookup, top_per_group, union_all
+from tablescout.search.partitioning import Partitioning
 from tablescout.search.shortlists import screening_terms
 from tablescout.search.space import Space
 from tablescout.search.tiles import map_tiles, tile_rows
 from tablescout.session import checkpoint
 
-_SCREENED_PAIRS = 1 << 21
+_SCREENED_ROWS = 256
 _MEASURED_VALUES = 1 << 20
 
 
@@ -26,50 +25,59 @@ def link_groups(vectors: DataFrame, keys: Sequence[str], space: Space, max_dista
 
     Only rows with equal ``keys`` are compared, and no link is missed. Equal vectors are merged
     first, and a task reports which of its vectors hang together rather than their links, so the
-    output grows with the vectors and not with their pairs.
+    output grows with the vectors and not with their pairs. A key with more vectors than one task
+    should hold is clustered, and only lists within reach of each other are compared.
     """
-    point_key = [*keys, "embedding"]
-    points = checkpoint(vectors.groupBy(*point_key).agg(F.min("text_id").alias("text_id")))
-    visitors, residents, tile_keys = points, points, list(keys)
-    largest = points.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest > tile_rows(space):
-        visitors, residents = _split_into_lists(points, space, max_distance, largest)
-        tile_keys.append("list_id")
-    pieces = map_tiles(
-        visitors,
-        residents,
-        tile_keys,
-        ("text_id", "text_id"),
-        tile_rows(space),
-        lambda left, right: _link_tile(left, right, space, max_distance),
-        "node bigint, root bigint",
-    )
+
+    def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _link_tile(left, right, space, max_distance)
+
+    def pieces_of(left: DataFrame, right: DataFrame, tile_keys: Sequence[str]) -> DataFrame:
+        left, right = (side.select(*tile_keys, "text_id", "embedding") for side in (left, right))
+        ids = ("text_id", "text_id")
+        schema = "node bigint, root bigint"
+        return map_tiles(left, right, tile_keys, ids, tile_rows(space), link_tile, schema)
+
+    vectors = vectors.withColumn("fingerprint", fingerprint())
+    point_key = [*keys, "fingerprint"]
+    points = checkpoint(top_per_group(vectors, point_key, ["text_id"], 1).select(*point_key, "text_id", "embedding"))
+    crowded = points.groupBy(*keys).count().where(F.col("count") > tile_rows(space))
+    if largest := crowded.agg(F.max("count")).first()[0]:
+        others = lookup(points, crowded, keys, "left_anti")
+        partitioning = Partitioning.fit(lookup(points, crowded, keys, "left_semi"), space, largest)
+        across_lists = pieces_of(_visitors(partitioning, max_distance), partitioning.lists, [*keys, "list_id"])
+        pieces = union_all(pieces_of(others, others, keys), across_lists)
+    else:
+        pieces = pieces_of(points, points, keys)
+
     groups = points.withColumnRenamed("text_id", "node").join(merge_components(pieces), "node", "left")
-    return lookup(vectors, groups.select(*point_key, F.coalesce("root", "node").alias("group_id")), point_key)
+    groups = groups.select(*point_key, F.coalesce("root", "node").alias("group_id"))
+    return lookup(vectors, groups, point_key).drop("fingerprint")
 
 
-def _split_into_lists(points: DataFrame, space: Space, max_distance: float, largest: int) -> tuple[DataFrame, DataFrame]:
-    """Each point lives in one list and visits those in reach. Links run both ways, so later lists suffice."""
-    centroids = fit_lists(points, space, largest)
-    residents = checkpoint(assign_lists(points, centroids).drop("distance"))
-    travelling = residents.withColumnRenamed("list_id", "home").withColumn("within", F.lit(float(max_distance)))
-    visitors = reachable_lists(travelling, replace(centroids, space=space))
-    return visitors.where(F.col("list_id") >= F.col("home")).drop("home", "within"), residents
+def _visitors(partitioning: Partitioning, max_distance: float) -> DataFrame:
+    """Each point once per list in its reach. Links run both ways, so its own and later lists suffice."""
+    points = partitioning.lists.withColumnRenamed("list_id", "home")
+    points = checkpoint(points.withColumn("list_ids", partitioning.lists_in_reach(F.lit(float(max_distance)))))
+    return points.withColumn("list_id", F.explode("list_ids")).where(F.col("list_id") >= F.col("home"))
 
 
 def _link_tile(left: pa.Table, right: pa.Table, space: Space, max_distance: float) -> pa.Table:
     """The rows (node, root) of the tile's vectors that are linked with at least one other."""
-    left_ids, right_ids = left["text_id"].to_numpy(), right["text_id"].to_numpy()
+    left_ids = left["text_id"].to_numpy()
+    right_ids = right["text_id"].to_numpy()
     nodes = np.union1d(left_ids, right_ids)
-    left_nodes, right_nodes = np.searchsorted(nodes, left_ids), np.searchsorted(nodes, right_ids)
+    left_nodes = np.searchsorted(nodes, left_ids)
+    right_nodes = np.searchsorted(nodes, right_ids)
     left_points, right_points = (space.points(space.matrix(side["embedding"])) for side in (left, right))
     left_terms = screening_terms(left_points, as_questions=True)
     right_terms = screening_terms(right_points, as_questions=False)
 
     roots = np.arange(len(nodes))
-    n_screened, n_measured = max(1, _SCREENED_PAIRS // max(1, len(right))), _MEASURED_VALUES // space.dims
-    for at in range(0, len(left), n_screened):
-        i, j = np.nonzero(left_terms[at : at + n_screened] @ right_terms.T <= space.squared_reach(max_distance))
+    n_measured = _MEASURED_VALUES // space.dims
+    for at in range(0, len(left), _SCREENED_ROWS):
+        close = left_terms[at : at + _SCREENED_ROWS] @ right_terms.T <= space.squared_reach(max_distance)
+        i, j = np.divmod(np.flatnonzero(close), len(right))
         i += at
         # In a dense cluster most pairs hang together already and need not be measured.
         while (apart := roots[left_nodes[i]] != roots[right_nodes[j]]).any():

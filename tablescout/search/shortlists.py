@@ -65,7 +65,8 @@ class _Block:
         if per_group:
             order = self.copies.order
             self.copies.keep(order[_occurrence(self.copies.index[order], groups[order]) < per_group])
-        self.ids, self.groups = ids[self.copies.order], groups[self.copies.order]
+        self.ids = ids[self.copies.order]
+        self.groups = groups[self.copies.order]
         self.points = space.points(self.copies.distinct)
         self.terms = screening_terms(self.points, as_questions=False)
 
@@ -73,8 +74,12 @@ class _Block:
 class _Panel:
     """The shortlists of a few distinct questions, kept sorted by question, distance and id."""
 
-    def __init__(self, space: Space, vectors: np.ndarray, limits: np.ndarray, within: np.ndarray, per_group: int | None):
-        self.space, self.limits, self.per_group = space, limits, per_group
+    def __init__(
+        self, space: Space, vectors: np.ndarray, limits: np.ndarray, within: np.ndarray, per_group: int | None
+    ):
+        self.space = space
+        self.limits = limits
+        self.per_group = per_group
         self.points = space.points(vectors)
         self.terms = screening_terms(self.points, as_questions=True)
         self.reach = space.squared_reach(within)
@@ -94,7 +99,10 @@ class _Panel:
             np.put_along_axis(scores, best, np.inf, axis=1)
             inside = self._in_reach(scores, rows)
             unsettled = inside.any(axis=1)
-            rows, scores, inside, width = rows[unsettled], scores[unsettled], inside[unsettled], width * 4
+            rows = rows[unsettled]
+            scores = scores[unsettled]
+            inside = inside[unsettled]
+            width = width * 4
         row, vector = np.divmod(np.flatnonzero(inside), inside.shape[1])
         if len(row):
             self._merge(block, rows[row], vector)
@@ -140,7 +148,9 @@ class Shortlists:
         per_group: int | None = None,
         within: np.ndarray | None = None,
     ):
-        self._space, self._limits, self._per_group = space, limits, per_group
+        self._space = space
+        self._limits = limits
+        self._per_group = per_group
         self._copies = copies = EqualRows(questions)
         within = np.full(len(questions), np.inf) if within is None else within
         # Equal questions are searched once, as widely as any of them asks.

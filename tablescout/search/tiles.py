@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.operators.joins import lookup
+from tablescout.operators.joins import lookup, union_all
 from tablescout.search.space import Space
 
 TILE_BYTES = 8 << 20
@@ -33,7 +33,9 @@ def map_tiles(
     column, and the other side is repeated for each piece. ``compare`` may get an empty side. Both
     inputs are read twice, first to count them.
     """
-    marked = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    marked = union_all(
+        left.select(*keys, F.lit(True).alias("is_left")), right.select(*keys, F.lit(False).alias("is_left"))
+    )
     pieces = marked.groupBy(*keys).agg(
         F.ceil(F.count_if("is_left") / max_rows).alias("left_pieces"),
         F.ceil(F.count_if(~F.col("is_left")) / max_rows).alias("right_pieces"),

@@ -18,10 +18,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BYTES_WORTH_A_TASK = 256 << 10
+_BYTES_PER_SCAN_TASK = 4 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
@@ -29,6 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def avoid_union_defect(spark: SparkSession) -> None:
+    """Turn off partition-preserving unions, unless the session has decided for itself.
+
+    Spark 4.1.2 can plan a shuffle join on the assumption that a union keeps its inputs' partitioning
+    and then not keep it, which fails with "Can't zip RDDs with unequal numbers of partitions".
+    """
+    if spark.conf.get("spark.sql.unionOutputPartitioning", None) is None:
+        spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tablescout-", ignore_cleanup_errors=True)
@@ -70,6 +85,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``. It is cheap and rough, and may steer speed only."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share a small input among the cores ahead of costly per-row work. A large one is left alone.
+
+    Spark sizes tasks by bytes, so it would give a few megabytes to one task however long they take.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else rows
+
+
 def collect_bounded(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of ``rows`` if there are at most ``max_rows``, otherwise None."""
     head = rows.limit(max_rows + 1).toArrow()

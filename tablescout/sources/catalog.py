@@ -127,7 +127,7 @@ def profile_tables(spark: SparkSession, catalog: str, namespace: str, names: Seq
         )
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return union_all(run_together(spark, (partial(profile, name) for name in names)))
+    return union_all(*run_together(spark, (partial(profile, name) for name in names)))
 
 
 def scan_tables(spark: SparkSession, catalog: str, namespaces: Sequence[str] | None = None) -> DataFrame:
@@ -165,7 +165,8 @@ def snapshot_tables(
     A command that fails gives one row with its ``error``, and the crawl goes on. ``label`` is the
     catalog name to record, if not the one that the session knows the catalog by.
     """
-    spark, crawl_date = tables.sparkSession, crawl_date or datetime.now(UTC).date()
+    spark = tables.sparkSession
+    crawl_date = crawl_date or datetime.now(UTC).date()
 
     def describe(table: Row, command: str) -> list[tuple]:
         name = quoted(table.catalog, table.namespace, table.table_name)

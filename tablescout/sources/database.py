@@ -96,7 +96,8 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """Scan a serving table in parallel ranges of ``text_id``."""
-        reader, properties = self.spark.read, dict(self.properties)
+        reader = self.spark.read
+        properties = dict(self.properties)
         bounds = f"(SELECT MIN(text_id) AS lowest, MAX(text_id) AS highest FROM {table}) AS bounds"
         lowest, highest = reader.jdbc(self.url, bounds, properties=properties).first()
         tasks = self.spark.sparkContext.defaultParallelism
@@ -105,11 +106,9 @@ class Database:
 
     @contextmanager
     def _connection(self) -> Iterator:
-        # Spark's own connection factory also finds JDBC jars that were added with --jars.
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": TEXTS_TABLE})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        properties = self.spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -122,13 +121,15 @@ def load_store(
     store: Contents, database: Database, connections: int = 8, texts_per_transaction: int = TEXTS_PER_TRANSACTION
 ) -> None:
     """Insert or replace every text and its vector in the serving tables, which are created if absent."""
-    text, vector = database.dialect.text_type, database.dialect.vector_type.format(dims=store.dims)
+    text = database.dialect.text_type
+    vector = database.dialect.vector_type.format(dims=store.dims)
     if not database.has_table(TEXTS_TABLE):
         database.execute(_serving_tables(text, vector))
 
     n_slices = max(1, math.ceil(store.texts.count() / texts_per_transaction))
     suffix = uuid.uuid4().hex[:12]
-    staged_texts, staged_vectors = f"staged_texts_{suffix}", f"staged_vectors_{suffix}"
+    staged_texts = f"staged_texts_{suffix}"
+    staged_vectors = f"staged_vectors_{suffix}"
     staged_rows = {
         staged_texts: store.texts.select(*OBJECT_TEXTS.names),
         staged_vectors: store.vectors.select(*TEXT_VECTORS.names).withColumn("embedding", F.to_json("embedding")),
@@ -140,9 +141,10 @@ def load_store(
             writer.option("numPartitions", connections).jdbc(database.url, name, "append", dict(database.properties))
             database.execute([f"CREATE INDEX {name}_by_id ON {name} (slice_no, text_id, row_no)"])
         for slice_no in range(n_slices):
+            staged_ids = f"SELECT text_id FROM {staged_texts} WHERE slice_no = {slice_no}"
             database.execute(
                 [
-                    f"DELETE FROM {TEXTS_TABLE} WHERE text_id IN (SELECT text_id FROM {staged_texts} WHERE slice_no = {slice_no})",
+                    f"DELETE FROM {TEXTS_TABLE} WHERE text_id IN ({staged_ids})",
                     _insert(TEXTS_TABLE, staged_texts, slice_no, OBJECT_TEXTS.names, {}),
                     _insert(VECTORS_TABLE, staged_vectors, slice_no, TEXT_VECTORS.names, {"embedding": vector}),
                 ]
@@ -168,7 +170,9 @@ def _staging_table(name: str, rows: DataFrame, text: str) -> str:
 
 def _insert(table: str, staged: str, slice_no: int, columns: Sequence[str], casts: Mapping[str, str]) -> str:
     values = ", ".join(f"CAST({name} AS {casts[name]})" if name in casts else name for name in columns)
-    earlier_copy = f"SELECT 1 FROM {staged} e WHERE e.slice_no = s.slice_no AND e.text_id = s.text_id AND e.row_no < s.row_no"
+    earlier_copy = (
+        f"SELECT 1 FROM {staged} e WHERE e.slice_no = s.slice_no AND e.text_id = s.text_id AND e.row_no < s.row_no"
+    )
     return (
         f"INSERT INTO {table} ({', '.join(columns)}) "
         f"SELECT {values} FROM {staged} s WHERE s.slice_no = {slice_no} AND NOT EXISTS ({earlier_copy})"

@@ -16,7 +16,14 @@ CENTROIDS = Table("centroids", CENTROID_SCHEMA)
 # zeros belongs to no list, but keeps an entry so that an older result cannot take its place.
 ENTRIES = Table(
     "lists",
-    record(text_id=BIGINT, embedding=VECTOR, distance=DoubleType(), embedded_at=TIMESTAMP, result_id=BIGINT, list_id=BIGINT),
+    record(
+        text_id=BIGINT,
+        embedding=VECTOR,
+        distance=DoubleType(),
+        embedded_at=TIMESTAMP,
+        result_id=BIGINT,
+        list_id=BIGINT,
+    ),
     key=("text_id",),
     partition_by="list_id",
 )
@@ -56,5 +63,6 @@ class VectorIndex:
 
     def describe(self) -> DataFrame:
         """Per list: its centroid, its number of vectors and their mean distance to the centroid."""
-        sizes = self.lists().groupBy("list_id").agg(F.count("*").alias("n_vectors"), F.avg("distance").alias("mean_distance"))
+        measures = F.count("*").alias("n_vectors"), F.avg("distance").alias("mean_distance")
+        sizes = self.lists().groupBy("list_id").agg(*measures)
         return self.tables.read(CENTROIDS).join(sizes, "list_id", "left").fillna({"n_vectors": 0})

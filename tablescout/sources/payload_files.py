@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tablescout.operators.payloads import build_payloads, parse_payloads
-from tablescout.schemas import INGEST_REQUESTS, TIMESTAMP
+from tablescout.operators.payloads import build_payloads
+from tablescout.schemas import DATE, INGEST_REQUESTS, ITEM_TYPES, TIMESTAMP, record
 
-_DOCUMENTS = "body string, crawl_date date"
 # Spark's default format would cut times to milliseconds.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -17,13 +17,14 @@ def write_payloads(batched_items: DataFrame, path: str) -> None:
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed documents of a folder that ``write_payloads`` filled, with their ``crawl_date``."""
-    return parse_payloads(spark.read.schema(_DOCUMENTS).text(path))
+    """The ``items`` and ``crawl_date`` of each document in a folder that ``write_payloads`` filled."""
+    schema = record(items=ArrayType(record(**ITEM_TYPES)), crawl_date=DATE)
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
 def read_payloads_as_requests(spark: SparkSession, path: str) -> DataFrame:
     """The same documents as ingest requests. Ids follow from the contents, so ingesting a folder twice is harmless."""
-    documents = spark.read.schema(_DOCUMENTS).text(path)
+    documents = spark.read.schema("body string, crawl_date date").text(path)
     received_at = F.col("crawl_date").cast(TIMESTAMP).alias("received_at")
     return documents.select(F.xxhash64("crawl_date", "body").alias("payload_id"), received_at, "body")
 

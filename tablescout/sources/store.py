@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout import schemas
-from tablescout.operators.constraints import vector_fault
+from tablescout.operators.constraints import null_fault, vector_fault
+from tablescout.operators.joins import narrow_to, union_all
 from tablescout.schemas import BIGINT, INT, ITEM_TYPES, record
 from tablescout.sources.table_set import Table, TableSet, Transaction
 
@@ -120,30 +121,33 @@ class SearchStore:
             self._record(change, change.written(TEXTS).agg(F.max("text_id")).first()[0])
 
     def _check(self, change: Transaction, may_change_stored: bool) -> None:
-        def marked(rows: DataFrame, kind: str, fault) -> DataFrame:
-            return rows.select("text_id", F.lit(kind).alias("kind"), fault.cast("string").alias("fault"))
+        def marked(rows: DataFrame, kind: str, fault: Column) -> DataFrame:
+            return rows.select("text_id", F.lit(kind).alias("kind"), fault.cast("string").alias("row_fault"))
 
-        text_fault = F.when(F.col("text_id").isNull(), "null_text_id").when(F.col("obj_type").isNull(), "null_obj_type")
-        rows = marked(change.written(TEXTS), "text", text_fault).union(
-            marked(change.written(VECTORS), "vector", vector_fault(self.dims))
+        rows = union_all(
+            marked(change.written(TEXTS), "text", null_fault("text_id", "obj_type")),
+            marked(change.written(VECTORS), "vector", vector_fault(self.dims)),
         )
         if may_change_stored:
-            rows = rows.union(marked(self.tables.read(TEXTS).join(rows, "text_id", "left_semi"), "stored", F.lit(None)))
+            touched = narrow_to(self.tables.read(TEXTS).select("text_id"), rows, ["text_id"])
+            rows = union_all(rows, marked(touched, "stored", F.lit(None)))
 
         texts, vectors, stored = (F.count_if(F.col("kind") == kind) for kind in ("text", "vector", "stored"))
         was_issued = F.col("text_id") <= F.lit(self.tables.properties.get("last_id"))
-        fault = F.coalesce(
-            F.min("fault"),
-            F.when((texts > 1) | (vectors > 1), "repeated_text_id"),
-            F.when(texts + stored == 0, "orphan"),
-            F.when(was_issued & (stored == 0), "reused_text_id"),
+        key_fault = (
+            F.when((texts > 1) | (vectors > 1), "repeated_text_id")
+            .when(texts + stored == 0, "orphan")
+            .when(was_issued & (stored == 0), "reused_text_id")
         )
-        ids = rows.groupBy("text_id").agg(fault.alias("fault"))
-        first_fault = F.min(F.when(F.col("fault").isNotNull(), F.struct("text_id", "fault")))
-        broken, highest = ids.agg(first_fault, F.max("text_id")).first()
-        if broken:
-            raise ConstraintError(f"text_id {broken.text_id}: {broken.fault}")
-        self._record(change, highest)
+        ids = rows.groupBy("text_id", "row_fault").agg(key_fault.alias("key_fault"))
+        examples = (
+            F.min(F.when(F.col(fault).isNotNull(), F.format_string("text_id %s: %s", "text_id", fault)))
+            for fault in ("row_fault", "key_fault")
+        )
+        violation, highest_id = ids.agg(F.coalesce(*examples), F.max("text_id")).first()
+        if violation:
+            raise ConstraintError(violation)
+        self._record(change, highest_id)
 
     def _record(self, change: Transaction, highest_id: int | None) -> None:
         change.properties["dims"] = self.dims

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from tablescout.operators.joins import union_all
 from tablescout.session import local_frame, run_together
 from tablescout.sources import files
 
-# Upserts and deletes that a table may gather before it is rewritten in one piece.
-MAX_PATCHES = 32
+# So many parts of one level are merged into the next, which keeps a long-running stream's tables readable.
+PARTS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -37,129 +38,150 @@ class Table:
     partition_by: str | None = None
 
 
+class Part(NamedTuple):
+    """One write to a table. Its ``folder`` is relative to the set unless it is linked from elsewhere."""
+
+    folder: str
+    mode: Literal["append", "upsert", "delete"]
+    level: int = 0
+
+
 class TableSet:
-    """The tables under ``path``, as they were when it was opened or last changed through this object."""
+    """The tables under ``path``, as they were when it was opened or last changed through this object.
+
+    ``version`` counts the published changes, and ``properties`` holds small JSON values published with them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._manifest = {"version": 0, "tables": {}, "properties": {}}
+        self.spark, self.path = spark, path
+        self.version, self.properties, self.parts = 0, {}, {}
         if published := files.list_names(spark, f"{path}/manifests"):
-            self._manifest = json.loads(files.read_text(spark, f"{path}/manifests/{published[-1]}"))
-
-    @property
-    def version(self) -> int:
-        """How many changes have been published."""
-        return self._manifest["version"]
-
-    @property
-    def properties(self) -> dict:
-        """Small JSON values that were published together with the tables."""
-        return self._manifest["properties"]
+            manifest = json.loads(files.read_text(spark, f"{path}/manifests/{published[-1]}"))
+            self.version = manifest["version"]
+            self.properties = manifest["properties"]
+            self.parts = {name: [Part(*part) for part in parts] for name, parts in manifest["parts"].items()}
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        folders_by_age, replaced_keys = defaultdict(list), []
-        for part in self._manifest["tables"].get(table.name, []):
-            if part["mode"] != "append":
-                keys = self.scan(table, [self.location(part)]).select(F.struct(*table.key).alias("_key"))
-                replaced_keys.append(keys.withColumn("_replaced_at", F.lit(len(replaced_keys))))
-            if part["mode"] != "delete":
-                folders_by_age[len(replaced_keys)].append(self.location(part))
-        if not replaced_keys:
-            return self.scan(table, folders_by_age[0])
-        rows = union_all(
-            self.scan(table, folders).withColumn("_written_at", F.lit(age))
-            for age, folders in folders_by_age.items()
-        )
-        replaced = (F.struct(*table.key) == F.col("_key")) & (F.col("_written_at") <= F.col("_replaced_at"))
-        return rows.join(union_all(replaced_keys), replaced, "left_anti").drop("_written_at")
+        return self._surviving_rows(table, self.parts.get(table.name, []))
 
-    def location(self, part: dict) -> str:
-        """Where an entry of the manifest lies. Own folders are relative, so the set can be moved."""
-        return part.get("location") or f"{self.path}/{part['folder']}"
-
-    def scan(self, table: Table, folders: list[str]) -> DataFrame:
-        """Everything in the given folders of a table, published or not."""
-        if not folders:
+    def scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """Everything in the given parts of a table, whether published, replaced or not."""
+        if not parts:
             return local_frame(self.spark, [], table.schema)
+        folders = [part.folder if ":" in part.folder else f"{self.path}/{part.folder}" for part in parts]
         # Spark discovers partitions under one root at a time.
         groups = [[folder] for folder in folders] if table.partition_by else [folders]
         scans = (self.spark.read.schema(table.schema).parquet(*group) for group in groups)
-        return union_all(scans).select(*table.schema.names)
+        return union_all(*scans).select(*table.schema.names)
 
     @contextmanager
-    def transaction(self) -> Iterator["Transaction"]:
+    def transaction(self, level: int = 0) -> Iterator["Transaction"]:
         """Gather changes and publish them together if the block succeeds."""
-        manifest = copy.deepcopy(self._manifest) | {"version": self.version + 1}
-        change = Transaction(self, manifest)
+        change = Transaction(self, level)
+        version = self.version + 1
         yield change
         change.flush()
-        files.write_text(self.spark, f"{self.path}/manifests/{manifest['version']:012d}.json", json.dumps(manifest))
-        self._manifest = manifest
-        for table in change.new_folders:
-            if sum(part["mode"] != "append" for part in manifest["tables"][table.name]) > MAX_PATCHES:
-                self.compact(table)
+        manifest = {"version": version, "properties": change.properties, "parts": change.parts}
+        files.write_text(self.spark, f"{self.path}/manifests/{version:012d}.json", json.dumps(manifest))
+        self.version = version
+        self.properties = change.properties
+        self.parts = change.parts
+        for table in change.new_parts:
+            self._merge_recent(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table in one piece, so that reading it is a plain scan again."""
+        """Rewrite a whole table in one piece, so that reading it is a plain scan again."""
         with self.transaction() as change:
             change.replace(table, self.read(table))
 
+    def unused_folders(self) -> list[str]:
+        """What older versions and stopped jobs left. It may be removed while no job reads or writes the set."""
+        used = {part.folder for parts in self.parts.values() for part in parts}
+        tables = {name: files.list_names(self.spark, f"{self.path}/{name}") for name in self.parts}
+        present = (f"{name}/{folder}" for name, folders in tables.items() for folder in folders)
+        return [f"{self.path}/{folder}" for folder in present if folder not in used]
+
+    def _surviving_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        parts_by_age, replaced_keys = defaultdict(list), []
+        for part in parts:
+            if part.mode != "append":
+                keys = self.scan(table, [part]).select(F.struct(*table.key).alias("_key"))
+                replaced_keys.append(keys.withColumn("_replaced_at", F.lit(len(replaced_keys))))
+            if part.mode != "delete":
+                parts_by_age[len(replaced_keys)].append(part)
+        newest = self.scan(table, parts_by_age.pop(len(replaced_keys), []))
+        if not parts_by_age:
+            return newest
+        older = (self.scan(table, same).withColumn("_written_at", F.lit(age)) for age, same in parts_by_age.items())
+        replaced = (F.struct(*table.key) == F.col("_key")) & (F.col("_written_at") <= F.col("_replaced_at"))
+        survivors = union_all(*older).join(union_all(*replaced_keys), replaced, "left_anti")
+        return union_all(survivors.drop("_written_at"), newest)
+
+    def _merge_recent(self, table: Table) -> None:
+        # The first part is usually a bulk load and is left to compact().
+        later = self.parts[table.name][1:]
+        recent = [part for part in later if part.level == later[-1].level]
+        if len(recent) < PARTS_PER_MERGE:
+            return
+        with self.transaction(recent[0].level + 1) as change:
+            del change.parts[table.name][-len(recent) :]
+            if replacing := [part for part in recent if part.mode != "append"]:
+                change.delete([table], self.scan(table, replacing).select(*table.key).distinct())
+            change.append(table, self._surviving_rows(table, recent))
+
 
 class Transaction:
     """Changes that no reader sees yet. Their writes run side by side, once they are needed."""
 
-    def __init__(self, tables: TableSet, manifest: dict):
-        self.properties = manifest["properties"]
-        self.new_folders: dict[Table, list[str]] = defaultdict(list)
-        self._tables = tables
-        self._parts = manifest["tables"]
+    def __init__(self, tables: TableSet, level: int):
+        self.properties, self.parts = copy.deepcopy((tables.properties, tables.parts))
+        self.new_parts: dict[Table, list[Part]] = {}
+        self._tables, self._level = tables, level
         self._pending: list[Callable] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
-        self._write(table, rows.select(*table.schema.names), "append")
+        self._write([table], rows.select(*table.schema.names), "append")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add rows in place of all earlier rows with the same keys."""
-        self._write(table, rows.select(*table.schema.names), "upsert" if table.name in self._parts else "append")
+        self._write([table], rows.select(*table.schema.names), "upsert" if table.name in self.parts else "append")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._parts.pop(table.name, None)
+        self.parts.pop(table.name, None)
         self.append(table, rows)
 
     def delete(self, tables: Sequence[Table], keys: DataFrame) -> None:
-        """Take all rows with the given keys out of existing tables that share their key."""
-        part = self._write(tables[0], keys.select(*tables[0].key), "delete")
-        for table in tables[1:]:
-            self._record(table, part)
+        """Take all rows with the given keys out of tables that share their key."""
+        self._write(tables, keys.select(*tables[0].key), "delete")
 
     def link(self, table: Table, path: str) -> None:
         """Add existing Parquet data without copying it. It must stay where and as it is."""
-        self._record(table, {"location": files.qualified(self._tables.spark, path), "mode": "append"})
+        self._record(table, Part(files.qualified(self._tables.spark, path), "append"))
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this transaction adds to a table, read back for checks before publishing."""
         self.flush()
-        return self._tables.scan(table, self.new_folders.get(table, []))
+        return self._tables.scan(table, [part for part in self.new_parts.get(table, []) if part.mode != "delete"])
 
     def flush(self) -> None:
         """Run the writes that are still due."""
         pending, self._pending = self._pending, []
         run_together(self._tables.spark, pending)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> dict:
-        part = {"folder": f"{table.name}/{uuid.uuid4().hex}", "mode": mode}
+    def _write(self, tables: Sequence[Table], rows: DataFrame, mode: str) -> None:
+        part = Part(f"{tables[0].name}/{uuid.uuid4().hex}", mode, self._level)
+        column = tables[0].partition_by
         writer = rows.write
-        if table.partition_by and mode == "append":
+        if column and mode == "append":
             # Rebalancing gathers each partition's rows but splits one that is too large for a task.
-            writer = rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by)
-        self._pending.append(partial(writer.parquet, self._tables.location(part)))
-        self._record(table, part)
-        return part
-
-    def _record(self, table: Table, part: dict) -> None:
-        self._parts.setdefault(table.name, []).append(part)
-        self.new_folders[table] += [] if part["mode"] == "delete" else [self._tables.location(part)]
+            writer = rows.hint("rebalance", column).write.partitionBy(column)
+        self._pending.append(partial(writer.parquet, f"{self._tables.path}/{part.folder}"))
+        for table in tables:
+            self._record(table, part)
+
+    def _record(self, table: Table, part: Part) -> None:
+        self.parts.setdefault(table.name, []).append(part)
+        self.new_parts.setdefault(table, []).append(part)

@@ -6,23 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablescout.operators.crawls import sighting_status
 from tablescout.operators.items import comment_value, is_column_row, is_comment_row
-from tablescout.schemas import BIGINT, DATE, INT, SIGHTING_KEY, STRING, TIMESTAMP, record
+from tablescout.schemas import BIGINT, INT, SIGHTING_KEY, SIGHTING_TYPES, STRING, TIMESTAMP, record
 from tablescout.sources.table_set import Table, TableSet
 from tablescout.streaming.runner import Runner
 from tablescout.streaming.sinks import roll_up_into
 
-_SIGHTING = {"catalog": STRING, "crawl_date": DATE, "namespace": STRING, "table_name": STRING}
-
 TABLE_STATUS = Table(
     "table_status",
-    record(**_SIGHTING, status=STRING, n_column_items=BIGINT, table_comment=STRING, last_fetched_at=TIMESTAMP),
+    record(**SIGHTING_TYPES, status=STRING, n_column_items=BIGINT, table_comment=STRING, last_fetched_at=TIMESTAMP),
     key=SIGHTING_KEY,
 )
 # A page sums up 64 consecutive rows of one command's output. ``columns`` has a bit per row.
 OUTPUT_PAGES = Table(
     "output_pages",
     record(
-        **_SIGHTING,
+        **SIGHTING_TYPES,
         command=STRING,
         page=INT,
         columns=BIGINT,

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescout.session import work_folder
+from tablescout.session import estimated_bytes, work_folder
 from tablescout.sources import files
 from tablescout.streaming.runner import Runner, await_all, read_inbox
 
+_BYTES_PER_STATE_PARTITION = 1 << 20
 
-def replay(rows: DataFrame, start: Callable[[DataFrame, Runner], Sequence[StreamingQuery]], deliveries: int = 3) -> None:
+
+def replay(
+    rows: DataFrame, start: Callable[[DataFrame, Runner], Sequence[StreamingQuery]], deliveries: int = 3
+) -> None:
     """Deliver all rows, unchanged and in no particular order, to the job that ``start`` begins.
 
     After each delivery the job drains its inbox and stops; it is then restarted from its saved progress.
@@ -21,6 +25,10 @@ def replay(rows: DataFrame, start: Callable[[DataFrame, Runner], Sequence[Stream
     outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
     rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries)).write.partitionBy("delivery").parquet(outbox)
     files.make_folder(spark, inbox)
+    # Adaptive execution cannot merge state partitions, and each costs a store to open and commit.
+    needed = max(2, estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION)
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runner = Runner(f"{folder}/progress", state_partitions=min(needed, allowed))
     for delivery in files.list_names(spark, outbox):
         files.rename(spark, f"{outbox}/{delivery}", f"{inbox}/{delivery}")
-        await_all(start(read_inbox(spark, inbox, rows.schema), Runner(f"{folder}/progress")))
+        await_all(start(read_inbox(spark, inbox, rows.schema), runner))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescout.operators.payloads import accepted_count, accepted_items, is_accepted, parse_payloads
+from tablescout.operators.constraints import is_accepted
+from tablescout.operators.payloads import accepted_count, accepted_items, parse_payloads
 from tablescout.schemas import BIGINT, DATE, INT, ITEM_TYPES, OBJECT_KEY, STRING, TIMESTAMP, record
 from tablescout.sources.table_set import Table, TableSet
 from tablescout.streaming.runner import Runner
@@ -32,12 +33,15 @@ HOURS = Table(
 )
 
 
-def latest_item_stream(requests: DataFrame, runner: Runner, output: TableSet, quarantine: TableSet) -> list[StreamingQuery]:
+def latest_item_stream(
+    requests: DataFrame, runner: Runner, output: TableSet, quarantine: TableSet
+) -> list[StreamingQuery]:
     """Keep the newest item of every named object, by time of receipt rather than order of arrival."""
     items = accepted_items(parse_payloads(requests.dropDuplicates(["payload_id"]))).dropna(subset="table_name")
     newest = F.max(F.struct("received_at", "payload_id", "item_seq", "data_type", "description", "source_ref"))
     latest = items.groupBy(*OBJECT_KEY).agg(newest.alias("newest"), F.count("*").alias("n_received"))
-    invalid, keep_invalid = parse_payloads(requests).where(~is_accepted()), upsert_into(quarantine, INVALID_PAYLOADS)
+    invalid = parse_payloads(requests).where(~is_accepted())
+    keep_invalid = upsert_into(quarantine, INVALID_PAYLOADS)
     return [
         runner.start("latest_items", latest.select("*", "newest.*"), upsert_into(output, LATEST_ITEMS)),
         runner.start("invalid_payloads", invalid.drop("items"), lambda rows: keep_invalid(rows.distinct())),
@@ -84,7 +88,7 @@ def _bursts(days: DataFrame) -> DataFrame:
 
 def ingest_volume_stream(requests: DataFrame, runner: Runner, output: TableSet) -> list[StreamingQuery]:
     """Keep per hour the payloads received and refused, and the items and characters bound for the model."""
-    n_chars = F.aggregate("items", F.lit(0).cast("bigint"), lambda total, item: total + F.char_length(item["description"]))
+    n_chars = F.char_length(F.array_join("items.description", ""))
     # date_trunc would pass through the session's time zone and shift hours that daylight saving skips.
     midnight = F.col("received_at").cast("date").cast(TIMESTAMP)
     payloads = parse_payloads(requests).select(

@@ -1,9 +1,10 @@
 """Reading an inbox as a stream, and starting a query on it.
 
 No stream sets a watermark, because no row is ever too late. State therefore lasts, and is kept
-small: ids and partial sums in RocksDB, never bodies.
+small: ids and aggregates in RocksDB, never request bodies.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablescout.session import avoid_union_defect
+
 MAX_BYTES_PER_BATCH = 256 << 30
 
 _STATE_SETTINGS = {
@@ -20,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -33,16 +37,23 @@ class Runner:
     """Starts queries that save their progress under ``progress`` and resume from it.
 
     With an ``interval`` such as "30 seconds" they run until stopped; without, until the inbox is drained.
+    ``state_partitions`` defaults to the session's shuffle partitions and is fixed by a query's first start.
     """
 
     progress: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, name: str, stream: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
         """Pass each micro-batch's new and changed rows to ``write``, which must bear being repeated."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: write(rows))
-        with _unless_set(stream.sparkSession, _STATE_SETTINGS):
+        spark = stream.sparkSession
+        avoid_union_defect(spark)
+        settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _STARTING, _overriding(spark, settings):
             return writer.option("checkpointLocation", f"{self.progress}/{name}").trigger(**trigger).start()
 
 
@@ -57,13 +68,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only that long."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in missing:
-            spark.conf.set(key, defaults[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tablescout.operators.joins import lookup
+from tablescout.operators.joins import lookup, narrow_to, union_all
 from tablescout.sources.table_set import Table, TableSet
 
 
@@ -31,7 +31,8 @@ def roll_up_into(
         with output.transaction() as change:
             change.upsert(pieces, changed)
             changed = change.written(pieces)
-            siblings = lookup(output.read(pieces), changed, totals.key, "left_semi")
-            change.upsert(totals, combine(lookup(siblings, changed, pieces.key, "left_anti").union(changed)))
+            siblings = lookup(narrow_to(output.read(pieces), changed, totals.key), changed, totals.key, "left_semi")
+            unchanged = lookup(siblings, changed, pieces.key, "left_anti")
+            change.upsert(totals, combine(union_all(unchanged, changed)))
 
     return write

@@ -23,11 +23,14 @@ def _vector(seed, scale=1.0, nudge=0.0):
 
 
 def _describe_rows():
-    key, name = ("id", "bigint", "Açar"), ("name", "string", None)
+    key = ("id", "bigint", "Açar")
+    name = ("name", "string", None)
     partitioned = [("# Partition Information", "", ""), ("# col_name", "data_type", "comment"), name]
     transformed = [("", "", ""), ("# Partitioning", "", ""), ("Part 0", "bucket(4, id)", "")]
     properties = ("Table Properties", "[export.format-version=7,format-version=2,format-version=1]", "")
-    padded = [(" id\t", " int ", " "), ("\x1cflag\x1f", None, "\x1d"), (" ", "int", "blank"), ("#lines", "int", "")]
+    owners = [("Owner", "first", ""), ("Owner", None, "")]
+    padded = [("\u00a0id\t", " int ", "\u2003"), ("\x1cflag\x1f", None, "\x1d")]
+    padded += [(" ", "int", "blank"), ("#lines", "int", "")]
     rows = [
         *described("account", [key, name], "Hesablar"),
         *failing(described("account", [key], week=1), "describe"),
@@ -40,8 +43,8 @@ def _describe_rows():
         *described("ring_a", [("b", "int", "(ring_b.a) (fee.loan_id)")], week=3),
         *described("ring_b", [("a", "int", "(ring_a.b) (locked.id)")], week=3),
         *described("note", [("UserComment", "string", "Rəy"), ("Type", "int", ""), ("Comment", "date", "")], week=3),
-        *described("padded", [*padded, (None, None, None), key], week=3, details=[("Comment", None, "In the last cell")]),
-        *described("event", [key], week=3, trailer=transformed, details=[properties, ("Owner", "a", ""), ("Owner", None, "")]),
+        *described("padded", [*padded, (None, None, None), key], week=3, details=[("Comment", None, "Last cell")]),
+        *described("event", [key], week=3, trailer=transformed, details=[properties, *owners]),
         *failing(failing(described("locked", [key], week=2), "describe", "z"), "describe_extended", "b"),
         *failing(described("locked", [key], "Bağlı", week=3), "describe", None),
         *failing(described("half", [key, ("name", "string", "Ad")], week=3), "describe_extended"),
@@ -70,7 +73,7 @@ def _ingest_requests():
         '{"items": "[]"}',
         '{"Items": []}',
         ' {"items": [], "extra": {"a": 1, "a": 2}}\n',
-        '{"items": [5], "items": [{"obj_type": 1, "obj_type": "table", "description": "\\u0259 \\"x\\" \\ud83d\\ude00"}]}',
+        r'{"items": [5], "items": [{"obj_type": 1, "obj_type": "table", "description": "\u0259 \"x\" \ud83d\ude00"}]}',
         '{"items": [{"obj_type": "table", "description": "d", "description": null}]}',
         payload(item(), None, 5, [item()], json.dumps(item())),
         payload(item(), item(5), item(obj_type=True), {"Obj_Type": "x", "description": "d"}),
@@ -137,7 +140,8 @@ def _staged_vectors():
 
 
 def _ask_requests():
-    limits = ["0", "1", '"007"', "999999999", "1000000000", "-3", "2.5", "12.0", "1e1", "null", '""', '"5\\n"', "true", "[1]"]
+    limits = ["0", "1", '"007"', "999999999"]
+    limits += ["1000000000", "-3", "2.5", "12.0", "1e1", "null", '""', '"5\\n"', "true", "[1]"]
     bodies = [
         *(f'{{"question": "Hesab CƏDVƏLİ?", "top_k": {limit}}}' for limit in limits),
         '{"question": "hesab  cədvəli", "top_k": "x", "top_k": 3}',

@@ -77,7 +77,8 @@ def clustered_vectors(n, dims=8, seed=0):
 
 def all_distances(questions, vectors, metric="euclidean", decimals=None):
     """Every distance, by the textbook formula."""
-    questions, vectors = np.asarray(questions, np.float64), np.asarray(vectors, np.float64)
+    questions = np.asarray(questions, np.float64)
+    vectors = np.asarray(vectors, np.float64)
     if metric == "cosine":
         lengths = np.outer(np.linalg.norm(questions, axis=1), np.linalg.norm(vectors, axis=1))
         distances = 1 - np.array([(vectors * question).sum(axis=1) for question in questions]) / lengths

@@ -21,7 +21,8 @@ from tests.support import NOON, rows_of, text_row, vectors_frame
 def store(spark):
     """Column 1, table 2, column 3 and table 4, by rising distance from the origin."""
     texts = [text_row(n, f"d{n}", "column" if n % 2 else "table") for n in range(1, 5)]
-    return Contents(local_frame(spark, texts, schemas.OBJECT_TEXTS), vectors_frame(spark, [[n, 0] for n in range(1, 5)]), 2)
+    vectors = vectors_frame(spark, [[n, 0] for n in range(1, 5)])
+    return Contents(local_frame(spark, texts, schemas.OBJECT_TEXTS), vectors, 2)
 
 
 @pytest.fixture

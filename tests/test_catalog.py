@@ -46,12 +46,14 @@ def test_provisioning_replaces_earlier_versions_and_keeps_every_row(gold_columns
 @pytest.mark.usefixtures("gold_columns")
 def test_from_the_banking_catalog_to_the_loan_schedule_table(spark, tmp_path):
     snapshot = str(tmp_path / "crawl")
-    lines = [line for (line,) in rows_of(render_hits(harvest(spark, CATALOG, snapshot, ["gold"], label="bank")), "line")]
+    items = harvest(spark, CATALOG, snapshot, ["gold"], label="bank")
+    lines = [row.line for row in render_hits(items).collect()]
     assert len(lines) == 38
     assert "- TABLE: bank.gold.payment — gold.payment: Kredit ödənişləri" in lines
     assert "- COLUMN: bank.gold.payment.amount (decimal(18,2)) — Ödəniş məbləği" in lines
 
-    embedder, store = HashingEmbedder(1024), SearchStore(spark, str(tmp_path / "store"), 1024)
+    embedder = HashingEmbedder(1024)
+    store = SearchStore(spark, str(tmp_path / "store"), 1024)
     append_harvest(spark.read.parquet(snapshot), store, embedder)
     reply = ask_one("kreditlərin plan cədvəli hansıdır?", store.contents(), embedder, FirstLineAnswerer())
     assert len(reply.references) == 12

@@ -10,7 +10,7 @@ from tablescout.jobs.ask import ANSWERS
 from tablescout.jobs.history import VERSIONS
 from tablescout.search.space import cosine
 from tablescout.sources.index import VectorIndex
-from tablescout.sources.store import VECTORS, SearchStore
+from tablescout.sources.store import SearchStore
 from tablescout.sources.table_set import TableSet
 from tablescout.streaming.requests import BURSTS
 
@@ -40,7 +40,8 @@ def test_from_provisioning_to_an_answer(run, capsys):
 
 
 def test_looking_after_a_store(spark, run, tmp_path):
-    run("create-store --texts {given}/object_texts.parquet --vectors {given}/text_vectors.parquet --store {out}/store --dims 64")
+    contents = "--texts {given}/object_texts.parquet --vectors {given}/text_vectors.parquet"
+    run("create-store --store {out}/store --dims 64 " + contents)
     run("merge-vectors --results {given}/staged_vectors.parquet --store {out}/store")
     run("backfill --store {out}/store --model emb-v2")
     run("dedupe --store {out}/store")
@@ -51,7 +52,7 @@ def test_looking_after_a_store(spark, run, tmp_path):
     run("ask --requests {given}/ask_requests.parquet --store {out}/store --output {out}/answers")
     assert SearchStore(spark, str(tmp_path / "store")).contents().texts.count() == 12
     assert VectorIndex(spark, str(tmp_path / "index"), cosine(64)).describe().count() == 3
-    assert TableSet(spark, str(tmp_path / "new")).read(VECTORS).count() == 10
+    assert SearchStore(spark, str(tmp_path / "new" / "store"), dims=16).contents().vectors.count() == 10
     assert TableSet(spark, str(tmp_path / "answers")).read(ANSWERS).count() == 8
 
 
@@ -62,4 +63,5 @@ def test_watching_crawls_and_requests(spark, run, awkward_dir, tmp_path):
     run("merge-history --crawl {given}/describe_rows.parquet --output {out}/history")
     run("query --name catalog_reports.column_history --tables {given} --output {out}/result")
     assert TableSet(spark, str(tmp_path / "watch" / "bursts")).read(BURSTS).count() == 2
-    assert TableSet(spark, str(tmp_path / "history")).read(VERSIONS).count() == spark.read.parquet(str(tmp_path / "result")).count()
+    versions = TableSet(spark, str(tmp_path / "history")).read(VERSIONS)
+    assert versions.count() == spark.read.parquet(str(tmp_path / "result")).count()

@@ -16,7 +16,8 @@ def contents(spark, descriptions, vector_ids):
 
 
 def served(database):
-    return rows_of(database.read(TEXTS_TABLE), "text_id", "description"), rows_of(database.read(VECTORS_TABLE), "embedding")
+    texts = rows_of(database.read(TEXTS_TABLE), "text_id", "description")
+    return texts, rows_of(database.read(VECTORS_TABLE), "embedding")
 
 
 @pytest.fixture

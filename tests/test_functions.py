@@ -74,7 +74,8 @@ def test_vector_predicates(spark):
 
 
 def test_distances(spark):
-    other, vectors = F.array(F.lit(3.0), F.lit(4.0)), [[6.0, 8.0], [0.0, 0.0], [4.0, -3.0]]
+    other = F.array(F.lit(3.0), F.lit(4.0))
+    vectors = [[6.0, 8.0], [0.0, 0.0], [4.0, -3.0]]
     assert evaluate(spark, cosine_similarity("value", other), vectors, "array<float>") == [1.0, None, 0.0]
     assert evaluate(spark, euclidean_distance("value", other), vectors, "array<float>") == [5.0, 5.0, math.sqrt(50)]
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescout.operators import graph
-from tablescout.search import knn, tiles
+from tablescout.search import partitioning, tiles
 from tablescout.search.neighbourhoods import link_groups
 from tablescout.search.space import cosine
 from tablescout.session import local_frame
@@ -31,7 +31,9 @@ def blocks(request, monkeypatch, configure):
 @pytest.mark.usefixtures("blocks")
 def test_components_of_a_shuffled_chain_a_rising_chain_and_a_hub(spark):
     shuffled = np.random.default_rng(0).permutation(200).tolist()
-    edges = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(300, 500)), *((999, n) for n in range(600, 800)), (7000, 7000)]
+    rising = [(n, n + 1) for n in range(300, 500)]
+    hub = [(999, n) for n in range(600, 800)]
+    edges = [*zip(shuffled, shuffled[1:]), *rising, *hub, (7000, 7000)]
     components = graph.connected_components(local_frame(spark, edges, "node bigint, neighbour bigint"))
     assert rows_of(components) == sorted(smallest_reachable(edges).items())
 
@@ -40,8 +42,10 @@ def test_components_of_a_shuffled_chain_a_rising_chain_and_a_hub(spark):
 def test_chains_agree_with_a_breadth_first_search(spark):
     edges = np.random.default_rng(1).integers(60, size=(140, 2)).tolist()
     expected = {3: (1, "b"), 17: (1, "a"), 500: (1, "c")}
-    starts = local_frame(spark, [(node, *label) for node, label in expected.items()], "node bigint, depth int, origin string")
-    while offers := [(s, (expected[t][0] + 1, expected[t][1])) for s, t in edges if t in expected and s not in expected]:
+    labels = [(node, *label) for node, label in expected.items()]
+    starts = local_frame(spark, labels, "node bigint, depth int, origin string")
+    while frontier := [(source, target) for source, target in edges if target in expected and source not in expected]:
+        offers = [(source, (expected[target][0] + 1, expected[target][1])) for source, target in frontier]
         expected |= dict(sorted(offers, reverse=True))
     frame = local_frame(spark, edges, "source bigint, target bigint").withColumn("scope", F.lit("all"))
     assert rows_of(graph.shortest_chains(frame, starts)) == sorted((node, *label) for node, label in expected.items())
@@ -57,7 +61,7 @@ def test_a_chain_of_thousands_of_steps_is_followed_to_its_end(spark):
 def test_link_groups_miss_no_link(spark, monkeypatch, rows_per_tile):
     monkeypatch.setattr(tiles, "TILE_BYTES", 0)
     monkeypatch.setattr(tiles, "MIN_TILE_ROWS", rows_per_tile)
-    monkeypatch.setattr(knn, "ROWS_PER_LIST", 30)
+    monkeypatch.setattr(partitioning, "ROWS_PER_LIST", 30)
     matrix, ids = clustered_vectors(500), np.arange(500)
     vectors = vectors_frame(spark, matrix, ids).withColumn("is_small", F.col("text_id") < 20)
     linked = (all_distances(matrix, matrix, "cosine", 6) <= 0.02) & np.equal.outer(ids < 20, ids < 20)

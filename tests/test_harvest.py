@@ -37,7 +37,8 @@ def test_only_the_lenient_rules_take_a_column_type_for_the_table_comment(spark,
 def test_failed_tables_are_skipped_and_reported(spark, tmp_path):
     good, denied, half = (described(name, [("id", "int", "Açar")], "Cədvəl") for name in ("good", "denied", "half"))
     rows = crawl_frame(spark, good, failing(denied, "describe_extended"), failing(half, "describe", None))
-    assert rows_of(harvest.harvest_to_table(rows, str(tmp_path / "out")), "table_name", "row_seq") == [("good", 0), ("good", 1)]
+    items = harvest.harvest_to_table(rows, str(tmp_path / "out"))
+    assert rows_of(items, "table_name", "row_seq") == [("good", 0), ("good", 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "skipped")), "table_name", "cause") == [
         ("denied", "permission denied"),
         ("half", "output of a describe command is missing"),
@@ -45,14 +46,16 @@ def test_failed_tables_are_skipped_and_reported(spark, tmp_path):
 
 
 def test_payload_files_hold_every_item_once_despite_a_failed_and_a_repeated_run(spark, awkward_dir, tmp_path):
-    rows, output = read_table(spark, awkward_dir, "describe_rows"), tmp_path / "out"
+    rows = read_table(spark, awkward_dir, "describe_rows")
+    output = tmp_path / "out"
     with pytest.raises(PySparkException, match="stopped"):
         harvest.harvest_to_payloads(rows.withColumn("comment", F.raise_error("stopped").cast("string")), str(output))
     assert not output.exists()
     for _ in range(2):
         harvest.harvest_to_payloads(rows, str(output), batch_size=10)
 
-    documents = [json.loads(line) for path in output.glob("payloads/*/*.txt") for line in path.read_bytes().splitlines()]
+    lines = [line for path in output.glob("payloads/*/*.txt") for line in path.read_bytes().splitlines()]
+    documents = [json.loads(line) for line in lines]
     assert all(list(document) == ["items"] and document["items"] for document in documents)
     written = [item for document in documents for item in document["items"]]
     expected = [row.asDict() for row in harvest_items(rows).select(*schemas.ITEM_FIELDS).collect()]
@@ -65,9 +68,12 @@ def test_requests_survive_json_files_unchanged(spark, awkward_dir, tmp_path):
     assert rows_of(read_requests(spark, str(tmp_path / "landed"))) == rows_of(requests)
 
 
-@pytest.mark.parametrize("merges", [[(3, 10), (17,), (17, 24)], [(10, 24), (3, 17), (3, 10, 17, 24)]], ids=["in order", "late"])
+@pytest.mark.parametrize(
+    "merges", [[(3, 10), (17,), (17, 24)], [(10, 24), (3, 17), (3, 10, 17, 24)]], ids=["in order", "late"]
+)
 def test_history_does_not_depend_on_how_crawls_are_merged(spark, data_dir, tmp_path, merges):
     rows = read_table(spark, data_dir, "describe_rows")
     for days in merges:
         history.merge_crawls(rows.where(F.day("crawl_date").isin(*days)), TableSet(spark, str(tmp_path)))
-    assert_same_table(TableSet(spark, str(tmp_path)).read(history.VERSIONS).toArrow(), run_sql(data_dir, COLUMN_HISTORY))
+    versions = TableSet(spark, str(tmp_path)).read(history.VERSIONS)
+    assert_same_table(versions.toArrow(), run_sql(data_dir, COLUMN_HISTORY))

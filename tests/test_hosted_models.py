@@ -95,7 +95,8 @@ def test_an_answer_is_the_text_parts_of_the_response(respond):
 
 
 @pytest.mark.parametrize(
-    ("status", "error"), [(400, InputRefused), (429, TransientFailure), (503, TransientFailure), (401, urllib.error.HTTPError)]
+    ("status", "error"),
+    [(400, InputRefused), (429, TransientFailure), (503, TransientFailure), (401, urllib.error.HTTPError)],
 )
 def test_http_errors_are_told_apart(respond, status, error):
     respond(urllib.error.HTTPError(ENDPOINT.url, status, "failed", {}, None))

@@ -11,7 +11,15 @@ from tablescout.search import clustering, compression, matrices
 from tablescout.search.clustering import Centroids, k_means, refine_centroids
 from tablescout.search.space import cosine, euclidean
 from tablescout.sources.index import VectorIndex
-from tests.support import all_distances, clustered_vectors, plan_of, questions_frame, read_pandas, rows_of, vectors_frame
+from tests.support import (
+    all_distances,
+    clustered_vectors,
+    plan_of,
+    questions_frame,
+    read_pandas,
+    rows_of,
+    vectors_frame,
+)
 
 
 def non_zero(table):
@@ -46,11 +54,13 @@ def test_twenty_lists_hold_nearly_all_true_hits(spark, data_dir):
     requests = non_zero(read_pandas(data_dir, "ask_requests")).drop_duplicates("request_id")
     vectors = non_zero(read_pandas(data_dir, "text_vectors"))
     distances = all_distances(np.stack(requests.embedding), np.stack(vectors.embedding), "cosine", 6)
-    assert share_of_good_hits(index_plans.ivf_search(spark, data_dir).toPandas(), requests.request_id, vectors, distances) > 0.9
+    hits = index_plans.ivf_search(spark, data_dir).toPandas()
+    assert share_of_good_hits(hits, requests.request_id, vectors, distances) > 0.9
 
 
 def test_the_compressed_copy_finds_nearly_all_true_hits(spark, data_dir):
-    questions, vectors = read_pandas(data_dir, "saved_questions"), read_pandas(data_dir, "text_vectors")
+    questions = read_pandas(data_dir, "saved_questions")
+    vectors = read_pandas(data_dir, "text_vectors")
     distances = all_distances(np.stack(questions.embedding), np.stack(vectors.embedding))
     hits = index_plans.compressed_vector_search(spark, data_dir).toPandas()
     assert len(hits) == 12 * len(questions)
@@ -85,8 +95,9 @@ def test_a_saved_projection_shortens_questions_the_same_way(spark, tmp_path):
 
 
 def test_many_partial_sums_are_added_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(matrices, "_GATHER_BYTES", 24)
-    total = matrices.sum_over_batches(spark.range(100, numPartitions=11), lambda batch: np.array([batch["id"].sum().as_py()]), (1,))
+    monkeypatch.setattr(matrices, "_GATHER_BYTES", 48)
+    numbers = spark.range(100, numPartitions=11)
+    total = matrices.reduce_batches(numbers, lambda batch: np.array([batch["id"].sum().as_py()]), (1,))
     assert total.tolist() == [4950]
 
 

@@ -48,24 +48,11 @@ def test_failed_payloads_leave_nothing_but_their_cause_and_can_be_retried(spark,
     assert ingest.payloads_to_retry(store).isEmpty()
 
 
-def test_a_dry_run_writes_accepted_items_refused_items_and_unreadable_bodies_apart(spark, tmp_path):
-    requests = requests_frame(spark, [payload(item()), payload(item(), 5), "not json"])
-    ingest.screen_payloads(requests, str(tmp_path / "out"))
-    written = {
-        name: rows_of(spark.read.parquet(str(tmp_path / "out" / name)), "payload_id", "reject_reason")
-        for name in ("accepted", "refused", "quarantine")
-    }
-    assert written == {
-        "accepted": [(1, None)],
-        "refused": [(2, "bad_sibling"), (2, "not_object")],
-        "quarantine": [(3, "not_object")],
-    }
-
-
 def test_appending_doubles_a_harvest_unless_it_is_the_same_run(spark, store):
     for run_id in ("monday", "monday", None):
         ingest.append_harvest(crawl(spark, ("id", "int", "Açar")), store, EMBEDDER, run_id)
-    assert rows_of(store.contents().joined(), "text_id", "obj_type") == [(1, "table"), (2, "column"), (3, "table"), (4, "column")]
+    stored = rows_of(store.contents().joined(), "text_id", "obj_type")
+    assert stored == [(1, "table"), (2, "column"), (3, "table"), (4, "column")]
     assert rows_of(store.tables.read(ingest.SKIPPED_TABLES), "table_name", "cause") == [("locked", "permission denied")]
 
 
@@ -77,12 +64,14 @@ def test_a_harvest_is_not_stored_if_the_model_fails_on_one_item(spark, store):
 
 def test_merging_embeds_only_new_and_changed_descriptions(spark, store):
     ingest.append_harvest(crawl(spark, ("a", "int", "Bir"), ("b", "int", "İki")), store, EMBEDDER)
-    later, newer_model = crawl(spark, ("a", "date", "Bir"), ("b", "int", "Üç"), ("c", "int", "Dörd")), LengthLimited(EMBEDDER)
+    later = crawl(spark, ("a", "date", "Bir"), ("b", "int", "Üç"), ("c", "int", "Dörd"))
+    newer_model = LengthLimited(EMBEDDER)
     newer_model.model = "newer"
     actions = rows_of(ingest.upsert_harvest(later, store, newer_model))
     assert actions == [(1, "unchanged"), (2, "updated"), (3, "updated"), (4, "inserted")]
     merged = rows_of(store.contents().joined())
-    assert rows_of(store.contents().vectors, "text_id", "model") == [(1, "hash-8"), (2, "hash-8"), (3, "newer"), (4, "newer")]
+    models = rows_of(store.contents().vectors, "text_id", "model")
+    assert models == [(1, "hash-8"), (2, "hash-8"), (3, "newer"), (4, "newer")]
 
     assert {action for _, action in rows_of(ingest.upsert_harvest(later, store, EMBEDDER))} == {"unchanged"}
     assert rows_of(store.contents().joined()) == merged
@@ -92,7 +81,9 @@ class StopsAfter:
     """An embedder whose job is stopped after some steps."""
 
     def __init__(self, steps):
-        self.model, self.dims, self._steps = EMBEDDER.model, EMBEDDER.dims, steps
+        self.model = EMBEDDER.model
+        self.dims = EMBEDDER.dims
+        self._steps = steps
 
     def embed(self, rows, text_column):
         self._steps -= 1
@@ -102,7 +93,8 @@ class StopsAfter:
 
 
 def test_embedding_resumes_after_a_stop_with_one_vector_per_described_text(spark, tmp_path):
-    texts = local_frame(spark, [text_row(0, None), *(text_row(n, f"text {n}") for n in range(1, 31))], schemas.OBJECT_TEXTS)
+    rows = [text_row(0, None), *(text_row(n, f"text {n}") for n in range(1, 31))]
+    texts = local_frame(spark, rows, schemas.OBJECT_TEXTS)
     with pytest.raises(KeyboardInterrupt):
         reembed.embed_descriptions(texts, StopsAfter(1), TableSet(spark, str(tmp_path)), texts_per_step=10)
     assert 0 < TableSet(spark, str(tmp_path)).read(VECTORS).count() < 30
@@ -114,11 +106,22 @@ def test_embedding_resumes_after_a_stop_with_one_vector_per_described_text(spark
         reembed.embed_descriptions(texts, HashingEmbedder(16), TableSet(spark, str(tmp_path)))
 
 
+def test_a_migrated_store_keeps_ids_and_gains_failed_vectors_on_a_second_run(spark, store, tmp_path):
+    ingest.ingest(requests_frame(spark, [payload(item("a"), item("too long"), item("c"))]), store, EMBEDDER)
+    store.cascade_delete(spark.range(3, 4).toDF("text_id"))
+    migrated = reembed.migrate_store(store, LengthLimited(HashingEmbedder(16), max_chars=3), str(tmp_path / "new"))
+    assert rows_of(migrated.contents().joined("left"), "text_id", "dims") == [(1, 16), (2, None)]
+    migrated = reembed.migrate_store(store, HashingEmbedder(16), str(tmp_path / "new"))
+    assert rows_of(migrated.contents().joined("left"), "text_id", "dims") == [(1, 16), (2, 16)]
+    assert migrated.last_id == 3
+
+
 def test_unusable_vectors_are_not_published(spark, tmp_path):
     class TooShort(HashingEmbedder):
         def embed(self, rows, text_column):
             return super().embed(rows, text_column).withColumn("embedding", F.slice("embedding", 1, 3))
 
+    texts = local_frame(spark, [text_row(1)], schemas.OBJECT_TEXTS)
     with pytest.raises(ConstraintError, match="wrong_length"):
-        reembed.embed_descriptions(local_frame(spark, [text_row(1)], schemas.OBJECT_TEXTS), TooShort(), TableSet(spark, str(tmp_path)))
+        reembed.embed_descriptions(texts, TooShort(), TableSet(spark, str(tmp_path)))
     assert TableSet(spark, str(tmp_path)).version == 0

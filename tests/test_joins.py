@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tablescout.operators import crawls
-from tablescout.operators.joins import lookup, unseen
+from tablescout.operators import crawls, joins
+from tablescout.operators.joins import lookup, narrow_to, union_all, unseen
 from tablescout.plans.inputs import read_latest_crawl
 from tablescout.plans.search import rank_tables
 from tablescout.session import local_frame
@@ -25,7 +25,8 @@ def test_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, configure):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("nullif(if(id % 3 = 0, 0, id), -1) AS key", "xxhash64(id) AS load")
+    key = F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("load"))
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow()["count"].to_numpy().max() == 20_000
     assert "skew=true" in plan_of(joined)
@@ -36,6 +37,29 @@ def test_unseen_keeps_repeats_of_new_keys(spark):
     assert rows_of(unseen(rows, spark.range(3), "id")) == [(5,), (5,)]
 
 
+def test_a_few_wanted_keys_narrow_a_large_table_and_many_leave_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BYTES_WORTH_NARROWING", 0)
+    monkeypatch.setattr(joins, "MAX_NARROWING_KEYS", 5)
+    spark.range(100).withColumn("name", F.hex("id")).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    wanted = local_frame(spark, [(10, "A"), (15, "F"), (None, None)], table.schema)
+    for keys in (["id"], ["id", "name"]):
+        assert rows_of(narrow_to(table, wanted, keys)) == [(10, "A"), (15, "F")]
+        assert narrow_to(table, wanted.limit(0), keys).isEmpty()
+    assert "GreaterThanOrEqual(id,10)" in plan_of(narrow_to(table, wanted, ["id"]))
+    assert narrow_to(table, table, ["id"]) is table
+
+
+def test_unions_of_shuffle_joins_can_be_joined_again(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for name in "abc":
+        spark.range(100).selectExpr("id", "id AS value").write.parquet(str(tmp_path / name))
+    a, b, c = (spark.read.parquet(str(tmp_path / name)) for name in "abc")
+    both = union_all(a, b).where("value IS NOT NULL").join(c, "id", "left_semi").select("id", F.struct("value"))
+    joined = c.join(both, "id", "left")
+    assert len(union_all(joined.where("value > 5"), joined.where("value <= 5")).collect()) == 200
+
+
 def test_the_latest_crawl_is_a_filter_on_the_scan_or_else_a_join(spark, awkward_dir, monkeypatch, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     filtered = read_latest_crawl(spark, awkward_dir)

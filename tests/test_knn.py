@@ -8,7 +8,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tablescout.search import knn, tiles
+from tablescout.search import candidates, knn, partitioning, tiles
 from tablescout.search.clustering import assign_lists, k_means
 from tablescout.search.shortlists import Hits, Shortlists
 from tablescout.search.space import cosine, euclidean
@@ -23,14 +23,16 @@ from tests.support import (
 )
 
 HIT = ("question_id", "rank", "text_id")
-VECTORS, QUESTIONS = clustered_vectors(400), clustered_vectors(60, seed=1)
+VECTORS = clustered_vectors(400)
+QUESTIONS = clustered_vectors(60, seed=1)
 IDS = np.random.default_rng(2).permutation(400) - 100
 LIMITS = np.resize([12, 1, 0, 5, 150, -1, 999_999_999], 60)
 
 
 def small_matrices(max_rows):
     # Few distinct values make equal vectors and tied distances common.
-    return arrays(np.float32, st.tuples(st.integers(1, max_rows), st.just(3)), elements=st.sampled_from([-2, -1, 0, 1, 3]))
+    shapes = st.tuples(st.integers(1, max_rows), st.just(3))
+    return arrays(np.float32, shapes, elements=st.sampled_from([-2, -1, 0, 1, 3]))
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -43,8 +45,10 @@ def small_matrices(max_rows):
 )
 def test_shortlists_do_not_depend_on_how_vectors_are_cut_into_blocks(questions, vectors, scale, per_group, seed):
     random = np.random.default_rng(seed)
-    questions, vectors = questions * np.float32(scale), vectors * np.float32(scale)
-    ids, groups = random.permutation(len(vectors)), random.integers(4, size=len(vectors))
+    questions = questions * np.float32(scale)
+    vectors = vectors * np.float32(scale)
+    ids = random.permutation(len(vectors))
+    groups = random.integers(4, size=len(vectors))
     limits = random.integers(1, 12, size=len(questions))
     shortlists = Shortlists(euclidean(3), questions, limits, per_group)
     for part in np.array_split(np.arange(len(vectors)), random.integers(1, 5)):
@@ -68,7 +72,7 @@ def test_differences_too_fine_for_the_screen_are_still_ranked_exactly():
 def strategy(request, monkeypatch, many_partitions):
     limits = {"broadcast": 1000, "distinct questions broadcast": 40, "tiled": 2}
     monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", limits[request.param])
-    monkeypatch.setattr(knn, "ROWS_PER_LIST", 40)
+    monkeypatch.setattr(partitioning, "ROWS_PER_LIST", 40)
     monkeypatch.setattr(tiles, "TILE_BYTES", 0)
     monkeypatch.setattr(tiles, "MIN_TILE_ROWS", 16)
 
@@ -78,10 +82,12 @@ class TestStrategies:
     @pytest.mark.parametrize("space", [euclidean(8), cosine(8), cosine(8, decimals=2)], ids=repr)
     def test_knn_join_is_exact(self, spark, space):
         hits = knn.knn_join(questions_frame(spark, QUESTIONS, LIMITS), vectors_frame(spark, VECTORS, IDS), space)
-        found, distances = rows_of(hits), all_distances(QUESTIONS, VECTORS, space.metric, space.decimals)
+        found = rows_of(hits)
+        distances = all_distances(QUESTIONS, VECTORS, space.metric, space.decimals)
         assert [row[:3] for row in found] == brute_force_hits(distances, IDS, LIMITS)
         places = {text_id: place for place, text_id in enumerate(IDS)}
-        assert [row[3] for row in found] == pytest.approx([distances[row[0], places[row[2]]] for row in found], abs=1e-12)
+        expected = [distances[question, places[text_id]] for question, _, text_id, _ in found]
+        assert [row[3] for row in found] == pytest.approx(expected, abs=1e-12)
 
     def test_a_group_takes_no_more_than_its_share_of_places(self, spark):
         vectors = vectors_frame(spark, VECTORS, IDS).withColumn("group_id", F.pmod("text_id", 5))
@@ -89,25 +95,29 @@ class TestStrategies:
         assert rows_of(hits, *HIT) == brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, LIMITS, IDS % 5, 2)
 
     def test_probing_still_fills_every_place(self, spark):
-        hits = knn.knn_join(questions_frame(spark, QUESTIONS, LIMITS), vectors_frame(spark, VECTORS, IDS), euclidean(8), probes=2)
-        found, expected = rows_of(hits, *HIT), brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, LIMITS)
+        questions = questions_frame(spark, QUESTIONS, LIMITS)
+        hits = knn.knn_join(questions, vectors_frame(spark, VECTORS, IDS), euclidean(8), probes=2)
+        found = rows_of(hits, *HIT)
+        expected = brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, LIMITS)
         assert [hit[:2] for hit in found] == [hit[:2] for hit in expected]
         assert len(set(found) & set(expected)) > 0.9 * len(expected)
 
     def test_searching_all_lists_is_exact(self, spark):
         vectors = vectors_frame(spark, VECTORS, IDS)
         centroids = k_means(vectors, "text_id", 9, cosine(8), passes=1).means
-        hits = knn.ivf_search(questions_frame(spark, QUESTIONS, LIMITS), centroids, assign_lists(vectors, centroids), probes=9)
+        lists = assign_lists(vectors, centroids)
+        hits = knn.ivf_search(questions_frame(spark, QUESTIONS, LIMITS), centroids, lists, probes=9)
         assert rows_of(hits, *HIT) == brute_force_hits(all_distances(QUESTIONS, VECTORS, "cosine", 6), IDS, LIMITS)
 
     def test_an_empty_side_gives_no_hits(self, spark):
-        questions, vectors = questions_frame(spark, QUESTIONS, LIMITS), vectors_frame(spark, VECTORS)
+        questions = questions_frame(spark, QUESTIONS, LIMITS)
+        vectors = vectors_frame(spark, VECTORS)
         assert knn.knn_join(questions, vectors.limit(0), euclidean(8)).isEmpty()
         assert knn.knn_join(questions.limit(0), vectors, euclidean(8)).isEmpty()
 
 
 def test_a_task_that_holds_too_many_hits_hands_them_over_early(spark, monkeypatch, configure):
-    monkeypatch.setattr(knn, "_MAX_HITS_HELD", 10)
+    monkeypatch.setattr(candidates, "MAX_HITS_HELD", 10)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
     hits = knn.knn_join(questions_frame(spark, QUESTIONS, LIMITS), vectors_frame(spark, VECTORS, IDS), euclidean(8))
     assert rows_of(hits, *HIT) == brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, LIMITS)

@@ -13,7 +13,7 @@ from tablescout.operators.retrieval import search
 from tablescout.plans import learning
 from tablescout.plans.inputs import read_contents, read_saved_questions
 from tablescout.plans.store import similar_columns, store_profile
-from tablescout.search import knn
+from tablescout.search import knn, partitioning
 from tablescout.session import local_frame
 from tests.support import all_distances, clustered_vectors, questions_frame, read_pandas, rows_of
 
@@ -45,13 +45,15 @@ def test_reranking_finds_the_wanted_table_earlier_for_unseen_questions(spark, la
     assert (in_order.new_rank == in_order.groupby("question_id").cumcount() + 1).all()
     assert set(hits.groupby("question_id").size()) == {50}
 
-    judged = hits[hits.held_out].merge(read_pandas(large_data_dir, "saved_questions")).merge(read_pandas(large_data_dir, "object_texts"))
-    firsts = judged[judged.table_name == judged.wanted_table].groupby("question_id")[["old_rank", "new_rank"]].min()
+    unseen = hits[hits.held_out].merge(read_pandas(large_data_dir, "saved_questions"))
+    unseen = unseen.merge(read_pandas(large_data_dir, "object_texts"))
+    firsts = unseen[unseen.table_name == unseen.wanted_table].groupby("question_id")[["old_rank", "new_rank"]].min()
     assert (1 / firsts.new_rank).sum() > 1.15 * (1 / firsts.old_rank).sum()
 
 
 def test_without_labels_the_order_stays(spark, awkward_dir):
-    questions, store = read_saved_questions(spark, awkward_dir), read_contents(spark, awkward_dir)
+    questions = read_saved_questions(spark, awkward_dir)
+    store = read_contents(spark, awkward_dir)
     hits = attach_texts(search(questions, store), store.texts)
     model = reranker.fit_reranker(hits, questions.withColumn("wanted_table", F.lit(None).cast("string")))
     assert all(old == new for old, new in rows_of(reranker.rerank_hits(hits, questions, model), "rank", "new_rank"))
@@ -66,7 +68,8 @@ def test_type_predictions_beat_the_commonest_type_on_unseen_columns(spark, data_
 
 @pytest.mark.parametrize("declared", [None, "int"])
 def test_types_are_predicted_from_no_kind_or_a_single_kind(spark, tmp_path, declared):
-    columns = local_frame(spark, [([1.0, 0.0], declared), ([0.0, 0.0], None)], "embedding array<float>, declared string")
+    rows = [([1.0, 0.0], declared), ([0.0, 0.0], None)]
+    columns = local_frame(spark, rows, "embedding array<float>, declared string")
     if model := column_types.fit_type_model(columns):
         model.save(str(tmp_path / "model"))
         model = PipelineModel.load(str(tmp_path / "model"))
@@ -85,7 +88,8 @@ def test_the_local_embedder_imitates_the_hosted_one_on_unseen_descriptions(spark
 
 
 def test_a_saved_embedder_composes_the_words_it_knows(spark, tmp_path):
-    examples = local_frame(spark, [("Hesab", [2.0, 0.0]), ("kredit!", [0.0, 1.0])], "description string, embedding array<float>")
+    rows = [("Hesab", [2.0, 0.0]), ("kredit!", [0.0, 1.0])]
+    examples = local_frame(spark, rows, "description string, embedding array<float>")
     WordVectorEmbedder.fit(examples, 2, "local").save(spark, str(tmp_path / "model"))
     embedder = WordVectorEmbedder.load(spark, str(tmp_path / "model"))
     both, unknown = embedder.embed(local_frame(spark, zip(["kredit HESAB", "other"]), "text string"), "text").collect()
@@ -97,15 +101,16 @@ def test_a_saved_embedder_composes_the_words_it_knows(spark, tmp_path):
 @pytest.mark.parametrize(("max_broadcast", "least_share"), [(50_000, 1.0), (10, 0.9)], ids=["exact", "probed"])
 def test_similar_columns_are_the_nearest_in_other_tables(spark, data_dir, monkeypatch, max_broadcast, least_share):
     monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", max_broadcast)
-    monkeypatch.setattr(knn, "ROWS_PER_LIST", 150)
-    columns = read_pandas(data_dir, "object_texts").merge(read_pandas(data_dir, "text_vectors")).dropna(subset="table_name")
+    monkeypatch.setattr(partitioning, "ROWS_PER_LIST", 150)
+    columns = read_pandas(data_dir, "object_texts").merge(read_pandas(data_dir, "text_vectors"))
     columns = columns[(columns.obj_type == "column") & (columns.model == "emb-v2") & columns.embedding.map(np.any)]
-    columns = columns.set_index("text_id")
+    columns = columns.dropna(subset="table_name").set_index("text_id")
     distances = all_distances(np.stack(columns.embedding), np.stack(columns.embedding), "cosine", 6)
     distances[np.equal.outer(columns.table_name.values, columns.table_name.values)] = np.inf
 
     found = similar_columns(spark, data_dir).toPandas().sort_values(["text_id", "distance", "neighbour_id"])
-    rows, neighbours = columns.index.get_indexer(found.text_id), columns.index.get_indexer(found.neighbour_id)
+    rows = columns.index.get_indexer(found.text_id)
+    neighbours = columns.index.get_indexer(found.neighbour_id)
     assert found["rank"].tolist() == [1, 2, 3, 4, 5] * len(columns)
     np.testing.assert_allclose(found.distance, distances[rows, neighbours], atol=1e-9)
     assert (found.distance <= np.sort(distances, axis=1)[rows, 4] + 1e-9).mean() >= least_share

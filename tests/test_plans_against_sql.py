@@ -2,6 +2,7 @@
 
 import importlib.util
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,8 +10,10 @@ from tablescout import plans
 from tablescout.plans import ingest_sql, streams
 from tests.support import assert_same_table, plan_of, run_sql
 
+FOLDERS = ("data_dir", "awkward_dir")
 
-def _stated_queries():
+
+def stated_queries():
     for module in pkgutil.iter_modules(plans.__path__, "tablescout.plans."):
         if importlib.util.find_spec(f"{module.name}_sql"):
             statements = vars(importlib.import_module(f"{module.name}_sql"))
@@ -19,23 +22,37 @@ def _stated_queries():
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Runs the selected queries a few at a time, since on small tables each mostly waits."""
+
+    def run(query, folder):
+        result = query(spark.newSession(), folder)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["query"], case["folder"]): pool.submit(run, case["query"], request.getfixturevalue(case["folder"]))
+            for case in selected
+        }
 
 
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_sql(spark, folder, query, statement):
-    result, expected = query(spark, folder), run_sql(folder, statement)
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+def test_query_matches_its_sql(request, runs, query, statement, folder):
+    result, plan = runs[query, folder].result()
+    expected = run_sql(request.getfixturevalue(folder), statement)
     assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
+    assert_same_table(result, expected)
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan_of(result)
+        assert slow_operator not in plan
 
 
-def test_streamed_ingest_matches_batch_ingest_apart_from_ids(spark, folder):
-    stored = streams.ingest_payload_stream(spark, folder).toArrow()
-    expected = run_sql(folder, ingest_sql.INGEST_PAYLOADS)
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_streamed_ingest_matches_batch_ingest_apart_from_ids(request, spark, folder):
+    stored = streams.ingest_payload_stream(spark, request.getfixturevalue(folder)).toArrow()
+    expected = run_sql(request.getfixturevalue(folder), ingest_sql.INGEST_PAYLOADS)
     assert_same_table(stored.drop_columns("text_id"), expected.drop_columns("text_id"))
     ids = stored.to_pandas().sort_values("item_seq")
     assert sorted(ids.text_id) == list(range(1, len(ids) + 1))

@@ -12,7 +12,8 @@ def session_without_a_shared_folder(master):
 
 
 def test_work_folders_are_new_and_lie_in_the_configured_folder(spark):
-    first, second = work_folder(spark, "job"), work_folder(spark, "job")
+    first = work_folder(spark, "job")
+    second = work_folder(spark, "job")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 

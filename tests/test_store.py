@@ -25,8 +25,9 @@ def texts_frame(spark, *rows):
 
 
 def change_counts(tables, method, *rows):
+    target = [COUNTS] if method == "delete" else COUNTS
     with tables.transaction() as change:
-        getattr(change, method)([COUNTS] if method == "delete" else COUNTS, local_frame(tables.spark, rows, COUNTS.schema))
+        getattr(change, method)(target, local_frame(tables.spark, rows, COUNTS.schema))
 
 
 class TestTableSet:
@@ -50,19 +51,35 @@ class TestTableSet:
             assert (rows_of(view.read(COUNTS)), view.properties) == ([("a", 1)], {})
 
     def test_a_second_writer_fails_instead_of_losing_a_change(self, spark, tmp_path):
-        first, second = TableSet(spark, str(tmp_path)), TableSet(spark, str(tmp_path))
+        first = TableSet(spark, str(tmp_path))
+        second = TableSet(spark, str(tmp_path))
         change_counts(first, "append", ("a", 1))
         with pytest.raises(FileExistsError):
             change_counts(second, "append", ("b", 1))
         assert rows_of(TableSet(spark, str(tmp_path)).read(COUNTS)) == [("a", 1)]
 
-    def test_many_upserts_are_compacted(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(table_set, "MAX_PATCHES", 2)
+    def test_merging_recent_parts_changes_no_row_and_spares_the_first_load(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(table_set, "PARTS_PER_MERGE", 3)
         tables = TableSet(spark, str(tmp_path))
-        for n in range(4):
+        expected = dict.fromkeys("abcdef", 0)
+        change_counts(tables, "append", *expected.items())
+        first_load = tables.parts["counts"][0]
+        for n, (method, name) in enumerate(zip(["upsert", "delete"] * 4, "abbacdda"), start=1):
+            change_counts(tables, method, (name, n))
+            expected[name] = n if method == "upsert" else None
+            assert rows_of(tables.read(COUNTS)) == [row for row in expected.items() if row[1] is not None]
+        assert [part.level for part in tables.parts["counts"]] == [0, 2, 2, 0, 0]
+        assert tables.parts["counts"][0] == first_load
+
+    def test_a_compacted_table_is_a_plain_scan_that_needs_no_older_folder(self, spark, tmp_path):
+        tables = TableSet(spark, str(tmp_path))
+        for n in range(2):
             change_counts(tables, "upsert", ("same", n), (f"only {n}", n))
-        assert rows_of(tables.read(COUNTS), "n") == [(0,), (1,), (2,), (3,), (3,)]
+        older = sorted(str(tmp_path / part.folder) for part in tables.parts["counts"])
+        tables.compact(COUNTS)
+        assert rows_of(tables.read(COUNTS)) == [("only 0", 0), ("only 1", 1), ("same", 1)]
         assert "Join" not in plan_of(tables.read(COUNTS))
+        assert tables.unused_folders() == older
 
     def test_a_copy_of_the_folder_stands_alone(self, spark, tmp_path):
         change_counts(TableSet(spark, str(tmp_path / "old")), "append", ("a", 1))
@@ -74,7 +91,8 @@ class TestTableSet:
 @pytest.fixture
 def store(spark, tmp_path):
     created = SearchStore(spark, str(tmp_path / "store"), dims=2)
-    created.create(texts_frame(spark, text_row(1), text_row(2), text_row(3)), vectors_frame(spark, [[1, 0], [0, 1], [1, 1]]))
+    texts = texts_frame(spark, text_row(1), text_row(2), text_row(3))
+    created.create(texts, vectors_frame(spark, [[1, 0], [0, 1], [1, 1]]))
     return created
 
 

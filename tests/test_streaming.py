@@ -39,7 +39,8 @@ class CrashingRunner(Runner):
 def deliver(spark, tmp_path, configure):
     """Puts rows in the inbox and runs a job on them; with ``crash``, first in a run that loses its progress."""
     configure({"spark.sql.shuffle.partitions": "2"})
-    inbox, progress = tmp_path / "inbox", str(tmp_path / "progress")
+    inbox = tmp_path / "inbox"
+    progress = str(tmp_path / "progress")
 
     def run(job, schema, rows, crash=False):
         write_parquet(inbox / f"{len(list(inbox.glob('*')))}.parquet", rows, schema)
@@ -81,7 +82,8 @@ def test_questions_are_answered_once(spark, deliver, output):
 
 def test_the_index_holds_each_texts_latest_result_in_one_list(spark, deliver, tmp_path):
     index = VectorIndex(spark, str(tmp_path / "index"), cosine(2))
-    indexing.ivf_build(vectors_frame(spark, [[1, 0]] * 3), index, centroids=Centroids(cosine(2), np.array([10, 20]), np.eye(2)))
+    centroids = Centroids(cosine(2), np.array([10, 20]), np.eye(2))
+    indexing.ivf_build(vectors_frame(spark, [[1, 0]] * 3), index, centroids=centroids)
     job = partial(services.index_stream, texts=spark.range(1, 4).toDF("text_id"), index=index)
     newer = [(1, 1, "m", 2, [0.0, 1.0], at(9)), (2, 2, "m", 2, [0.0, 0.0], at(9)), (3, 7, "m", 2, [1.0, 1.0], at(9))]
     deliver(job, schemas.STAGED_VECTORS, newer, crash=True)
@@ -92,7 +94,8 @@ def test_the_index_holds_each_texts_latest_result_in_one_list(spark, deliver, tm
 
 def test_a_table_becomes_ready_when_its_second_output_arrives(deliver, output):
     rows = described("wide", [(f"c{n}", "int", None) for n in range(130)], "Enli")
-    job, status = partial(crawls.harvest_stream, output=output), ("status", "n_column_items", "table_comment")
+    job = partial(crawls.harvest_stream, output=output)
+    status = ("status", "n_column_items", "table_comment")
     deliver(job, schemas.DESCRIBE_ROWS, rows[:100])
     assert rows_of(output.read(crawls.TABLE_STATUS), *status) == [("incomplete", 0, None)]
     deliver(job, schemas.DESCRIBE_ROWS, rows[90:], crash=True)
@@ -118,7 +121,8 @@ def test_a_late_payload_joins_two_bursts(deliver, output):
 
 
 def test_a_late_payload_corrects_its_hour(spark, deliver, output):
-    job, settings = partial(requests.ingest_volume_stream, output=output), spark.conf.getAll
+    job = partial(requests.ingest_volume_stream, output=output)
+    settings = spark.conf.getAll
     first = [(1, at(0), payload(item("əə"), item("b"))), (2, at(500), None)]
     deliver(job, schemas.INGEST_REQUESTS, first)
     deliver(job, schemas.INGEST_REQUESTS, [*first, (3, at(0.99), "{}")], crash=True)
