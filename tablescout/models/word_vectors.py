@@ -31,6 +31,12 @@ def _occurrences(words: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.
     return pc.list_parent_indices(words).filter(index.is_valid()).to_numpy(), index.drop_null().to_numpy()
 
 
+def _solve_ridge(gram: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
+    # Not np.linalg.solve: with NumPy 2.3's OpenBLAS it hangs in a process that has forked, as PySpark's has.
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + ridge) @ (vectors.T @ targets)
+
+
 @dataclass(frozen=True, eq=False)
 class WordVectorEmbedder:
     """An embedder with one vector per word of its vocabulary. Text without a known word gives all zeros."""
@@ -68,7 +74,7 @@ class WordVectorEmbedder:
             return totals
 
         totals = reduce_batches(examples, normal_equations, (size, size + dims))
-        return cls(model, vocabulary, np.linalg.solve(totals[:, :size] + ridge * np.eye(size), totals[:, size:]))
+        return cls(model, vocabulary, _solve_ridge(totals[:, :size], totals[:, size:], ridge))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordVectorEmbedder":

@@ -1,5 +1,9 @@
 """Learned models are judged on rows they have not seen, and sketches against exact values."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -87,6 +91,17 @@ def test_the_local_embedder_imitates_the_hosted_one_on_unseen_descriptions(spark
     np.testing.assert_allclose(compared.similarity, cosines, atol=1e-5)
 
 
+def test_the_regression_is_solved_right_after_a_fork():
+    script = """
+import subprocess
+import numpy as np
+from tablescout.models.word_vectors import _solve_ridge
+subprocess.run(["true"], preexec_fn=lambda: None)
+assert np.allclose(_solve_ridge(np.eye(500), np.ones((500, 64)), 1.0), 0.5)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
 def test_a_saved_embedder_composes_the_words_it_knows(spark, tmp_path):
     rows = [("Hesab", [2.0, 0.0]), ("kredit!", [0.0, 1.0])]
     examples = local_frame(spark, rows, "description string, embedding array<float>")
