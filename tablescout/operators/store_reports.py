@@ -60,7 +60,7 @@ def _embedded_columns(store: Contents) -> DataFrame:
     return store.joined().where((F.col("obj_type") == "column") & has_direction())
 
 
-def similar_columns(store: Contents, k: int = 5, probes: int = 4) -> DataFrame:
+def similar_columns(store: Contents, k: int = 5, probes: int = 5) -> DataFrame:
     """For every column, its ``k`` nearest columns by cosine in tables of another name.
 
     Each column looks for ``2 * k`` neighbours of which no table supplies more than ``k``. That search

@@ -53,6 +53,8 @@ class Finder:
 
     def ranked(self, candidates: DataFrame, largest_top_k: int) -> DataFrame:
         """The candidates that take one of their question's ``top_k`` places, with their ``rank``."""
+        # Candidates are shortlists already, so cutting them again before the one shuffle would only cost a sort.
+        candidates = candidates.repartition("question_id")
         if self.per_group:
             candidates = top_per_group(candidates, ["question_id", "group_id"], _NEAREST_FIRST, self.per_group)
         best = top_per_group(candidates, ["question_id"], _NEAREST_FIRST, largest_top_k)

@@ -75,6 +75,11 @@ def assign_lists(rows: DataFrame, centroids: Centroids) -> DataFrame:
     return rows.select("*", F.inline(centroids.nearest_lists()))
 
 
+def is_drawn(column: str, share: float, seed: int) -> Column:
+    """True for a random ``share`` of a column's values, the same in every run and retry."""
+    return F.xxhash64(column, F.lit(seed)) / 2.0**64 + 0.5 <= share
+
+
 def seed_centroids(vectors: DataFrame, id_column: str, k: int, space: Space, seed: int = 0) -> Centroids:
     """Pick ``k`` well-spread distinct points of the data to start from; all, if there are fewer.
 
@@ -83,8 +88,8 @@ def seed_centroids(vectors: DataFrame, id_column: str, k: int, space: Space, see
     if not 0 < k <= space.rows_in(MAX_CENTROID_BYTES):
         raise ValueError(f"k must lie between 1 and {space.rows_in(MAX_CENTROID_BYTES)}")
     wanted = min(_SEED_ROWS_PER_CENTROID * k, space.rows_in(MAX_CENTROID_BYTES))
-    draw = F.xxhash64(id_column, F.lit(seed)) / 2.0**64 + 0.5
-    sample = vectors.where(draw <= wanted / max(1, vectors.count())).select(id_column, "embedding").limit(2 * wanted)
+    sample = vectors.where(is_drawn(id_column, wanted / max(1, vectors.count()), seed))
+    sample = sample.select(id_column, "embedding").limit(2 * wanted)
     points = _canonical_points(space, sample.toArrow().sort_by(id_column))
     if len(EqualRows(points).distinct) < k:
         # Copies fill the sample, so rare points have to be looked for in all rows.

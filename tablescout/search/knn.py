@@ -20,6 +20,7 @@ from tablescout.functions.vectors import cosine_similarity, euclidean_distance,
 from tablescout.operators.joins import lookup, top_per_group, union_all
 from tablescout.search.candidates import Finder
 from tablescout.search.clustering import Centroids
+from tablescout.search.leaders import candidates_near_leaders
 from tablescout.search.partitioning import Partitioning
 from tablescout.search.space import Space
 from tablescout.session import checkpoint, collect_bounded, spread
@@ -55,8 +56,8 @@ def knn_join(
     """Each question's ``top_k`` nearest vectors, exactly.
 
     With ``per_group``, vectors and hits carry a bigint ``group_id``, and a group takes at most that
-    many of a question's places. With ``probes``, the result may be approximate: when the questions are
-    too many to broadcast, one that fills its places from its ``probes`` nearest lists looks no further.
+    many of a question's places. With ``probes``, questions that are too many to broadcast search only
+    that many small lists, which is approximate; those that find too few hits there are searched exactly.
     """
     finder = Finder(space, per_group)
     group = ["group_id"] if per_group else []
@@ -70,8 +71,10 @@ def knn_join(
     distinct = checkpoint(top_per_group(questions, ["fingerprint"], [F.desc("top_k"), "question_id"], 1))
     if (few := _if_broadcastable(_asking(distinct), space)) is not None:
         hits = _search_by_scan(finder, few, vectors)
+    elif probes:
+        hits = _search_approximately(finder, _asking(distinct), vectors, probes)
     else:
-        hits = _search_by_lists(finder, _asking(distinct), vectors, probes)
+        hits = _search_by_lists(finder, _asking(distinct), vectors)
     searched = distinct.select("fingerprint", F.col("question_id").alias("searched_as"))
     hits = hits.withColumnRenamed("question_id", "searched_as").drop("top_k")
     shared_hits = lookup(lookup(questions, searched, ["fingerprint"]), hits, ["searched_as"], "inner")
@@ -126,18 +129,29 @@ def _search_by_scan(finder: Finder, questions: pa.Table, vectors: DataFrame) ->
     return _rank_few(finder, questions, finder.in_scan(questions, vectors))
 
 
-def _search_by_lists(finder: Finder, questions: DataFrame, vectors: DataFrame, probes: int | None) -> DataFrame:
+def _search_by_lists(finder: Finder, questions: DataFrame, vectors: DataFrame) -> DataFrame:
     largest_top_k = _largest_top_k(questions)
     partitioning = Partitioning.fit(vectors, finder.space, vectors.count())
-    nearby = checkpoint(questions.withColumn("list_ids", partitioning.centroids.nearest_lists(probes or 1)["list_id"]))
-    found = checkpoint(finder.ranked(finder.in_tiles(nearby, partitioning.lists), largest_top_k))
+    at_home = checkpoint(questions.withColumn("list_ids", partitioning.centroids.nearest_lists()["list_id"]))
+    found = checkpoint(finder.ranked(finder.in_tiles(at_home, partitioning.lists), largest_top_k))
 
-    last_hits = found.where(F.col("rank") == F.col("top_k")).select("question_id", F.col("distance").alias("within"))
-    unsettled = nearby.join(last_hits, "question_id", "left")
-    if probes:
-        unsettled = unsettled.where(F.col("within").isNull())
+    bounds = _last_places(found).select("question_id", F.col("distance").alias("within"))
+    bounded = at_home.join(bounds, "question_id", "left").fillna({"within": math.inf})
     other_lists = F.array_except(partitioning.lists_in_reach(F.col("within")), "list_ids")
-    farther = checkpoint(unsettled.fillna({"within": math.inf}).withColumn("list_ids", other_lists))
-    if farther.isEmpty():
+    more = finder.in_tiles(checkpoint(bounded.withColumn("list_ids", other_lists)), partitioning.lists)
+    return finder.ranked(union_all(found.drop("rank"), more), largest_top_k)
+
+
+def _search_approximately(finder: Finder, questions: DataFrame, vectors: DataFrame, probes: int) -> DataFrame:
+    candidates = candidates_near_leaders(finder, questions, vectors, probes)
+    found = checkpoint(finder.ranked(candidates, _largest_top_k(questions)))
+    short = checkpoint(questions.join(_last_places(found), "question_id", "left_anti"))
+    if short.isEmpty():
         return found
-    return finder.ranked(union_all(found.drop("rank"), finder.in_tiles(farther, partitioning.lists)), largest_top_k)
+    exact = knn_join(short, vectors, finder.space, finder.per_group)
+    return union_all(found.join(short, "question_id", "left_anti").select(*exact.columns), checkpoint(exact))
+
+
+def _last_places(hits: DataFrame) -> DataFrame:
+    """The last hit of each question that has filled all its places."""
+    return hits.where(F.col("rank") == F.col("top_k"))

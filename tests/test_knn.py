@@ -8,7 +8,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tablescout.search import candidates, knn, partitioning, tiles
+from tablescout.search import candidates, knn, leaders, partitioning, tiles
 from tablescout.search.clustering import assign_lists, k_means
 from tablescout.search.shortlists import Hits, Shortlists
 from tablescout.search.space import cosine, euclidean
@@ -73,6 +73,7 @@ def strategy(request, monkeypatch, many_partitions):
     limits = {"broadcast": 1000, "distinct questions broadcast": 40, "tiled": 2}
     monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", limits[request.param])
     monkeypatch.setattr(partitioning, "ROWS_PER_LIST", 40)
+    monkeypatch.setattr(leaders, "VECTORS_PER_LEADER", 40)
     monkeypatch.setattr(tiles, "TILE_BYTES", 0)
     monkeypatch.setattr(tiles, "MIN_TILE_ROWS", 16)
 
@@ -116,6 +117,19 @@ class TestStrategies:
         assert knn.knn_join(questions.limit(0), vectors, euclidean(8)).isEmpty()
 
 
+def test_leaders_too_many_for_a_task_are_searched_through_leaders_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", 20)
+    monkeypatch.setattr(leaders, "VECTORS_PER_LEADER", 12)
+    monkeypatch.setattr(leaders, "MAX_LEADERS_PER_TASK", 40)
+    vectors = clustered_vectors(3000)
+    questions = questions_frame(spark, QUESTIONS, [3] * 60)
+    hits = knn.knn_join(questions, vectors_frame(spark, vectors, range(3000)), euclidean(8), probes=8)
+    found = rows_of(hits, *HIT)
+    expected = brute_force_hits(all_distances(QUESTIONS, vectors), np.arange(3000), [3] * 60)
+    assert [hit[:2] for hit in found] == [hit[:2] for hit in expected]
+    assert len(set(found) & set(expected)) > 0.9 * len(expected)
+
+
 def test_a_task_that_holds_too_many_hits_hands_them_over_early(spark, monkeypatch, configure):
     monkeypatch.setattr(candidates, "MAX_HITS_HELD", 10)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
@@ -137,7 +151,7 @@ def test_a_vector_of_another_length_is_an_error_not_a_miss(spark):
         knn.knn_join(questions_frame(spark, [[1, 0]], [1]), vectors, euclidean(2)).collect()
 
 
-def test_plans_cut_to_the_top_k_before_they_shuffle(spark):
+def test_plans_keep_only_the_top_k_and_shuffle_no_vectors(spark):
     vectors = vectors_frame(spark, VECTORS)
     assert "TakeOrderedAndProject" in plan_of(knn.nearest(vectors, QUESTIONS[0]))
     plan = plan_of(knn.knn_join(questions_frame(spark, QUESTIONS, [12] * 60), vectors, euclidean(8)))

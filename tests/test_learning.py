@@ -17,7 +17,7 @@ from tablescout.operators.retrieval import search
 from tablescout.plans import learning
 from tablescout.plans.inputs import read_contents, read_saved_questions
 from tablescout.plans.store import similar_columns, store_profile
-from tablescout.search import knn, partitioning
+from tablescout.search import knn, leaders
 from tablescout.session import local_frame
 from tests.support import all_distances, clustered_vectors, questions_frame, read_pandas, rows_of
 
@@ -116,7 +116,7 @@ def test_a_saved_embedder_composes_the_words_it_knows(spark, tmp_path):
 @pytest.mark.parametrize(("max_broadcast", "least_share"), [(50_000, 1.0), (10, 0.9)], ids=["exact", "probed"])
 def test_similar_columns_are_the_nearest_in_other_tables(spark, data_dir, monkeypatch, max_broadcast, least_share):
     monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", max_broadcast)
-    monkeypatch.setattr(partitioning, "ROWS_PER_LIST", 150)
+    monkeypatch.setattr(leaders, "VECTORS_PER_LEADER", 50)
     columns = read_pandas(data_dir, "object_texts").merge(read_pandas(data_dir, "text_vectors"))
     columns = columns[(columns.obj_type == "column") & (columns.model == "emb-v2") & columns.embedding.map(np.any)]
     columns = columns.dropna(subset="table_name").set_index("text_id")
