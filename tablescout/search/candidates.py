@@ -4,29 +4,38 @@ Either way a task keeps shortlists and hands them over as *candidates*: rows (qu
 text_id, distance, group_id). Only candidates are shuffled by question, never pairs of vectors.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.operators.joins import top_per_group
+from tablescout.operators.joins import top_per_group, union_all
 from tablescout.search.shortlists import Shortlists
 from tablescout.search.space import Space
 from tablescout.search.tiles import map_tiles, tile_rows
+from tablescout.session import checkpoint
 
+MAX_BROADCAST_HITS = 1_000_000
 MAX_HITS_HELD = 4_000_000
 
 _SCHEMA = "question_id bigint, top_k int, text_id bigint, distance double, group_id bigint"
 _NEAREST_FIRST = ("distance", "text_id")
 
 
+def last_places(hits: DataFrame) -> DataFrame:
+    """The last hit of each question that has filled all its places."""
+    return hits.where(F.col("rank") == F.col("top_k"))
+
+
 @dataclass(frozen=True)
 class Finder:
-    """Finds candidates in a space. With ``per_group``, a ``group_id`` takes at most that many places."""
+    """Finds and ranks candidates. With ``per_group``, a ``group_id`` takes at most that many places."""
 
     space: Space
     per_group: int | None = None
@@ -39,19 +48,31 @@ class Finder:
         ``askers`` says for each ``list_id`` which rows of ``questions`` search it; by default all do.
         """
         shared = vectors.sparkSession.sparkContext.broadcast((questions, askers))
-        return vectors.mapInArrow(lambda batches: self._search(batches, *shared.value), _SCHEMA)
-
-    def in_tiles(self, questions: DataFrame, lists: DataFrame) -> DataFrame:
-        """Shuffle each question to the lists in its ``list_ids``. A column ``within`` spares hits beyond it."""
-
-        def search(asked: pa.Table, vectors: pa.Table) -> pa.Table:
-            batches = list(self._search(vectors.combine_chunks().to_batches(), asked))
-            return pa.Table.from_batches(batches) if batches else pa.table({})
-
-        visits = questions.withColumn("list_id", F.explode("list_ids")).drop("list_ids")
-        return map_tiles(visits, lists, ["list_id"], ("question_id", "text_id"), tile_rows(self.space), search, _SCHEMA)
-
-    def ranked(self, candidates: DataFrame, largest_top_k: int) -> DataFrame:
+        search = partial(_search, self.space, self.per_group)
+        candidates = vectors.mapInArrow(lambda batches: search(batches, *shared.value), _SCHEMA)
+        limits = questions["top_k"].to_numpy().astype(np.int64)
+        hits = self._ranked(candidates, int(limits.max(initial=0)))
+        # The optimizer cannot know that the hits are few, and would shuffle the store to join them to it.
+        return F.broadcast(hits) if limits.sum() <= MAX_BROADCAST_HITS else hits
+
+    def in_lists(self, questions: DataFrame, lists: DataFrame, further: Column | None = None) -> DataFrame:
+        """Shuffle each checkpointed question to its ``list_ids``, which are ordered nearest first.
+
+        The first list is searched ahead of the others, which then report only what beats it. ``further``
+        may choose those others from ``within``, the distance to beat.
+        """
+        largest_top_k = questions.agg(F.max("top_k")).first()[0] or 0
+        first_list = F.slice("list_ids", 1, 1)
+        found = self._in_tiles(questions.withColumn("list_ids", first_list), lists)
+        found = checkpoint(self._ranked(found, largest_top_k))
+
+        bounds = last_places(found).select("question_id", F.col("distance").alias("within"))
+        bounded = questions.join(bounds, "question_id", "left").fillna({"within": math.inf})
+        other_lists = F.array_except("list_ids" if further is None else further, first_list)
+        more = self._in_tiles(checkpoint(bounded.withColumn("list_ids", other_lists)), lists)
+        return self._ranked(union_all(found.drop("rank"), more), largest_top_k)
+
+    def _ranked(self, candidates: DataFrame, largest_top_k: int) -> DataFrame:
         """The candidates that take one of their question's ``top_k`` places, with their ``rank``."""
         # Candidates are shortlists already, so cutting them again before the one shuffle would only cost a sort.
         candidates = candidates.repartition("question_id")
@@ -60,29 +81,46 @@ class Finder:
         best = top_per_group(candidates, ["question_id"], _NEAREST_FIRST, largest_top_k)
         return best.where(F.col("rank") <= F.col("top_k"))
 
-    def _search(
-        self, batches: Iterable[pa.RecordBatch], questions: pa.Table, askers: Mapping[int, np.ndarray] | None = None
-    ) -> Iterator[pa.RecordBatch]:
-        question_ids = questions["question_id"].to_numpy()
-        limits = questions["top_k"].to_numpy()
-        within = questions["within"].to_numpy() if "within" in questions.column_names else None
-        shortlists = Shortlists(self.space, self.space.matrix(questions["embedding"]), limits, self.per_group, within)
-
-        def add(vectors: pa.RecordBatch, asked_by: np.ndarray | None = None) -> None:
-            groups = vectors["group_id"].to_numpy() if "group_id" in vectors.column_names else None
-            shortlists.add(self.space.matrix(vectors["embedding"]), vectors["text_id"].to_numpy(), groups, asked_by)
-
-        def hand_over() -> Iterator[pa.RecordBatch]:
-            for hits in shortlists.drain():
-                columns = [question_ids[hits.question], limits[hits.question], hits.id, hits.distance, hits.group]
-                yield pa.record_batch(columns, ["question_id", "top_k", "text_id", "distance", "group_id"])
-
-        for batch in batches:
-            if askers is None:
-                add(batch)
-            else:
-                for list_id in pc.unique(batch["list_id"]).to_pylist():
-                    add(batch.filter(pc.equal(batch["list_id"], list_id)), askers[list_id])
-            if len(shortlists) > MAX_HITS_HELD:
-                yield from hand_over()
-        yield from hand_over()
+    def _in_tiles(self, questions: DataFrame, lists: DataFrame) -> DataFrame:
+        search = partial(_search, self.space, self.per_group)
+
+        def search_tile(asked: pa.Table, vectors: pa.Table) -> pa.Table:
+            batches = list(search(vectors.combine_chunks().to_batches(), asked))
+            return pa.Table.from_batches(batches) if batches else pa.table({})
+
+        visits = questions.withColumn("list_id", F.explode("list_ids")).drop("list_ids")
+        ids = ("question_id", "text_id")
+        return map_tiles(visits, lists, ["list_id"], ids, tile_rows(self.space), search_tile, _SCHEMA)
+
+
+def _search(
+    space: Space,
+    per_group: int | None,
+    batches: Iterable[pa.RecordBatch],
+    questions: pa.Table,
+    askers: Mapping[int, np.ndarray] | None = None,
+) -> Iterator[pa.RecordBatch]:
+    """What one task does: the candidates among its batches of vectors."""
+    question_ids = questions["question_id"].to_numpy()
+    limits = questions["top_k"].to_numpy()
+    within = questions["within"].to_numpy() if "within" in questions.column_names else None
+    shortlists = Shortlists(space, space.matrix(questions["embedding"]), limits, per_group, within)
+
+    def add(vectors: pa.RecordBatch, asked_by: np.ndarray | None = None) -> None:
+        groups = vectors["group_id"].to_numpy() if "group_id" in vectors.column_names else None
+        shortlists.add(space.matrix(vectors["embedding"]), vectors["text_id"].to_numpy(), groups, asked_by)
+
+    def hand_over() -> Iterator[pa.RecordBatch]:
+        for hits in shortlists.drain():
+            columns = [question_ids[hits.question], limits[hits.question], hits.id, hits.distance, hits.group]
+            yield pa.record_batch(columns, ["question_id", "top_k", "text_id", "distance", "group_id"])
+
+    for batch in batches:
+        if askers is None:
+            add(batch)
+        else:
+            for list_id in pc.unique(batch["list_id"]).to_pylist():
+                add(batch.filter(pc.equal(batch["list_id"], list_id)), askers[list_id])
+        if len(shortlists) > MAX_HITS_HELD:
+            yield from hand_over()
+    yield from hand_over()

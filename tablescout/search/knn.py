@@ -8,7 +8,6 @@ are rows (question_id, rank, text_id, distance), ranked from 1 with ties going t
   and then only the lists that could still beat what it found (Lu et al., VLDB 2012).
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,16 +17,15 @@ from pyspark.sql import functions as F
 
 from tablescout.functions.vectors import cosine_similarity, euclidean_distance, fingerprint
 from tablescout.operators.joins import lookup, top_per_group, union_all
-from tablescout.search.candidates import Finder
+from tablescout.search.candidates import Finder, last_places
 from tablescout.search.clustering import Centroids
-from tablescout.search.leaders import candidates_near_leaders
+from tablescout.search.leaders import search_near_leaders
 from tablescout.search.partitioning import Partitioning
 from tablescout.search.space import Space
 from tablescout.session import checkpoint, collect_bounded, spread
 
 MAX_BROADCAST_QUESTIONS = 50_000
 MAX_BROADCAST_BYTES = 128 << 20
-MAX_BROADCAST_HITS = 1_000_000
 
 _QUESTIONS_WORTH_SPREADING = 5000
 _HIT = ("question_id", "rank", "text_id", "distance")
@@ -95,11 +93,10 @@ def ivf_search(questions: DataFrame, centroids: Centroids, lists: DataFrame, pro
         routes = centroids.nearest(centroids.space.matrix(few["embedding"]), probes)
         by_list = pa.table({"list": routes.id, "row": routes.question}).group_by("list").aggregate([("row", "list")])
         askers = {key.as_py(): rows.values.to_numpy() for key, rows in zip(by_list["list"], by_list["row_list"])}
-        probed = lists.where(F.col("list_id").isin(list(askers)))
-        hits = _rank_few(finder, few, finder.in_scan(few, probed, askers))
+        hits = finder.in_scan(few, lists.where(F.col("list_id").isin(list(askers))), askers)
     else:
         routed = checkpoint(questions.withColumn("list_ids", centroids.nearest_lists(probes)["list_id"]))
-        hits = finder.ranked(finder.in_tiles(routed, lists), _largest_top_k(routed))
+        hits = finder.in_lists(routed, lists)
     return hits.select(*_HIT, F.col("group_id").alias("list_id"))
 
 
@@ -112,46 +109,22 @@ def _if_broadcastable(questions: DataFrame, space: Space) -> pa.Table | None:
     return collect_bounded(questions, min(MAX_BROADCAST_QUESTIONS, space.rows_in(MAX_BROADCAST_BYTES)))
 
 
-def _largest_top_k(questions: DataFrame) -> int:
-    return questions.agg(F.max("top_k")).first()[0] or 0
-
-
-def _rank_few(finder: Finder, questions: pa.Table, candidates: DataFrame) -> DataFrame:
-    limits = questions["top_k"].to_numpy().astype(np.int64)
-    hits = finder.ranked(candidates, int(limits.max(initial=0)))
-    # The optimizer cannot know that the hits are few, and would shuffle the store to join them to it.
-    return F.broadcast(hits) if limits.sum() <= MAX_BROADCAST_HITS else hits
-
-
 def _search_by_scan(finder: Finder, questions: pa.Table, vectors: DataFrame) -> DataFrame:
     if questions.num_rows > _QUESTIONS_WORTH_SPREADING:
         vectors = spread(vectors, "text_id")
-    return _rank_few(finder, questions, finder.in_scan(questions, vectors))
+    return finder.in_scan(questions, vectors)
 
 
 def _search_by_lists(finder: Finder, questions: DataFrame, vectors: DataFrame) -> DataFrame:
-    largest_top_k = _largest_top_k(questions)
     partitioning = Partitioning.fit(vectors, finder.space, vectors.count())
     at_home = checkpoint(questions.withColumn("list_ids", partitioning.centroids.nearest_lists()["list_id"]))
-    found = checkpoint(finder.ranked(finder.in_tiles(at_home, partitioning.lists), largest_top_k))
-
-    bounds = _last_places(found).select("question_id", F.col("distance").alias("within"))
-    bounded = at_home.join(bounds, "question_id", "left").fillna({"within": math.inf})
-    other_lists = F.array_except(partitioning.lists_in_reach(F.col("within")), "list_ids")
-    more = finder.in_tiles(checkpoint(bounded.withColumn("list_ids", other_lists)), partitioning.lists)
-    return finder.ranked(union_all(found.drop("rank"), more), largest_top_k)
+    return finder.in_lists(at_home, partitioning.lists, further=partitioning.lists_in_reach(F.col("within")))
 
 
 def _search_approximately(finder: Finder, questions: DataFrame, vectors: DataFrame, probes: int) -> DataFrame:
-    candidates = candidates_near_leaders(finder, questions, vectors, probes)
-    found = checkpoint(finder.ranked(candidates, _largest_top_k(questions)))
-    short = checkpoint(questions.join(_last_places(found), "question_id", "left_anti"))
+    found = checkpoint(search_near_leaders(finder, questions, vectors, probes))
+    short = checkpoint(questions.join(last_places(found), "question_id", "left_anti"))
     if short.isEmpty():
         return found
     exact = knn_join(short, vectors, finder.space, finder.per_group)
     return union_all(found.join(short, "question_id", "left_anti").select(*exact.columns), checkpoint(exact))
-
-
-def _last_places(hits: DataFrame) -> DataFrame:
-    """The last hit of each question that has filled all its places."""
-    return hits.where(F.col("rank") == F.col("top_k"))

@@ -20,10 +20,10 @@ VECTORS_PER_LEADER = 512
 MAX_LEADERS_PER_TASK = 4096
 
 
-def candidates_near_leaders(
+def search_near_leaders(
     finder: Finder, questions: DataFrame, vectors: DataFrame, probes: int, level: int = 0
 ) -> DataFrame:
-    """Each question's candidates from ``probes`` lists. They may be fewer than it asks for, or none."""
+    """Each question's hits in ``probes`` lists. They may be fewer than it asks for, or none."""
     leaders = vectors.where(is_drawn("embedding", 1 / VECTORS_PER_LEADER, seed=level))
     leaders = top_per_group(leaders.withColumn("fingerprint", fingerprint()), ["fingerprint"], ["text_id"], 1)
     leaders = checkpoint(leaders.select("text_id", "embedding"))
@@ -31,7 +31,7 @@ def candidates_near_leaders(
     followers = vectors.withColumn("question_id", F.col("text_id"))
     followers = _with_nearest_leaders(followers, leaders, finder.space, 1, probes, level)
     lists = followers.select(*vectors.columns, F.explode("list_ids").alias("list_id"))
-    return finder.in_tiles(_with_nearest_leaders(questions, leaders, finder.space, probes, probes, level), lists)
+    return finder.in_lists(_with_nearest_leaders(questions, leaders, finder.space, probes, probes, level), lists)
 
 
 def _with_nearest_leaders(
@@ -41,8 +41,7 @@ def _with_nearest_leaders(
     if leaders.count() <= MAX_LEADERS_PER_TASK:
         centroids = Centroids.collect(leaders.toDF("list_id", "centroid"), space)
         return checkpoint(rows.withColumn("list_ids", centroids.nearest_lists(wanted)["list_id"]))
-    finder = Finder(space)
     asking = rows.select("question_id", F.lit(wanted).alias("top_k"), "embedding")
-    nearest = finder.ranked(candidates_near_leaders(finder, asking, leaders, probes, level + 1), wanted)
-    list_ids = nearest.groupBy("question_id").agg(F.collect_list("text_id").alias("list_ids"))
-    return checkpoint(rows.join(list_ids, "question_id"))
+    nearest = search_near_leaders(Finder(space), asking, leaders, probes, level + 1)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "text_id")))["text_id"]
+    return checkpoint(rows.join(nearest.groupBy("question_id").agg(in_order.alias("list_ids")), "question_id"))

@@ -1,5 +1,6 @@
 """The Spark session and the folders of input tables that the tests share."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -14,8 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # The optimizing compiler and checksum files cost short jobs more than they give.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Checksum files would double the cost of every small write.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
@@ -24,7 +24,9 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests use one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[4]", settings)
     yield session
     session.stop()
 
