@@ -1,11 +1,13 @@
 """Answering whole tables of questions from the store."""
 
 import json
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tablescout.functions.vectors import has_direction, is_finite
 from tablescout.jobs.ingest import append_harvest
 from tablescout.models.answering import Answerer, generate_answers
 from tablescout.models.embedding import Embedder, embed_texts
@@ -68,32 +70,43 @@ def ask(
     fresh = unseen(requests.drop("embedding") if embedder else requests, settled, "request_id")
     checked = validate_questions(fresh.dropDuplicates(["request_id"]))
     if embedder is None:
-        missing = F.when(F.col("embedding").isNull(), "no_embedding")
-        checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", missing))
+        checked = checked.withColumn("reject_reason", F.coalesce("reject_reason", _embedding_fault(store.dims)))
     checked = checkpoint(checked)
 
     questions = checked.where(is_accepted()).withColumn("question_id", F.col("request_id"))
-    attempts = []
     if embedder is None:
+        embedded = questions.withColumn("error", F.lit(None).cast("string"))
         contexts = retrieve_context(questions, store)
     else:
-        attempts.append(embed_texts(questions, "question", embedder))
-        contexts = retrieve_context(_succeeded(attempts[-1]), store.of_model(embedder.model), decimals=6)
-    attempts.append(generate_answers(build_prompts(contexts, instructions), answerer))
+        embedded = embed_texts(questions, "question", embedder)
+        contexts = retrieve_context(_succeeded(embedded), store.of_model(embedder.model), decimals=6)
+    answered = generate_answers(build_prompts(contexts, instructions), answerer)
 
-    failures = (rows.where(F.col("error").isNotNull()).select(*FAILED_REQUESTS.schema.names) for rows in attempts)
     with output.transaction() as change:
-        change.append(ANSWERS, _succeeded(attempts[-1]))
+        change.append(ANSWERS, _succeeded(answered))
         change.append(REFUSED_REQUESTS, checked.where(~is_accepted()))
-        change.append(FAILED_REQUESTS, union_all(*failures))
+        change.append(FAILED_REQUESTS, union_all(_failed(embedded), _failed(answered)))
+
+
+def _embedding_fault(dims: int) -> Column:
+    is_sound = (F.size("embedding") == dims) & is_finite("embedding")
+    return F.when(F.col("embedding").isNull(), "no_embedding").when(~is_sound, "bad_embedding")
 
 
 def _succeeded(attempts: DataFrame) -> DataFrame:
     return attempts.where(F.col("error").isNull()).drop("error")
 
 
+def _failed(attempts: DataFrame) -> DataFrame:
+    return attempts.where(F.col("error").isNotNull()).select(*FAILED_REQUESTS.schema.names)
+
+
 def ask_one(question: str, store: Contents, embedder: Embedder, answerer: Answerer, top_k: int = DEFAULT_TOP_K) -> Row:
-    """Answer a single question. The row holds its ``answer``, ``references`` and ``context``."""
+    """Answer a single question. The row holds its ``answer``, ``references`` and ``context``.
+
+    Texts without a word are left out: their all-zero vectors lie nearer than a weak but real match.
+    """
+    store = replace(store, vectors=store.vectors.where(has_direction()))
     spark = store.texts.sparkSession
     body = json.dumps({"question": question, "top_k": top_k})
     output = TableSet(spark, work_folder(spark, "answer"))

@@ -1,5 +1,6 @@
 """Session defaults, shared work folders and the few actions that all jobs have in common."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -45,8 +46,10 @@ def avoid_union_defect(spark: SparkSession) -> None:
 
 
 @cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tablescout-", ignore_cleanup_errors=True)
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="tablescout-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder().name
+    return _local_folder()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

@@ -5,6 +5,7 @@ tables at a time, and each page is written out before the next is fetched.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,7 +27,7 @@ from tablescout.sources import files
 
 log = logging.getLogger(__name__)
 
-LISTING_SCHEMA = record(catalog=STRING, namespace=STRING, table_name=STRING, table_seq=INT)
+LISTING_SCHEMA = record(catalog=STRING, namespace=STRING, table_name=STRING, identifier=STRING, table_seq=INT)
 TABLES_PER_PAGE = 2000
 
 _STATEMENTS = {DESCRIBE: "DESCRIBE TABLE", DESCRIBE_EXTENDED: "DESCRIBE TABLE EXTENDED"}
@@ -100,7 +101,7 @@ def publish_tables(
     location = files.qualified(spark, location)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(catalog, namespace)} LOCATION {_literal(location)}")
     run_together(spark, (partial(publish, table) for table in tables))
-    return scan_tables(spark, catalog, [namespace])
+    return scan_tables(spark, catalog, [quoted(namespace)])
 
 
 def profile_tables(spark: SparkSession, catalog: str, namespace: str, names: Sequence[str]) -> DataFrame:
@@ -133,24 +134,25 @@ def profile_tables(spark: SparkSession, catalog: str, namespace: str, names: Seq
 def scan_tables(spark: SparkSession, catalog: str, namespaces: Sequence[str] | None = None) -> DataFrame:
     """The tables of a catalog's top-level namespaces, or of those named, numbered in name order.
 
-    Temporary views are not part of any catalog and are left out.
+    A nested namespace is named with dots. Temporary views are not part of any catalog and are left out.
     """
 
-    def tables_in(namespace: str) -> list[tuple[str, str]]:
-        listed = spark.sql(f"SHOW TABLES IN {quoted(catalog, namespace)}").collect()
-        return [(namespace, table.tableName) for table in listed if not table.isTemporary]
-
-    found = [_unquoted(row.namespace) for row in spark.sql(f"SHOW NAMESPACES IN {quoted(catalog)}").collect()]
-    if unknown := sorted(set(namespaces or ()) - set(found)):
-        raise ValueError(f"Catalog {catalog} has no namespace {', '.join(unknown)}")
-    wanted = found if namespaces is None else set(namespaces)
-    tables = sorted(chain.from_iterable(run_together(spark, (partial(tables_in, name) for name in wanted))))
-    log.info("Found %d tables in %d namespaces of %s", len(tables), len(wanted), catalog)
+    def tables_in(namespace: str) -> list[tuple[str, str, str]]:
+        levels = _name_parts(namespace)
+        listed = spark.sql(f"SHOW TABLES IN {quoted(catalog, *levels)}").collect()
+        names = (table.tableName for table in listed if not table.isTemporary)
+        return [(".".join(levels), name, quoted(catalog, *levels, name)) for name in names]
+
+    if namespaces is None:
+        namespaces = [row.namespace for row in spark.sql(f"SHOW NAMESPACES IN {quoted(catalog)}").collect()]
+    listings = run_together(spark, (partial(tables_in, namespace) for namespace in set(namespaces)))
+    tables = sorted(chain.from_iterable(listings))
+    log.info("Found %d tables in %d namespaces of %s", len(tables), len(listings), catalog)
     return local_frame(spark, ((catalog, *table, seq) for seq, table in enumerate(tables, start=1)), LISTING_SCHEMA)
 
 
-def _unquoted(name: str) -> str:
-    return name[1:-1].replace("``", "`") if name.startswith("`") else name
+def _name_parts(name: str) -> list[str]:
+    return [plain or ticked.replace("``", "`") for ticked, plain in re.findall(r"`((?:[^`]|``)*)`|([^.]+)", name)]
 
 
 def snapshot_tables(
@@ -169,12 +171,11 @@ def snapshot_tables(
     crawl_date = crawl_date or datetime.now(UTC).date()
 
     def describe(table: Row, command: str) -> list[tuple]:
-        name = quoted(table.catalog, table.namespace, table.table_name)
         try:
-            output = [(*row, None) for row in spark.sql(f"{_STATEMENTS[command]} {name}").collect()]
+            output = [(*row, None) for row in spark.sql(f"{_STATEMENTS[command]} {table.identifier}").collect()]
         except (PySparkException, Py4JJavaError) as failure:
             cause = str(getattr(failure, "java_exception", failure)).partition("\n")[0]
-            log.warning("Cannot %s %s: %s", command, name, cause)
+            log.warning("Cannot %s %s: %s", command, table.identifier, cause)
             output = [(None, None, None, cause)]
         sighting = (label or table.catalog, crawl_date, table.namespace, table.table_name)
         fetched_at = datetime.now(UTC).replace(tzinfo=None)

@@ -12,9 +12,9 @@ from tablescout.models.hosted import CallPolicy, HostedAnswerer, TransientFailur
 from tablescout.operators.context import render_hits
 from tablescout.operators.questions import table_intent
 from tablescout.session import local_frame
-from tablescout.sources.store import Contents
+from tablescout.sources.store import Contents, SearchStore
 from tablescout.sources.table_set import TableSet
-from tests.support import NOON, rows_of, text_row, vectors_frame
+from tests.support import NOON, described, rows_of, text_row, vectors_frame
 
 
 @pytest.fixture
@@ -62,6 +62,23 @@ def test_invalid_and_unembedded_requests_are_quarantined_once(spark, store, outp
     assert output.read(ask.ANSWERS).isEmpty()
 
 
+@pytest.mark.parametrize("embedding", [[1.0], [1.0, None]])
+def test_an_unusable_embedding_is_refused_rather_than_stopping_the_job(spark, store, output, embedding):
+    ask.ask(requests(spark, {"question": "q"}, embedding=embedding), store, FirstLineAnswerer(), output)
+    assert rows_of(output.read(ask.REFUSED_REQUESTS), "reject_reason") == [("bad_embedding",)]
+
+
+def test_a_restarted_run_from_crawl_to_answers_stores_and_answers_nothing_twice(spark, tmp_path):
+    rows = local_frame(spark, described("t", [("id", "int", "Açar"), ("x", "int", "-")]), schemas.DESCRIBE_ROWS)
+    models = HashingEmbedder(), FirstLineAnswerer()
+    for _ in range(2):
+        answers = ask.catalog_to_answers(rows, requests(spark, {"question": "açar"}), str(tmp_path), *models)
+    assert rows_of(answers, "request_id", "reference_ids") == [(1, [1, 2])]
+    store = SearchStore(spark, str(tmp_path / "store")).contents()
+    assert store.texts.count() == 2
+    assert [reference.column_name for reference in ask.ask_one("other words", store, *models).references] == ["id"]
+
+
 def test_a_second_run_answers_only_what_the_model_failed_on(spark, store, output):
     def overloaded(prompt):
         if "hard" in prompt:

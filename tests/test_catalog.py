@@ -1,6 +1,7 @@
 """Publishing tables to a live catalog and crawling it."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tablescout import schemas
@@ -84,7 +85,7 @@ def test_a_crawl_quotes_names_skips_views_and_outlives_a_dropped_table(spark, tm
 
 def test_an_empty_namespace_gives_no_items_and_an_unknown_one_is_an_error(spark, tmp_path):
     assert harvest(spark, CATALOG, str(tmp_path / "crawl"), ["default"]).isEmpty()
-    with pytest.raises(ValueError, match="no namespace nowhere"):
+    with pytest.raises(AnalysisException, match="SCHEMA_NOT_FOUND.*nowhere"):
         catalog.scan_tables(spark, CATALOG, ["nowhere"])
 
 
