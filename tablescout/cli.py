@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablescout import schemas
-from tablescout.jobs import ask, harvest, history, indexing, ingest, maintenance, provision, reembed
+from tablescout.functions.vectors import has_direction
+from tablescout.jobs import ask, harvest, history, indexing, ingest, maintenance, provision, reembed, training
 from tablescout.models.answering import Answerer, FirstLineAnswerer
+from tablescout.models.column_types import commented_columns
 from tablescout.models.embedding import Embedder, HashingEmbedder
+from tablescout.models.reranker import candidate_hits
 from tablescout.models.services import HOSTED_DIMS, hosted_answerer, hosted_embedder
 from tablescout.models.word_vectors import WordVectorEmbedder
 from tablescout.operators.crawls import latest_crawl
 from tablescout.operators.numbering import BATCH_SIZE
-from tablescout.operators.questions import DEFAULT_TOP_K, with_default_top_k
+from tablescout.operators.questions import DEFAULT_TOP_K, embedded_requests, with_default_top_k
 from tablescout.plans.gold import read_sources
 from tablescout.search.space import cosine
 from tablescout.session import build_session
@@ -54,8 +57,10 @@ OPTIONS = {
     "namespace": {"help": "the namespace to publish in"},
     "namespaces": {"nargs": "+", "help": "the namespaces to crawl, if not all"},
     "output": {"help": "the folder to write"},
+    "probes": {"type": int, "help": "the number of lists to search"},
     "progress": {"help": "the folder in which the stream saves its progress"},
     "questions": {"help": "saved questions"},
+    "reduced_dims": {"type": int, "help": "the length of the shortened vectors"},
     "requests": {"help": "logged requests"},
     "results": {"help": "new model results"},
     "retrain": {"action": "store_true", "help": "move an existing index's centroids and refile its vectors"},
@@ -90,6 +95,10 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _saved_questions(spark: SparkSession, path: str) -> DataFrame:
+    return with_default_top_k(_read(spark, path, schemas.SAVED_QUESTIONS))
+
+
 def _follow(spark: SparkSession, inbox: str, schema: StructType, runner: Runner, job: Callable) -> None:
     await_all(job(read_inbox(spark, inbox, schema), runner))
 
@@ -173,8 +182,7 @@ def _catalog_to_answers(spark, *, crawl, requests, output, embedder="hash", answ
 
 def _export_prompts(spark, *, questions, store, output):
     """Write one JSON prompt per saved question."""
-    saved = with_default_top_k(_read(spark, questions, schemas.SAVED_QUESTIONS))
-    ask.export_prompts(saved, SearchStore(spark, store).contents(), output)
+    ask.export_prompts(_saved_questions(spark, questions), SearchStore(spark, store).contents(), output)
 
 
 def _reembed(spark, *, store, output, embedder):
@@ -222,6 +230,39 @@ def _build_index(spark, *, store, index, lists=indexing.DEFAULT_LISTS, retrain=F
         indexing.ivf_build(contents.vectors, target, lists)
 
 
+def _search_index(spark, *, questions, index, dims, output, probes=1):
+    """Write the approximate hits of saved questions."""
+    VectorIndex(spark, index, cosine(dims)).search(_saved_questions(spark, questions), probes).write.parquet(output)
+
+
+def _train_embedder(spark, *, store, model, output):
+    """Learn a local embedder that imitates a model of the store."""
+    training.train_embedder(SearchStore(spark, store).contents(), model, output)
+
+
+def _train_types(spark, *, store, output):
+    """Learn to predict a column's kind of type from its vector."""
+    training.train_type_model(commented_columns(SearchStore(spark, store).contents()), output)
+
+
+def _train_reranker(spark, *, questions, store, output):
+    """Learn an order of the hits from labelled questions."""
+    labelled = _saved_questions(spark, questions)
+    training.train_reranker(candidate_hits(labelled, SearchStore(spark, store).contents()), labelled, output)
+
+
+def _train_topics(spark, *, requests, dims, output):
+    """Cluster logged questions into topics."""
+    questions = embedded_requests(_read(spark, requests, schemas.ASK_REQUESTS))
+    training.train_topics(questions.where(has_direction()), dims, output)
+
+
+def _reduce_vectors(spark, *, store, reduced_dims, output):
+    """Learn a projection and write a store's vectors shortened by it."""
+    contents = SearchStore(spark, store).contents()
+    training.reduce_vectors(contents.vectors, contents.dims, reduced_dims, output)
+
+
 def _load_database(spark, *, store):
     """Load a store into the database named by spark.tablescout.database.url."""
     load_store(SearchStore(spark, store).contents(), Database.configured(spark))
@@ -305,6 +346,12 @@ COMMANDS = {
     "backfill": _backfill,
     "compact": _compact,
     "build-index": _build_index,
+    "search-index": _search_index,
+    "train-embedder": _train_embedder,
+    "train-types": _train_types,
+    "train-reranker": _train_reranker,
+    "train-topics": _train_topics,
+    "reduce-vectors": _reduce_vectors,
     "load-database": _load_database,
     "follow-ingest": _follow_ingest,
     "follow-questions": _follow_questions,

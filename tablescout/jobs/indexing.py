@@ -22,7 +22,7 @@ def ivf_build(
     if index.exists:
         return
     if centroids is None:
-        centroids = k_means(vectors.where(has_direction()), "text_id", lists, index.space.unrounded()).means
+        centroids = k_means(vectors.where(has_direction()), "text_id", lists, index.space.unrounded(), passes=3).means
     index.replace(centroids, vectors)
 
 

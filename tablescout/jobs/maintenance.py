@@ -61,8 +61,8 @@ def delete_dropped_tables(crawl: DataFrame, store: SearchStore) -> None:
     """
     harvested = store.contents().texts.where(F.col("source_ref").isin(DESCRIBE, DESCRIBE_EXTENDED))
     listed = crawl.select(*TABLE_KEY).distinct()
-    crawled = lookup(harvested.dropna(subset=TABLE_KEY), listed.select("catalog").distinct(), ["catalog"], "left_semi")
-    store.cascade_delete(lookup(crawled, listed, TABLE_KEY, "left_anti"))
+    unlisted = lookup(harvested.dropna(subset=TABLE_KEY), listed, TABLE_KEY, "left_anti")
+    store.cascade_delete(lookup(unlisted, listed.select("catalog").distinct(), ["catalog"], "left_semi"))
 
 
 def backfill_vectors(store: SearchStore, model: str) -> DataFrame:

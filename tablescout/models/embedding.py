@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.functions.text import or_empty, tokens
-from tablescout.operators.joins import union_all
 from tablescout.schemas import VECTOR
 from tablescout.search.matrices import to_vectors, unit_rows
 
@@ -77,6 +76,7 @@ class LengthLimited:
     def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add ``embedding`` or ``error``. Refused texts never reach the other embedder."""
         length = F.char_length(or_empty(text_column))
-        error = F.when(length == 0, "empty text").when(length > self._max_chars, "text too long")
-        refused = rows.where(error.isNotNull()).withColumn("error", error)
-        return union_all(self._embedder.embed(rows.where(error.isNull()), text_column), refused, fill_missing=True)
+        refusal = F.when(length == 0, "empty text").when(length > self._max_chars, "text too long")
+        allowed = rows.withColumn("_allowed_text", F.when(refusal.isNull(), F.col(text_column)))
+        outcome = {"embedding": F.when(refusal.isNull(), F.col("embedding")), "error": F.coalesce(refusal, "error")}
+        return self._embedder.embed(allowed, "_allowed_text").withColumns(outcome).drop("_allowed_text")

@@ -12,15 +12,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescout.functions.text import or_empty, tokens
-from tablescout.operators.context import is_table
+from tablescout.operators.context import attach_texts, is_table
 from tablescout.operators.joins import lookup
+from tablescout.operators.questions import with_top_k
+from tablescout.operators.retrieval import search
 from tablescout.session import checkpoint
+from tablescout.sources.store import Contents
 
 _TABLE_OF_QUESTION = ("question_id", "table_name")
 _WORD_PAIR_BUCKETS = 1 << 14
 _EXAMPLES_PER_TASK = 200_000
 
 
+def candidate_hits(questions: DataFrame, store: Contents, n_hits: int = 50) -> DataFrame:
+    """Each question's nearest texts, described and checkpointed for training and for reranking."""
+    hits = attach_texts(search(with_top_k(questions, n_hits), store), store.texts)
+    return checkpoint(hits.select("question_id", "rank", "text_id", "distance", "obj_type", "table_name"))
+
+
 def _table_features(hits: DataFrame, questions: DataFrame) -> DataFrame:
     """One row of ``features`` per question and table name among its hits. All are of a similar scale."""
     tables = hits.groupBy(*_TABLE_OF_QUESTION).agg(

@@ -7,7 +7,7 @@ from tablescout.jobs.ingest import HARVEST_ORDER
 from tablescout.operators import crawls, items, numbering
 from tablescout.plans.inputs import read_latest_crawl
 from tablescout.schemas import SIGHTING_KEY
-from tablescout.session import work_folder
+from tablescout.session import checkpoint, work_folder
 from tablescout.sources.tables import read_table
 
 
@@ -55,7 +55,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch in which each harvested item is sent."""
     harvested = items.harvest_items(read_table(spark, data_dir, "describe_rows"))
-    return numbering.assign_batches(harvested.select(*SIGHTING_KEY, "row_seq"))
+    return numbering.assign_batches(checkpoint(harvested.select(*SIGHTING_KEY, "row_seq")))
 
 
 def harvest_to_payload_files(spark: SparkSession, data_dir: str) -> DataFrame:

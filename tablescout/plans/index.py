@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.jobs import indexing
-from tablescout.models.projection import Projection
+from tablescout.jobs import indexing, training
 from tablescout.operators.evaluation import recall_by_probes
 from tablescout.operators.questions import DEFAULT_TOP_K, embedded_requests, with_top_k
 from tablescout.plans.inputs import DIMS, read_saved_questions
@@ -75,9 +74,4 @@ def compressed_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_vector_dims(spark: SparkSession, data_dir: str, reduced_dims: int = 32) -> DataFrame:
     """Learn and save a projection to fewer elements, and write every vector shortened by it."""
     vectors = read_table(spark, data_dir, "text_vectors")
-    folder = work_folder(spark, "reduced")
-    projection = Projection.fit(vectors, DIMS, reduced_dims)
-    projection.save(spark, f"{folder}/projection")
-    reduced = vectors.select("text_id", projection.apply().alias("reduced"))
-    reduced.write.parquet(f"{folder}/vectors")
-    return spark.read.schema(reduced.schema).parquet(f"{folder}/vectors")
+    return training.reduce_vectors(vectors, DIMS, reduced_dims, work_folder(spark, "reduced"))

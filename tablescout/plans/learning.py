@@ -1,24 +1,21 @@
 """Queries that learn a model from the store or the questions, save it and apply it.
 
-A fifth of the rows is held out of training, so that the result shows how well the model generalises.
+Where there are labels, a fifth of the rows is held out of training to show how well the model generalises.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout.functions.vectors import cosine_similarity, has_direction
+from tablescout.jobs import training
 from tablescout.models import column_types, reranker
-from tablescout.models.topics import Topics
-from tablescout.models.word_vectors import WordVectorEmbedder
-from tablescout.operators.context import attach_texts
-from tablescout.operators.questions import embedded_requests, with_top_k
-from tablescout.operators.retrieval import search
+from tablescout.operators.questions import embedded_requests
 from tablescout.plans.inputs import CURRENT_MODEL, DIMS, read_contents, read_saved_questions
 from tablescout.session import checkpoint, work_folder
 from tablescout.sources.tables import read_table
 
-RERANKED_HITS = 50
-
 
 def _held_out(number: Column) -> Column:
     return number % 5 == 0
@@ -27,20 +24,16 @@ def _held_out(number: Column) -> Column:
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the logged questions into twenty topics."""
     questions = checkpoint(embedded_requests(read_table(spark, data_dir, "ask_requests")).where(has_direction()))
-    topics = Topics.fit(questions, DIMS)
-    topics.save(spark, work_folder(spark, "topics"))
+    topics = training.train_topics(questions, DIMS, work_folder(spark, "topics"))
     return topics.assign(questions).withColumnRenamed("question_id", "request_id")
 
 
 def rerank_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a better order of the hits from the labelled questions, and apply it to all saved ones."""
-    store = read_contents(spark, data_dir)
+    questions = read_saved_questions(spark, data_dir)
     held_out = _held_out(F.col("question_id"))
-    questions = with_top_k(read_saved_questions(spark, data_dir), RERANKED_HITS)
-    hits = checkpoint(attach_texts(search(questions, store), store.texts).drop("description"))
-    model = reranker.fit_reranker(hits, questions.where(~held_out))
-    if model is not None:
-        model.save(work_folder(spark, "reranker"))
+    hits = reranker.candidate_hits(questions, read_contents(spark, data_dir))
+    model = training.train_reranker(hits, questions.where(~held_out), work_folder(spark, "reranker"))
     return reranker.rerank_hits(hits, questions.drop("wanted_table"), model).select(
         "question_id", "text_id", held_out.alias("held_out"), F.col("rank").alias("old_rank"), "score", "new_rank"
     )
@@ -50,23 +43,18 @@ def predict_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a column's kind of type from its vector, and predict it for every commented column."""
     columns = column_types.commented_columns(read_contents(spark, data_dir))
     columns = checkpoint(columns.withColumn("held_out", _held_out(F.col("text_id"))))
-    model = column_types.fit_type_model(columns.where(~F.col("held_out")))
-    if model is not None:
-        model.save(work_folder(spark, "type-model"))
+    model = training.train_type_model(columns.where(~F.col("held_out")), work_folder(spark, "type-model"))
     return column_types.predict_types(columns, model).select("text_id", "declared", "held_out", "predicted")
 
 
 def train_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a local imitation of the current model, and compare the two on every description."""
     store = read_contents(spark, data_dir).of_model(CURRENT_MODEL)
-    texts = store.texts.select("text_id", "description").dropna()
-    texts = texts.withColumn("held_out", _held_out(F.char_length("description")))
-    targets = store.vectors.where(has_direction()).select("text_id", "embedding")
-    examples = texts.where(~F.col("held_out")).join(targets, "text_id")
-    embedder = WordVectorEmbedder.fit(examples, DIMS, f"{CURRENT_MODEL}-local")
-    embedder.save(spark, work_folder(spark, "embedder"))
+    texts = store.texts.dropna(subset="description").withColumn("held_out", _held_out(F.char_length("description")))
+    seen = replace(store, texts=texts.where(~F.col("held_out")))
+    embedder = training.train_embedder(seen, CURRENT_MODEL, work_folder(spark, "embedder"))
 
-    embedded = embedder.embed(texts, "description")
-    compared = embedded.join(targets.withColumnRenamed("embedding", "target"), "text_id", "left")
+    targets = store.vectors.where(has_direction()).select("text_id", F.col("embedding").alias("target"))
+    compared = embedder.embed(texts.join(targets, "text_id", "left"), "description")
     similarity = F.when(F.col("target").isNotNull(), F.coalesce(cosine_similarity("embedding", "target"), F.lit(0.0)))
     return compared.select("text_id", "held_out", "embedding", similarity.alias("similarity"))

@@ -22,12 +22,11 @@ from tablescout.search.clustering import Centroids
 from tablescout.search.leaders import search_near_leaders
 from tablescout.search.partitioning import Partitioning
 from tablescout.search.space import Space
-from tablescout.session import checkpoint, collect_bounded, spread
+from tablescout.session import checkpoint, collect_bounded
 
 MAX_BROADCAST_QUESTIONS = 50_000
 MAX_BROADCAST_BYTES = 128 << 20
 
-_QUESTIONS_WORTH_SPREADING = 5000
 _HIT = ("question_id", "rank", "text_id", "distance")
 
 
@@ -62,13 +61,13 @@ def knn_join(
     questions = _asking(questions)
     vectors = vectors.select("text_id", "embedding", *group)
     if (few := _if_broadcastable(questions, space)) is not None:
-        return _search_by_scan(finder, few, vectors).select(*_HIT, *group)
+        return finder.in_scan(few, vectors).select(*_HIT, *group)
 
     # Of equal questions, only the one that asks for the most is searched.
     questions = checkpoint(questions.withColumn("fingerprint", fingerprint()))
     distinct = checkpoint(top_per_group(questions, ["fingerprint"], [F.desc("top_k"), "question_id"], 1))
     if (few := _if_broadcastable(_asking(distinct), space)) is not None:
-        hits = _search_by_scan(finder, few, vectors)
+        hits = finder.in_scan(few, vectors)
     elif probes:
         hits = _search_approximately(finder, _asking(distinct), vectors, probes)
     else:
@@ -109,12 +108,6 @@ def _if_broadcastable(questions: DataFrame, space: Space) -> pa.Table | None:
     return collect_bounded(questions, min(MAX_BROADCAST_QUESTIONS, space.rows_in(MAX_BROADCAST_BYTES)))
 
 
-def _search_by_scan(finder: Finder, questions: pa.Table, vectors: DataFrame) -> DataFrame:
-    if questions.num_rows > _QUESTIONS_WORTH_SPREADING:
-        vectors = spread(vectors, "text_id")
-    return finder.in_scan(questions, vectors)
-
-
 def _search_by_lists(finder: Finder, questions: DataFrame, vectors: DataFrame) -> DataFrame:
     partitioning = Partitioning.fit(vectors, finder.space, vectors.count())
     at_home = checkpoint(questions.withColumn("list_ids", partitioning.centroids.nearest_lists()["list_id"]))

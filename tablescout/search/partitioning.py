@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.search.clustering import Centroids, assign_lists, k_means
+from tablescout.search.clustering import Centroids, assign_lists, is_drawn, k_means
 from tablescout.search.matrices import reduce_batches, squared_distances, squared_norms, to_lists
 from tablescout.search.space import Space
 from tablescout.session import checkpoint
@@ -21,6 +21,7 @@ from tablescout.session import checkpoint
 ROWS_PER_LIST = 8192
 MAX_LISTS = 2048
 
+_TRAINING_ROWS_PER_LIST = 512
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -41,7 +42,10 @@ class Partitioning:
     def fit(cls, vectors: DataFrame, space: Space, n_vectors: int) -> "Partitioning":
         """Cluster the vectors into as many lists as ``n_vectors`` call for, and checkpoint them."""
         n_lists = min(MAX_LISTS, max(1, math.ceil(n_vectors / ROWS_PER_LIST)))
-        centroids = k_means(vectors, "text_id", n_lists, space.unrounded(), passes=2).means
+        # Centroids affect only how much is skipped, so a sample is enough to place them.
+        share = _TRAINING_ROWS_PER_LIST * n_lists / max(1, n_vectors)
+        sample = checkpoint(vectors.where(is_drawn("text_id", share, seed=1)).select("text_id", "embedding"))
+        centroids = k_means(sample, "text_id", n_lists, space.unrounded(), passes=2).means
         lists = checkpoint(assign_lists(vectors, centroids).drop("distance"))
         shape = (len(centroids), len(centroids))
 

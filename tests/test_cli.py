@@ -39,20 +39,40 @@ def test_from_provisioning_to_an_answer(run, capsys):
     assert "- TABLE: bank.demo.loan_schedule" in capsys.readouterr().out
 
 
-def test_looking_after_a_store(spark, run, tmp_path):
+@pytest.fixture
+def store(run):
     contents = "--texts {given}/object_texts.parquet --vectors {given}/text_vectors.parquet"
     run("create-store --store {out}/store --dims 64 " + contents)
+
+
+@pytest.mark.usefixtures("store")
+def test_training_saves_models_that_later_commands_can_use(spark, run, tmp_path):
+    run("train-embedder --store {out}/store --model emb-v2 --output {out}/embedder")
+    run("train-types --store {out}/store --output {out}/types")
+    run("train-reranker --questions {given}/saved_questions.parquet --store {out}/store --output {out}/reranker")
+    run("train-topics --requests {given}/ask_requests.parquet --dims 64 --output {out}/topics")
+    run("reduce-vectors --store {out}/store --reduced-dims 4 --output {out}/reduced")
+    for model in ("types", "reranker", "topics", "reduced/projection"):
+        assert list((tmp_path / model).rglob("*.parquet"))
+    run("reembed --store {out}/store --output {out}/new --embedder learned:{out}/embedder")
+    vectors = SearchStore(spark, str(tmp_path / "new" / "store")).contents().vectors
+    assert [tuple(row) for row in vectors.groupBy("model").count().collect()] == [("emb-v2-local", 13)]
+
+
+@pytest.mark.usefixtures("store")
+def test_looking_after_a_store(spark, run, tmp_path):
     run("merge-vectors --results {given}/staged_vectors.parquet --store {out}/store")
     run("backfill --store {out}/store --model emb-v2")
     run("dedupe --store {out}/store")
     run("delete-dropped --crawl {given}/describe_rows.parquet --store {out}/store")
     run("compact --store {out}/store")
     run("build-index --store {out}/store --index {out}/index --lists 3")
-    run("reembed --store {out}/store --output {out}/new --embedder hash:16")
+    run("search-index --questions {given}/saved_questions.parquet --index {out}/index --dims 64 --output {out}/hits")
     run("ask --requests {given}/ask_requests.parquet --store {out}/store --output {out}/answers")
     assert SearchStore(spark, str(tmp_path / "store")).contents().texts.count() == 12
     assert VectorIndex(spark, str(tmp_path / "index"), cosine(64)).describe().count() == 3
-    assert SearchStore(spark, str(tmp_path / "new" / "store"), dims=16).contents().vectors.count() == 10
+    same_direction = spark.read.parquet(str(tmp_path / "hits")).where("question_id = 2 AND distance = 0")
+    assert [hit.text_id for hit in same_direction.collect()] == [33]
     assert TableSet(spark, str(tmp_path / "answers")).read(ANSWERS).count() == 8
 
 
