@@ -19,8 +19,8 @@ BLOCK_CHARS = 64
 GAP = "\n"
 
 
-def dedupe_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
-    """``docs`` without their ``duplicate_lines``, and with the counts ``n_equal_lines`` and ``n_near_lines``.
+def dedupe_lines(docs: DataFrame, max_edits: int = 1, with_counts: bool = True) -> DataFrame:
+    """``docs`` without their ``duplicate_lines``. ``with_counts`` adds ``n_equal_lines`` and ``n_near_lines``.
 
     The other lines keep their order. A text that loses nothing is unchanged, even a null one; a text that
     loses all its lines becomes empty.
@@ -36,7 +36,7 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
             return F.transform(F.array_except(indices(F.size(lines)), note["line_nos"]), lambda n: lines[n])
 
         shortened = F.array_join(let(F.split(whole_text(), "\n"), remaining), "\n")
-        counts = {name: F.coalesce(note[name], F.lit(0)) for name in ("n_equal_lines", "n_near_lines")}
+        counts = {name: F.coalesce(note[name], F.lit(0)) for name in ("n_equal_lines", "n_near_lines") if with_counts}
         return {"text": F.when(note.isNull(), F.col("text")).otherwise(shortened), **counts}
 
     return annotate(docs, materialize(removed, "removed-lines"), columns)

@@ -5,8 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescout.llm import line_dedup, mixing, pii, quality
+from tablescout.llm import decontamination, jaccard_join, licenses, line_dedup, mixing, pii, quality, repeats
 from tablescout.llm.documents import whole_text
+from tablescout.llm.html_extraction import extract_main_text, train_labeller
 from tablescout.llm.token_counts import count_tokens
 from tablescout.session import spread
 from tablescout.sources.tables import read_table
@@ -63,6 +64,44 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_equal_lines", "n_near_lines", "text")
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by a labeller that is first trained on a sample of them."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(spread(pages, "page_id"), train_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when all repeats of 400 bytes or more are cut out, and a digest of the rest."""
+    n_bytes = F.octet_length(whole_text()).cast("bigint")
+    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links, by five-word shingles at 0.8."""
+    classified = jaccard_join.near_duplicates(read_documents(spark, data_dir))
+    return classified.select("doc_id", "class_id", "n_links", "is_duplicate")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document shares 13 words with a benchmark item, allowing for two substitutions."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    flagged = decontamination.flag_contamination(read_documents(spark, data_dir), benchmark)
+    return flagged.select("doc_id", "contaminated", "n_items", "longest_leak")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that every document carries, joined by commas."""
+    scanned = licenses.scan_licenses(read_documents(spark, data_dir))
+    return scanned.select("doc_id", F.array_join("licenses", ",").alias("licenses"), "is_license_text")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's length in bytes and tokens. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
