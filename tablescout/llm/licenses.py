@@ -48,8 +48,8 @@ _RESERVATION = "all rights reserved "
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``licenses``, the sorted identifiers of all matches, and ``is_license_text``.
 
-    The entire text is looked up, which decides ``is_license_text``, and so is each entire paragraph and
-    line, which finds notices in other texts. ``known`` has rows (license, text), such as the SPDX list,
+    The entire text is looked up, which decides ``is_license_text``. Failing that, each entire paragraph and
+    line counts, which finds notices in other texts. ``known`` has rows (license, text), such as the SPDX list,
     and defaults to ``known_licenses``. Null, empty and wordless texts match nothing, a text that
     two licences share reports both, and repeated rows get equal results.
     """
@@ -62,9 +62,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n")))
     digested = keyed(docs).select(*KEY, F.posexplode(parts).alias("n", "part"))
     digested = digested.select(*KEY, "n", F.explode(F.array(F.unhex(F.md5(canonical(F.col("part")))))).alias("digest"))
-    matches = digested.join(digests, "digest").groupBy(*KEY).agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"), (F.min("n") == 0).alias("whole")
-    )
+    whole = F.min("n") == 0
+    found = F.when(whole, F.collect_set(F.when(F.col("n") == 0, F.col("license")))).otherwise(F.collect_set("license"))
+    by_doc = digested.join(digests, "digest").groupBy(*KEY)
+    matches = by_doc.agg(F.sort_array(found).alias("licenses"), whole.alias("whole"))
 
     def columns(note: Column) -> dict[str, Column]:
         return {"licenses": F.coalesce(note["licenses"], F.array()), "is_license_text": note["whole"].eqNullSafe(True)}
