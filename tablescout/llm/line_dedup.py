@@ -97,7 +97,7 @@ def _near_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     joined = keys.select("place", F.min("place").over(Window.partitionBy("key")).alias("earlier"))
     candidates = joined.where(F.col("place") != F.col("earlier")).distinct()
     pairs = lookup(lookup(candidates, lines, ["place"]), lines.toDF("earlier", "earlier_line"), ["earlier"])
-    verified = pairs.withColumn("distance", F.levenshtein("line", "earlier_line", max_edits)).where("distance > 0")
+    verified = pairs.withColumn("distance", _distance(F.array("line", "earlier_line"), max_edits)).where("distance > 0")
     earliest = verified.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("earliest"))
     return earliest.select("place", "earliest.*")
 
@@ -115,9 +115,6 @@ def _variant_keys(lines: DataFrame, max_edits: int) -> DataFrame:
         lines = lines.withColumn("at", F.explode(indices(F.length(line) + 1)))
         lines = lines.select("place", F.explode(F.array(*gapped)).alias("line"))
 
-    def cut(text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
-
     def hashes_so_far(blocks: Column) -> Column:
         return running(F.transform(blocks, lambda block, number: F.xxhash64(number, block)), _xor)
 
@@ -135,12 +132,28 @@ def _variant_keys(lines: DataFrame, max_edits: int) -> DataFrame:
 
     # Two closing marks give the gap after the last character a block to lie in.
     closed = F.concat(line, F.lit(2 * GAP))
-    blocks = let(cut(closed), lambda own: let(cut(F.substr(closed, F.lit(2))), lambda rest: describe(own, rest)))
+    blocks = let(_cut(closed), lambda own: let(_cut(F.substr(closed, F.lit(2))), lambda rest: describe(own, rest)))
     gaps = lines.select("place", F.inline_outer(blocks)).withColumn("at", F.explode(indices(F.length("shifted"))))
     changed = F.xxhash64(n, F.concat(F.left("own", at), F.substr("shifted", at + 1)))
     variants = (F.col("whole"), F.col("others").bitwiseXOR(changed))
     return gaps.select("place", F.explode(F.array(*(F.xxhash64(variant, n, at) for variant in variants))).alias("key"))
 
 
+def _distance(two_lines: Column, max_edits: int) -> Column:
+    """The edit distance, or -1 beyond ``max_edits``. It takes quadratic time, so equal blocks at the ends go first."""
+
+    def reversed_rests(lines: Column) -> Column:
+        equal = F.zip_with(_cut(lines[0]), _cut(lines[1]), lambda a, b: a.eqNullSafe(b))
+        start = (F.array_position(F.array_append(equal, False), False) - 1) * BLOCK_CHARS + 1
+        return F.transform(lines, lambda line: F.reverse(F.substr(line, start)))
+
+    middles = let(let(two_lines, reversed_rests), reversed_rests)
+    return let(middles, lambda lines: F.levenshtein(lines[0], lines[1], max_edits))
+
+
+def _cut(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
+
+
 def _xor(left: Column, right: Column) -> Column:
     return left.bitwiseXOR(right)
