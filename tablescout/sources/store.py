@@ -13,9 +13,11 @@ from tablescout.operators.joins import narrow_to, union_all
 from tablescout.schemas import BIGINT, INT, ITEM_TYPES, record
 from tablescout.sources.table_set import Table, TableSet, Transaction
 
+_ID_RANGE = "text_id div 1000000"
+
 # payload_id and item_seq say where an ingested text came from; they are null for any other text.
-TEXTS = Table("texts", record(text_id=BIGINT, **ITEM_TYPES, payload_id=BIGINT, item_seq=INT), key=("text_id",))
-VECTORS = Table("vectors", schemas.TEXT_VECTORS, key=("text_id",))
+TEXTS = Table("texts", record(text_id=BIGINT, **ITEM_TYPES, payload_id=BIGINT, item_seq=INT), ("text_id",), _ID_RANGE)
+VECTORS = Table("vectors", schemas.TEXT_VECTORS, ("text_id",), _ID_RANGE)
 
 
 class ConstraintError(ValueError):
@@ -38,6 +40,13 @@ class Contents:
         """The same texts with the vectors of one model only."""
         return replace(self, vectors=self.vectors.where(F.col("model") == model))
 
+    def searchable_by(self, model: str) -> "Contents":
+        """Like ``of_model``, but raises if all vectors are of other models, since every search would come up empty."""
+        own = self.of_model(model)
+        if own.vectors.isEmpty() and (other := self.vectors.select("model").first()):
+            raise ConstraintError(f"The store holds vectors of {other.model}, but none of {model}")
+        return own
+
 
 class SearchStore:
     """The store under ``path``, which is created by its first change.

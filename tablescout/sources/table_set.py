@@ -1,187 +1,187 @@
-"""Parquet tables in one folder that change together, all or nothing.
+"""Partitioned Parquet tables in one folder that change together, all or nothing.
 
-Plain Parquet has no transactions. Here each change writes new folders and then publishes one small
-manifest that lists them, so a stopped job leaves nothing that a reader can see. An upsert or delete
-writes only the rows it touches; reading hides the older rows with an anti-join. No file is ever
-overwritten or removed. One writer at a time is assumed: a second one fails when it publishes.
+Plain Parquet has no transactions. Here each change writes new partition folders and then publishes
+one small manifest that lists the current ones, so a stopped job leaves nothing that a reader can see.
+An upsert or delete rewrites the folders that hold its keys, and a read is always a plain scan. No file
+is ever overwritten or removed. One writer at a time is assumed: a second one fails when it publishes.
 """
 
 import copy
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablescout.operators.joins import union_all
-from tablescout.session import local_frame, run_together
+from tablescout.operators.joins import lookup, narrow_to, union_all
+from tablescout.session import checkpoint, local_frame, run_together
 from tablescout.sources import files
 
-# So many parts of one level are merged into the next, which keeps a long-running stream's tables readable.
-PARTS_PER_MERGE = 16
+DAY_WRITTEN = "current_date()"
+# A partition that a stream has scattered over more folders is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 64
 
 
 @dataclass(frozen=True)
 class Table:
-    """What a table is called and holds. Upserts and deletes match on ``key``, nulls being equal."""
+    """What a table is called and holds. Upserts and deletes match on ``key``, nulls being equal.
+
+    ``partition_by`` is a column or an SQL expression that gives a whole number or a date.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
-    partition_by: str | None = None
-
-
-class Part(NamedTuple):
-    """One write to a table. Its ``folder`` is relative to the set unless it is linked from elsewhere."""
-
-    folder: str
-    mode: Literal["append", "upsert", "delete"]
-    level: int = 0
+    partition_by: str = DAY_WRITTEN
 
 
 class TableSet:
     """The tables under ``path``, as they were when it was opened or last changed through this object.
 
     ``version`` counts the published changes, and ``properties`` holds small JSON values published with them.
+    ``folders`` lists each table's partition folders, relative to the set unless they are linked from elsewhere.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.version, self.properties, self.parts = 0, {}, {}
+        self.version, self.properties, self.folders = 0, {}, {}
         if published := files.list_names(spark, f"{path}/manifests"):
             manifest = json.loads(files.read_text(spark, f"{path}/manifests/{published[-1]}"))
             self.version = manifest["version"]
             self.properties = manifest["properties"]
-            self.parts = {name: [Part(*part) for part in parts] for name, parts in manifest["parts"].items()}
+            self.folders = manifest["folders"]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        return self._surviving_rows(table, self.parts.get(table.name, []))
+        return self.scan(table, self.folders.get(table.name, [])).drop("_folder")
+
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders of a table, published or not, each with its ``_folder``."""
 
-    def scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """Everything in the given parts of a table, whether published, replaced or not."""
-        if not parts:
+        def reader():
+            return self.spark.read.schema(table.schema)
+
+        scans = [reader().parquet(folder).withColumn("_folder", F.lit(folder)) for folder in folders if ":" in folder]
+        if own := [f"{self.path}/{folder}" for folder in folders if ":" not in folder]:
+            rows = reader().option("basePath", f"{self.path}/{table.name}").parquet(*own)
+            within_set = F.substring_index("_metadata.file_path", "/", -4)
+            scans.append(rows.withColumn("_folder", F.substring_index(within_set, "/", 3)))
+        if not scans:
             return local_frame(self.spark, [], table.schema)
-        folders = [part.folder if ":" in part.folder else f"{self.path}/{part.folder}" for part in parts]
-        # Spark discovers partitions under one root at a time.
-        groups = [[folder] for folder in folders] if table.partition_by else [folders]
-        scans = (self.spark.read.schema(table.schema).parquet(*group) for group in groups)
-        return union_all(*scans).select(*table.schema.names)
+        return union_all(*(rows.select(*table.schema.names, "_folder") for rows in scans))
 
     @contextmanager
-    def transaction(self, level: int = 0) -> Iterator["Transaction"]:
+    def transaction(self) -> Iterator["Transaction"]:
         """Gather changes and publish them together if the block succeeds."""
-        change = Transaction(self, level)
+        change = Transaction(self)
         version = self.version + 1
         yield change
         change.flush()
-        manifest = {"version": version, "properties": change.properties, "parts": change.parts}
+        manifest = {"version": version, "properties": change.properties, "folders": change.folders}
         files.write_text(self.spark, f"{self.path}/manifests/{version:012d}.json", json.dumps(manifest))
-        self.version = version
-        self.properties = change.properties
-        self.parts = change.parts
-        for table in change.new_parts:
-            self._merge_recent(table)
+        self.version, self.properties, self.folders = version, change.properties, change.folders
 
     def compact(self, table: Table) -> None:
-        """Rewrite a whole table in one piece, so that reading it is a plain scan again."""
+        """Rewrite a whole table with one folder per partition."""
         with self.transaction() as change:
             change.replace(table, self.read(table))
 
     def unused_folders(self) -> list[str]:
         """What older versions and stopped jobs left. It may be removed while no job reads or writes the set."""
-        used = {part.folder for parts in self.parts.values() for part in parts}
-        tables = {name: files.list_names(self.spark, f"{self.path}/{name}") for name in self.parts}
-        present = (f"{name}/{folder}" for name, folders in tables.items() for folder in folders)
-        return [f"{self.path}/{folder}" for folder in present if folder not in used]
-
-    def _surviving_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        parts_by_age, replaced_keys = defaultdict(list), []
-        for part in parts:
-            if part.mode != "append":
-                keys = self.scan(table, [part]).select(F.struct(*table.key).alias("_key"))
-                replaced_keys.append(keys.withColumn("_replaced_at", F.lit(len(replaced_keys))))
-            if part.mode != "delete":
-                parts_by_age[len(replaced_keys)].append(part)
-        newest = self.scan(table, parts_by_age.pop(len(replaced_keys), []))
-        if not parts_by_age:
-            return newest
-        older = (self.scan(table, same).withColumn("_written_at", F.lit(age)) for age, same in parts_by_age.items())
-        replaced = (F.struct(*table.key) == F.col("_key")) & (F.col("_written_at") <= F.col("_replaced_at"))
-        survivors = union_all(*older).join(union_all(*replaced_keys), replaced, "left_anti")
-        return union_all(survivors.drop("_written_at"), newest)
-
-    def _merge_recent(self, table: Table) -> None:
-        # The first part is usually a bulk load and is left to compact().
-        later = self.parts[table.name][1:]
-        recent = [part for part in later if part.level == later[-1].level]
-        if len(recent) < PARTS_PER_MERGE:
-            return
-        with self.transaction(recent[0].level + 1) as change:
-            del change.parts[table.name][-len(recent) :]
-            if replacing := [part for part in recent if part.mode != "append"]:
-                change.delete([table], self.scan(table, replacing).select(*table.key).distinct())
-            change.append(table, self._surviving_rows(table, recent))
+
+        def inside(folders: Sequence[str]) -> list[str]:
+            return [f"{one}/{name}" for one in folders for name in files.list_names(self.spark, f"{self.path}/{one}")]
+
+        used = {folder for folders in self.folders.values() for folder in folders}
+        return [f"{self.path}/{folder}" for folder in inside(inside(list(self.folders))) if folder not in used]
 
 
 class Transaction:
-    """Changes that no reader sees yet. Their writes run side by side, once they are needed."""
+    """Changes that no reader sees yet. Those of different tables run side by side, once they are needed."""
 
-    def __init__(self, tables: TableSet, level: int):
-        self.properties, self.parts = copy.deepcopy((tables.properties, tables.parts))
-        self.new_parts: dict[Table, list[Part]] = {}
-        self._tables, self._level = tables, level
-        self._pending: list[Callable] = []
+    def __init__(self, tables: TableSet):
+        self.properties, self.folders = copy.deepcopy((tables.properties, tables.folders))
+        self._tables = tables
+        self._added: dict[str, list[str]] = defaultdict(list)
+        self._pending: dict[str, list[Callable]] = defaultdict(list)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
-        self._write([table], rows.select(*table.schema.names), "append")
+        self._pending[table.name].append(partial(self._add, table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add rows in place of all earlier rows with the same keys."""
-        self._write([table], rows.select(*table.schema.names), "upsert" if table.name in self.parts else "append")
+        self._pending[table.name].append(partial(self._add, table, rows, replacing=True))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.parts.pop(table.name, None)
+        self.folders[table.name], self._pending[table.name] = [], []
         self.append(table, rows)
 
     def delete(self, tables: Sequence[Table], keys: DataFrame) -> None:
         """Take all rows with the given keys out of tables that share their key."""
-        self._write(tables, keys.select(*tables[0].key), "delete")
+        keys = checkpoint(keys.select(*tables[0].key))
+        for table in tables:
+            self._pending[table.name].append(partial(self._remove, table, keys))
 
     def link(self, table: Table, path: str) -> None:
-        """Add existing Parquet data without copying it. It must stay where and as it is."""
-        self._record(table, Part(files.qualified(self._tables.spark, path), "append"))
+        """Add existing Parquet data as one partition, without copying it. It must stay where and as it is."""
+        self._record(table, [files.qualified(self._tables.spark, path)])
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this transaction adds to a table, read back for checks before publishing."""
         self.flush()
-        return self._tables.scan(table, [part for part in self.new_parts.get(table, []) if part.mode != "delete"])
+        return self._tables.scan(table, self._added[table.name]).drop("_folder")
 
     def flush(self) -> None:
         """Run the writes that are still due."""
-        pending, self._pending = self._pending, []
-        run_together(self._tables.spark, pending)
-
-    def _write(self, tables: Sequence[Table], rows: DataFrame, mode: str) -> None:
-        part = Part(f"{tables[0].name}/{uuid.uuid4().hex}", mode, self._level)
-        column = tables[0].partition_by
-        writer = rows.write
-        if column and mode == "append":
-            # Rebalancing gathers each partition's rows but splits one that is too large for a task.
-            writer = rows.hint("rebalance", column).write.partitionBy(column)
-        self._pending.append(partial(writer.parquet, f"{self._tables.path}/{part.folder}"))
-        for table in tables:
-            self._record(table, part)
 
-    def _record(self, table: Table, part: Part) -> None:
-        self.parts.setdefault(table.name, []).append(part)
-        self.new_parts.setdefault(table, []).append(part)
+        def in_turn(steps: list[Callable]) -> None:
+            for step in steps:
+                step()
+
+        pending, self._pending = self._pending, defaultdict(list)
+        run_together(self._tables.spark, (partial(in_turn, steps) for steps in pending.values()))
+
+    def _add(self, table: Table, rows: DataFrame, replacing: bool = False) -> None:
+        added = self._write(table, rows)
+        if replacing and added:
+            self._remove(table, self._tables.scan(table, added).select(*table.key))
+        partitions = {folder: folder.rpartition("/")[2] for folder in self.folders.get(table.name, [])}
+        sizes = Counter(partitions.values())
+        if scattered := [folder for folder, name in partitions.items() if sizes[name] >= MAX_FOLDERS_PER_PARTITION]:
+            self._rewrite(table, scattered, self._tables.scan(table, scattered))
+        self._record(table, added)
+
+    def _remove(self, table: Table, keys: DataFrame) -> None:
+        if not self.folders.get(table.name):
+            return
+        stored = narrow_to(self._tables.scan(table, self.folders[table.name]), keys, table.key)
+        holding = lookup(stored, keys, table.key, "left_semi").select("_folder").distinct()
+        if touched := [folder for (folder,) in holding.collect()]:
+            self._rewrite(table, touched, lookup(self._tables.scan(table, touched), keys, table.key, "left_anti"))
+
+    def _rewrite(self, table: Table, folders: Sequence[str], rows: DataFrame) -> None:
+        self.folders[table.name] = sorted(set(self.folders[table.name]) - set(folders)) + self._write(table, rows)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows to new partition folders, and return those."""
+        folder = f"{table.name}/write={uuid.uuid4()}"
+        column = table.partition_by if table.partition_by in table.schema.names else "part"
+        rows = rows.select(*table.schema.names).withColumn(column, F.expr(table.partition_by))
+        if table.partition_by != DAY_WRITTEN:
+            # Rebalancing gathers each partition's rows but splits one that is too large for a task.
+            rows = rows.hint("rebalance", column)
+        path = f"{self._tables.path}/{folder}"
+        rows.write.partitionBy(column).parquet(path)
+        return [f"{folder}/{name}" for name in files.list_names(self._tables.spark, path)]
+
+    def _record(self, table: Table, folders: list[str]) -> None:
+        self.folders.setdefault(table.name, []).extend(folders)
+        self._added[table.name].extend(folders)

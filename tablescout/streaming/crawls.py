@@ -15,6 +15,7 @@ TABLE_STATUS = Table(
     "table_status",
     record(**SIGHTING_TYPES, status=STRING, n_column_items=BIGINT, table_comment=STRING, last_fetched_at=TIMESTAMP),
     key=SIGHTING_KEY,
+    partition_by="crawl_date",
 )
 # A page sums up 64 consecutive rows of one command's output. ``columns`` has a bit per row.
 OUTPUT_PAGES = Table(
@@ -29,6 +30,7 @@ OUTPUT_PAGES = Table(
         fetched_at=TIMESTAMP,
     ),
     key=(*SIGHTING_KEY, "command", "page"),
+    partition_by="crawl_date",
 )
 
 

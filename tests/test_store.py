@@ -17,7 +17,7 @@ from tablescout.sources.table_set import Table, TableSet
 from tablescout.sources.tables import read_table
 from tests.support import plan_of, rows_of, text_row, vectors_frame
 
-COUNTS = Table("counts", record(name=STRING, n=INT), key=("name",))
+COUNTS = Table("counts", record(name=STRING, n=INT), key=("name",), partition_by="n")
 
 
 def texts_frame(spark, *rows):
@@ -58,28 +58,38 @@ class TestTableSet:
             change_counts(second, "append", ("b", 1))
         assert rows_of(TableSet(spark, str(tmp_path)).read(COUNTS)) == [("a", 1)]
 
-    def test_merging_recent_parts_changes_no_row_and_spares_the_first_load(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(table_set, "PARTS_PER_MERGE", 3)
+    def test_only_touched_partitions_are_rewritten_and_reads_are_plain_scans(self, spark, tmp_path, configure):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
         tables = TableSet(spark, str(tmp_path))
-        expected = dict.fromkeys("abcdef", 0)
-        change_counts(tables, "append", *expected.items())
-        first_load = tables.parts["counts"][0]
-        for n, (method, name) in enumerate(zip(["upsert", "delete"] * 4, "abbacdda"), start=1):
-            change_counts(tables, method, (name, n))
-            expected[name] = n if method == "upsert" else None
-            assert rows_of(tables.read(COUNTS)) == [row for row in expected.items() if row[1] is not None]
-        assert [part.level for part in tables.parts["counts"]] == [0, 2, 2, 0, 0]
-        assert tables.parts["counts"][0] == first_load
-
-    def test_a_compacted_table_is_a_plain_scan_that_needs_no_older_folder(self, spark, tmp_path):
+        change_counts(tables, "append", ("a", 1), ("b", 1), ("c", 2), ("d", None), ("e", None))
+        touched, untouched, emptied = tables.folders["counts"]
+        change_counts(tables, "upsert", ("a", 3))
+        change_counts(tables, "delete", ("d", None), ("e", None), ("unknown", None))
+        counts = tables.read(COUNTS)
+        assert rows_of(counts) == [("a", 3), ("b", 1), ("c", 2)]
+        assert not any(step in plan_of(counts) for step in ("Join", "Exchange", "Union"))
+        assert untouched in tables.folders["counts"]
+        assert sorted(folder.split("/")[-1] for folder in tables.folders["counts"]) == ["n=1", "n=2", "n=3"]
+        assert tables.unused_folders() == [str(tmp_path / touched), str(tmp_path / emptied)]
+
+    def test_a_stop_after_rewriting_a_partition_publishes_nothing(self, spark, tmp_path):
         tables = TableSet(spark, str(tmp_path))
-        for n in range(2):
-            change_counts(tables, "upsert", ("same", n), (f"only {n}", n))
-        older = sorted(str(tmp_path / part.folder) for part in tables.parts["counts"])
+        change_counts(tables, "append", ("a", 1), ("b", 1))
+        with pytest.raises(KeyboardInterrupt), tables.transaction() as change:
+            change.upsert(COUNTS, local_frame(spark, [("a", 2)], COUNTS.schema))
+            change.flush()
+            raise KeyboardInterrupt
+        assert rows_of(TableSet(spark, str(tmp_path)).read(COUNTS)) == [("a", 1), ("b", 1)]
+
+    def test_scattered_partitions_are_gathered(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(table_set, "MAX_FOLDERS_PER_PARTITION", 3)
+        tables = TableSet(spark, str(tmp_path))
+        for name in "abcd":
+            change_counts(tables, "append", (name, 1))
+        assert len(tables.folders["counts"]) == 2
         tables.compact(COUNTS)
-        assert rows_of(tables.read(COUNTS)) == [("only 0", 0), ("only 1", 1), ("same", 1)]
-        assert "Join" not in plan_of(tables.read(COUNTS))
-        assert tables.unused_folders() == older
+        assert len(tables.folders["counts"]) == 1
+        assert rows_of(tables.read(COUNTS)) == [(name, 1) for name in "abcd"]
 
     def test_a_copy_of_the_folder_stands_alone(self, spark, tmp_path):
         change_counts(TableSet(spark, str(tmp_path / "old")), "append", ("a", 1))
