@@ -7,7 +7,7 @@ from tablescout.functions.vectors import has_direction
 from tablescout.operators.joins import lookup, top_per_group
 from tablescout.operators.questions import with_top_k
 from tablescout.schemas import NAMESPACE_KEY, OBJECT_KEY
-from tablescout.search.knn import knn_join
+from tablescout.search.knn import probing_knn_join
 from tablescout.search.neighbourhoods import link_groups
 from tablescout.search.space import cosine
 from tablescout.session import checkpoint
@@ -65,12 +65,12 @@ def similar_columns(store: Contents, k: int = 5, probes: int = 5) -> DataFrame:
 
     Each column looks for ``2 * k`` neighbours of which no table supplies more than ``k``. That search
     is the same for equal vectors, so they share it, and ``k`` remain whichever table is the column's
-    own. Large stores are searched approximately, in ``probes`` lists.
+    own. The search is approximate, in ``probes`` lists.
     """
     columns = _embedded_columns(store).dropna(subset="table_name")
     columns = checkpoint(columns.select("text_id", "embedding", F.xxhash64("table_name").alias("group_id")))
     questions = columns.withColumnsRenamed({"text_id": "question_id", "group_id": "own_table"})
-    hits = knn_join(with_top_k(questions, 2 * k), columns, cosine(store.dims), per_group=k, probes=probes)
+    hits = probing_knn_join(with_top_k(questions, 2 * k), columns, cosine(store.dims), probes, per_group=k)
     foreign = hits.join(questions, "question_id").where(F.col("group_id") != F.col("own_table"))
     return top_per_group(foreign, ["question_id"], ["rank"], k).select(
         F.col("question_id").alias("text_id"), "rank", F.col("text_id").alias("neighbour_id"), "distance"

@@ -5,24 +5,32 @@ text_id, distance, group_id). Only candidates are shuffled by question, never pa
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.operators.joins import top_per_group, union_all
+from tablescout.functions.vectors import fingerprint
+from tablescout.operators.joins import lookup, top_per_group, union_all
+from tablescout.operators.numbering import assign_ids
 from tablescout.search.shortlists import Shortlists
 from tablescout.search.space import Space
 from tablescout.search.tiles import map_tiles, tile_rows
-from tablescout.session import checkpoint
+from tablescout.session import checkpoint, estimated_bytes
 
 MAX_BROADCAST_HITS = 1_000_000
 MAX_HITS_HELD = 4_000_000
+# Up to this limit Spark cuts a group's rows before it shuffles them.
+ORDINARY_TOP_K = 1_000
+# A question that asks for more is ranked by several tasks.
+MAX_TOP_K_PER_TASK = 20_000
+# The shortlists from more vectors than this are merged in two levels.
+BYTES_PER_MERGE = 16 << 30
 
 _SCHEMA = "question_id bigint, top_k int, text_id bigint, distance double, group_id bigint"
 _NEAREST_FIRST = ("distance", "text_id")
@@ -40,6 +48,19 @@ class Finder:
     space: Space
     per_group: int | None = None
 
+    @property
+    def group_column(self) -> list[str]:
+        """The column that vectors and hits need for ``per_group``, if any."""
+        return ["group_id"] if self.per_group else []
+
+    def without_spare_copies(self, vectors: DataFrame, largest_top_k: int) -> DataFrame:
+        """Of equal vectors, only those whose ids are low enough to take some question's place."""
+        if largest_top_k > MAX_TOP_K_PER_TASK:
+            return vectors
+        ways = 1 if largest_top_k <= ORDINARY_TOP_K else 1 + _merge_ways(vectors) ** 2
+        marked = vectors.withColumn("fingerprint", fingerprint())
+        return self._first(marked, "fingerprint", ["text_id"], largest_top_k, ways).select(*vectors.columns)
+
     def in_scan(
         self, questions: pa.Table, vectors: DataFrame, askers: Mapping[int, np.ndarray] | None = None
     ) -> DataFrame:
@@ -51,35 +72,60 @@ class Finder:
         search = partial(_search, self.space, self.per_group)
         candidates = vectors.mapInArrow(lambda batches: search(batches, *shared.value), _SCHEMA)
         limits = questions["top_k"].to_numpy().astype(np.int64)
-        hits = self._ranked(candidates, int(limits.max(initial=0)))
+        hits = self._ranked(candidates, int(limits.max(initial=0)), _merge_ways(vectors))
         # The optimizer cannot know that the hits are few, and would shuffle the store to join them to it.
         return F.broadcast(hits) if limits.sum() <= MAX_BROADCAST_HITS else hits
 
-    def in_lists(self, questions: DataFrame, lists: DataFrame, further: Column | None = None) -> DataFrame:
+    def in_lists(self, questions: DataFrame, lists: DataFrame, reroute: Callable = lambda rows: rows) -> DataFrame:
         """Shuffle each checkpointed question to its ``list_ids``, which are ordered nearest first.
 
-        The first list is searched ahead of the others, which then report only what beats it. ``further``
-        may choose those others from ``within``, the distance to beat.
+        The first list is searched ahead of the others, which then report only what beats it. ``reroute``
+        may set ``list_ids`` anew from ``within``, the distance to beat.
         """
         largest_top_k = questions.agg(F.max("top_k")).first()[0] or 0
         first_list = F.slice("list_ids", 1, 1)
         found = self._in_tiles(questions.withColumn("list_ids", first_list), lists)
-        found = checkpoint(self._ranked(found, largest_top_k))
+        found = checkpoint(self._ranked(found, largest_top_k, _merge_ways(lists)))
 
         bounds = last_places(found).select("question_id", F.col("distance").alias("within"))
         bounded = questions.join(bounds, "question_id", "left").fillna({"within": math.inf})
-        other_lists = F.array_except("list_ids" if further is None else further, first_list)
-        more = self._in_tiles(checkpoint(bounded.withColumn("list_ids", other_lists)), lists)
-        return self._ranked(union_all(found.drop("rank"), more), largest_top_k)
-
-    def _ranked(self, candidates: DataFrame, largest_top_k: int) -> DataFrame:
-        """The candidates that take one of their question's ``top_k`` places, with their ``rank``."""
-        # Candidates are shortlists already, so cutting them again before the one shuffle would only cost a sort.
-        candidates = candidates.repartition("question_id")
+        others = reroute(bounded.withColumn("searched", first_list))
+        others = others.withColumn("list_ids", F.array_except("list_ids", "searched")).drop("searched")
+        more = self._in_tiles(checkpoint(others), lists)
+        return self._ranked(union_all(found.drop("rank"), more), largest_top_k, _merge_ways(lists))
+
+    def _ranked(self, candidates: DataFrame, largest_top_k: int, ways: int) -> DataFrame:
+        """The candidates that take one of their question's ``top_k`` places, with their ``rank``.
+
+        Questions that ask for many are ranked apart, so that they change nothing for the others.
+        """
+        top_k = F.col("top_k")
+        if largest_top_k > ORDINARY_TOP_K:
+            candidates = checkpoint(candidates)
+        ranked, served = [], 0
+        for limit in sorted({min(largest_top_k, bound) for bound in (ORDINARY_TOP_K, MAX_TOP_K_PER_TASK)}):
+            own = candidates.where(top_k.between(served + 1, limit))
+            ranked.append(self._first(own, "question_id", _NEAREST_FIRST, limit, ways))
+            served = limit
+        if largest_top_k > served:
+            ranked.append(self._ranked_by_ranges(candidates.where(top_k > served)))
+        return union_all(*ranked).where(F.col("rank") <= top_k)
+
+    def _first(self, rows: DataFrame, key: str, order: Sequence[str], limit: int, ways: int) -> DataFrame:
+        """The first ``limit`` rows of each key, after a round in which the key is split ``ways`` ways."""
+        rows = rows.withColumn("way", F.pmod(F.xxhash64("text_id"), ways))
+        for keys in ([key, "way"], [key]) if ways > 1 else ([key],):
+            if self.per_group:
+                rows = top_per_group(rows, [*keys, "group_id"], order, self.per_group)
+            rows = top_per_group(rows, keys, order, limit)
+        return rows.drop("way")
+
+    def _ranked_by_ranges(self, candidates: DataFrame) -> DataFrame:
         if self.per_group:
             candidates = top_per_group(candidates, ["question_id", "group_id"], _NEAREST_FIRST, self.per_group)
-        best = top_per_group(candidates, ["question_id"], _NEAREST_FIRST, largest_top_k)
-        return best.where(F.col("rank") <= F.col("top_k"))
+        numbered = assign_ids(candidates, ["question_id", *_NEAREST_FIRST], name="rank")
+        before = numbered.groupBy("question_id").agg((F.min("rank") - 1).alias("before"))
+        return lookup(numbered, before, ["question_id"]).withColumn("rank", F.expr("int(rank - before)")).drop("before")
 
     def _in_tiles(self, questions: DataFrame, lists: DataFrame) -> DataFrame:
         search = partial(_search, self.space, self.per_group)
@@ -93,6 +139,10 @@ class Finder:
         return map_tiles(visits, lists, ["list_id"], ids, tile_rows(self.space), search_tile, _SCHEMA)
 
 
+def _merge_ways(vectors: DataFrame) -> int:
+    return min(math.ceil(math.sqrt(estimated_bytes(vectors) / BYTES_PER_MERGE)), 100) or 1
+
+
 def _search(
     space: Space,
     per_group: int | None,
@@ -103,8 +153,8 @@ def _search(
     """What one task does: the candidates among its batches of vectors."""
     question_ids = questions["question_id"].to_numpy()
     limits = questions["top_k"].to_numpy()
-    within = questions["within"].to_numpy() if "within" in questions.column_names else None
-    shortlists = Shortlists(space, space.matrix(questions["embedding"]), limits, per_group, within)
+    bounds = {name: questions[name].to_numpy() for name in ("within", "last_id") if name in questions.column_names}
+    shortlists = Shortlists(space, space.matrix(questions["embedding"]), limits, per_group, **bounds)
 
     def add(vectors: pa.RecordBatch, asked_by: np.ndarray | None = None) -> None:
         groups = vectors["group_id"].to_numpy() if "group_id" in vectors.column_names else None

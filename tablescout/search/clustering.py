@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tablescout.schemas import BIGINT, record
-from tablescout.search.matrices import EqualRows, reduce_batches, squared_norms, to_lists, to_vectors
+from tablescout.search.matrices import EqualRows, reduce_batches, squared_norms, to_bytes, to_lists, to_vectors
 from tablescout.search.shortlists import Hits, Shortlists
 from tablescout.search.space import Space
 from tablescout.session import cached, collect_bounded
@@ -24,7 +24,8 @@ CENTROID_SCHEMA = record(list_id=BIGINT, centroid=ArrayType(DoubleType()))
 # Centroids travel to every task, so there may be only as many as fit in this size as floats.
 MAX_CENTROID_BYTES = 64 << 20
 
-_SEED_ROWS_PER_CENTROID = 40
+_SEEDING_ROUNDS = 2
+_CANDIDATES_PER_CENTROID = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,33 +81,64 @@ def is_drawn(column: str, share: float, seed: int) -> Column:
     return F.xxhash64(column, F.lit(seed)) / 2.0**64 + 0.5 <= share
 
 
-def seed_centroids(vectors: DataFrame, id_column: str, k: int, space: Space, seed: int = 0) -> Centroids:
-    """Pick ``k`` well-spread distinct points of the data to start from; all, if there are fewer.
+def _packed(vectors: DataFrame, space: Space, id_column: str | None = None) -> DataFrame:
+    """Each Arrow batch as one row of distinct vectors and their counts, which is cheap to cache and to pass over.
 
-    They are chosen by k-means++ from a sample whose size depends on ``k`` alone.
+    With an ``id_column``, each row draws an exponential waiting time per seeding round, and a vector has
+    the shortest of its copies as ``waits``. They do not depend on how the rows are partitioned.
     """
-    if not 0 < k <= space.rows_in(MAX_CENTROID_BYTES):
-        raise ValueError(f"k must lie between 1 and {space.rows_in(MAX_CENTROID_BYTES)}")
-    wanted = min(_SEED_ROWS_PER_CENTROID * k, space.rows_in(MAX_CENTROID_BYTES))
-    sample = vectors.where(is_drawn(id_column, wanted / max(1, vectors.count()), seed))
-    sample = sample.select(id_column, "embedding").limit(2 * wanted)
-    points = _canonical_points(space, sample.toArrow().sort_by(id_column))
-    if len(EqualRows(points).distinct) < k:
-        # Copies fill the sample, so rare points have to be looked for in all rows.
-        everything = vectors.select("embedding").mapInArrow(
-            lambda batches: (pa.record_batch({"point": to_vectors(_canonical_points(space, b))}) for b in batches),
-            "point array<float>",
-        )
-        rare = everything.distinct().orderBy("point").limit(k).toArrow()
-        points = np.concatenate([points, space.matrix(rare["point"])])
-    copies = EqualRows(points)
-    chosen = _spread_out(copies.distinct.astype(np.float64), copies.counts, k, np.random.default_rng(seed))
-    return Centroids(space, np.arange(len(chosen)), space.points(chosen))
-
-
-def _canonical_points(space: Space, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Points that are equal bit by bit if the space cannot tell them apart. Adding 0 clears negative zeros."""
-    return space.points(space.matrix(rows["embedding"])).astype(np.float32) + np.float32(0)
+    rounds = range(_SEEDING_ROUNDS if id_column else 0)
+    draws = ((F.pmod(F.xxhash64(id_column, F.lit(n)), 1 << 52) + 0.5) / (1 << 52) for n in rounds)
+    waits = [(-F.log(draw)).alias(f"wait_{n}") for n, draw in enumerate(draws)]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for embeddings, *times in (batch.columns for batch in batches):
+            copies = EqualRows(space.matrix(embeddings).astype(np.float32))
+            shortest = np.array([np.minimum.reduceat(time.to_numpy()[copies.order], copies.starts) for time in times])
+            columns = {"vectors": copies.distinct, "counts": copies.counts, "waits": shortest}
+            yield pa.record_batch({name: [values.tobytes()] for name, values in columns.items()})
+
+    return vectors.select("embedding", *waits).mapInArrow(pack, "vectors binary, counts binary, waits binary")
+
+
+def _seed_centroids(blocks: DataFrame, k: int, space: Space) -> Centroids:
+    """Pick ``k`` well-spread distinct points to start from, or all if there are fewer, by k-means|| over all rows.
+
+    Each round draws candidates in proportion to their squared distance from those so far. The candidates
+    are then weighed by the rows nearest to them, and thinned out (Bahmani et al., 2012).
+    """
+    points = np.empty((0, space.dims), np.float32)
+    candidates = Centroids(space, np.arange(0), points)
+    for turn in range(_SEEDING_ROUNDS):
+        drawn = _draw(blocks, candidates, turn, _CANDIDATES_PER_CENTROID * k)
+        points = EqualRows(np.concatenate([points, drawn])).distinct
+        candidates = Centroids(space, np.arange(len(points)), space.points(points))
+        if len(points) <= k:
+            return candidates
+    weights = np.maximum(_lloyd_pass(blocks, candidates).sizes, 1)
+    return Centroids(space, np.arange(k), _spread_out(candidates.vectors, weights, k, np.random.default_rng(0)))
+
+
+def _draw(blocks: DataFrame, chosen: Centroids, turn: int, wanted: int) -> np.ndarray:
+    """The distinct points whose waiting time, divided by their squared distance from ``chosen``, is shortest."""
+    space = chosen.space
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, waits in zip(batch["vectors"], batch["waits"]):
+                vectors = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, space.dims)
+                times = np.frombuffer(waits.as_buffer()).reshape(-1, len(vectors))[turn].copy()
+                hits = chosen.nearest(vectors)
+                times[hits.question] /= space.squared_reach(hits.distance) + 1e-200
+                # Adding 0 clears negative zeros, so that points which the space cannot tell apart are equal.
+                copies = EqualRows(space.points(vectors).astype(np.float32) + np.float32(0), times)
+                times = times[copies.order[copies.starts]]
+                first = np.argsort(times)[:wanted]
+                yield pa.record_batch({"point": to_bytes(copies.distinct[first]).cast("binary"), "time": times[first]})
+
+    offers = blocks.mapInArrow(earliest, "point binary, time double")
+    drawn = offers.groupBy("point").agg(F.min("time").alias("time")).orderBy("time", "point").limit(wanted)
+    return np.frombuffer(b"".join(row.point for row in drawn.collect()), np.float32).reshape(-1, space.dims)
 
 
 def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -136,25 +168,14 @@ class Clustering:
     means: Centroids
 
 
-def lloyd_passes(vectors: DataFrame, centroids: Centroids, passes: int) -> Iterator[Clustering]:
-    """Assign all vectors and move each centroid to its list's mean, ``passes`` times or until none moves.
-
-    Each Arrow batch is cached as one row of distinct vectors, which makes later passes cheap.
-    """
-    space = centroids.space
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = EqualRows(space.matrix(batch["embedding"]).astype(np.float32))
-            yield pa.record_batch({"vectors": [copies.distinct.tobytes()], "counts": [copies.counts.tobytes()]})
-
-    with cached(vectors.select("embedding").mapInArrow(pack, "vectors binary, counts binary")) as blocks:
-        for _ in range(passes):
-            step = _lloyd_pass(blocks, centroids)
-            yield step
-            if np.array_equal(step.means.vectors, centroids.vectors):
-                return
-            centroids = step.means
+def _lloyd_passes(blocks: DataFrame, centroids: Centroids, passes: int) -> Iterator[Clustering]:
+    """Assign all vectors and move each centroid to its list's mean, ``passes`` times or until none moves."""
+    for _ in range(passes):
+        step = _lloyd_pass(blocks, centroids)
+        yield step
+        if np.array_equal(step.means.vectors, centroids.vectors):
+            return
+        centroids = step.means
 
 
 def _lloyd_pass(blocks: DataFrame, centroids: Centroids) -> Clustering:
@@ -184,16 +205,20 @@ def _lloyd_pass(blocks: DataFrame, centroids: Centroids) -> Clustering:
 
 def refine_centroids(vectors: DataFrame, centroids: Centroids, passes: int) -> Centroids:
     """The centroids after ``passes`` of Lloyd's algorithm over all vectors."""
-    for step in lloyd_passes(vectors, centroids, passes):
-        centroids = step.means
+    with cached(_packed(vectors, centroids.space)) as blocks:
+        for step in _lloyd_passes(blocks, centroids, passes):
+            centroids = step.means
     return centroids
 
 
 def k_means(vectors: DataFrame, id_column: str, k: int, space: Space, passes: int = 6) -> Clustering:
     """Cluster all vectors into ``k`` non-empty lists, or one per distinct point if there are fewer."""
+    if not 0 < k <= space.rows_in(MAX_CENTROID_BYTES):
+        raise ValueError(f"k must lie between 1 and {space.rows_in(MAX_CENTROID_BYTES)}")
     best = None
-    for step in lloyd_passes(vectors, seed_centroids(vectors, id_column, k, space), passes):
-        # Seeds are data points, so the first pass leaves no list empty; a later one might.
-        if best is None or step.sizes.all():
-            best = step
+    with cached(_packed(vectors, space, id_column)) as blocks:
+        for step in _lloyd_passes(blocks, _seed_centroids(blocks, k, space), passes):
+            # Seeds are data points, so the first pass leaves no list empty; a later one might.
+            if best is None or step.sizes.all():
+                best = step
     return best

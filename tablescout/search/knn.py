@@ -2,13 +2,14 @@
 
 Questions are rows (question_id, top_k, embedding), vectors are rows (text_id, embedding), and hits
 are rows (question_id, rank, text_id, distance), ranked from 1 with ties going to the lower id.
+In an exact search, a question with a ``last_id`` sees only the vectors up to that id.
 
 * Questions that pass a size check are broadcast, and the vectors are scanned once where they lie.
 * Otherwise the vectors are clustered into lists. Each distinct question searches its nearest list,
   and then only the lists that could still beat what it found (Lu et al., VLDB 2012).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from tablescout.operators.joins import lookup, top_per_group, union_all
 from tablescout.search.candidates import Finder, last_places
 from tablescout.search.clustering import Centroids
 from tablescout.search.leaders import search_near_leaders
-from tablescout.search.partitioning import Partitioning
 from tablescout.search.space import Space
+from tablescout.search.sublists import partition
 from tablescout.session import checkpoint, collect_bounded
 
 MAX_BROADCAST_QUESTIONS = 50_000
@@ -47,35 +48,44 @@ def nearest(vectors: DataFrame, query_vector: Sequence[float], k: int = 12, metr
     return in_order.select(F.posexplode("hits")).select((F.col("pos") + 1).alias("rank"), "col.text_id", "col.distance")
 
 
-def knn_join(
-    questions: DataFrame, vectors: DataFrame, space: Space, per_group: int | None = None, probes: int | None = None
-) -> DataFrame:
+def knn_join(questions: DataFrame, vectors: DataFrame, space: Space, per_group: int | None = None) -> DataFrame:
     """Each question's ``top_k`` nearest vectors, exactly.
 
     With ``per_group``, vectors and hits carry a bigint ``group_id``, and a group takes at most that
-    many of a question's places. With ``probes``, questions that are too many to broadcast search only
-    that many small lists, which is approximate; those that find too few hits there are searched exactly.
+    many of a question's places.
     """
     finder = Finder(space, per_group)
-    group = ["group_id"] if per_group else []
     questions = _asking(questions)
-    vectors = vectors.select("text_id", "embedding", *group)
+    vectors = vectors.select("text_id", "embedding", *finder.group_column)
     if (few := _if_broadcastable(questions, space)) is not None:
-        return finder.in_scan(few, vectors).select(*_HIT, *group)
+        return finder.in_scan(few, vectors).select(*_HIT, *finder.group_column)
+
+    def search(distinct: DataFrame) -> DataFrame:
+        few = _if_broadcastable(distinct, space)
+        return _search_by_lists(finder, distinct, vectors) if few is None else finder.in_scan(few, vectors)
+
+    return _once_per_embedding(questions, search).select(*_HIT, *finder.group_column)
 
-    # Of equal questions, only the one that asks for the most is searched.
-    questions = checkpoint(questions.withColumn("fingerprint", fingerprint()))
-    distinct = checkpoint(top_per_group(questions, ["fingerprint"], [F.desc("top_k"), "question_id"], 1))
-    if (few := _if_broadcastable(_asking(distinct), space)) is not None:
-        hits = finder.in_scan(few, vectors)
-    elif probes:
-        hits = _search_approximately(finder, _asking(distinct), vectors, probes)
-    else:
-        hits = _search_by_lists(finder, _asking(distinct), vectors)
-    searched = distinct.select("fingerprint", F.col("question_id").alias("searched_as"))
-    hits = hits.withColumnRenamed("question_id", "searched_as").drop("top_k")
-    shared_hits = lookup(lookup(questions, searched, ["fingerprint"]), hits, ["searched_as"], "inner")
-    return shared_hits.where(F.col("rank") <= F.col("top_k")).select(*_HIT, *group)
+
+def probing_knn_join(
+    questions: DataFrame, vectors: DataFrame, space: Space, probes: int, per_group: int | None = None
+) -> DataFrame:
+    """Like ``knn_join``, but approximate at every size: a question searches only ``probes`` small lists.
+
+    One that finds too few hits there is searched exactly.
+    """
+    finder = Finder(space, per_group)
+    vectors = vectors.select("text_id", "embedding", *finder.group_column)
+
+    def search(distinct: DataFrame) -> DataFrame:
+        found = checkpoint(search_near_leaders(finder, distinct, vectors, probes))
+        short = checkpoint(distinct.join(last_places(found), "question_id", "left_anti"))
+        if short.isEmpty():
+            return found
+        exact = knn_join(short, vectors, space, per_group)
+        return union_all(found.join(short, "question_id", "left_anti").select(*exact.columns), checkpoint(exact))
+
+    return _once_per_embedding(_asking(questions), search).select(*_HIT, *finder.group_column)
 
 
 def ivf_search(questions: DataFrame, centroids: Centroids, lists: DataFrame, probes: int = 1) -> DataFrame:
@@ -101,7 +111,22 @@ def ivf_search(questions: DataFrame, centroids: Centroids, lists: DataFrame, pro
 
 def _asking(questions: DataFrame) -> DataFrame:
     columns = F.col("question_id").cast("bigint"), F.col("top_k").cast("int"), "embedding"
-    return questions.where(F.col("top_k") > 0).select(*columns)
+    return questions.where(F.col("top_k") > 0).select(*columns, *_horizon(questions))
+
+
+def _horizon(questions: DataFrame) -> list[str]:
+    return ["last_id"] if "last_id" in questions.columns else []
+
+
+def _once_per_embedding(questions: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Of equal questions, only the one that asks for the most is searched, and the others share its hits."""
+    alike = ["fingerprint", *_horizon(questions)]
+    questions = checkpoint(questions.withColumn("fingerprint", fingerprint()))
+    distinct = checkpoint(top_per_group(questions, alike, [F.desc("top_k"), "question_id"], 1))
+    hits = search(_asking(distinct)).withColumnRenamed("question_id", "searched_as").drop("top_k")
+    searched = distinct.select(*alike, F.col("question_id").alias("searched_as"))
+    shared_hits = lookup(lookup(questions, searched, alike), hits, ["searched_as"], "inner")
+    return shared_hits.where(F.col("rank") <= F.col("top_k"))
 
 
 def _if_broadcastable(questions: DataFrame, space: Space) -> pa.Table | None:
@@ -109,15 +134,6 @@ def _if_broadcastable(questions: DataFrame, space: Space) -> pa.Table | None:
 
 
 def _search_by_lists(finder: Finder, questions: DataFrame, vectors: DataFrame) -> DataFrame:
-    partitioning = Partitioning.fit(vectors, finder.space, vectors.count())
-    at_home = checkpoint(questions.withColumn("list_ids", partitioning.centroids.nearest_lists()["list_id"]))
-    return finder.in_lists(at_home, partitioning.lists, further=partitioning.lists_in_reach(F.col("within")))
-
-
-def _search_approximately(finder: Finder, questions: DataFrame, vectors: DataFrame, probes: int) -> DataFrame:
-    found = checkpoint(search_near_leaders(finder, questions, vectors, probes))
-    short = checkpoint(questions.join(last_places(found), "question_id", "left_anti"))
-    if short.isEmpty():
-        return found
-    exact = knn_join(short, vectors, finder.space, finder.per_group)
-    return union_all(found.join(short, "question_id", "left_anti").select(*exact.columns), checkpoint(exact))
+    vectors = checkpoint(finder.without_spare_copies(vectors, questions.agg(F.max("top_k")).first()[0]))
+    partitioning = partition(vectors, finder.space, vectors.count())
+    return finder.in_lists(checkpoint(partitioning.at_home(questions)), partitioning.lists, partitioning.in_reach)

@@ -2,15 +2,14 @@
 
 A random few of the vectors lead a list each. Every vector joins its nearest leader, and every question
 searches the lists of its nearest leaders (cluster pruning: Chierichetti et al., 2007). Lists keep their
-size however large the store is. When the leaders are too many to send to every task, finding the
-nearest of them is the same problem one level up.
+size however large the store is. Finding the nearest leaders is the same problem one level up.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.functions.vectors import fingerprint
-from tablescout.operators.joins import top_per_group
+from tablescout.operators.joins import top_per_group, union_all
 from tablescout.search.candidates import Finder
 from tablescout.search.clustering import Centroids, is_drawn
 from tablescout.search.space import Space
@@ -20,28 +19,35 @@ VECTORS_PER_LEADER = 512
 MAX_LEADERS_PER_TASK = 4096
 
 
-def search_near_leaders(
-    finder: Finder, questions: DataFrame, vectors: DataFrame, probes: int, level: int = 0
-) -> DataFrame:
+def search_near_leaders(finder: Finder, questions: DataFrame, vectors: DataFrame, probes: int) -> DataFrame:
     """Each question's hits in ``probes`` lists. They may be fewer than it asks for, or none."""
-    leaders = vectors.where(is_drawn("embedding", 1 / VECTORS_PER_LEADER, seed=level))
-    leaders = top_per_group(leaders.withColumn("fingerprint", fingerprint()), ["fingerprint"], ["text_id"], 1)
-    leaders = checkpoint(leaders.select("text_id", "embedding"))
+    return _search(finder, questions, vectors, _leaders(vectors, 0), probes, 0)
 
-    followers = vectors.withColumn("question_id", F.col("text_id"))
-    followers = _with_nearest_leaders(followers, leaders, finder.space, 1, probes, level)
-    lists = followers.select(*vectors.columns, F.explode("list_ids").alias("list_id"))
-    return finder.in_lists(_with_nearest_leaders(questions, leaders, finder.space, probes, probes, level), lists)
 
+def _leaders(vectors: DataFrame, level: int) -> DataFrame:
+    """Distinct vectors drawn by their hash, and always the first, so that there is at least one."""
+    vectors = vectors.select("text_id", "embedding")
+    drawn = vectors.where(is_drawn("embedding", 1 / VECTORS_PER_LEADER, seed=level))
+    drawn = union_all(drawn, vectors.orderBy("text_id").limit(1)).withColumn("fingerprint", fingerprint())
+    return checkpoint(top_per_group(drawn, ["fingerprint"], ["text_id"], 1).select("text_id", "embedding"))
 
-def _with_nearest_leaders(
-    rows: DataFrame, leaders: DataFrame, space: Space, wanted: int, probes: int, level: int
+
+def _search(
+    finder: Finder, questions: DataFrame, vectors: DataFrame, leaders: DataFrame, probes: int, level: int
 ) -> DataFrame:
-    """Add ``list_ids``: the ids of each row's ``wanted`` nearest leaders."""
-    if leaders.count() <= MAX_LEADERS_PER_TASK:
-        centroids = Centroids.collect(leaders.toDF("list_id", "centroid"), space)
-        return checkpoint(rows.withColumn("list_ids", centroids.nearest_lists(wanted)["list_id"]))
-    asking = rows.select("question_id", F.lit(wanted).alias("top_k"), "embedding")
-    nearest = search_near_leaders(Finder(space), asking, leaders, probes, level + 1)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "text_id")))["text_id"]
-    return checkpoint(rows.join(nearest.groupBy("question_id").agg(in_order.alias("list_ids")), "question_id"))
+    above = _leaders(leaders, level + 1)
+    # Probing all lists of the level above is an exact search, which a few leaders allow without a shuffle.
+    is_exact = above.count() <= probes and leaders.count() <= MAX_LEADERS_PER_TASK
+    centroids = Centroids.collect(leaders.toDF("list_id", "centroid"), finder.space) if is_exact else None
+
+    def with_nearest_leaders(rows: DataFrame, wanted: int) -> DataFrame:
+        if is_exact:
+            return checkpoint(rows.withColumn("list_ids", centroids.nearest_lists(wanted)["list_id"]))
+        asking = rows.select("question_id", F.lit(wanted).alias("top_k"), "embedding")
+        nearest = _search(Finder(finder.space), asking, leaders, above, probes, level + 1)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "text_id")))["text_id"]
+        return checkpoint(rows.join(nearest.groupBy("question_id").agg(in_order.alias("list_ids")), "question_id"))
+
+    followers = with_nearest_leaders(vectors.withColumn("question_id", F.col("text_id")), 1)
+    lists = followers.select(*vectors.columns, F.explode("list_ids").alias("list_id"))
+    return finder.in_lists(with_nearest_leaders(questions, probes), lists)

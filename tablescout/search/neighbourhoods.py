@@ -13,6 +13,7 @@ from tablescout.operators.joins import lookup, top_per_group, union_all
 from tablescout.search.partitioning import Partitioning
 from tablescout.search.shortlists import screening_terms
 from tablescout.search.space import Space
+from tablescout.search.sublists import Sublists, partition
 from tablescout.search.tiles import map_tiles, tile_rows
 from tablescout.session import checkpoint
 
@@ -44,7 +45,7 @@ def link_groups(vectors: DataFrame, keys: Sequence[str], space: Space, max_dista
     crowded = points.groupBy(*keys).count().where(F.col("count") > tile_rows(space))
     if largest := crowded.agg(F.max("count")).first()[0]:
         others = lookup(points, crowded, keys, "left_anti")
-        partitioning = Partitioning.fit(lookup(points, crowded, keys, "left_semi"), space, largest)
+        partitioning = partition(lookup(points, crowded, keys, "left_semi"), space, largest)
         across_lists = pieces_of(_visitors(partitioning, max_distance), partitioning.lists, [*keys, "list_id"])
         pieces = union_all(pieces_of(others, others, keys), across_lists)
     else:
@@ -55,10 +56,11 @@ def link_groups(vectors: DataFrame, keys: Sequence[str], space: Space, max_dista
     return lookup(vectors, groups, point_key).drop("fingerprint")
 
 
-def _visitors(partitioning: Partitioning, max_distance: float) -> DataFrame:
+def _visitors(partitioning: Partitioning | Sublists, max_distance: float) -> DataFrame:
     """Each point once per list in its reach. Links run both ways, so its own and later lists suffice."""
     points = partitioning.lists.withColumnRenamed("list_id", "home")
-    points = checkpoint(points.withColumn("list_ids", partitioning.lists_in_reach(F.lit(float(max_distance)))))
+    asking = points.withColumns({"question_id": F.col("text_id"), "within": F.lit(float(max_distance))})
+    points = checkpoint(partitioning.in_reach(asking))
     return points.withColumn("list_id", F.explode("list_ids")).where(F.col("list_id") >= F.col("home"))
 
 

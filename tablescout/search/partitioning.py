@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.search.clustering import Centroids, assign_lists, is_drawn, k_means
@@ -19,7 +19,8 @@ from tablescout.search.space import Space
 from tablescout.session import checkpoint
 
 ROWS_PER_LIST = 8192
-MAX_LISTS = 2048
+# Every task holds a clearance for each two lists. More lists than this go into a second level, ``Sublists``.
+LISTS_PER_LEVEL = 2048
 
 _TRAINING_ROWS_PER_LIST = 512
 _PAIRS_AT_ONCE = 1 << 20
@@ -41,7 +42,7 @@ class Partitioning:
     @classmethod
     def fit(cls, vectors: DataFrame, space: Space, n_vectors: int) -> "Partitioning":
         """Cluster the vectors into as many lists as ``n_vectors`` call for, and checkpoint them."""
-        n_lists = min(MAX_LISTS, max(1, math.ceil(n_vectors / ROWS_PER_LIST)))
+        n_lists = min(LISTS_PER_LEVEL, max(1, math.ceil(n_vectors / ROWS_PER_LIST)))
         # Centroids affect only how much is skipped, so a sample is enough to place them.
         share = _TRAINING_ROWS_PER_LIST * n_lists / max(1, n_vectors)
         sample = checkpoint(vectors.where(is_drawn("text_id", share, seed=1)).select("text_id", "embedding"))
@@ -61,13 +62,17 @@ class Partitioning:
         measured = reduce_batches(lists.select("list_id", "embedding"), clearance, shape, np.minimum, np.inf)
         return cls(space, centroids, lists, measured)
 
-    def lists_in_reach(self, within: Column, embedding: str = "embedding") -> Column:
-        """The ids of all lists that could hold a vector at most ``within`` away from the embedding."""
+    def at_home(self, questions: DataFrame) -> DataFrame:
+        """Set ``list_ids`` to the one list in which a question's nearest vectors most likely lie."""
+        return questions.withColumn("list_ids", self.centroids.nearest_lists()["list_id"])
+
+    def in_reach(self, questions: DataFrame) -> DataFrame:
+        """Set ``list_ids`` to all lists that could hold a vector at most ``within`` away from a question."""
         space = self.space
         centroids = self.centroids
         clearance_from = np.ascontiguousarray(self.clearance.T)
         if not len(centroids):
-            return F.array().cast("array<bigint>")
+            return questions.withColumn("list_ids", F.array().cast("array<bigint>"))
 
         def in_reach(vectors: np.ndarray, distances: np.ndarray) -> np.ndarray:
             squared = squared_distances(space.points(vectors), centroids.vectors)
@@ -83,7 +88,7 @@ class Partitioning:
             rows, list_ids = np.nonzero(np.concatenate(list(map(in_reach, *parts))))
             return to_lists(rows, pa.array(list_ids), len(embeddings))
 
-        return reachable(embedding, within)
+        return questions.withColumn("list_ids", reachable("embedding", "within"))
 
 
 def _tolerance(centroids: Centroids) -> float:

@@ -75,10 +75,17 @@ class _Panel:
     """The shortlists of a few distinct questions, kept sorted by question, distance and id."""
 
     def __init__(
-        self, space: Space, vectors: np.ndarray, limits: np.ndarray, within: np.ndarray, per_group: int | None
+        self,
+        space: Space,
+        per_group: int | None,
+        vectors: np.ndarray,
+        limits: np.ndarray,
+        within: np.ndarray,
+        last_id: np.ndarray,
     ):
         self.space = space
         self.limits = limits
+        self.last_id = last_id
         self.per_group = per_group
         self.points = space.points(vectors)
         self.terms = screening_terms(self.points, as_questions=True)
@@ -91,11 +98,15 @@ class _Panel:
         While many vectors are in reach, the most promising are measured first, which shortens the reach.
         """
         scores = self.terms[rows] @ block.terms.T
+        lowest_ids = block.ids[block.copies.starts]
+        if lowest_ids.max() > self.last_id[rows].min():
+            scores[lowest_ids > self.last_id[rows, None]] = np.inf
         width = int(np.median(self.limits[rows]))
         inside = self._in_reach(scores, rows)
         while np.count_nonzero(inside) > width * len(rows):
             best = scores.argmin(axis=1)[:, None] if width == 1 else scores.argpartition(width, axis=1)[:, :width]
-            self._merge(block, np.repeat(rows, width), best.ravel())
+            row, place = np.nonzero(np.take_along_axis(inside, best, axis=1))
+            self._merge(block, rows[row], best[row, place])
             np.put_along_axis(scores, best, np.inf, axis=1)
             inside = self._in_reach(scores, rows)
             unsettled = inside.any(axis=1)
@@ -123,7 +134,7 @@ class _Panel:
         copy = block.copies.starts[vector[pair]] + offset
         found = Hits(question[pair], distance[pair], block.ids[copy], block.groups[copy])
 
-        hits = Hits.join([self.hits, found])
+        hits = Hits.join([self.hits, found.take(found.id <= self.last_id[found.question])])
         hits = hits.take(np.lexsort((hits.id, hits.distance, hits.question)))
         if self.per_group:
             hits = hits.take(_occurrence(hits.question, hits.group) < self.per_group)
@@ -137,7 +148,7 @@ class Shortlists:
     """For each question, the ``limit`` nearest of the vectors added so far, ties by lower id.
 
     ``per_group`` allows each group only that many places. ``within`` gives per question a distance
-    beyond which hits are of no use and may be left out.
+    beyond which hits are of no use and may be left out, and ``last_id`` the highest id that it can see.
     """
 
     def __init__(
@@ -147,17 +158,24 @@ class Shortlists:
         limits: np.ndarray,
         per_group: int | None = None,
         within: np.ndarray | None = None,
+        last_id: np.ndarray | None = None,
     ):
         self._space = space
         self._limits = limits
         self._per_group = per_group
-        self._copies = copies = EqualRows(questions)
         within = np.full(len(questions), np.inf) if within is None else within
+        copies = EqualRows(questions)
+        if last_id is None:
+            last_id = np.full(len(questions), np.iinfo(np.int64).max)
+        else:
+            copies = EqualRows(np.column_stack([copies.index, last_id]))
+        self._copies, first = copies, copies.order[copies.starts]
         # Equal questions are searched once, as widely as any of them asks.
-        limits, within = (np.maximum.reduceat(values[copies.order], copies.starts) for values in (limits, within))
-        self._spans = [slice(at, at + _PANEL_ROWS) for at in range(0, len(limits), _PANEL_ROWS)]
+        widest = [np.maximum.reduceat(values[copies.order], copies.starts) for values in (limits, within, last_id)]
+        self._spans = [slice(at, at + _PANEL_ROWS) for at in range(0, len(first), _PANEL_ROWS)]
         self._panels = [
-            _Panel(space, copies.distinct[span], limits[span], within[span], per_group) for span in self._spans
+            _Panel(space, per_group, questions[first[span]], *(values[span] for values in widest))
+            for span in self._spans
         ]
 
     def __len__(self) -> int:

@@ -7,11 +7,14 @@ from pyspark.errors import PySparkException
 from tablescout.jobs import indexing
 from tablescout.models.projection import Projection
 from tablescout.plans import index as index_plans
+from tablescout.schemas import STAGED_VECTORS
 from tablescout.search import clustering, compression, matrices
 from tablescout.search.clustering import Centroids, k_means, refine_centroids
 from tablescout.search.space import cosine, euclidean
+from tablescout.session import local_frame
 from tablescout.sources.index import VectorIndex
 from tests.support import (
+    NOON,
     all_distances,
     clustered_vectors,
     plan_of,
@@ -101,7 +104,7 @@ def test_many_partial_sums_are_added_in_a_tree(spark, monkeypatch):
     assert total.tolist() == [4950]
 
 
-def test_rare_directions_get_a_list_although_copies_fill_the_sample(spark):
+def test_rare_directions_get_a_list_although_nearly_all_rows_are_copies(spark):
     vectors = vectors_frame(spark, [[1, 0]] * 3000 + [[2, -0.0], [0, 1], [-1, -1]])
     assert sorted(k_means(vectors, "text_id", 5, cosine(2, decimals=None)).sizes) == [1, 1, 3001]
 
@@ -144,6 +147,15 @@ def test_a_search_reads_only_the_folders_of_its_lists(spark, index):
     assert f" = {list_id})" in plan_of(hits).split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_an_updated_vector_moves_to_the_folder_of_its_new_list(spark, index):
+    moved = index.lists().where("list_id = 0").first().text_id
+    result = (1, moved, "m", 8, index.lists().where("list_id = 1").first().embedding, NOON)
+    texts = spark.range(1, 201).toDF("text_id")
+    indexing.update_index(local_frame(spark, [result], STAGED_VECTORS), texts, index, index.centroids())
+    (entry,) = index.lists().where(f"text_id = {moved}").selectExpr("input_file_name()").collect()
+    assert "/list_id=1/" in entry[0]
+
+
 def test_retraining_replaces_the_index_whole_or_not_at_all(spark, index):
     before = rows_of(index.lists(), "text_id", "list_id")
     with pytest.raises(PySparkException):

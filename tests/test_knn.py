@@ -1,5 +1,7 @@
 """Every search strategy gives what sorting all distances gives."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,8 @@ from hypothesis.extra.numpy import arrays
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tablescout.search import candidates, knn, leaders, partitioning, tiles
+from tablescout.plans import search
+from tablescout.search import candidates, knn, leaders, partitioning, sublists, tiles
 from tablescout.search.clustering import assign_lists, k_means
 from tablescout.search.shortlists import Hits, Shortlists
 from tablescout.search.space import cosine, euclidean
@@ -18,6 +21,7 @@ from tests.support import (
     clustered_vectors,
     plan_of,
     questions_frame,
+    read_pandas,
     rows_of,
     vectors_frame,
 )
@@ -95,9 +99,16 @@ class TestStrategies:
         hits = knn.knn_join(questions_frame(spark, QUESTIONS, LIMITS), vectors, euclidean(8), per_group=2)
         assert rows_of(hits, *HIT) == brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, LIMITS, IDS % 5, 2)
 
+    def test_a_question_sees_no_vector_beyond_its_last_id(self, spark):
+        questions = questions_frame(spark, QUESTIONS, LIMITS).withColumn("last_id", F.col("question_id") % 5 * 90 - 110)
+        distances = all_distances(QUESTIONS, VECTORS)
+        distances[IDS > np.arange(60)[:, None] % 5 * 90 - 110] = np.inf
+        expected = brute_force_hits(distances, IDS, np.minimum(LIMITS, np.isfinite(distances).sum(axis=1)))
+        assert rows_of(knn.knn_join(questions, vectors_frame(spark, VECTORS, IDS), euclidean(8)), *HIT) == expected
+
     def test_probing_still_fills_every_place(self, spark):
         questions = questions_frame(spark, QUESTIONS, LIMITS)
-        hits = knn.knn_join(questions, vectors_frame(spark, VECTORS, IDS), euclidean(8), probes=2)
+        hits = knn.probing_knn_join(questions, vectors_frame(spark, VECTORS, IDS), euclidean(8), probes=2)
         found = rows_of(hits, *HIT)
         expected = brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, LIMITS)
         assert [hit[:2] for hit in found] == [hit[:2] for hit in expected]
@@ -123,7 +134,7 @@ def test_leaders_too_many_for_a_task_are_searched_through_leaders_of_their_own(s
     monkeypatch.setattr(leaders, "MAX_LEADERS_PER_TASK", 40)
     vectors = clustered_vectors(3000)
     questions = questions_frame(spark, QUESTIONS, [3] * 60)
-    hits = knn.knn_join(questions, vectors_frame(spark, vectors, range(3000)), euclidean(8), probes=8)
+    hits = knn.probing_knn_join(questions, vectors_frame(spark, vectors, range(3000)), euclidean(8), probes=8)
     found = rows_of(hits, *HIT)
     expected = brute_force_hits(all_distances(QUESTIONS, vectors), np.arange(3000), [3] * 60)
     assert [hit[:2] for hit in found] == [hit[:2] for hit in expected]
@@ -137,6 +148,46 @@ def test_a_task_that_holds_too_many_hits_hands_them_over_early(spark, monkeypatc
     assert rows_of(hits, *HIT) == brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, LIMITS)
 
 
+@pytest.mark.parametrize("per_group", [None, 50])
+def test_huge_questions_are_ranked_by_ranges_and_others_in_two_levels(spark, monkeypatch, many_partitions, per_group):
+    for name, value in {"ORDINARY_TOP_K": 5, "MAX_TOP_K_PER_TASK": 20, "BYTES_PER_MERGE": 1000}.items():
+        monkeypatch.setattr(candidates, name, value)
+    numbered, assign_ids = [], candidates.assign_ids
+    monkeypatch.setattr(candidates, "assign_ids", lambda *a, **b: numbered.append(assign_ids(*a, **b)) or numbered[0])
+    limits = [12, 5, 999_999_999]
+    vectors = vectors_frame(spark, VECTORS, IDS).withColumn("group_id", F.pmod("text_id", 5))
+    hits = knn.knn_join(questions_frame(spark, QUESTIONS, limits), vectors, euclidean(8), per_group)
+    assert rows_of(hits, *HIT) == brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, limits, IDS % 5, per_group)
+    assert "way#" in plan_of(hits)
+    assert numbered[0].select(F.spark_partition_id()).distinct().count() == 7
+
+
+@pytest.mark.parametrize("top_k", [3, 12])
+def test_copies_that_no_question_needs_are_left_out_before_tiling(spark, monkeypatch, top_k):
+    monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", 2)
+    monkeypatch.setattr(candidates, "ORDINARY_TOP_K", 5)
+    vectors = vectors_frame(spark, VECTORS, IDS)
+    kept = candidates.Finder(euclidean(8)).without_spare_copies(vectors, top_k)
+    assert kept.count() == len(np.unique(VECTORS, axis=0)) - 1 + top_k
+    hits = knn.knn_join(questions_frame(spark, QUESTIONS, [top_k] * 60), vectors, euclidean(8))
+    assert rows_of(hits, *HIT) == brute_force_hits(all_distances(QUESTIONS, VECTORS), IDS, [top_k] * 60)
+
+
+@pytest.mark.parametrize("space", [euclidean(8), cosine(8)], ids=repr)
+def test_a_second_level_of_lists_prunes_more_and_stays_exact(spark, monkeypatch, space):
+    monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", 2)
+    monkeypatch.setattr(partitioning, "ROWS_PER_LIST", 10)
+    monkeypatch.setattr(partitioning, "LISTS_PER_LEVEL", 2)
+    questions, vectors = questions_frame(spark, QUESTIONS, LIMITS), vectors_frame(spark, VECTORS, IDS)
+    distances = all_distances(QUESTIONS, VECTORS, space.metric, space.decimals)
+    assert rows_of(knn.knn_join(questions, vectors, space), *HIT) == brute_force_hits(distances, IDS, LIMITS)
+
+    levels = sublists.partition(vectors, space, len(VECTORS))
+    n_lists = levels.lists.select("list_id").distinct().count()
+    visited = levels.in_reach(questions.withColumn("within", F.lit(0.01))).agg(F.avg(F.size("list_ids"))).first()[0]
+    assert n_lists > 20 and visited < n_lists / 4
+
+
 def test_the_two_metrics_can_disagree(spark):
     vectors = vectors_frame(spark, [[10, 0], [0, 1], [0, 0]])
     assert rows_of(knn.nearest(vectors, [1, 0], k=2), "rank", "text_id") == [(1, 3), (2, 2)]
@@ -157,3 +208,8 @@ def test_plans_keep_only_the_top_k_and_shuffle_no_vectors(spark):
     plan = plan_of(knn.knn_join(questions_frame(spark, QUESTIONS, [12] * 60), vectors, euclidean(8)))
     assert "WindowGroupLimit" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_ordinary_questions_are_cut_before_the_shuffle_even_beside_large_ones(spark, large_data_dir):
+    assert read_pandas(large_data_dir, "saved_questions").top_k.max() > candidates.ORDINARY_TOP_K
+    assert re.search("WindowGroupLimit.*Partial", plan_of(search.knn_join(spark, large_data_dir)))
