@@ -22,7 +22,7 @@ def train_embedder(store: Contents, model: str, output: str) -> WordVectorEmbedd
     """Learn a local imitation of ``model`` from the stored descriptions that it embedded."""
     examples = store.of_model(model).joined().where(has_direction()).dropna(subset="description")
     embedder = WordVectorEmbedder.fit(examples, store.dims, f"{model}-local")
-    embedder.save(examples.sparkSession, output)
+    embedder.save(output)
     return embedder
 
 

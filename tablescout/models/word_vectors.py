@@ -1,105 +1,111 @@
 """A local embedder that imitates a hosted one, learned from the descriptions and vectors in the store.
 
 A text's vector is the sum of its words' vectors, scaled to unit length. The word vectors are a ridge
-regression, whose normal equations Spark sums in one pass, whatever the number of texts.
+regression, solved by conjugate gradients. They stay in a DataFrame throughout, so every word counts.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout.functions.text import or_empty, tokens
+from tablescout.functions.vectors import dot
+from tablescout.operators.joins import lookup
 from tablescout.schemas import VECTOR
-from tablescout.search.matrices import reduce_batches, to_matrix, to_vectors, unit_rows
+from tablescout.search.matrices import to_matrix, to_vectors, unit_rows
 from tablescout.session import checkpoint
 
 _SAVED_SCHEMA = "model string, dims int, word string, vector array<double>"
-_ROWS_PER_PRODUCT = 2048
 
 
 def _words(text: str) -> Column:
     return F.array_distinct(tokens(or_empty(text)))
 
 
-def _occurrences(words: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the vocabulary index of every known word in a column of word lists."""
-    index = pc.index_in(words.flatten(), vocabulary)
-    return pc.list_parent_indices(words).filter(index.is_valid()).to_numpy(), index.drop_null().to_numpy()
+def _vector_sum(vector: str, weight: Column | None = None) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)), weight))
 
 
-def _solve_ridge(gram: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
-    # Not np.linalg.solve: with NumPy 2.3's OpenBLAS it hangs in a process that has forked, as PySpark's has.
-    values, vectors = np.linalg.eigh(gram)
-    return vectors / (values + ridge) @ (vectors.T @ targets)
+def _plus(left: str, factor: float, right: str) -> Column:
+    return F.zip_with(left, right, lambda x, y: x + factor * y)
+
+
+def _solve_ridge(uses: DataFrame, targets: DataFrame, ridge: float, passes: int) -> DataFrame:
+    """Rows (word, vector) that solve (X'X + ridge) vector = residual, by Jacobi-preconditioned conjugate gradients.
+
+    ``uses`` (example, word, share) holds the squared entries of X, which are equal within an example, and
+    ``targets`` the rows (word, diagonal, residual). This form of the method needs one product with X'X
+    and one reduction per pass (Chronopoulos and Gear, 1989).
+    """
+    zeros = F.transform("residual", lambda _: F.lit(0.0))
+    state = checkpoint(targets).withColumns({"vector": zeros, "direction": zeros, "effect": zeros})
+    last_error = step = None
+    for _ in range(passes):
+        state = state.withColumn("guess", F.transform("residual", lambda x: x / (F.col("diagonal") + ridge)))
+        sums = lookup(uses, state.select("word", "guess"), ["word"]).groupBy("example", "share")
+        sums = sums.agg(_vector_sum("guess").alias("total"), F.collect_list("word").alias("words"))
+        products = sums.withColumn("word", F.explode("words")).groupBy("word")
+        products = products.agg(_vector_sum("total", F.col("share")).alias("product"))
+        state = checkpoint(state.join(products, "word").withColumn("product", _plus("product", ridge, "guess")))
+
+        error, curvature = state.agg(F.sum(dot("residual", "guess")), F.sum(dot("product", "guess"))).first()
+        if not error or error < 1e-12:
+            break
+        momentum = error / last_error if last_error else 0.0
+        last_error, step = error, error / (curvature - (momentum * error / step if step else 0))
+        turned = {"direction": _plus("guess", momentum, "direction"), "effect": _plus("product", momentum, "effect")}
+        moved = {"vector": _plus("vector", step, "direction"), "residual": _plus("residual", -step, "effect")}
+        state = state.withColumns(turned).withColumns(moved).drop("product")
+    return checkpoint(state.select("word", "vector"))
 
 
 @dataclass(frozen=True, eq=False)
 class WordVectorEmbedder:
-    """An embedder with one vector per word of its vocabulary. Text without a known word gives all zeros."""
+    """An embedder with rows (word, vector) as ``vectors``. Text without a known word gives all zeros."""
 
     model: str
-    vocabulary: pa.Array
-    vectors: np.ndarray
-
-    @property
-    def dims(self) -> int:
-        """The length of its vectors."""
-        return self.vectors.shape[1]
+    dims: int
+    vectors: DataFrame
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, dims: int, model: str, vocabulary_size: int = 2048, ridge: float = 0.1
+        cls, examples: DataFrame, dims: int, model: str, ridge: float = 0.1, passes: int = 5
     ) -> "WordVectorEmbedder":
         """Learn from rows (description, embedding). Repeats count once, so stock phrases do not dominate."""
-        distinct = examples.select("description", "embedding").distinct()
-        examples = checkpoint(distinct.select(_words("description").alias("words"), "embedding"))
-        counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-        vocabulary = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()["word"].combine_chunks()
-        size = len(vocabulary)
-
-        def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-            totals = np.zeros((size, size + dims))
-            for at in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
-                part = batch.slice(at, _ROWS_PER_PRODUCT)
-                rows, words = _occurrences(part["words"], vocabulary)
-                used, columns = np.unique(words, return_inverse=True)
-                features = np.zeros((part.num_rows, len(used)))
-                features[rows, columns] = 1 / np.sqrt(np.bincount(rows)[rows])
-                totals[np.ix_(used, used)] += features.T @ features
-                totals[used, size:] += features.T @ unit_rows(to_matrix(part["embedding"], dims))
-            return totals
-
-        totals = reduce_batches(examples, normal_equations, (size, size + dims))
-        return cls(model, vocabulary, _solve_ridge(totals[:, :size], totals[:, size:], ridge))
+        described = {
+            "example": F.monotonically_increasing_id(),
+            "words": _words("description"),
+            "length": F.sqrt(dot("embedding", "embedding")),
+        }
+        examples = checkpoint(examples.select("description", "embedding").distinct().withColumns(described))
+        uses = examples.withColumn("share", F.try_divide(F.lit(1), F.size("words"))).withColumn("word", F.explode("words"))
+        targets = uses.groupBy("word").agg(
+            F.sum("share").alias("diagonal"), _vector_sum("embedding", F.sqrt("share") / F.col("length")).alias("residual")
+        )
+        return cls(model, dims, _solve_ridge(checkpoint(uses.select("example", "word", "share")), targets, ridge, passes))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordVectorEmbedder":
         """A saved embedder: one row per word of its vocabulary."""
-        table = spark.read.schema(_SAVED_SCHEMA).parquet(path).toArrow()
-        if not table.num_rows:
+        saved = spark.read.schema(_SAVED_SCHEMA).parquet(path)
+        if (first := saved.first()) is None:
             raise ValueError(f"The embedder at {path} knows no words")
-        vectors = to_matrix(table["vector"], table["dims"][0].as_py())
-        return cls(table["model"][0].as_py(), table["word"].combine_chunks(), vectors)
+        return cls(first.model, first.dims, saved.select("word", "vector"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, path: str) -> None:
         """Write it to a new folder."""
-        table = pa.table({"word": self.vocabulary, "vector": to_vectors(self.vectors, np.float64)})
-        words = spark.createDataFrame(table)
-        words.withColumns({"model": F.lit(self.model), "dims": F.lit(self.dims)}).write.parquet(path)
+        self.vectors.withColumns({"model": F.lit(self.model), "dims": F.lit(self.dims)}).write.parquet(path)
 
     def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
-        """Add ``embedding``, and an ``error`` that is always null."""
-        vocabulary = self.vocabulary
-        elements = np.ascontiguousarray(self.vectors.T)
-
-        @F.arrow_udf(VECTOR)
-        def unit_sum(word_lists: pa.Array) -> pa.Array:
-            texts, words = _occurrences(word_lists, vocabulary)
-            sums = [np.bincount(texts, element[words], len(word_lists)) for element in elements]
-            return to_vectors(unit_rows(np.column_stack(sums)))
-
-        return rows.withColumns({"embedding": unit_sum(_words(text_column)), "error": F.lit(None).cast("string")})
+        """Add ``embedding``, and an ``error`` that is always null. Each distinct text is embedded once."""
+        dims = self.dims
+        to_unit = F.arrow_udf(lambda sums: to_vectors(unit_rows(to_matrix(sums, dims))), VECTOR)
+        words = rows.select(text_column).distinct().withColumn("_word", F.explode(_words(text_column)))
+        known = lookup(words, self.vectors.toDF("_word", "_vector"), ["_word"], "inner")
+        sums = known.groupBy(text_column).agg(_vector_sum("_vector").alias("embedding"))
+        embedded = lookup(rows, checkpoint(sums.withColumn("embedding", to_unit("embedding"))).hint("merge"), [text_column])
+        zeros = F.array_repeat(F.lit(0).cast("float"), dims)
+        return embedded.withColumns({"embedding": F.coalesce("embedding", zeros), "error": F.lit(None).cast("string")})

@@ -1,14 +1,11 @@
 """Learned models are judged on rows they have not seen, and sketches against exact values."""
 
-import subprocess
-import sys
-from pathlib import Path
-
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tablescout.functions.vectors import cosine_similarity
 from tablescout.models import column_types, reranker
 from tablescout.models.topics import Topics
 from tablescout.models.word_vectors import WordVectorEmbedder
@@ -91,21 +88,21 @@ def test_the_local_embedder_imitates_the_hosted_one_on_unseen_descriptions(spark
     np.testing.assert_allclose(compared.similarity, cosines, atol=1e-5)
 
 
-def test_the_regression_is_solved_right_after_a_fork():
-    script = """
-import subprocess
-import numpy as np
-from tablescout.models.word_vectors import _solve_ridge
-subprocess.run(["true"], preexec_fn=lambda: None)
-assert np.allclose(_solve_ridge(np.eye(500), np.ones((500, 64)), 1.0), 0.5)
-"""
-    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+def test_the_local_embedder_learns_ten_thousand_equally_common_words(spark):
+    random = np.random.default_rng(0)
+    meanings, texts = random.normal(size=(10_000, 8)), random.integers(10_000, size=(16_000, 4))
+    rows = [(" ".join(f"w{word}" for word in text), meanings[text].sum(axis=0).tolist()) for text in texts]
+    seen, unseen = (local_frame(spark, part, "description string, target array<float>") for part in (rows[500:], rows[:500]))
+    embedder = WordVectorEmbedder.fit(seen.withColumnRenamed("target", "embedding"), 8, "local")
+    similarity = F.coalesce(cosine_similarity("embedding", "target"), F.lit(0))
+    assert embedder.vectors.count() == len(np.unique(texts[500:]))
+    assert embedder.embed(unseen, "description").agg(F.avg(similarity)).first()[0] > 0.9
 
 
 def test_a_saved_embedder_composes_the_words_it_knows(spark, tmp_path):
     rows = [("Hesab", [2.0, 0.0]), ("kredit!", [0.0, 1.0])]
     examples = local_frame(spark, rows, "description string, embedding array<float>")
-    WordVectorEmbedder.fit(examples, 2, "local").save(spark, str(tmp_path / "model"))
+    WordVectorEmbedder.fit(examples, 2, "local").save(str(tmp_path / "model"))
     embedder = WordVectorEmbedder.load(spark, str(tmp_path / "model"))
     both, unknown = embedder.embed(local_frame(spark, zip(["kredit HESAB", "other"]), "text string"), "text").collect()
     assert (embedder.model, embedder.dims) == ("local", 2)
@@ -113,9 +110,7 @@ def test_a_saved_embedder_composes_the_words_it_knows(spark, tmp_path):
     assert unknown.embedding == [0.0, 0.0]
 
 
-@pytest.mark.parametrize(("max_broadcast", "least_share"), [(50_000, 1.0), (10, 0.9)], ids=["exact", "probed"])
-def test_similar_columns_are_the_nearest_in_other_tables(spark, data_dir, monkeypatch, max_broadcast, least_share):
-    monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", max_broadcast)
+def test_similar_columns_are_the_nearest_in_other_tables_whatever_the_plan(spark, data_dir, monkeypatch):
     monkeypatch.setattr(leaders, "VECTORS_PER_LEADER", 50)
     columns = read_pandas(data_dir, "object_texts").merge(read_pandas(data_dir, "text_vectors"))
     columns = columns[(columns.obj_type == "column") & (columns.model == "emb-v2") & columns.embedding.map(np.any)]
@@ -128,7 +123,11 @@ def test_similar_columns_are_the_nearest_in_other_tables(spark, data_dir, monkey
     neighbours = columns.index.get_indexer(found.neighbour_id)
     assert found["rank"].tolist() == [1, 2, 3, 4, 5] * len(columns)
     np.testing.assert_allclose(found.distance, distances[rows, neighbours], atol=1e-9)
-    assert (found.distance <= np.sort(distances, axis=1)[rows, 4] + 1e-9).mean() >= least_share
+    assert (found.distance <= np.sort(distances, axis=1)[rows, 4] + 1e-9).mean() >= 0.9
+
+    monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", 10)
+    monkeypatch.setattr(leaders, "MAX_LEADERS_PER_TASK", 5)
+    assert rows_of(similar_columns(spark, data_dir)) == list(found.itertuples(index=False, name=None))
 
 
 def test_the_profile_is_close_to_the_exact_figures(spark, large_data_dir):
