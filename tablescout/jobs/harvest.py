@@ -64,7 +64,7 @@ def harvest_to_payloads(rows: DataFrame, output: str, batch_size: int = BATCH_SI
 
     def write(items: DataFrame, draft: str) -> None:
         items = checkpoint(items)
-        tables = table_batches(items, batch_size)
+        tables = checkpoint(table_batches(items, batch_size))
         first_table = F.min(F.struct("namespace", "table_name")).alias("first")
         batches = tables.groupBy(*CRAWL_KEY, "batch_no").agg(first_table).select(*CRAWL_KEY, "first.*", "batch_no")
         writes = [

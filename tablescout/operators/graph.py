@@ -1,11 +1,9 @@
 """Connected components and shortest chains.
 
-Both solve bounded blocks of edges inside tasks and use Spark to reconcile the blocks. A long chain
-therefore costs a pass per block boundary it crosses, not one per edge. Nodes are bigints or strings.
+Both solve bounded blocks of edges inside tasks and use Spark to reconcile the blocks, so that a long
+chain costs far fewer passes than it has edges. Nodes are bigints or strings.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.operators.joins import lookup, union_all
+from tablescout.search.matrices import expand
 from tablescout.session import checkpoint
 
 EDGES_PER_BLOCK = 500_000
 
+_LONGEST_JUMP = 1 << 24
+
 
 def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find over node numbers: given each node's root, the lowest node it is tied to with more edges."""
@@ -79,7 +80,8 @@ def shortest_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Spread the rows (node, depth, origin) of ``starts`` backwards along edges (scope, source, target).
 
     A source is one deeper than its shallowest target and takes that target's origin, the smallest
-    on a tie. No edge may leave its ``scope``; a scope too large for one block is split.
+    on a tie. No edge may leave its ``scope``. A scope that fits one block is solved in one pass. In a
+    larger one, labels also travel by jumps whose length doubles with each pass.
     """
     label = F.struct("depth", "origin")
 
@@ -89,35 +91,58 @@ def shortest_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
     def with_label(rows: DataFrame, labels: DataFrame, end: str) -> DataFrame:
         return lookup(rows, labels.select(F.col("node").alias(end), label.alias(f"{end}_label")), [end])
 
-    labels = best(starts)
+    blocks = edges.groupBy("scope").agg(F.ceil(F.count("*") / EDGES_PER_BLOCK).alias("n_blocks"))
+    edges = lookup(edges, blocks, ["scope"]).withColumn("block", F.pmod(F.xxhash64("source", "target"), F.col("n_blocks")))
+    labels, jumps, hops = best(starts), None, 1
     while True:
-        blocks = edges.groupBy("scope").agg(F.ceil(F.count("*") / EDGES_PER_BLOCK).alias("n_blocks"))
-        placed = lookup(with_label(edges, labels, "target"), blocks, ["scope"])
-        placed = placed.withColumn("block", F.pmod(F.xxhash64("source", "target"), F.col("n_blocks")))
-        reached = placed.groupBy("scope", "block").applyInArrow(_follow_chains, labels.schema)
-        labels = checkpoint(best(union_all(labels, reached)))
+        placed = with_label(edges, labels, "target").groupBy("scope", "block")
+        labels = checkpoint(best(union_all(labels, placed.applyInArrow(_follow_chains, labels.schema))))
 
         offered = F.col("target_label").withField("depth", F.col("target_label.depth") + 1)
         improves = offered.isNotNull() & (F.col("source_label").isNull() | (offered < F.col("source_label")))
-        unsettled = with_label(with_label(edges, labels, "target"), labels, "source").where(improves)
-        edges = checkpoint(lookup(edges, unsettled.select("scope").distinct(), ["scope"], "left_semi"))
+        split = edges.where(F.col("n_blocks") > 1)
+        unsettled = with_label(with_label(split, labels, "target"), labels, "source").where(improves)
+        edges = checkpoint(lookup(split, unsettled.select("scope").distinct(), ["scope"], "left_semi"))
         if edges.isEmpty():
             return labels
 
+        if hops < _LONGEST_JUMP:
+            jumps, hops = checkpoint(_doubled(_likeliest_steps(edges) if jumps is None else jumps)), 2 * hops
+        landed = lookup(jumps, labels.withColumnRenamed("node", "target"), ["target"], "inner")
+        landed = landed.select(F.col("source").alias("node"), (F.col("depth") + hops).alias("depth"), "origin")
+        labels = best(union_all(labels, landed))
+
+
+def _likeliest_steps(edges: DataFrame) -> DataFrame:
+    """One edge (source, target) per source: to the target with the fewest sources, as long chains avoid hubs."""
+    counted = lookup(edges, edges.groupBy("target").count(), ["target"])
+    return counted.groupBy("source").agg(F.min(F.struct("count", "target"))["target"].alias("target"))
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    return lookup(jumps.toDF("source", "via"), jumps.toDF("via", "target"), ["via"], "inner").drop("via")
+
 
 def _follow_chains(edges: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm within one block, from the targets that have a label."""
-    sources, queue, settled = defaultdict(list), set(), {}
-    for source, target, label in zip(*edges.select(["source", "target", "target_label"]).to_pydict().values()):
-        sources[target].append(source)
-        if label:
-            queue.add((label["depth"], label["origin"], target))
-    queue = sorted(queue)
-    while queue:
-        depth, origin, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = {"node": node, "depth": depth, "origin": origin}
-            for source in sources[node]:
-                heapq.heappush(queue, (depth + 1, origin, source))
-    schema = pa.schema([("node", edges["source"].type), *edges["target_label"].type])
-    return pa.Table.from_pylist(list(settled.values()), schema)
+    """Breadth-first search within one block, from the targets that have a label."""
+    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks))
+    sources, targets = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
+    known = edges["target_label"].is_valid().to_numpy()
+    depths, origins = edges["target_label"].drop_null().flatten()
+    names = pc.unique(origins).sort()
+    # A label is one number, which orders by depth and then by origin.
+    step, unreached = max(len(names), 1), np.iinfo(np.int64).max
+    labels = np.full(len(nodes), unreached)
+    labels[targets[known]] = depths.to_numpy().astype(np.int64) * step + pc.index_in(origins, names).to_numpy()
+
+    n_sources = np.bincount(targets, minlength=len(nodes))
+    by_target, first = sources[np.argsort(targets)], n_sources.cumsum() - n_sources
+    frontier = np.flatnonzero(labels < unreached)
+    while len(frontier):
+        owner, offset = expand(n_sources[frontier])
+        reached, offers = by_target[first[frontier][owner] + offset], labels[frontier][owner] + step
+        frontier = np.unique(reached[offers < labels[reached]])
+        np.minimum.at(labels, reached, offers)
+    found = np.flatnonzero(labels < unreached)
+    depth, origin = np.divmod(labels[found], step)
+    return pa.table({"node": nodes.take(found), "depth": pa.array(depth, depths.type), "origin": names.take(origin)})

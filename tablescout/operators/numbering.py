@@ -5,6 +5,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def table_batches(items: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     tables = checkpoint(sizes.withColumns({"crawl": F.to_json(F.struct(*CRAWL_KEY)), "part": F.spark_partition_id()}))
     outcomes = tables.select("part", "crawl", "n_items").mapInArrow(
         lambda batches: _try_every_start(batches, size),
-        "part bigint, last_crawl string, fill array<bigint>, closed array<bigint>",
+        "part int, last_crawl string, fill array<bigint>, closed array<bigint>",
     )
     starts = _chain(outcomes.collect())
     schema = tables.withColumn("batch_no", F.lit(0)).schema
@@ -58,8 +59,29 @@ def table_batches(items: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return numbered.select(*SIGHTING_KEY, "batch_no")
 
 
-def _table_sizes(batch: pa.RecordBatch) -> Iterator[tuple[int, str, int]]:
-    return zip(batch["part"].to_pylist(), batch["crawl"].to_pylist(), batch["n_items"].to_pylist())
+def _crawl_runs(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    """Each run of tables of one crawl, with the running total of their items."""
+    runs = pc.run_end_encode(batch["crawl"])
+    sizes = np.split(batch["n_items"].to_numpy(), runs.run_ends.to_numpy())
+    return zip(runs.values.to_pylist(), map(np.cumsum, sizes))
+
+
+def _leaps(totals: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """If a table closes a batch, the table that closes the batch 1, 2, 4, ... later; ``len(totals)`` if none does."""
+    leap = np.append(totals.searchsorted(totals + size), len(totals))
+    while leap[0] < len(totals):
+        yield leap
+        leap = leap[leap]
+
+
+def _walk(totals: np.ndarray, fill: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each open fill before a run of tables, the open fill after it and the batches that it closes."""
+    last = totals.searchsorted(size - fill)
+    closed = (last < len(totals)).astype(np.int64)
+    for doublings, leap in reversed(list(enumerate(_leaps(totals, size)))):
+        fits = leap[last] < len(totals)
+        last, closed = np.where(fits, leap[last], last), closed + fits * 2**doublings
+    return totals[-1] + np.where(closed, -totals.take(last, mode="clip"), fill), closed
 
 
 def _try_every_start(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -68,16 +90,15 @@ def _try_every_start(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
     fill = np.arange(size)
     closed = np.zeros(size, np.int64)
     for batch in batches:
-        for part, crawl, n_items in _table_sizes(batch):
+        for crawl, totals in _crawl_runs(batch):
             if last_crawl not in (None, crawl):
                 fill[:], closed[:] = 0, 0
             last_crawl = crawl
-            fill += n_items
-            full = fill >= size
-            closed += full
-            fill[full] = 0
+            fill, more = _walk(totals, fill, size)
+            closed += more
     if last_crawl:
-        yield pa.record_batch({"part": [part], "last_crawl": [last_crawl], "fill": [fill], "closed": [closed]})
+        part = batch["part"][:1]
+        yield pa.record_batch({"part": part, "last_crawl": [last_crawl], "fill": [fill], "closed": [closed]})
 
 
 def _chain(outcomes: list[Row]) -> dict[int, tuple[str | None, int, int]]:
@@ -95,10 +116,14 @@ def _number_batches(batches: Iterator[pa.RecordBatch], starts: dict, size: int)
     state = None
     for batch in batches:
         numbers = []
-        for part, crawl, n_items in _table_sizes(batch):
-            previous_crawl, fill, closed = state or starts[part]
+        for crawl, totals in _crawl_runs(batch):
+            previous_crawl, fill, closed = state or starts[batch["part"][0].as_py()]
             if crawl != previous_crawl:
                 fill, closed = 0, 0
-            numbers.append(closed + 1)
-            state = (crawl, 0, closed + 1) if fill + n_items >= size else (crawl, fill + n_items, closed)
-        yield batch.append_column("batch_no", pa.array(numbers, pa.int32()))
+            closing = totals.searchsorted([size - fill])
+            for leap in _leaps(totals, size):
+                closing = np.append(closing, leap[closing])
+            closing = closing[closing < len(totals)]
+            numbers.append(closed + 1 + closing.searchsorted(np.arange(len(totals))))
+            state = (crawl, totals[-1] + (-totals[closing[-1]] if len(closing) else fill), closed + len(closing))
+        yield batch.append_column("batch_no", pa.array(np.concatenate(numbers), pa.int32()))

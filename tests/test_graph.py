@@ -51,14 +51,20 @@ def test_chains_agree_with_a_breadth_first_search(spark):
     assert rows_of(graph.shortest_chains(frame, starts)) == sorted((node, *label) for node, label in expected.items())
 
 
-def test_a_chain_of_thousands_of_steps_is_followed_to_its_end(spark):
+@pytest.mark.parametrize(("edges_per_block", "most_passes"), [(5000, 1), (500, 13)])
+def test_a_chain_of_thousands_of_steps_takes_few_passes(spark, monkeypatch, edges_per_block, most_passes):
+    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", edges_per_block)
+    further_passes, doubled = [], graph._doubled
+    monkeypatch.setattr(graph, "_doubled", lambda jumps: further_passes.append(1) or doubled(jumps))
     edges = spark.range(1, 5000).selectExpr("'all' AS scope", "id + 1 AS source", "id AS target")
     depths = graph.shortest_chains(edges, local_frame(spark, [(1, 1, "x")], "node bigint, depth int, origin string"))
     assert rows_of(depths) == [(node, node, "x") for node in range(1, 5001)]
+    assert len(further_passes) < most_passes
 
 
-@pytest.mark.parametrize("rows_per_tile", [1000, 25])
-def test_link_groups_miss_no_link(spark, monkeypatch, rows_per_tile):
+@pytest.mark.parametrize(("rows_per_tile", "lists_per_level"), [(1000, 100), (25, 100), (25, 2)])
+def test_link_groups_miss_no_link(spark, monkeypatch, rows_per_tile, lists_per_level):
+    monkeypatch.setattr(partitioning, "LISTS_PER_LEVEL", lists_per_level)
     monkeypatch.setattr(tiles, "TILE_BYTES", 0)
     monkeypatch.setattr(tiles, "MIN_TILE_ROWS", rows_per_tile)
     monkeypatch.setattr(partitioning, "ROWS_PER_LIST", 30)
