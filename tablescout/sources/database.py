@@ -1,24 +1,26 @@
 """Bulk loading the store into a relational database that serves single questions.
 
 Executors write both tables to staging tables in parallel. The database then moves them into the
-serving tables slice by slice, a slice's texts and vectors in one transaction. Rows are replaced by
-id, and rows that a retried task staged twice count once, so a load can be repeated at any point.
+serving tables in ranges of ids, several at a time, a range's texts and vectors in one transaction. A range
+is replaced whole, and rows that a retried task staged twice count once, so a load can be repeated at any point.
 """
 
 import logging
-import math
 import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescout.operators.numbering import assign_ids
 from tablescout.schemas import ITEM_FIELDS, OBJECT_TEXTS, TEXT_VECTORS
-from tablescout.session import work_folder
+from tablescout.session import run_together, work_folder
 from tablescout.sources.store import Contents
 
 log = logging.getLogger(__name__)
@@ -26,20 +28,40 @@ log = logging.getLogger(__name__)
 TEXTS_TABLE = "object_texts"
 VECTORS_TABLE = "embeddings"
 TEXTS_PER_TRANSACTION = 200_000
+MAX_INDEXED_DIMS = 2_000
 
 _SETTINGS = "spark.tablescout.database"
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """Column types for long text and for a vector of ``{dims}`` elements written as ``[1.0,2.0]``."""
+    """What differs between databases.
+
+    These are the types for long text and for a vector written as ``[1.0,2.0]``, the statements that move the
+    generated ids past ``{last_id}`` and that index vectors by cosine, and whether writers may share a table.
+    """
 
     text_type: str
     vector_type: str
+    skip_ids: str
+    cosine_index: str | None = None
+    parallel_writes: bool = True
 
 
 # PostgreSQL needs its vector extension. Derby ships with Spark and serves for dry runs.
-DIALECTS = {"postgresql": Dialect("TEXT", "VECTOR({dims})"), "derby": Dialect("CLOB", "CLOB")}
+DIALECTS = {
+    "postgresql": Dialect(
+        "TEXT",
+        "VECTOR({dims})",
+        f"DO $$ DECLARE ids text := pg_get_serial_sequence('{TEXTS_TABLE}', 'text_id'); "
+        "BEGIN PERFORM setval(ids, GREATEST(nextval(ids), {last_id})); END $$",
+        f"CREATE INDEX IF NOT EXISTS {VECTORS_TABLE}_by_cosine ON {VECTORS_TABLE} "
+        "USING ivfflat (embedding vector_cosine_ops) WITH (lists = 100)",
+    ),
+    "derby": Dialect(
+        "CLOB", "CLOB", f"ALTER TABLE {TEXTS_TABLE} ALTER text_id RESTART WITH {{next_id}}", parallel_writes=False
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -73,7 +95,7 @@ class Database:
 
     @property
     def dialect(self) -> Dialect:
-        """The column types that go with the URL."""
+        """The dialect that goes with the URL."""
         name = self.url.removeprefix("jdbc:").partition(":")[0]
         if name not in DIALECTS:
             raise ValueError(f"Unsupported database {name!r}; choose from {', '.join(DIALECTS)}")
@@ -94,6 +116,10 @@ class Database:
             stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
 
+    def append(self, table: str, rows: DataFrame, connections: int) -> None:
+        """Write rows to a table from the executors."""
+        rows.write.option("numPartitions", connections).jdbc(self.url, table, "append", dict(self.properties))
+
     def read(self, table: str) -> DataFrame:
         """Scan a serving table in parallel ranges of ``text_id``."""
         reader = self.spark.read
@@ -120,13 +146,18 @@ class Database:
 def load_store(
     store: Contents, database: Database, connections: int = 8, texts_per_transaction: int = TEXTS_PER_TRANSACTION
 ) -> None:
-    """Insert or replace every text and its vector in the serving tables, which are created if absent."""
-    text = database.dialect.text_type
-    vector = database.dialect.vector_type.format(dims=store.dims)
+    """Make the serving tables, which are created if absent, hold exactly the store's texts and vectors.
+
+    Rows that the store does not have are deleted. Ids that the database generates afterwards lie above the
+    loaded ones, and vectors of up to ``MAX_INDEXED_DIMS`` elements get a cosine index where there is one.
+    """
+    dialect = database.dialect
+    text, vector = dialect.text_type, dialect.vector_type.format(dims=store.dims)
     if not database.has_table(TEXTS_TABLE):
         database.execute(_serving_tables(text, vector))
+    last_id = max(store.texts.agg(F.max("text_id")).first()[0] or 0, 0)
+    database.execute([dialect.skip_ids.format(last_id=last_id, next_id=last_id + 1)])
 
-    n_slices = max(1, math.ceil(store.texts.count() / texts_per_transaction))
     suffix = uuid.uuid4().hex[:12]
     staged_texts = f"staged_texts_{suffix}"
     staged_vectors = f"staged_vectors_{suffix}"
@@ -134,29 +165,41 @@ def load_store(
         staged_texts: store.texts.select(*OBJECT_TEXTS.names),
         staged_vectors: store.vectors.select(*TEXT_VECTORS.names).withColumn("embedding", F.to_json("embedding")),
     }
+
+    def replace_range(in_range: str) -> None:
+        database.execute(
+            [
+                f"DELETE FROM {TEXTS_TABLE} WHERE {in_range}",
+                _insert(TEXTS_TABLE, staged_texts, in_range, OBJECT_TEXTS.names, {}),
+                _insert(VECTORS_TABLE, staged_vectors, in_range, TEXT_VECTORS.names, {"embedding": vector}),
+            ]
+        )
+
     database.execute([_staging_table(name, rows, text) for name, rows in staged_rows.items()])
     try:
         for name, rows in staged_rows.items():
-            writer = rows.withColumn("slice_no", F.pmod(F.hash("text_id"), n_slices)).write
-            writer.option("numPartitions", connections).jdbc(database.url, name, "append", dict(database.properties))
-            database.execute([f"CREATE INDEX {name}_by_id ON {name} (slice_no, text_id, row_no)"])
-        for slice_no in range(n_slices):
-            staged_ids = f"SELECT text_id FROM {staged_texts} WHERE slice_no = {slice_no}"
-            database.execute(
-                [
-                    f"DELETE FROM {TEXTS_TABLE} WHERE text_id IN ({staged_ids})",
-                    _insert(TEXTS_TABLE, staged_texts, slice_no, OBJECT_TEXTS.names, {}),
-                    _insert(VECTORS_TABLE, staged_vectors, slice_no, TEXT_VECTORS.names, {"embedding": vector}),
-                ]
-            )
+            database.append(name, rows, connections)
+            database.execute([f"CREATE INDEX {name}_by_id ON {name} (text_id, row_no)"])
+        moves = (partial(replace_range, in_range) for in_range in _id_ranges(store.texts, texts_per_transaction))
+        run_together(database.spark, moves, connections if dialect.parallel_writes else 1)
     finally:
         database.execute([f"DROP TABLE {name}" for name in staged_rows])
+    if dialect.cosine_index and store.dims <= MAX_INDEXED_DIMS:
+        database.execute([dialect.cosine_index])
+
+
+def _id_ranges(texts: DataFrame, size: int) -> list[str]:
+    """Conditions that share out all possible ids, with ``size`` of the stored ones in each."""
+    numbered = assign_ids(texts.select("text_id").distinct(), ["text_id"], name="place")
+    ends = sorted(row.text_id for row in numbered.where(F.col("place") % size == 0).collect())
+    return [f"text_id BETWEEN {low + 1} AND {high}" for low, high in pairwise([-(2**63) - 1, *ends, 2**63 - 1])]
 
 
 def _serving_tables(text: str, vector: str) -> list[str]:
     fields = ", ".join(f"{name} {text}{' NOT NULL' if name == 'obj_type' else ''}" for name in ITEM_FIELDS)
     return [
-        f"CREATE TABLE {TEXTS_TABLE} (text_id BIGINT NOT NULL, {fields}, PRIMARY KEY (text_id))",
+        f"CREATE TABLE {TEXTS_TABLE} (text_id BIGINT NOT NULL GENERATED BY DEFAULT AS IDENTITY, {fields}, "
+        "PRIMARY KEY (text_id))",
         f"CREATE TABLE {VECTORS_TABLE} (text_id BIGINT NOT NULL, model {text} NOT NULL, dims INTEGER NOT NULL, "
         f"embedding {vector} NOT NULL, PRIMARY KEY (text_id), "
         f"FOREIGN KEY (text_id) REFERENCES {TEXTS_TABLE} ON DELETE CASCADE)",
@@ -165,15 +208,13 @@ def _serving_tables(text: str, vector: str) -> list[str]:
 
 def _staging_table(name: str, rows: DataFrame, text: str) -> str:
     columns = ", ".join(f"{column} {text if kind == 'string' else kind}" for column, kind in rows.dtypes)
-    return f"CREATE TABLE {name} (row_no BIGINT GENERATED ALWAYS AS IDENTITY, slice_no INTEGER, {columns})"
+    return f"CREATE TABLE {name} (row_no BIGINT GENERATED ALWAYS AS IDENTITY, {columns})"
 
 
-def _insert(table: str, staged: str, slice_no: int, columns: Sequence[str], casts: Mapping[str, str]) -> str:
+def _insert(table: str, staged: str, in_range: str, columns: Sequence[str], casts: Mapping[str, str]) -> str:
     values = ", ".join(f"CAST({name} AS {casts[name]})" if name in casts else name for name in columns)
-    earlier_copy = (
-        f"SELECT 1 FROM {staged} e WHERE e.slice_no = s.slice_no AND e.text_id = s.text_id AND e.row_no < s.row_no"
-    )
+    earlier_copy = f"SELECT 1 FROM {staged} e WHERE e.text_id = s.text_id AND e.row_no < s.row_no"
     return (
         f"INSERT INTO {table} ({', '.join(columns)}) "
-        f"SELECT {values} FROM {staged} s WHERE s.slice_no = {slice_no} AND NOT EXISTS ({earlier_copy})"
+        f"SELECT {values} FROM {staged} s WHERE {in_range} AND NOT EXISTS ({earlier_copy})"
     )

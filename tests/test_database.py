@@ -1,5 +1,8 @@
 """Loading the store over JDBC, against Derby inside the test's own process."""
 
+import threading
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -27,9 +30,34 @@ def database(spark, tmp_path):
     return embedded
 
 
-def test_loading_again_replaces_by_id_and_counts_restaged_rows_once(spark, database):
+def test_loading_again_mirrors_the_store_and_counts_restaged_rows_once(spark, database):
+    assert served(database) == ([(1, "ə" * 40_000), (2, None)], [("[1.0,0.5]",), ("[2.0,0.5]",)])
     load_store(contents(spark, [(2, ""), (3, "it's"), (3, "it's")], [3, 3]), database, texts_per_transaction=1)
-    assert served(database) == ([(1, "ə" * 40_000), (2, ""), (3, "it's")], [("[1.0,0.5]",), ("[3.0,0.5]",)])
+    database.execute([f"INSERT INTO {TEXTS_TABLE} (obj_type) VALUES ('term')"])
+    assert served(database) == ([(2, ""), (3, "it's"), (4, None)], [("[3.0,0.5]",)])
+
+
+@pytest.mark.parametrize(("dims", "indexed"), [(2000, True), (3072, False)])
+def test_the_statements_for_postgresql(spark, monkeypatch, dims, indexed):
+    statements, side_by_side = [], threading.Barrier(2, timeout=30)
+
+    def execute(_, transaction):
+        statements.extend(transaction)
+        if transaction[0].startswith("DELETE"):
+            side_by_side.wait()
+
+    monkeypatch.setattr(Database, "execute", execute)
+    monkeypatch.setattr(Database, "has_table", lambda *_: False)
+    monkeypatch.setattr(Database, "append", lambda *_: None)
+    store = replace(contents(spark, [(5, "a"), (7, "b"), (9, "c")], []), dims=dims)
+    load_store(store, Database(spark, "jdbc:postgresql:unreachable"), texts_per_transaction=2)
+    assert "GENERATED BY DEFAULT AS IDENTITY" in statements[0] and f"VECTOR({dims})" in statements[1]
+    assert "setval(ids, GREATEST(nextval(ids), 9))" in statements[2]
+    assert sorted(statement for statement in statements if statement.startswith("DELETE")) == [
+        f"DELETE FROM object_texts WHERE text_id BETWEEN {-(2**63)} AND 7",
+        f"DELETE FROM object_texts WHERE text_id BETWEEN 8 AND {2**63 - 1}",
+    ]
+    assert ("USING ivfflat (embedding vector_cosine_ops)" in statements[-1]) == indexed
 
 
 def test_a_failed_transaction_takes_its_texts_back(spark, database):
