@@ -1,5 +1,9 @@
 """Watching ingest requests: the newest item per object, resent bodies and hourly volume."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,11 +37,21 @@ HOURS = Table(
 )
 
 
+def _each_once(payloads: DataFrame) -> DataFrame:
+    """One row per ``payload_id``. A stream has no partial deduplication, so copies are thinned out in place first."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["payload_id"].to_numpy(), return_index=True)[1])
+
+    return payloads.mapInArrow(thin_out, payloads.schema).dropDuplicates(["payload_id"])
+
+
 def latest_item_stream(
     requests: DataFrame, runner: Runner, output: TableSet, quarantine: TableSet
 ) -> list[StreamingQuery]:
     """Keep the newest item of every named object, by time of receipt rather than order of arrival."""
-    items = accepted_items(parse_payloads(requests.dropDuplicates(["payload_id"]))).dropna(subset="table_name")
+    items = accepted_items(parse_payloads(_each_once(requests))).dropna(subset="table_name")
     newest = F.max(F.struct("received_at", "payload_id", "item_seq", "data_type", "description", "source_ref"))
     latest = items.groupBy(*OBJECT_KEY).agg(newest.alias("newest"), F.count("*").alias("n_received"))
     invalid = parse_payloads(requests).where(~is_accepted())
@@ -57,7 +71,7 @@ def resent_payload_stream(requests: DataFrame, runner: Runner, output: TableSet)
     """
     bodies = requests.dropna(subset="body").select("payload_id", "received_at", F.sha2("body", 256).alias("digest"))
     days = (
-        bodies.dropDuplicates(["payload_id"])
+        _each_once(bodies)
         .groupBy("digest", F.col("received_at").cast("date").alias("day"))
         .agg(
             F.min(F.struct("received_at", "payload_id"))["payload_id"].alias("first_payload_id"),
@@ -99,7 +113,7 @@ def ingest_volume_stream(requests: DataFrame, runner: Runner, output: TableSet)
         F.when(is_accepted(), n_chars).otherwise(0).alias("n_chars"),
     )
     hours = (
-        payloads.dropDuplicates(["payload_id"])
+        _each_once(payloads)
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("n_payloads"),
