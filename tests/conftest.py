@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from tablescout.session import build_session
+from tablescout.sources.tables import DECLARED_SCHEMAS
 from tests import awkward_tables
+from tests.support import rows_of, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +72,17 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write(folder)
     return str(folder)
+
+
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """Runs a named query on input tables given as rows. Those never given are empty."""
+    for name, schema in DECLARED_SCHEMAS.items():
+        write_parquet(tmp_path / f"{name}.parquet", [], schema)
+
+    def run(query, **tables):
+        for name, rows in tables.items():
+            write_parquet(tmp_path / f"{name}.parquet", rows, DECLARED_SCHEMAS[name])
+        return rows_of(query(spark, str(tmp_path)))
+
+    return run

@@ -2,6 +2,7 @@
 
 import importlib.util
 import pkgutil
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,6 +12,7 @@ from tablescout.plans import ingest_sql, streams
 from tests.support import assert_same_table, plan_of, run_sql
 
 FOLDERS = ("data_dir", "awkward_dir")
+RUN_NAME = "spark.tablescout.test.run"
 
 
 def stated_queries():
@@ -24,14 +26,29 @@ def stated_queries():
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
-    """Runs the selected queries a few at a time, since on small tables each mostly waits."""
+    """Runs the selected queries a few at a time, since on small tables each mostly waits.
+
+    Each gives its result and the plans of that and of everything that it wrote or checkpointed on the way.
+    """
+    frames, frame_type = defaultdict(list), type(spark.range(0))
+
+    def recording(action):
+        def record(frame, *arguments):
+            frames[frame.sparkSession.conf.get(RUN_NAME)].append(plan_of(frame))
+            return action(frame, *arguments)
+
+        return record
 
     def run(query, folder):
-        result = query(spark.newSession(), folder)
-        return result.toArrow(), plan_of(result)
+        session, name = spark.newSession(), f"{query.__name__} on {folder}"
+        session.conf.set(RUN_NAME, name)
+        result = query(session, folder)
+        return result.toArrow(), "\n".join([*frames[name], plan_of(result)])
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
         return {
             (case["query"], case["folder"]): pool.submit(run, case["query"], request.getfixturevalue(case["folder"]))
             for case in selected
