@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tablescout import schemas
 from tablescout.functions.vectors import has_direction
-from tablescout.jobs import ask, harvest, history, indexing, ingest, maintenance, provision, reembed, training
+from tablescout.jobs import ask, audit, harvest, history, indexing, ingest, maintenance, provision, reembed, training
 from tablescout.models.answering import Answerer, FirstLineAnswerer
 from tablescout.models.column_types import commented_columns
 from tablescout.models.embedding import Embedder, HashingEmbedder
@@ -44,9 +44,10 @@ OPTIONS = {
     "crawl": {"help": "describe rows"},
     "dims": {"type": int, "help": "the length of every vector"},
     "embedder": {"help": "the embedding model: hash[:DIMS], hosted[:DIMS] or learned:FOLDER"},
+    "export": {"help": "a folder that export-payloads wrote"},
     "inbox": {"help": "a folder in which Parquet files arrive"},
     "index": {"help": "the folder of a vector index"},
-    "input_format": {"choices": ["parquet", "json", "harvested"], "help": "'harvested' reads exported payloads"},
+    "input_format": {"choices": ["parquet", "json"], "help": "how the requests are stored"},
     "interval": {"help": "keep running with this pause, such as '30 seconds'; without it, drain the inbox and stop"},
     "label": {"help": "the catalog name to record, if not the session's"},
     "lists": {"type": int, "help": "the number of lists"},
@@ -57,6 +58,7 @@ OPTIONS = {
     "namespace": {"help": "the namespace to publish in"},
     "namespaces": {"nargs": "+", "help": "the namespaces to crawl, if not all"},
     "output": {"help": "the folder to write"},
+    "payloads": {"help": "logged ingest requests"},
     "probes": {"type": int, "help": "the number of lists to search"},
     "progress": {"help": "the folder in which the stream saves its progress"},
     "questions": {"help": "saved questions"},
@@ -65,6 +67,7 @@ OPTIONS = {
     "results": {"help": "new model results"},
     "retrain": {"action": "store_true", "help": "move an existing index's centroids and refile its vectors"},
     "run_id": {"help": "a name for this run; a run that the store has seen is not appended again"},
+    "skip_wordless": {"action": "store_true", "help": "leave out texts whose vector is all zeros"},
     "store": {"help": "the folder of a search store"},
     "strict": {"action": "store_true", "help": "harvest by the strict rules"},
     "table_format": {"help": "the format of the published tables"},
@@ -137,17 +140,19 @@ def _create_store(spark, *, texts, vectors, store, dims):
 
 def _ingest(spark, *, requests, store, embedder="hash", input_format="parquet"):
     """Validate, embed and store payloads."""
-    readers = {
-        "parquet": partial(_read, schema=schemas.INGEST_REQUESTS),
-        "json": payload_files.read_requests,
-        "harvested": payload_files.read_payloads_as_requests,
-    }
+    readers = {"parquet": partial(_read, schema=schemas.INGEST_REQUESTS), "json": payload_files.read_requests}
     model = _embedder(spark, embedder)
     target = SearchStore(spark, store, model.dims)
     ingest.ingest(readers[input_format](spark, requests), target, model)
     ingest.ingest_outcomes(target).groupBy("status").sum("n_texts").show()
 
 
+def _ingest_export(spark, *, export, store, embedder="hash"):
+    """Validate, embed and store exported payloads in the order sent."""
+    model = _embedder(spark, embedder)
+    ingest.ingest_export(spark, export, SearchStore(spark, store, model.dims), model).show()
+
+
 def _ingest_crawl(spark, *, crawl, store, embedder="hash", merge=False, run_id=None, strict=False):
     """Harvest each catalog's latest crawl straight into a store."""
     model = _embedder(spark, embedder)
@@ -159,19 +164,31 @@ def _ingest_crawl(spark, *, crawl, store, embedder="hash", merge=False, run_id=N
         ingest.append_harvest(rows, target, model, run_id, strict)
 
 
-def _question(spark, *, text, store, top_k=DEFAULT_TOP_K, embedder="hash", answerer="first-line"):
+def _question(spark, *, text, store, top_k=DEFAULT_TOP_K, embedder="hash", answerer="first-line", skip_wordless=False):
     """Answer one question and print its references."""
     contents = SearchStore(spark, store).contents()
-    reply = ask.ask_one(text, contents, _embedder(spark, embedder), _answerer(spark, answerer), top_k)
+    reply = ask.ask_one(text, contents, _embedder(spark, embedder), _answerer(spark, answerer), top_k, skip_wordless)
     print(reply.answer, "", reply.context, sep="\n")
 
 
-def _ask(spark, *, requests, store, output, embedder=None, answerer="first-line"):
+def _ask(spark, *, requests, store, output, embedder=None, answerer="first-line", skip_wordless=False):
     """Answer a log of requests. Without an embedder they must bring their embeddings."""
     contents = SearchStore(spark, store).contents()
     model = embedder and _embedder(spark, embedder)
     rows = _read(spark, requests, schemas.ASK_REQUESTS)
-    ask.ask(rows, contents, _answerer(spark, answerer), TableSet(spark, output), model)
+    ask.ask(rows, contents, _answerer(spark, answerer), TableSet(spark, output), model, skip_wordless=skip_wordless)
+
+
+def _search(spark, *, questions, store, output, embedder="hash"):
+    """Embed saved questions with the store's model, and write their exact hits to OUTPUT/hits."""
+    inputs = _saved_questions(spark, questions), SearchStore(spark, store).contents(), _embedder(spark, embedder)
+    ask.search_by_text(*inputs, TableSet(spark, output)).write.parquet(f"{output}/hits")
+
+
+def _replay_logs(spark, *, payloads, requests, output, embedder="hash"):
+    """Reconstruct the references that each logged question could get when it was asked."""
+    logs = _read(spark, payloads, schemas.INGEST_REQUESTS), _read(spark, requests, schemas.ASK_REQUESTS)
+    audit.replay_logs(*logs, _embedder(spark, embedder), output)
 
 
 def _catalog_to_answers(spark, *, crawl, requests, output, embedder="hash", answerer="first-line"):
@@ -213,7 +230,7 @@ def _backfill(spark, *, store, model):
 
 
 def _compact(spark, *, store):
-    """Rewrite a store's texts and vectors in one piece each, and print the folders it no longer needs."""
+    """Rewrite a store's texts and vectors with one folder per partition, and print the folders it no longer needs."""
     tables = SearchStore(spark, store).tables
     for table in (TEXTS, VECTORS):
         tables.compact(table)
@@ -334,9 +351,12 @@ COMMANDS = {
     "merge-history": _merge_history,
     "create-store": _create_store,
     "ingest": _ingest,
+    "ingest-export": _ingest_export,
     "ingest-crawl": _ingest_crawl,
     "question": _question,
     "ask": _ask,
+    "search": _search,
+    "replay-logs": _replay_logs,
     "catalog-to-answers": _catalog_to_answers,
     "export-prompts": _export_prompts,
     "reembed": _reembed,

@@ -12,14 +12,20 @@ from tablescout.jobs.ingest import append_harvest
 from tablescout.models.answering import Answerer, generate_answers
 from tablescout.models.embedding import Embedder, embed_texts
 from tablescout.operators.constraints import is_accepted
-from tablescout.operators.context import DEFAULT_INSTRUCTIONS, assemble_context, build_prompts, ranked_references
+from tablescout.operators.context import (
+    DEFAULT_INSTRUCTIONS,
+    assemble_context,
+    attach_texts,
+    build_prompts,
+    ranked_references,
+)
 from tablescout.operators.crawls import latest_crawl
 from tablescout.operators.joins import union_all, unseen
 from tablescout.operators.questions import DEFAULT_TOP_K, validate_questions
 from tablescout.schemas import ASK_REQUESTS, BIGINT, INT, REFERENCE_FIELDS, STRING, TIMESTAMP, record
 from tablescout.search.knn import knn_join
 from tablescout.search.space import euclidean
-from tablescout.session import checkpoint, local_frame, work_folder
+from tablescout.session import checkpoint, in_steps, local_frame, work_folder
 from tablescout.sources import files
 from tablescout.sources.store import Contents, SearchStore
 from tablescout.sources.table_set import Table, TableSet
@@ -42,6 +48,7 @@ REFUSED_REQUESTS = Table(
 )
 # One row per attempt in which a model failed. Such a request is tried again when it is next passed in.
 FAILED_REQUESTS = Table("failed_requests", record(request_id=BIGINT, asked_at=TIMESTAMP, body=STRING, error=STRING))
+UNEMBEDDED_QUESTIONS = Table("unembedded_questions", record(question_id=BIGINT, question=STRING, error=STRING))
 
 PROMPTS_SCHEMA = record(question_id=BIGINT, n_references=INT, context=STRING, instructions=STRING, prompt=STRING)
 
@@ -59,13 +66,21 @@ def ask(
     output: TableSet,
     embedder: Embedder | None = None,
     instructions: str = DEFAULT_INSTRUCTIONS,
+    skip_wordless: bool = False,
 ) -> None:
     """Answer each request that ``output`` has not dealt with yet, and add the answers to it.
 
     Without an ``embedder`` the requests bring their own embedding. With one, the questions are
     embedded here and compared with that model's vectors only, at six decimals so that ties are
-    stable. The answer model is called even for a question without references.
+    stable. The answer model is called even for a question without references, and its answers are
+    published step by step, so a stopped job pays again for one step at most.
+
+    ``skip_wordless`` leaves out all-zero vectors, which lie nearer than a weak but real match.
     """
+    if embedder:
+        store = store.searchable_by(embedder.model)
+    if skip_wordless:
+        store = replace(store, vectors=store.vectors.where(has_direction()))
     settled = union_all(*(output.read(table).select("request_id") for table in (ANSWERS, REFUSED_REQUESTS)))
     fresh = unseen(requests.drop("embedding") if embedder else requests, settled, "request_id")
     checked = validate_questions(fresh.dropDuplicates(["request_id"]))
@@ -79,13 +94,19 @@ def ask(
         contexts = retrieve_context(questions, store)
     else:
         embedded = embed_texts(questions, "question", embedder)
-        contexts = retrieve_context(_succeeded(embedded), store.of_model(embedder.model), decimals=6)
-    answered = generate_answers(build_prompts(contexts, instructions), answerer)
+        contexts = retrieve_context(_succeeded(embedded), store, decimals=6)
+    prompts = build_prompts(contexts, instructions)
+    steps = in_steps(checkpoint(prompts), "prompt", answerer.prompts_per_step) if answerer.prompts_per_step else [prompts]
 
-    with output.transaction() as change:
-        change.append(ANSWERS, _succeeded(answered))
-        change.append(REFUSED_REQUESTS, checked.where(~is_accepted()))
-        change.append(FAILED_REQUESTS, union_all(_failed(embedded), _failed(answered)))
+    for number, step in enumerate(steps or [prompts.limit(0)]):
+        answered = generate_answers(step, answerer)
+        failed = _failed(answered)
+        with output.transaction() as change:
+            if number == 0:
+                change.append(REFUSED_REQUESTS, checked.where(~is_accepted()))
+                failed = union_all(_failed(embedded), failed)
+            change.append(ANSWERS, _succeeded(answered))
+            change.append(FAILED_REQUESTS, failed)
 
 
 def _embedding_fault(dims: int) -> Column:
@@ -101,22 +122,38 @@ def _failed(attempts: DataFrame) -> DataFrame:
     return attempts.where(F.col("error").isNotNull()).select(*FAILED_REQUESTS.schema.names)
 
 
-def ask_one(question: str, store: Contents, embedder: Embedder, answerer: Answerer, top_k: int = DEFAULT_TOP_K) -> Row:
-    """Answer a single question. The row holds its ``answer``, ``references`` and ``context``.
-
-    Texts without a word are left out: their all-zero vectors lie nearer than a weak but real match.
-    """
-    store = replace(store, vectors=store.vectors.where(has_direction()))
+def ask_one(
+    question: str,
+    store: Contents,
+    embedder: Embedder,
+    answerer: Answerer,
+    top_k: int = DEFAULT_TOP_K,
+    skip_wordless: bool = False,
+) -> Row:
+    """Answer a single question just as ``ask`` would. The row holds its ``answer``, ``references`` and ``context``."""
     spark = store.texts.sparkSession
     body = json.dumps({"question": question, "top_k": top_k})
     output = TableSet(spark, work_folder(spark, "answer"))
-    ask(local_frame(spark, [(1, None, body, None)], ASK_REQUESTS), store, answerer, output, embedder)
+    request = local_frame(spark, [(1, None, body, None)], ASK_REQUESTS)
+    ask(request, store, answerer, output, embedder, skip_wordless=skip_wordless)
     if reply := output.read(ANSWERS).first():
         return reply
     *_, cause = output.read(REFUSED_REQUESTS).first() or output.read(FAILED_REQUESTS).first()
     raise ValueError(f"The question was not answered: {cause}")
 
 
+def search_by_text(questions: DataFrame, store: Contents, embedder: Embedder, output: TableSet) -> DataFrame:
+    """Embed rows (question_id, question, top_k) with the store's model, and return their hits with the texts' fields.
+
+    The questions that got no vector are kept in ``output`` with the cause, in place of those of an earlier run.
+    """
+    vectors = store.searchable_by(embedder.model).vectors
+    embedded = embed_texts(questions, "question", embedder)
+    with output.transaction() as change:
+        change.replace(UNEMBEDDED_QUESTIONS, embedded.where(F.col("error").isNotNull()))
+    return attach_texts(knn_join(_succeeded(embedded), vectors, euclidean(store.dims, decimals=6)), store.texts)
+
+
 def catalog_to_answers(
     rows: DataFrame, requests: DataFrame, folder: str, embedder: Embedder, answerer: Answerer
 ) -> DataFrame:

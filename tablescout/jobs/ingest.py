@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout import schemas
+from tablescout.jobs.harvest import BATCHES_SCHEMA
 from tablescout.models.embedding import Embedder, embed_texts
 from tablescout.operators.constraints import is_accepted
 from tablescout.operators.crawls import skipped_tables
@@ -13,8 +14,19 @@ from tablescout.operators.items import harvest_items
 from tablescout.operators.joins import lookup, union_all, unseen
 from tablescout.operators.numbering import assign_ids
 from tablescout.operators.payloads import accepted_count, accepted_items, parse_payloads
-from tablescout.schemas import BIGINT, INGEST_REQUESTS, OBJECT_KEY, STRING, TABLE_KEY, TIMESTAMP, record
+from tablescout.schemas import (
+    BIGINT,
+    CRAWL_KEY,
+    INGEST_REQUESTS,
+    OBJECT_KEY,
+    SIGHTING_KEY,
+    STRING,
+    TABLE_KEY,
+    TIMESTAMP,
+    record,
+)
 from tablescout.session import checkpoint, spread
+from tablescout.sources.payload_files import read_payloads_as_requests
 from tablescout.sources.store import SearchStore
 from tablescout.sources.table_set import Table
 
@@ -66,6 +78,19 @@ def ingest(requests: DataFrame, store: SearchStore, embedder: Embedder) -> None:
         change.append(FAILED_PAYLOADS, union_all(rejected, rolled_back, fill_missing=True))
 
 
+def ingest_export(spark: SparkSession, export: str, store: SearchStore, embedder: Embedder) -> DataFrame:
+    """Ingest the folder that ``harvest_to_payloads`` wrote, in the order sent.
+
+    Returns each document's crawl, ``batch_no``, ``status`` and ``n_stored``. One that is damaged is
+    quarantined whole, and may have no catalog or number.
+    """
+    requests = read_payloads_as_requests(spark, f"{export}/payloads")
+    ingest(requests, store, embedder)
+    numbered = lookup(requests, spark.read.schema(BATCHES_SCHEMA).parquet(f"{export}/batches"), SIGHTING_KEY)
+    receipts = numbered.select("payload_id", *CRAWL_KEY, "batch_no").join(_settled(store), "payload_id", "left")
+    return receipts.fillna({"status": "rolled_back", "n_stored": 0})
+
+
 def payloads_to_retry(store: SearchStore) -> DataFrame:
     """The requests that were rolled back and have not been stored since, ready for ``ingest``."""
     return unseen(store.tables.read(FAILED_PAYLOADS), _settled(store), "payload_id").select(*INGEST_REQUESTS.names)

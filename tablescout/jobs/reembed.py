@@ -1,28 +1,30 @@
 """Embedding a whole store anew, as when the model changes."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescout.models.embedding import Embedder, embed_texts
+from tablescout.models.hosted import HostedEmbedder
 from tablescout.operators.constraints import validate_vectors
 from tablescout.schemas import BIGINT, STRING, record
-from tablescout.session import work_folder
+from tablescout.session import in_steps
 from tablescout.sources.store import VECTORS, ConstraintError, SearchStore
 from tablescout.sources.table_set import Table, TableSet
 
 log = logging.getLogger(__name__)
 
 TEXTS_PER_STEP = 50_000_000
+# A step of hosted calls should be short enough that losing it to a stop is cheap.
+HOSTED_TEXTS_PER_STEP = 1_000_000
 
 # One row per attempt in which the model failed on a text.
 FAILED_TEXTS = Table("failed_texts", record(text_id=BIGINT, error=STRING))
 
 
 def embed_descriptions(
-    texts: DataFrame, embedder: Embedder, output: TableSet, texts_per_step: int = TEXTS_PER_STEP
+    texts: DataFrame, embedder: Embedder, output: TableSet, texts_per_step: int | None = None
 ) -> None:
     """Give every described text one vector in ``output``.
 
@@ -32,7 +34,8 @@ def embed_descriptions(
     if output.properties.get("model", embedder.model) != embedder.model:
         raise ConstraintError(f"{output.path} holds vectors of {output.properties['model']}, not {embedder.model}")
     due = texts.select("text_id", "description").dropna().join(output.read(VECTORS), "text_id", "left_anti")
-    steps = _in_steps(due, math.ceil(due.count() / texts_per_step))
+    usual = HOSTED_TEXTS_PER_STEP if isinstance(embedder, HostedEmbedder) else TEXTS_PER_STEP
+    steps = in_steps(due, "description", texts_per_step or usual)
     for number, step in enumerate(steps, start=1):
         embedded = embed_texts(step, "description", embedder)
         with output.transaction() as change:
@@ -45,6 +48,12 @@ def embed_descriptions(
         log.info("Embedded step %d of %d", number, len(steps))
 
 
+def unembedded_texts(output: TableSet) -> DataFrame:
+    """Rows (text_id, error) for the texts that the model failed on and that still have no vector in ``output``."""
+    failed = output.read(FAILED_TEXTS).groupBy("text_id").agg(F.min("error").alias("error"))
+    return failed.join(output.read(VECTORS), "text_id", "left_anti")
+
+
 def migrate_store(source: SearchStore, embedder: Embedder, folder: str) -> SearchStore:
     """Build ``folder/store``: the texts of ``source`` under their own ids, with vectors of another model.
 
@@ -61,13 +70,3 @@ def migrate_store(source: SearchStore, embedder: Embedder, folder: str) -> Searc
         with target.appending(texts, progress.read(VECTORS)) as change:
             change.properties["last_id"] = source.last_id
     return target
-
-
-def _in_steps(due: DataFrame, n_steps: int) -> list[DataFrame]:
-    """Split the texts so that equal descriptions share a step, and each step reads only its own files."""
-    if n_steps <= 1:
-        return [due] * n_steps
-    folder = work_folder(due.sparkSession, "embedding-steps")
-    due.withColumn("step", F.pmod(F.xxhash64("description"), n_steps)).write.partitionBy("step").parquet(folder)
-    written = due.sparkSession.read.parquet(folder)
-    return [written.where(F.col("step") == step).drop("step") for step in range(n_steps)]

@@ -9,7 +9,9 @@ from tablescout.functions.text import non_empty
 
 
 class Answerer(Protocol):
-    """Completes prompts."""
+    """Completes prompts. Its answers are published every ``prompts_per_step``, or all at once if that is None."""
+
+    prompts_per_step: int | None
 
     def complete(self, prompts: DataFrame) -> DataFrame:
         """Add ``output_text`` and ``raw_response`` or, where the model fails, ``error``.
@@ -28,6 +30,7 @@ class FirstLineAnswerer:
     """Quotes the first line of the context. It needs no network and is the same in every run."""
 
     NO_MATCH = "no match"
+    prompts_per_step = None
 
     def complete(self, prompts: DataFrame) -> DataFrame:
         """Add the first line as ``output_text``, and a fixed ``raw_response`` for when there is none."""

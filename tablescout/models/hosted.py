@@ -101,6 +101,7 @@ class HostedAnswerer:
 
     call: Callable[[str], tuple[str | None, str]]
     policy: CallPolicy = CallPolicy()
+    prompts_per_step: int = 20_000
 
     def complete(self, prompts: DataFrame) -> DataFrame:
         """Add ``output_text`` and ``raw_response``, or ``error``."""

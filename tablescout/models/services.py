@@ -7,7 +7,7 @@ import re
 import urllib.error
 import urllib.request
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from http import HTTPStatus
@@ -16,13 +16,14 @@ from http.client import HTTPException
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tablescout.models.hosted import HostedAnswerer, HostedEmbedder, InputRefused, TransientFailure
+from tablescout.models.hosted import CallPolicy, HostedAnswerer, HostedEmbedder, InputRefused, TransientFailure
 from tablescout.search.matrices import unit_rows
 
 log = logging.getLogger(__name__)
 
 HOSTED_DIMS = 3072
 OFFLINE_MAX_CHARS = 32_000
+OFFLINE_CALLS_PER_FAILURE = 7
 
 _REFUSALS = (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.UNPROCESSABLE_ENTITY)
 _TRY_AGAIN = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
@@ -91,6 +92,21 @@ def offline_answer(prompt: str) -> tuple[str, str]:
     return text, json.dumps({"text": text})
 
 
+class Unreliable:
+    """A stand-in call that is busy at a task's first attempt, and then at every ``OFFLINE_CALLS_PER_FAILURE``th."""
+
+    POLICY = CallPolicy(first_wait_seconds=0)
+
+    def __init__(self, call: Callable):
+        self._call, self._attempts = call, 0
+
+    def __call__(self, model_input):
+        self._attempts += 1
+        if self._attempts % OFFLINE_CALLS_PER_FAILURE == 1:
+            raise TransientFailure("busy")
+        return self._call(model_input)
+
+
 def _endpoint(spark: SparkSession, role: str, allow_offline: bool) -> HttpModel | None:
     prefix = f"spark.tablescout.{role}"
     if url := spark.conf.get(f"{prefix}.url", None):
@@ -108,10 +124,12 @@ def hosted_embedder(spark: SparkSession, dims: int = HOSTED_DIMS, allow_offline:
     """
     if endpoint := _endpoint(spark, "embedding", allow_offline):
         return HostedEmbedder(endpoint.model, dims, endpoint.embed)
-    return HostedEmbedder(f"offline-{dims}", dims, partial(offline_vectors, dims=dims))
+    stand_in = Unreliable(partial(offline_vectors, dims=dims))
+    return HostedEmbedder(f"offline-{dims}", dims, stand_in, policy=Unreliable.POLICY)
 
 
 def hosted_answerer(spark: SparkSession, allow_offline: bool = False) -> HostedAnswerer:
     """The model in ``spark.tablescout.answer.*`` or, if there is none and that is allowed, a stand-in."""
-    endpoint = _endpoint(spark, "answer", allow_offline)
-    return HostedAnswerer(endpoint.answer if endpoint else offline_answer)
+    if endpoint := _endpoint(spark, "answer", allow_offline):
+        return HostedAnswerer(endpoint.answer)
+    return HostedAnswerer(Unreliable(offline_answer), Unreliable.POLICY)

@@ -32,7 +32,9 @@ def validate_questions(requests: DataFrame, default_k: int = DEFAULT_TOP_K) -> D
     document = F.col("_document")
     question = as_string(member(document, "question"))
     given = member(document, "top_k")
-    digits = F.coalesce(as_string(given), given)
+    # The parser prints -0 as 0. Written as -1, it shows its sign.
+    signed = member(parse_body(F.replace("body", F.lit("-0"), F.lit("-1")), ["top_k"]), "top_k")
+    digits = F.when(given == "0", signed).otherwise(F.coalesce(as_string(given), given))
     is_absent = given.isNull() & ~F.array_contains(F.json_object_keys("body"), "top_k")
     top_k = F.when(digits.rlike(_TOP_K_PATTERN), digits.try_cast("int")).when(is_absent, default_k)
     reason = (

@@ -1,19 +1,23 @@
 """Queries that validate questions and answer them, step by step and as whole jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablescout.jobs import ask
+from tablescout.jobs.audit import replay_logs
+from tablescout.jobs.reembed import migrate_store
 from tablescout.jobs.screening import screen_questions
 from tablescout.models import answering
 from tablescout.models.answering import FirstLineAnswerer
 from tablescout.models.embedding import HashingEmbedder
-from tablescout.models.services import hosted_answerer
+from tablescout.models.services import hosted_answerer, hosted_embedder
 from tablescout.operators import context, questions
 from tablescout.operators.joins import union_all
 from tablescout.operators.retrieval import search
-from tablescout.plans.inputs import DIMS, new_output, read_contents, read_saved_questions
+from tablescout.plans.inputs import DIMS, filled_store, new_output, read_contents, read_saved_questions
 from tablescout.schemas import REFERENCE_FIELDS
 from tablescout.session import work_folder
+from tablescout.sources.table_set import TableSet
 from tablescout.sources.tables import read_table
 
 
@@ -72,16 +76,37 @@ def ask_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(ask.ANSWERS).select("request_id", "question", "top_k", "reference_ids", "context", "answer")
 
 
-def hosted_model_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def hosted_model_answers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Answer the request log with the session's hosted model: per request, its answer or the call's error.
 
-    A session without an endpoint makes a dry run with the offline stand-in.
+    Given the ``folder`` of a stopped run, it resumes there. A session without an endpoint makes a dry run
+    with the offline stand-in, some of whose calls fail and are retried.
     """
-    output = new_output(spark, "answers")
+    output = TableSet(spark, folder or work_folder(spark, "answers"))
     answerer = hosted_answerer(spark, allow_offline=True)
     ask.ask(read_table(spark, data_dir, "ask_requests"), read_contents(spark, data_dir), answerer, output)
     answers = output.read(ask.ANSWERS).select("request_id", "question", "reference_ids", "answer")
-    return union_all(answers, output.read(ask.FAILED_REQUESTS).select("request_id", "error"), fill_missing=True)
+    failed = output.read(ask.FAILED_REQUESTS).groupBy("request_id").agg(F.min("error").alias("error"))
+    return union_all(answers, failed.join(answers, "request_id", "left_anti"), fill_missing=True)
+
+
+def hosted_model_search(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each saved question's nearest texts when the hosted model embeds both, at its full vector length.
+
+    The new store is built under ``folder``, where a stopped run resumes. Without an endpoint it is a dry run.
+    """
+    folder = folder or work_folder(spark, "hosted-search")
+    embedder = hosted_embedder(spark, allow_offline=True)
+    store = migrate_store(filled_store(spark, data_dir), embedder, folder).contents()
+    output = TableSet(spark, f"{folder}/questions")
+    hits = ask.search_by_text(read_saved_questions(spark, data_dir), store, embedder, output)
+    return hits.select("question_id", "rank", "text_id", "distance", *REFERENCE_FIELDS)
+
+
+def replay_service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The references that each logged question could get from what had been ingested when it was asked."""
+    logs = (read_table(spark, data_dir, name) for name in ("ingest_requests", "ask_requests"))
+    return replay_logs(*logs, HashingEmbedder(DIMS), work_folder(spark, "replayed-logs"))
 
 
 def catalog_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from tablescout.operators.context import DEFAULT_INSTRUCTIONS
 from tablescout.plans.harvest_sql import NUMBERED_LATEST_ITEMS
+from tablescout.plans.ingest_sql import INGEST_PAYLOADS
 from tablescout.plans.shared_sql import (
     FQ_NAME,
     JSON_OBJECT_BODY,
@@ -71,3 +72,16 @@ WITH asked AS MATERIALIZED ({hashed(_VALID_QUESTIONS, "question")}),
 stored AS MATERIALIZED ({hashed(f"({NUMBERED_LATEST_ITEMS})", "description")})
 SELECT request_id, question, reference_ids, context, answer
 FROM ({answers_of("asked", hits("asked", "stored", "top_k", f"round({euclidean()}, 6)"), "stored")})"""
+
+REPLAY_SERVICE_LOGS = f"""
+WITH asked AS MATERIALIZED (
+    FROM ({hashed(_VALID_QUESTIONS, "question")})
+    JOIN (SELECT DISTINCT request_id, asked_at FROM ask_requests) USING (request_id)),
+stored AS MATERIALIZED (
+    FROM ({INGEST_PAYLOADS}) JOIN (SELECT DISTINCT payload_id, received_at FROM ingest_requests) USING (payload_id))
+SELECT request_id, rank, row_number() OVER (PARTITION BY request_id ORDER BY obj_type <> 'table', rank)::INT AS position,
+       text_id, payload_id, distance
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, text_id)::INT AS rank
+      FROM (SELECT request_id, top_k, text_id, payload_id, obj_type, round({euclidean()}, 6) AS distance
+            FROM asked q JOIN stored v ON received_at <= asked_at)
+      QUALIFY rank <= top_k)"""

@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescout.jobs import ingest, reembed
+from tablescout.jobs import harvest, ingest, reembed
 from tablescout.jobs.screening import screen_payloads
 from tablescout.models.embedding import HashingEmbedder, LengthLimited
 from tablescout.models.services import hosted_embedder
 from tablescout.operators import payloads
-from tablescout.operators.joins import union_all
+from tablescout.operators.joins import lookup, union_all
 from tablescout.plans.inputs import DIMS, empty_store, new_output
 from tablescout.schemas import ITEM_FIELDS
 from tablescout.session import work_folder
 from tablescout.sources.payload_files import read_requests, write_requests
 from tablescout.sources.store import VECTORS, SearchStore
+from tablescout.sources.table_set import TableSet
 from tablescout.sources.tables import read_table
 
-# A step of hosted calls should be short enough that losing it to a stop is cheap.
-HOSTED_TEXTS_PER_STEP = 1_000_000
-
 
 def ingested_items(store: SearchStore) -> DataFrame:
     """Every stored text with its vector and the payload it came in."""
@@ -44,6 +42,15 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_items(store)
 
 
+def ingest_payload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every crawl as JSON payloads, ingest those files into an empty store in the order sent, and read it."""
+    export, store = work_folder(spark, "export"), empty_store(spark)
+    harvest.harvest_to_payloads(read_table(spark, data_dir, "describe_rows"), export)
+    batches = ingest.ingest_export(spark, export, store, HashingEmbedder(DIMS))
+    stored = lookup(ingested_items(store), batches.select("payload_id", "crawl_date", "batch_no"), ["payload_id"])
+    return stored.select("text_id", "crawl_date", "batch_no", "item_seq", *ITEM_FIELDS, "model", "dims", "embedding")
+
+
 def ingest_with_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest with a model that fails on empty and overlong descriptions, and count what each payload left."""
     store = empty_store(spark)
@@ -58,13 +65,13 @@ def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(VECTORS)
 
 
-def hosted_model_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def hosted_model_embeddings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Embed every description with the session's hosted model: per text, what was written or why not.
 
-    A session without an endpoint makes a dry run with the offline stand-in.
+    Given the ``folder`` of a stopped run, it resumes there. A session without an endpoint makes a dry run
+    with the offline stand-in, some of whose calls fail and are retried.
     """
-    output = new_output(spark, "vectors")
+    output = TableSet(spark, folder or work_folder(spark, "vectors"))
     texts = read_table(spark, data_dir, "object_texts")
-    reembed.embed_descriptions(texts, hosted_embedder(spark, allow_offline=True), output, HOSTED_TEXTS_PER_STEP)
-    written = output.read(VECTORS).drop("embedding")
-    return union_all(written, output.read(reembed.FAILED_TEXTS), fill_missing=True)
+    reembed.embed_descriptions(texts, hosted_embedder(spark, allow_offline=True), output)
+    return union_all(output.read(VECTORS).drop("embedding"), reembed.unembedded_texts(output), fill_missing=True)

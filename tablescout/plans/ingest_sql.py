@@ -1,6 +1,7 @@
 """What the queries in ``ingest`` return, in DuckDB SQL."""
 
-from tablescout.plans.shared_sql import ITEM, JSON_OBJECT_BODY, hashed, json_string, member
+from tablescout.plans.harvest_sql import ASSIGN_BATCHES, HARVEST_CATALOG_ITEMS
+from tablescout.plans.shared_sql import ITEM, JSON_OBJECT_BODY, SIGHTING, hashed, json_string, member
 
 _FIELDS = ITEM.split(", ")
 _OPTIONAL_FIELDS = [field for field in _FIELDS if field not in ("obj_type", "description")]
@@ -43,6 +44,15 @@ SELECT payload_id, item_seq, row_number() OVER (ORDER BY received_at, payload_id
        'hash-64' AS model, 64 AS dims, embedding
 FROM ({hashed(f"({ACCEPTED_ITEMS})", "description")})"""
 
+INGEST_PAYLOAD_FILES = f"""
+SELECT row_number() OVER (ORDER BY crawl_date, catalog, batch_no, item_seq) AS text_id, *
+FROM (SELECT crawl_date, batch_no,
+             row_number() OVER (PARTITION BY catalog, crawl_date, batch_no
+                                ORDER BY namespace, table_name, row_seq)::INT AS item_seq,
+             {ITEM}, 'hash-64' AS model, 64 AS dims, embedding
+      FROM ({hashed(f"({HARVEST_CATALOG_ITEMS})", "description")})
+      JOIN ({ASSIGN_BATCHES}) USING ({SIGHTING}, row_seq))"""
+
 INGEST_WITH_ROLLBACK = f"""
 SELECT payload_id, CASE WHEN NOT ok THEN 'rejected' WHEN fails THEN 'rolled_back' ELSE 'stored' END AS status,
        if(status = 'stored', n_accepted, 0) AS n_texts, if(status = 'stored', n_accepted, 0) AS n_vectors

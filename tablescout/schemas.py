@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DateType,
+    DoubleType,
     FloatType,
     IntegerType,
     LongType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 STRING = StringType()
 INT = IntegerType()
 BIGINT = LongType()
+DOUBLE = DoubleType()
 DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 VECTOR = ArrayType(FloatType())

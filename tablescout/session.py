@@ -1,6 +1,7 @@
 """Session defaults, shared work folders and the few actions that all jobs have in common."""
 
 import atexit
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -11,6 +12,7 @@ from functools import cache
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +81,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_steps(rows: DataFrame, column: str, rows_per_step: int) -> list[DataFrame]:
+    """Split ``rows`` so that equal values of ``column`` share a step, and each step reads only its own files."""
+    n_steps = math.ceil(rows.count() / rows_per_step)
+    if n_steps <= 1:
+        return [rows] * n_steps
+    folder = work_folder(rows.sparkSession, "steps")
+    rows.withColumn("step", F.pmod(F.xxhash64(column), n_steps)).write.partitionBy("step").parquet(folder)
+    written = rows.sparkSession.read.parquet(folder)
+    return [written.where(F.col("step") == step).drop("step") for step in range(n_steps)]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block."""

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tablescout.operators.numbering import assign_ids
 from tablescout.operators.payloads import build_payloads
-from tablescout.schemas import DATE, INGEST_REQUESTS, ITEM_TYPES, TIMESTAMP, record
+from tablescout.schemas import DATE, INGEST_REQUESTS, ITEM_TYPES, STRING, TABLE_KEY, TIMESTAMP, record
 
 # Spark's default format would cut times to milliseconds.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -23,10 +24,18 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_payloads_as_requests(spark: SparkSession, path: str) -> DataFrame:
-    """The same documents as ingest requests. Ids follow from the contents, so ingesting a folder twice is harmless."""
-    documents = spark.read.schema("body string, crawl_date date").text(path)
-    received_at = F.col("crawl_date").cast(TIMESTAMP).alias("received_at")
-    return documents.select(F.xxhash64("crawl_date", "body").alias("payload_id"), received_at, "body")
+    """The same documents as ingest requests, each with the crawl and the table of its first item.
+
+    They count as received on their crawl date, a microsecond apart in the order sent. Batches hold tables
+    in name order, so that is the order of their first tables. Ids follow from the contents, so ingesting
+    a folder twice is harmless.
+    """
+    first = F.get(F.from_json("body", record(items=ArrayType(record(**dict.fromkeys(TABLE_KEY, STRING)))))["items"], 0)
+    documents = spark.read.schema("body string, crawl_date date").text(path).select("*", F.inline(F.array(first)))
+    identified = documents.withColumn("payload_id", F.xxhash64("crawl_date", "body"))
+    sent = assign_ids(identified.distinct(), ["crawl_date", *TABLE_KEY, "payload_id"], name="turn")
+    received_at = F.timestamp_add("MICROSECOND", "turn", F.col("crawl_date").cast(TIMESTAMP))
+    return sent.withColumn("received_at", received_at).drop("turn")
 
 
 def write_requests(requests: DataFrame, path: str) -> None:

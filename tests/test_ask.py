@@ -1,18 +1,19 @@
 """From requests to references, prompts and answers. The questions are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from tablescout import schemas
 from tablescout.jobs import ask
 from tablescout.models.answering import FirstLineAnswerer
-from tablescout.models.embedding import HashingEmbedder, LengthLimited
+from tablescout.models.embedding import HashingEmbedder, LengthLimited, embed_texts
 from tablescout.models.hosted import CallPolicy, HostedAnswerer, TransientFailure
 from tablescout.operators.context import render_hits
-from tablescout.operators.questions import table_intent
+from tablescout.operators.questions import table_intent, validate_questions
 from tablescout.session import local_frame
-from tablescout.sources.store import Contents, SearchStore
+from tablescout.sources.store import ConstraintError, Contents, SearchStore
 from tablescout.sources.table_set import TableSet
 from tests.support import NOON, described, rows_of, text_row, vectors_frame
 
@@ -76,7 +77,22 @@ def test_a_restarted_run_from_crawl_to_answers_stores_and_answers_nothing_twice(
     assert rows_of(answers, "request_id", "reference_ids") == [(1, [1, 2])]
     store = SearchStore(spark, str(tmp_path / "store")).contents()
     assert store.texts.count() == 2
-    assert [reference.column_name for reference in ask.ask_one("other words", store, *models).references] == ["id"]
+
+
+@pytest.mark.parametrize(("skip_wordless", "expected"), [(False, [2, 1]), (True, [1])])
+def test_one_question_gets_the_same_references_alone_and_in_a_log(spark, output, skip_wordless, expected):
+    texts = local_frame(spark, [text_row(1, "Açar"), text_row(2, "-")], schemas.OBJECT_TEXTS)
+    embedder, answerer = HashingEmbedder(), FirstLineAnswerer()
+    store = Contents(texts, embed_texts(texts, "description", embedder), embedder.dims)
+    ask.ask(requests(spark, {"question": "other words"}), store, answerer, output, embedder, skip_wordless=skip_wordless)
+    alone = ask.ask_one("other words", store, embedder, answerer, skip_wordless=skip_wordless)
+    assert alone.reference_ids == output.read(ask.ANSWERS).first().reference_ids == expected
+
+
+def test_top_k_is_judged_as_it_was_written(spark):
+    values = ["-0", '"-0"', "0", '0, "other": -0', '-0, "top_k": 0', '0, "top_k": -0']
+    bodies = local_frame(spark, [(f'{{"question": "-0", "top_k": {value}}}',) for value in values], "body string")
+    assert [row.top_k for row in validate_questions(bodies).collect()] == [None, None, 0, 0, 0, None]
 
 
 def test_a_second_run_answers_only_what_the_model_failed_on(spark, store, output):
@@ -92,14 +108,18 @@ def test_a_second_run_answers_only_what_the_model_failed_on(spark, store, output
     assert rows_of(output.read(ask.ANSWERS), "request_id", "answer") == [(1, "first run"), (2, "second run")]
 
 
-def test_an_embedder_searches_only_its_own_vectors(store):
-    reply = ask.ask_one("d1", store, HashingEmbedder(2), FirstLineAnswerer())
-    assert (reply.references, reply.context, reply.answer) == ([], "", "no match")
+def test_a_model_that_the_store_lacks_is_an_error_and_settles_no_request(spark, store, output):
+    with pytest.raises(ConstraintError, match="vectors of m, but none of hash-2"):
+        ask.ask(requests(spark, {"question": "d1"}), store, FirstLineAnswerer(), output, HashingEmbedder(2))
+    assert output.version == 0
 
 
-def test_a_single_question_reports_why_it_was_not_answered(store):
+def test_an_empty_store_has_no_match_and_a_failed_question_says_why(store):
+    empty = replace(store, vectors=store.vectors.limit(0))
+    reply = ask.ask_one("d1", empty, HashingEmbedder(2), FirstLineAnswerer())
+    assert (reply.references, reply.context, reply.answer) == ([], "", "no match")
     with pytest.raises(ValueError, match="empty text"):
-        ask.ask_one("", store, LengthLimited(HashingEmbedder(2)), FirstLineAnswerer())
+        ask.ask_one("", empty, LengthLimited(HashingEmbedder(2)), FirstLineAnswerer())
 
 
 def test_missing_names_are_printed_and_other_types_are_shown_as_columns(spark):

@@ -34,7 +34,7 @@ def test_from_provisioning_to_an_answer(run, capsys):
     run("provision --tables {bank} --namespace demo --location {out}/lake")
     run("snapshot --namespaces demo --label bank --output {out}/crawl")
     run("export-payloads --crawl {out}/crawl --output {out}/export --batch-size 10")
-    run("ingest --requests {out}/export/payloads --input-format harvested --store {out}/store --embedder hash:1024")
+    run("ingest-export --export {out}/export --store {out}/store --embedder hash:1024")
     run("question --text 'kreditlərin plan cədvəli hansıdır?' --store {out}/store --embedder hash:1024 --top-k 1")
     assert "- TABLE: bank.demo.loan_schedule" in capsys.readouterr().out
 
@@ -76,6 +76,12 @@ def test_looking_after_a_store(spark, run, tmp_path):
     assert TableSet(spark, str(tmp_path / "answers")).read(ANSWERS).count() == 8
 
 
+def test_replaying_both_logs_leaves_a_store_that_can_be_searched(spark, run, tmp_path):
+    run("replay-logs --payloads {given}/ingest_requests.parquet --requests {given}/ask_requests.parquet --output {out}")
+    run("search --questions {given}/saved_questions.parquet --store {out}/store --output {out}/found")
+    assert not spark.read.parquet(str(tmp_path / "found" / "hits")).isEmpty()
+
+
 def test_watching_crawls_and_requests(spark, run, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/ingest_requests.parquet", tmp_path / "inbox")

@@ -5,16 +5,22 @@ import json
 import math
 import urllib.error
 import urllib.request
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
+from tablescout.jobs import reembed
+from tablescout.jobs.ask import UNEMBEDDED_QUESTIONS
 from tablescout.models import services
 from tablescout.models.hosted import CallPolicy, HostedEmbedder, InputRefused, TransientFailure
-from tablescout.plans.ask import hosted_model_answers
+from tablescout.plans.ask import hosted_model_answers, hosted_model_search
 from tablescout.plans.ask_sql import ASK_QUESTIONS
 from tablescout.plans.ingest import hosted_model_embeddings
 from tablescout.session import local_frame
-from tests.support import read_pandas, rows_of, run_sql
+from tablescout.sources import files
+from tablescout.sources.table_set import TableSet
+from tests.support import all_distances, brute_force_hits, read_pandas, rows_of, run_sql
 
 PATIENT = CallPolicy(attempts=3, first_wait_seconds=0)
 ENDPOINT = services.HttpModel("https://models.example/v1", "example-model", "EXAMPLE_KEY")
@@ -132,3 +138,50 @@ def test_a_dry_run_answers_every_valid_question_from_its_references(spark, awkwa
     for row in expected:
         named = row["context"].split()[2] if row["reference_ids"] else "tapılmadı"
         assert answers[row["request_id"]].endswith(f"{named}.")
+
+
+@pytest.mark.parametrize(
+    ("query", "factory"), [(hosted_model_embeddings, "hosted_embedder"), (hosted_model_answers, "hosted_answerer")]
+)
+def test_a_stopped_query_resumes_without_sending_anything_twice(spark, awkward_dir, tmp_path, monkeypatch, query, factory):
+    paid, busy = (spark.sparkContext.accumulator(0) for _ in range(2))
+    model = getattr(services, factory)(spark, allow_offline=True)
+    unreliable = model.call
+
+    def counted(model_input):
+        try:
+            response = unreliable(model_input)
+        except TransientFailure:
+            busy.add(1)
+            raise
+        paid.add(1 if isinstance(model_input, str) else len(model_input))
+        return response
+
+    small_steps = {"prompts_per_step": 3} if factory == "hosted_answerer" else {}
+    monkeypatch.setattr(reembed, "HOSTED_TEXTS_PER_STEP", 6)
+    monkeypatch.setattr(f"{query.__module__}.{factory}", lambda *_, **__: replace(model, call=counted, **small_steps))
+    expected, price = rows_of(query(spark, awkward_dir)), paid.value
+    assert busy.value > 0 and not any("busy" in (row[-1] or "") for row in expected)
+
+    def publish_and_stop(*arguments, publish=files.write_text):
+        publish(*arguments)
+        if paid.value > price:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
+        stopping.setattr(files, "write_text", publish_and_stop)
+        query(spark, awkward_dir, str(tmp_path))
+    assert price < paid.value < 2 * price
+    assert rows_of(query(spark, awkward_dir, str(tmp_path))) == expected
+    assert paid.value == 2 * price
+
+
+def test_questions_are_embedded_and_searched_at_the_full_vector_length(spark, awkward_dir, tmp_path):
+    texts, questions = (read_pandas(awkward_dir, name) for name in ("object_texts", "saved_questions"))
+    texts, asked = texts[texts.description.fillna("") != ""], questions[questions.question != ""]
+    vectors = (services.offline_vectors(list(column), 3072) for column in (asked.question, texts.description))
+    hits = brute_force_hits(all_distances(*vectors, decimals=6), np.array(texts.text_id), asked.top_k.fillna(12).map(int))
+    expected = sorted((asked.question_id.iloc[row], *hit) for row, *hit in hits)
+    assert rows_of(hosted_model_search(spark, awkward_dir, str(tmp_path)), "question_id", "rank", "text_id") == expected
+    kept = TableSet(spark, str(tmp_path / "questions")).read(UNEMBEDDED_QUESTIONS)
+    assert kept.count() == len(questions) - len(asked)

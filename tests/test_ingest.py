@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescout import schemas
-from tablescout.jobs import ingest, reembed
+from tablescout.jobs import harvest, ingest, reembed
 from tablescout.models.embedding import HashingEmbedder, LengthLimited
 from tablescout.session import local_frame
 from tablescout.sources.store import VECTORS, ConstraintError, SearchStore
@@ -56,6 +56,22 @@ def test_appending_doubles_a_harvest_unless_it_is_the_same_run(spark, store):
     assert rows_of(store.tables.read(ingest.SKIPPED_TABLES), "table_name", "cause") == [("locked", "permission denied")]
 
 
+def test_exported_payloads_get_the_ids_of_a_direct_harvest_and_a_damaged_one_is_set_aside(spark, store, tmp_path):
+    tables = [described(f"t{n}", [("a", "int", "A"), ("b", "int", "B")], catalog=f"c{n % 2}") for n in range(24)]
+    rows = local_frame(spark, [row for table in tables for row in table], schemas.DESCRIBE_ROWS)
+    ingest.append_harvest(rows, store, EMBEDDER)
+    harvest.harvest_to_payloads(rows, str(tmp_path / "export"), batch_size=2)
+    (next((tmp_path / "export" / "payloads").glob("crawl_date=*")) / "damaged.txt").write_text('{"items": [{"obj')
+
+    through_files = SearchStore(spark, str(tmp_path / "other"), EMBEDDER.dims)
+    for _ in range(2):
+        report = ingest.ingest_export(spark, str(tmp_path / "export"), through_files, EMBEDDER)
+    columns = schemas.OBJECT_TEXTS.names
+    assert rows_of(through_files.contents().texts, *columns) == rows_of(store.contents().texts, *columns)
+    stored = [(catalog, batch_no, "stored", 2) for catalog in ("c0", "c1") for batch_no in range(1, 13)]
+    assert rows_of(report, "catalog", "batch_no", "status", "n_stored") == [*stored, (None, None, "rejected", 0)]
+
+
 def test_a_harvest_is_not_stored_if_the_model_fails_on_one_item(spark, store):
     with pytest.raises(ConstraintError, match="null_embedding"):
         ingest.append_harvest(crawl(spark, ("id", "int", "x" * 50)), store, LengthLimited(EMBEDDER, max_chars=40))
