@@ -32,6 +32,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# A class such as "has-sidebar" tells what an element holds, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with)[-_][\w-]+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b(?!-)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -46,7 +48,7 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         self.hidden = tag in UNSHOWN or (parent is not None and parent.hidden)
         if attributes and tag not in ("html", "body"):
-            words = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))
+            words = _NAME_WORD.findall(_MODIFIER.sub("", " ".join(_NAMING.findall(attributes))))
             self.names = tuple(f".{word.lower()}" for word in words)
             self.hidden = self.hidden or _hides(attributes)
 

@@ -4,6 +4,7 @@ A page is a sequence of leaf blocks, each described by its tag path, its hashed
 A bidirectional LSTM reads the whole sequence, so each block is judged in the light of the entire page.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, compress
@@ -17,10 +18,12 @@ from xxhash import xxh32_intdigest
 
 from tablescout.llm.batches import in_portions, word_hashes
 from tablescout.llm.html_blocks import Block, Element, leaf_blocks
-from tablescout.llm.html_labels import WRAPPERS, MadeUpPage, labels_from_markup
+from tablescout.llm.html_labels import FURNITURE, WRAPPERS, MadeUpPage, labels_from_markup
 from tablescout.llm.lstm import BiLstm, Steps
 
 WORD_BUCKETS = 64
+# All marks of page furniture add one token so many times, so that the rare ones learn from the common ones.
+FURNITURE_WEIGHT = 4
 BLOCKS_AT_ONCE = 8_192
 PAGES_PER_UPDATE = 32
 
@@ -40,7 +43,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 
 
 def train_labeller(
-    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 250_000, made_up_pages: int = 1_000, epochs: int = 6
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 250_000, made_up_pages: int = 2_000, epochs: int = 6
 ) -> BiLstm:
     """Fit a labeller to the labels of ``html_labels``. Reruns agree, and an empty table gives one too.
 
@@ -84,24 +87,32 @@ def describe(pages: Sequence[Sequence[Block]], paths: dict) -> Steps:
     buckets = word_hashes(" ".join(block.text for block in blocks).encode().lower()) % WORD_BUCKETS
     cells = np.repeat(np.arange(len(blocks)) * WORD_BUCKETS, n_words) + buckets.view(np.int64)
     words = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS) / (n_words[:, None] + 10)
-    dense = np.column_stack([words, np.log(n_words) / 2 - 1, list(chain.from_iterable(map(_measures, pages)))])
 
     known: dict[Element | None, tuple] = {None: (frozenset(), (), ())}
-    bags = [_tag_path(block.element, known, paths) for block in blocks]
-    sizes = (np.array([len(part) for part in parts]) for parts in (pages, bags))
-    return Steps(next(sizes), dense.astype(np.float32), next(sizes), np.fromiter(chain.from_iterable(bags), np.int64))
-
-
-def _measures(blocks: Sequence[Block]) -> Iterator[tuple]:
-    """Link share, final punctuation, the siblings' share of the page's prose, and the way from the block before."""
-    prose = Counter()
-    for block in blocks:
-        prose[block.element.parent] += len(block.text) - block.link_chars
-    total, last_depth = prose.total() + 1, 0
-    for text, element, link_chars, shared_depth in blocks:
+    paged_bags = [[_tag_path(block.element, known, paths) for block in page] for page in pages]
+    measures = list(chain.from_iterable(map(_measures, pages, paged_bags)))
+    dense = np.column_stack([words, np.log(n_words) / 2 - 1, measures]).astype(np.float32)
+    bags = list(chain.from_iterable(paged_bags))
+    lengths, bag_sizes = (np.array([len(part) for part in parts]) for parts in (pages, bags))
+    return Steps(lengths, dense, bag_sizes, np.fromiter(chain.from_iterable(bags), np.int64))
+
+
+def _measures(blocks: Sequence[Block], bags: Sequence[tuple]) -> Iterator[tuple]:
+    """Link share, final punctuation, the share of the prose in siblings and in blocks with the same tag path,
+    whether the element around the last headline is still open, and the way up and down from the block before.
+    """
+    by_parent, by_path = Counter(), Counter()
+    for (text, element, link_chars, _), bag in zip(blocks, bags):
+        by_parent[element.parent] += len(text) - link_chars
+        by_path[bag, element.depth] += len(text) - link_chars
+    total, last_depth, headed_depth = by_parent.total() + 1, 0, math.inf
+    for (text, element, link_chars, shared_depth), bag in zip(blocks, bags):
         up, down, last_depth = last_depth - shared_depth, element.depth - shared_depth, element.depth
-        siblings = prose[element.parent] / total
-        yield 1, link_chars / len(text), text[-1] in ".!?", siblings, up > 1, down > 1, min(up, 6) / 3, min(down, 6) / 3
+        if shared_depth < headed_depth:
+            headed_depth = element.depth - 1 if element.tag in ("h1", "h2") else math.inf
+        shares = by_parent[element.parent] / total, by_path[bag, element.depth] / total
+        way = up > 0, up > 1, down > 1, up == down, min(up, 6) / 3, min(down, 6) / 3
+        yield 1, link_chars / len(text), text[-1] in ".!?", *shares, headed_depth < math.inf, *way
 
 
 def _tag_path(leaf: Element, known: dict, paths: dict) -> tuple[int, ...]:
@@ -116,6 +127,7 @@ def _tag_path(leaf: Element, known: dict, paths: dict) -> tuple[int, ...]:
         if key not in paths:
             marks = above.union(element.names, [element.tag])
             tokens = sorted(marks.union(f"={mark}" for mark in (element.tag, *nearest)))
+            tokens += [] if FURNITURE.isdisjoint(marks) else ["furniture"] * FURNITURE_WEIGHT
             paths[key] = (marks, nearest, tuple(xxh32_intdigest(token.encode()) for token in tokens))
         known[element] = paths[key]
     return known[leaf][2]

@@ -15,7 +15,7 @@ PARTS = {
     "article": ("article", "article article-body content entry entry-content main-text post post-body story text"),
     "menu": ("nav", "breadcrumb breadcrumbs menu nav navbar navigation pagination"),
     "header": ("header", "header masthead site-header topbar"),
-    "footer": ("footer", "colophon contentinfo copyright foot footer legal site-footer"),
+    "footer": ("footer", "bottom colophon contentinfo copyright foot footer legal site-footer"),
     "sidebar": ("aside", "complementary popular rail recommended related side sidebar teaser trending widget"),
     "notice": ("dialog", "alert consent cookie cookie-banner cookies gdpr modal notice popup"),
     "advert": ("aside", "ad ads advert advertisement banner promo sponsor sponsored"),
@@ -23,9 +23,10 @@ PARTS = {
     "form": ("form", "login newsletter search signup subscribe"),
     "comments": ("section", "comment comment-list comments discussion replies reply responses"),
 }
-WRAPPERS = "col container content grid has-sidebar inner layout main page row wrap wrapper".split()
+WRAPPERS = "col container content grid inner layout main page row wrap wrapper".split()
 
-_FURNITURE = {"aside", "button", "dialog", "footer", "form", "nav"} | {
+# The tags and names under which there is no main text.
+FURNITURE = {"aside", "button", "dialog", "footer", "form", "nav"} | {
     f".{name}" for part, (_, names) in PARTS.items() if part not in ("article", "header") for name in names.split()
 }
 
@@ -36,7 +37,7 @@ def labels_from_markup(blocks: Sequence[Block]) -> list[float] | None:
     def article_of(element: Element | None) -> Element | None:
         found = None
         while element:
-            if not _FURNITURE.isdisjoint((element.tag, *element.names)):
+            if not FURNITURE.isdisjoint((element.tag, *element.names)):
                 return None
             found, element = element if element.tag == "article" else found, element.parent
         return found
@@ -54,16 +55,22 @@ class MadeUpPage:
     def __init__(self, words: Sequence[str], random: Random):
         self.words, self.random, self.labels = words, random, []
         self.semantic, self.named = random.choice([(0.9, 0.3), (0.5, 0.6), (0, 1), (0, 0.6), (0, 0), (0, 0)])
-        self.paragraph_tag = random.choice(["p"] * 5 + ["div"])
-        top = self._some(header=0.7, menu=0.9, notice=0.4, advert=0.5, form=0.2)
+        in_table = not self.semantic and self._chance(0.3)
+        self.unboxed = 0.7 if in_table else 0.1
+        self.paragraph_tag = random.choice(["p"] * 5 + ["div", "div", ""])
+        self.paragraph_boxes = random.choices(["div", "section"], k=random.choice([0] * 6 + [1, 2]))
+        top = self._some(header=0.6, menu=0.9, notice=0.4, advert=0.4, form=0.2)
         left = self._some(sidebar=0.25, menu=0.2)
-        middle = self._wrap(self._part("article") + self._some(sharing=0.3, advert=0.3, comments=0.6, form=0.2))
-        right = self._some(sidebar=0.5, advert=0.2)
-        columns = left + middle + right
-        if self._chance(0.1):
-            columns = f"<table><tr><td>{left}</td><td>{middle}</td><td>{right}</td></tr></table>"
-        body = self._wrap(top + self._wrap(columns) + self._some(footer=0.9, notice=0.2, menu=0.2))
-        self.html = f"<html><body>{body}</body></html>" if self._chance(0.9) else body
+        middle = self._part("article") + self._some(sharing=0.2, advert=0.2, comments=0.5, form=0.2)
+        right = self._some(sidebar=0.5, advert=0.3)
+        bottom = self._some(footer=0.9, notice=0.2, menu=0.2)
+        if in_table and self._chance(0.5):
+            body = f"<table>{self._row(top)}{self._row(left, middle, right)}{self._row(bottom)}</table>"
+        elif in_table:
+            body = f"{top}<table>{self._row(left, middle, right)}</table>{bottom}"
+        else:
+            body = top + self._wrap(left + self._wrap(middle) + right) + bottom
+        self.html = f"<html><body>{self._wrap(body)}</body></html>" if self._chance(0.9) else body
 
     def _chance(self, share: float) -> bool:
         return self.random.random() < share
@@ -81,11 +88,21 @@ class MadeUpPage:
         tag = "main" if self._chance(self.semantic / 3) else "div"
         return f'<{tag} class="{self.random.choice(WRAPPERS) if self._chance(self.named) else ""}">{inner}</{tag}>'
 
+    def _row(self, *cells: str) -> str:
+        return f"<tr>{''.join(f'<td>{cell}</td>' for cell in cells)}</tr>"
+
     def _part(self, part: str) -> str:
+        """A part in an element of its own or, now and then, only between rules."""
         tag, names = PARTS[part]
-        tag = tag if part == "form" or self._chance(self.semantic) else self.random.choice(["div"] * 7 + ["section"])
+        inner = getattr(self, f"_{part}")()
         name = self.random.choice(names.split()) if self._chance(self.named) else ""
-        return f'<{tag} class="{name}">{getattr(self, f"_{part}")()}</{tag}>'
+        if part != "form" and not self._chance(self.semantic):
+            if not name and self._chance(max(self.unboxed, 0.4 * (part in ("article", "menu")))):
+                return f"<hr>{inner}<hr>"
+            tag = self.random.choice(["div"] * 7 + ["section"])
+        elif part == "article" and self._chance(0.25):
+            tag = "main"
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _block(self, tag: str, typical_words: int, label: int = 0, linked: float = 0) -> str:
         """A block that is all one link with the chance ``linked``, and otherwise sometimes holds a short one."""
@@ -99,36 +116,50 @@ class MadeUpPage:
         text = " ".join(words) + ("." if typical_words > 8 and self._chance(0.8) else "")
         return f"<{tag}>{text}</{tag}>" if tag else text
 
+    def _prose(self, tag: str, linked: float = 0) -> str:
+        """A block outside the article that may be as long as a paragraph."""
+        return self._block(tag, self.random.choice([10, 20, 45]), linked=linked)
+
     def _links(self, typical_words: int) -> str:
         if self._chance(0.3):
             return self._block("div", 4 * typical_words, linked=1)
         return f"<ul>{''.join(self._block('li', typical_words, linked=0.95) for _ in self._times(2, 6))}</ul>"
 
     def _article(self) -> str:
-        title = self._block(self.random.choice(["h1"] * 4 + ["h2"]), 7, 1) if self._chance(0.85) else ""
+        title = self._block(self.random.choice(["h1"] * 3 + ["h2"]), 7, 1) if self._chance(0.85) else ""
         title = f"<header>{title}</header>" if self._chance(self.semantic / 3) else title
-        first = self._block(self.paragraph_tag, 45, 1)
-        return title + self._wrap(first + "".join(self._passage() for _ in self._times(0, 12)))
+        passages = self._times(0, self.random.choice([3, 12]))
+        body = self._paragraph(45) + "".join(self._passage() for _ in passages)
+        appendix = self._some(footer=0.5, comments=0.5) if self._chance(max(self.semantic, self.named) / 3) else ""
+        return title + (self._wrap(body) if self._chance(0.5) else body) + appendix
+
+    def _paragraph(self, typical_words: int) -> str:
+        paragraph = self._block(self.paragraph_tag, typical_words, 1) + ("" if self.paragraph_tag else "<br><br>")
+        for tag in self.paragraph_boxes:
+            paragraph = f"<{tag}>{paragraph}</{tag}>"
+        return paragraph
 
     def _passage(self) -> str:
-        match self.random.randrange(24):
-            case 0 | 1:
+        match self.random.randrange(30):
+            case 0 | 1 if self.semantic or self.named:
                 return self._part(self.random.choice(["advert", "advert", "sharing", "sidebar", "form"]))
             case 2 | 3:
-                return self._block(self.random.choice(["h2", "h3"]), 5, 1) + self._block(self.paragraph_tag, 45, 1)
+                return self._block(self.random.choice(["h2", "h3"]), 5, 1) + self._paragraph(45)
             case 4:
                 tag = self.random.choice(["ul", "ol"])
                 return f"<{tag}>{''.join(self._block('li', 9, 1) for _ in self._times(2, 4))}</{tag}>"
             case 5:
                 return f"<blockquote>{self._block(self.random.choice(['', 'p']), 25, 1)}</blockquote>"
             case 6:
-                return self._block("pre", 20, 1) if self._chance(0.5) else f"<figure>{self._block('figcaption', 9, 1)}</figure>"
+                return self._block("pre", 20, 1)
             case 7:
+                return f"<figure>{self._block('figcaption', 9, 1)}</figure>"
+            case 8:
                 cells = (self._block(self.random.choice(["td", "td", "th"]), 3, 1) for _ in self._times(2, 4))
                 return f"<table><tr>{''.join(cells)}</tr></table>"
-            case 8:
-                return f"<section>{self._block('h2', 5, 1)}{self._block(self.paragraph_tag, 45, 1)}</section>"
-        return self._block(self.paragraph_tag, self.random.choice([45, 45, 45, 9]), 1)
+            case 9:
+                return f"<section>{self._block('h2', 5, 1)}{self._paragraph(45)}</section>"
+        return self._paragraph(self.random.choice([45, 45, 45, 9]))
 
     def _menu(self) -> str:
         return self._links(1)
@@ -140,19 +171,20 @@ class MadeUpPage:
         return self._block(self.random.choice(["h1", "div", "p"]), 3, linked=0.5) + self._some(menu=0.5, notice=0.2)
 
     def _footer(self) -> str:
-        return self._some(menu=0.4) + self._block(self.random.choice(["", "p", "div"]), 14)
+        tag = self.random.choice(["", "", "p", "p", "div", "address", "center"])
+        return self._some(menu=0.4) + self._prose(tag)
 
     def _sidebar(self) -> str:
         heading = self._block(self.random.choice(["h2", "h3", "h4"]), 2) if self._chance(0.7) else ""
-        teasers = "".join(self._block("p", 20, linked=0.3) for _ in self._times(0, 2))
-        return heading + teasers + (self._links(5) if self._chance(0.8) else "")
+        pieces = [lambda: self._links(5), lambda: self._prose("p", 0.2), lambda: self._prose("p", 0.2)]
+        return heading + "".join(piece() for piece in self.random.sample(pieces, self.random.randint(1, 3)))
 
     def _notice(self) -> str:
-        text = self._block(self.random.choice(["", "p"]), 20)
+        text = self._prose(self.random.choice(["", "p"]))
         return text + "".join(self._block("button", 1) for _ in self._times(0, 2))
 
     def _advert(self) -> str:
-        return self._block(self.random.choice(["", "", "p"]), 10, linked=0.4)
+        return self._prose(self.random.choice(["", "", "p"]), linked=0.3)
 
     def _form(self) -> str:
         return self._block(self.random.choice(["label", "p"]), 9) + "<input>" + self._block("button", 1)
