@@ -1,7 +1,6 @@
 """Finding and sanitising personal data. Every name, address, number and key here is made up for the tests."""
 
 import math
-import re
 from random import Random
 
 import pytest
@@ -9,26 +8,10 @@ import pytest
 from tablescout.llm.identifiers import Detector
 from tablescout.llm.pii import Policy, disclosing_terms, sanitize
 from tests.llm.corpora import by_id, documents, prose, runs_python
+from tests.llm.plain import DETECTORS, identifiers_in
 from tests.support import rows_of
 
 
-def digits(value):
-    return [int(digit) for digit in re.findall("[0-9]", value)]
-
-
-def is_card(value):
-    total = sum(sum(divmod(digit * (1 + n % 2), 10)) for n, digit in enumerate(reversed(digits(value))))
-    return 14 <= len(digits(value)) <= 19 and total % 10 == 0
-
-
-PLAIN_DETECTORS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: all(int(part) <= 255 for part in value.split("."))),
-    "card": (r"[0-9]([ -]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
-}
-
-
 def test_identifiers_equal_a_plain_search(spark):
     random = Random(2)
     pieces = "a@b.c _ 😀 é . . - + @ 1 25 256 007 1.2.3.4 4111111111111111 +14155550123".split() + [" ", "4111 1111 "]
@@ -36,14 +19,7 @@ def test_identifiers_equal_a_plain_search(spark):
     texts += ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(300)]
     found = by_id(sanitize(documents(spark, texts)))
     for n, text in enumerate(texts):
-        expected = [
-            (*match.span(), kind)
-            for kind, (pattern, check) in PLAIN_DETECTORS.items()
-            for match in re.finditer(pattern, text)
-            if check(match[0])
-        ]
-        actual = [tuple(span)[:3] for span in found[n].spans if span.kind in PLAIN_DETECTORS]
-        assert actual == sorted(expected, key=lambda span: span[0]), text
+        assert [tuple(span)[:3] for span in found[n].spans if span.kind in DETECTORS] == identifiers_in(text), text
 
 
 @pytest.fixture

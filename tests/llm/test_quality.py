@@ -1,34 +1,23 @@
 """Quality rules."""
 
-import re
-from collections import Counter
 from random import Random
 
 from tablescout.llm.quality import Rule, assess_quality, keep_good_documents
 from tablescout.session import local_frame
 from tablescout.sources.tables import read_table
 from tests.llm.corpora import by_id, documents, prose, runs_python, words
+from tests.llm.plain import quality_counts
 from tests.support import plan_of, rows_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def counted(text):
-    found = re.findall(r"\S+", text or "", re.ASCII)
-    lines = [line for line in (text or "").split("\n") if re.search(r"\S", line, re.ASCII)]
-    windows = list(zip(*(found[n:] for n in range(5))))
-    times = Counter(windows)
-    repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
-    symbols = sum(char in "#*$%&|<>" for char in text or "")
-    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
-
-
 def test_counts_equal_a_plain_count(spark):
     random = Random(1)
     pieces = ["a ", "a ", "b ", "\n", "\r", "\x0b", "#", "\xa0", "😀", " "]
     texts = [None, "", " \n ", "x " * 6, "ab c d e f a bc d e f", "go " * 200_000, prose(200_000, 1)]
     texts += ["".join(random.choices(pieces, k=random.randrange(200))) for _ in range(100)]
-    expected = [(n, *counted(text)) for n, text in enumerate(texts)]
+    expected = [(n, *quality_counts(text)) for n, text in enumerate(texts)]
     assert rows_of(assess_quality(documents(spark, texts)), "doc_id", *COUNTS) == expected
 
 

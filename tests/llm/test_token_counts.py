@@ -1,47 +1,40 @@
 """Token counts, against the tokenizer library."""
 
-import os
 from functools import cache
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from tablescout.llm import token_counts
 from tablescout.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpora import documents, prose
+from tests.llm.plain import library_token_count, tokenizer_path
 from tests.support import rows_of
 
+WORD_BPE = "word_bpe_49k.json"
 AWKWARD = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "'s", "'LL", "ΟΔΟΣ", "İ", "é", "aaa", "!!", "12", "<|endoftext|>"]
 
 
-def path_of(name):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 @cache
-def both_counters(name):
-    tokenizer = Tokenizer.from_file(path_of(name))
-    counter = TokenCounter(Path(path_of(name)).read_text(encoding="utf-8"))
-    return counter, lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+def counter(name):
+    return TokenCounter(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.text(max_size=8) | st.sampled_from(AWKWARD)).map("".join), max_size=5))
 def test_any_text_counts_as_in_the_library(name, texts):
-    counter, library = both_counters(name)
-    assert counter.count([text.encode() for text in texts]) == list(map(library, texts))
+    expected = [library_token_count(name, text) for text in texts]
+    assert counter(name).count([text.encode() for text in texts]) == expected
 
 
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(token_counts, "MAX_REMEMBERED_BYTES", 100)
     monkeypatch.setattr(token_counts, "BYTES_PER_PORTION", 100)
-    _, library = both_counters("word_bpe_49k.json")
     rows = [(1, None), (2, ""), (3, "a" * 100_001), (4, prose(100_000, 0)), (5, prose(5_000, 1).replace(" ", ""))]
     rows += [(6, "<|startoftext|>Hi<|ENDOFTEXT|>")] * 2 + [(None, " ")]
-    counted = count_tokens(documents(spark, rows).withColumnRenamed("note", "n_tokens"), path_of("word_bpe_49k.json"))
-    assert rows_of(counted, "doc_id", "n_tokens") == [(doc_id, library(text)) for doc_id, text in rows]
-    assert count_tokens(documents(spark, []), path_of("word_bpe_49k.json")).isEmpty()
+    counted = count_tokens(documents(spark, rows).withColumnRenamed("note", "n_tokens"), tokenizer_path(WORD_BPE))
+    assert rows_of(counted, "doc_id", "n_tokens") == [(key, library_token_count(WORD_BPE, text)) for key, text in rows]
+    assert count_tokens(documents(spark, []), tokenizer_path(WORD_BPE)).isEmpty()
