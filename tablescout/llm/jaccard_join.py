@@ -102,7 +102,8 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, threshold: float, reca
     needed = sketched.mapInArrow(partial(_screen, threshold=threshold), from_arrow_schema(_MEMBERS))
     seats = needed.groupBy("set_id").agg(F.collect_list(F.struct("tile", "side", "earlier")).alias("seats"))
     wanted = materialize(seats.join(sets.select("set_id", "copies", "first.*"), "set_id"), "wanted-texts")
-    seated = by_tile(fetch(texts, wanted, KEY).select("set_id", "copies", "text", F.inline("seats")), "copies", "text")
+    read = fetch(texts, wanted, KEY).dropDuplicates(["set_id"])
+    seated = by_tile(read.select("set_id", "copies", "text", F.inline("seats")), "copies", "text")
     return seated.mapInArrow(partial(_verify, words=words, threshold=threshold), from_arrow_schema(_LINKS))
 
 

@@ -43,7 +43,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """
     covered = _scan(docs, min_bytes, _covered_runs)
     run = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    runs = covered.groupBy(*KEY).agg(let(F.sort_array(F.collect_list(run)), _merged).alias("runs"))
+    runs = covered.groupBy(*KEY).agg(let(F.sort_array(F.collect_set(run)), _merged).alias("runs"))
 
     def columns(note: Column) -> dict[str, Column]:
         return {"removed": F.coalesce(note["runs"], F.array())}
@@ -86,7 +86,7 @@ def _scan(docs: DataFrame, min_bytes: int, report: Callable) -> DataFrame:
     distinct = parts.groupBy("bucket", "part", "bytes").agg(F.sum("copies").alias("copies"))
     shards = deal(distinct, "bucket").sortWithinPartitions("bucket")
     found = shards.mapInArrow(partial(_scan_shards, min_bytes=min_bytes, report=report), from_arrow_schema(_FOUND))
-    in_excerpts = lookup(parts.drop("bytes", "lead"), found, ["bucket", "part"], "inner")
+    in_excerpts = lookup(parts.drop("bytes", "lead", "copies").distinct(), found, ["bucket", "part"], "inner")
     start = (F.col("start") + F.col("offset") + F.col("at")).alias("start")
     return lookup(places, in_excerpts, ["anchor", "excerpt"], "inner").select(*KEY, start, "length", "piece")
 

@@ -59,15 +59,15 @@ def test_splits_keep_pairs_together_as_often_as_the_bound_says(spark):
 
 def test_odd_rows(spark):
     long = prose(200_000, 6)
-    rows = [(1, None), (2, ""), (3, "a b"), (4, "a\n b"), (5, long), (6, f"{long} end"), (7, "c"), (7, "c"), (None, "d")]
-    docs = documents(spark, rows)
+    rows = [(1, None), (2, ""), (3, "a b"), (4, "a\n b"), (6, f"{long} end"), (None, "d")]
+    docs = documents(spark, rows + [(5, long), (7, "c")] * 2)
     assert rows_of(near_duplicates(docs), "doc_id", "class_id", "n_links", "is_duplicate") == [
         (1, 1, 0, False),
         (2, 2, 0, False),
         (3, 3, 1, False),
         (4, 3, 1, True),
-        (5, 5, 1, False),
-        (6, 5, 1, True),
+        *[(5, 5, 2, False)] * 2,
+        (6, 5, 2, True),
         *[(7, 7, 1, False)] * 2,
         (None, None, 0, False),
     ]
