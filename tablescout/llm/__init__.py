@@ -1,6 +1,6 @@
 """Preparing a text corpus for training a language model.
 
-The operators take documents with the columns ``doc_id`` and ``text`` and share these rules:
+The operators take documents with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - A null text is an empty one, and an empty table gives an empty result.
 - A document is known by its id together with its text, so ids may be null or repeated.

@@ -20,6 +20,12 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def covered(starts: Column, width: Column) -> Column:
+    """The number of places in windows of ``width`` at the rising ``starts``."""
+    gains = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), width))
+    return F.aggregate(gains, F.lit(0).cast("bigint"), lambda total, gain: total + gain)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Element i combines the first i ``values``; the last of the result combines them all.
 

@@ -18,9 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.llm.arrays import indices, let, running
+from tablescout.llm.arrays import covered, indices, let, running
 from tablescout.llm.batches import extended, text_portions, window_hashes, word_hashes
-from tablescout.llm.documents import KEY, KEY_SCHEMA, annotate, keyed, materialize, unused_name, whole_text
+from tablescout.llm.documents import KEY, KEY_SCHEMA, annotate, keyed, materialize, unused_name
 from tablescout.operators.joins import lookup
 
 FILTER_ADDRESS_BITS = 20
@@ -81,41 +81,47 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     """
     if not overlap.is_lossless():
         raise ValueError(f"The masks would miss some leaks of {overlap}")
-    seeded = partial(_seed, masks=overlap.offsets())
-    items = keyed(benchmark.select(F.col("item_id").alias("doc_id"), whole_text().alias("text"))).distinct()
-    items = items.mapInArrow(seeded, _SEEDED).toDF("item_id", "item_hash", "item_words", "seeds", "starts")
-    items = materialize(items, "benchmark-seeds")
-    item_seeds = items.select("item_id", "item_hash", F.inline(F.arrays_zip("seeds", "starts")).alias("seed", "item_at"))
 
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    suspects = materialize(keyed(docs).mapInArrow(partial(seeded, bloom=bloom), _SEEDED).dropDuplicates(KEY), "suspects")
-    hits = suspects.select(*KEY, F.inline(F.arrays_zip("seeds", "starts")).alias("seed", "at")).join(item_seeds, "seed")
-    alignments = hits.select(*KEY, "item_id", "item_hash", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    aligned = lookup(alignments, items.drop("seeds", "starts"), ["item_id", "item_hash"], "inner")
-    aligned = lookup(aligned, suspects.select(*KEY, "words"), KEY, "inner")
-    return aligned.select(*KEY, "item_id", F.inline(_verified(overlap)))
+    def seeded(texts: DataFrame, bloom: Broadcast | None = None) -> DataFrame:
+        valid = keyed(texts).withColumn("text", F.make_valid_utf8("text"))
+        found = valid.mapInArrow(partial(_seed, masks=overlap.offsets(), bloom=bloom), _SEEDED)
+        return materialize(found.dropDuplicates(KEY), "seeds")
+
+    item, seeds = ("item_id", "item_hash"), F.inline(F.arrays_zip("seeds", "starts"))
+    items = seeded(benchmark.select("item_id", "text").toDF("doc_id", "text")).toDF(*item, "wanted", "seeds", "starts")
+    item_seeds = items.select(*item, F.size("wanted").alias("length"), seeds.alias("seed", "item_at"))
+    suspects = seeded(docs, docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds)))
+
+    hits = suspects.select(*KEY, seeds.alias("seed", "at")).join(item_seeds, "seed")
+    alignment = F.struct(*item, "length", (F.col("at") - F.col("item_at")).cast("int").alias("shift"))
+    alignments = hits.groupBy(*KEY).agg(F.collect_set(alignment).alias("alignments"))
+    aligned = lookup(suspects.select(*KEY, "words"), alignments, KEY, "inner")
+    stretches = aligned.select(*KEY, F.inline(F.transform("alignments", _with_stretch)))
+    return lookup(stretches, items.select(*item, "wanted"), item).select(*KEY, "item_id", F.inline(_verified(overlap)))
+
+
+def _with_stretch(alignment: Column) -> Column:
+    """Add the document's words that lie under the item, ``found``, and the place of the ``first``."""
+    first = F.greatest(alignment["shift"], F.lit(0))
+    found = F.slice("words", first + 1, alignment["shift"] + alignment["length"] - first)
+    return alignment.withField("first", first).withField("found", found)
 
 
 def _verified(overlap: Overlap) -> Column:
-    """For a row that lays ``item_words`` over ``words`` at ``shift``: one struct (first_word, n_words) or none."""
-    length = F.size("item_words")
+    """One struct (first_word, n_words) if the words ``found`` leak the item's words ``wanted``, or else none."""
+    first, length = F.col("first"), F.col("length")
     width = F.least(length, F.lit(overlap.window))
     allowed = F.when(length < overlap.window, 0).otherwise(overlap.substitutions)
-    first = F.greatest(F.col("shift"), F.lit(0))
-    end = F.least(F.col("shift") + length, F.size("words"))
-
-    def differs(n: Column) -> Column:
-        return (F.col("words")[first + n] != F.col("item_words")[first + n - F.col("shift")]).cast("int")
+    differs = F.transform("found", lambda word, n: (word != F.col("wanted")[first + n - F.col("shift")]).cast("int"))
 
     def leaking(so_far: Column) -> Column:
         return F.filter(indices(F.size(so_far) - width), lambda at: so_far[at + width] - so_far[at] <= allowed)
 
     def summary(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), width))
-        n_words = F.aggregate(gains, F.lit(0).cast("bigint"), lambda total, gain: total + gain)
-        return F.when(F.size(starts) > 0, F.array(F.struct((first + starts[0]).alias("first_word"), n_words.alias("n_words"))))
+        leak = F.struct((first + starts[0]).alias("first_word"), covered(starts, width).alias("n_words"))
+        return F.when(F.size(starts) > 0, F.array(leak))
 
-    return let(let(running(F.transform(indices(end - first), differs), lambda a, b: a + b), leaking), summary)
+    return let(let(running(differs, lambda a, b: a + b), leaking), summary)
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:

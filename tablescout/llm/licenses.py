@@ -40,7 +40,8 @@ EQUIVALENTS = {
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*+"
 _COPYRIGHT = r"(?:©|\(c\) *\d{4}|copyright:? *(?:©|\(c\)|\d|[<\[{]))(?:(?!all rights reserved|licen[cs]ed under).)*+"
 _LIST_NUMBER = r"\(?[0-9a-z][.)] "
-_GRANT = r"^(?:this \p{L}+ is )?(?:available|distributed|licensed|published|released) under (?:the terms of )?(?:the |a )?"
+_GRANTED = "available|distributed|licensed|published|released"
+_GRANT = rf"^(?:this \p{{L}}+ is )?(?:{_GRANTED}) under (?:the terms of )?(?:the |a )?"
 _VERSION = r" (?:version |v ?)?(\d+)(?: 0\b)?"
 _RESERVATION = "all rights reserved "
 

@@ -94,7 +94,7 @@ def _stem(term: Column) -> Column:
 
 def _forms(text: Column) -> Column:
     """The distinct terms of a text and their distinct stems."""
-    return let(_terms(text), lambda terms: F.concat(terms, F.array_compact(F.array_distinct(F.transform(terms, _stem)))))
+    return let(_terms(text), lambda own: F.concat(own, F.array_compact(F.array_distinct(F.transform(own, _stem)))))
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -124,7 +124,7 @@ def _spans(text: Column, replacements: Column, detectors: Sequence[Detector]) ->
     def finish(span: Column) -> Column:
         by_kind = F.concat(F.lit("["), span["kind"], F.lit("]"))
         replacement = F.when(span["order"] < len(detectors), by_kind).otherwise(replacement_of(span))
-        return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")), replacement.alias("replacement"))
+        return span.dropFields("order", "value").withField("replacement", replacement)
 
     terms = F.filter(located_matches(text, TERM), lambda match: replacement_of(match).isNotNull())
     terms = F.when(replacements.isNotNull(), labelled(terms, "term", len(detectors)))
@@ -138,7 +138,8 @@ def _rewritten(text: Column, spans: Column) -> Column:
             return F.array_join(F.slice(chars, start.cast("int") + 1, (end - start).cast("int")), "")
 
         def piece(span: Column, n: Column) -> Column:
-            return F.when(span["start"] >= covered[n], F.concat(between(covered[n], span["start"]), span["replacement"]))
+            start = span["start"]
+            return F.when(start >= covered[n], F.concat(between(covered[n], start), span["replacement"]))
 
         return F.concat(F.array_join(F.transform(spans, piece), ""), between(F.element_at(covered, -1), F.size(chars)))
 

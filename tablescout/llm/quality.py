@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.llm.arrays import indices, let
+from tablescout.llm.arrays import covered, indices, let
 from tablescout.llm.documents import WORD, whole_text, with_fields, words_of
 
 REPEAT_WINDOW = 5
@@ -132,14 +132,11 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
-
     def count(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda value, n: F.struct(value.alias("hash"), n.alias("start"))))
         all_distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_distinct, 0).otherwise(let(let(ordered, repeated_starts), covered))
+        n_words = let(let(ordered, repeated_starts), lambda starts: covered(starts, F.lit(REPEAT_WINDOW)))
+        return F.when(all_distinct, 0).otherwise(n_words)
 
     starts = indices(F.size(words) - REPEAT_WINDOW + 1)
     return let(F.transform(starts, lambda at: F.xxhash64(*(words[at + n] for n in range(REPEAT_WINDOW)))), count)

@@ -131,7 +131,10 @@ def _distinct_excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
     by_doc = firsts.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list(wanted).alias("wanted"))
 
     def read(text: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("bytes", F.substring(text, one["start"] + 1, one["size"])))
+        def with_bytes(excerpt: Column) -> Column:
+            return excerpt.withField("bytes", F.substring(text, excerpt["start"] + 1, excerpt["size"]))
+
+        return F.transform("wanted", with_bytes)
 
     read_out = fetch(texts, materialize(by_doc, "wanted-excerpts"), KEY).select(F.inline(let(F.col("text"), read)))
     whole = {"bucket": F.col("anchor"), "part": F.col("excerpt"), "offset": F.lit(0)}

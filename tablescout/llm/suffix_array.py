@@ -33,7 +33,7 @@ class RollingHash:
 
 
 class SuffixArray(NamedTuple):
-    """For each suffix in sorted order: its string, its offset, the byte before it and its common prefix with the next."""
+    """For each sorted suffix: its string, its offset, the byte before it and its common prefix with the next."""
 
     strings: list[int]
     offsets: list[int]
@@ -41,7 +41,9 @@ class SuffixArray(NamedTuple):
     common_prefixes: list[int]
 
 
-def build_suffix_array(strings: Sequence[bytes], copies: Sequence[int], min_bytes: int, rolling: RollingHash) -> SuffixArray:
+def build_suffix_array(
+    strings: Sequence[bytes], copies: Sequence[int], min_bytes: int, rolling: RollingHash
+) -> SuffixArray:
     """The sorted suffixes that can start a maximal repeat of ``min_bytes`` or more.
 
     Suffixes are bucketed by their first ``min_bytes``. A bucket with one member, or with one byte before

@@ -28,7 +28,7 @@ def by_trying_every_shift(text, item):
 def test_leaks_equal_trying_every_alignment(spark, monkeypatch, many_partitions, address_bits):
     monkeypatch.setattr(decontamination, "FILTER_ADDRESS_BITS", address_bits)
     random, items = Random(7), [words(length, length) for length in (13, 20, 45)]
-    texts = [["x" if n in changed else word for n, word in enumerate(items[0])] for changed in combinations(range(13), 2)]
+    texts = [["x" if n in two else word for n, word in enumerate(items[0])] for two in combinations(range(13), 2)]
     for n in range(80):
         passage = random.choice(items)[random.randrange(6) :][: random.randrange(8, 45)]
         texts.append(words(n % 3, n) + ["x" if random.random() < 0.15 else word for word in passage] + words(n % 4, -n))
@@ -51,8 +51,8 @@ def test_odd_rows(spark):
     item, short = words(20, 1), words(9, 2)
     items = benchmark(spark, *[(1, " ".join(item))] * 2, (None, " ".join(short)), (3, None), (4, ""), (5, "the"))
     restyled = "“" + ",\n".join(word.replace("b", "B").replace("é", "É") for word in item) + "”"
-    rows = [(None, restyled), (1, None), (2, ""), (3, f"{prose(200_000, 3)} {restyled}"), (5, " ".join([*short[:8], "x"]))]
-    docs = documents(spark, rows + [(4, " ".join(short))] * 2)
+    rows = [(None, restyled), (1, None), (2, ""), (3, f"{prose(200_000, 3)} {restyled}")]
+    docs = documents(spark, rows + [(4, " ".join(short))] * 2 + [(5, " ".join([*short[:8], "x"]))])
     assert rows_of(flag_contamination(docs, items), "doc_id", "contaminated", "n_items", "longest_leak") == [
         (1, False, 0, 0),
         (2, False, 0, 0),

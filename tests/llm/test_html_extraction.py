@@ -23,9 +23,11 @@ LAYOUTS = {
         </article><section id=comments><h2>Comments</h2><article class=comment><p>{OTHER}</article></section></main>
         <form><label>Your mail<input></label><button>Go</button></form><footer><p>{OTHER}</footer>""",
     "named": f"""<div class="cookieNotice">{OTHER}</div><div id=nav>{MENU}</div><div class="wrap has-sidebar">
-        <div class="post-content">{TITLE}{BODY}<div class="ad-slot">{OTHER}</div></div><div class=sidebar><p>{OTHER}</div>
+        <div class="post-content">{TITLE}{BODY}<div class="ad-slot">{OTHER}</div></div>
+        <div class=sidebar><p>{OTHER}</div>
         <div class=comments><div><p>{OTHER}</div><div><p>{OTHER}</div></div></div><div id=footer>{OTHER}</div>""",
-    "bare": f"<div class=x1>{MENU}</div><div class=q7>{TITLE}{BODY}</div><div><h3>More</h3>{MENU}</div><div>{OTHER}</div>",
+    "bare": f"""<div class=x1>{MENU}</div><div class=q7>{TITLE}{BODY}</div>
+        <div><h3>More</h3>{MENU}</div><div>{OTHER}</div>""",
     "table": f"<table><tr><td>{MENU}<td><div>{TITLE}{BODY}</div></table><div>{OTHER}</div>",
 }
 
@@ -88,6 +90,7 @@ def test_odd_rows(spark, labeller):
     deep_page = f"<article>{'<div>' * 5000}<p>{STORY[1]}"
     rows = [(None, None), (1, ""), (2, "<p> </p>"), (3, long_page), (4, deep_page), (4, deep_page)]
     pages = local_frame(spark, [(*row, "extra") for row in rows], "page_id bigint, html string, text string")
-    expected = [(1, ""), (2, ""), (3, "\n".join(STORY[:1] + STORY[1:] * 1000)), (4, STORY[1]), (4, STORY[1]), (None, "")]
+    long_text = "\n".join(STORY[:1] + STORY[1:] * 1000)
+    expected = [(1, ""), (2, ""), (3, long_text), (4, STORY[1]), (4, STORY[1]), (None, "")]
     assert rows_of(extract_main_text(pages, labeller), "page_id", "text") == expected
     assert extract_main_text(pages.limit(0), train_labeller(pages.limit(0), made_up_pages=5)).isEmpty()

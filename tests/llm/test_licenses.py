@@ -21,7 +21,7 @@ def test_only_differences_without_legal_meaning_are_ignored(spark):
         MIT.replace("free of charge", "for a fee"): ([], False),
         f"{prose(30, 0)}\n\n{commented}\n\n{prose(30, 1)}": (["MIT"], False),
         f"{prose(30, 0)}\nThis program is distributed under the Apache licence v2": (["Apache-2.0"], False),
-        "# SPDX-License-Identifier: LGPL-2.1\ncode\nReleased under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "LGPL-2.1"], False),
+        "# SPDX-License-Identifier: LGPL-2.1\nReleased under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "LGPL-2.1"], False),
         f"{prose(30, 0)}\n© 2031 Example. All Rights Reserved": ([RESERVED], False),
         "Not licensed under the MIT License.\nLicensed under the GNU General Public License, version 1.": ([], False),
     }
@@ -31,7 +31,8 @@ def test_only_differences_without_legal_meaning_are_ignored(spark):
 
 def test_no_two_known_licences_have_one_digest(spark):
     names, texts = zip(*license_texts())
-    assert rows_of(scan_licenses(documents(spark, texts)), "doc_id", "licenses") == [(n, [x]) for n, x in enumerate(names)]
+    found = rows_of(scan_licenses(documents(spark, texts)), "doc_id", "licenses")
+    assert found == [(n, [name]) for n, name in enumerate(names)]
 
 
 def test_odd_rows_and_a_list_of_ones_own(spark):

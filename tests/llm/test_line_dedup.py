@@ -50,8 +50,8 @@ def test_every_line_meets_its_earliest_neighbour(spark, monkeypatch, many_partit
 
 
 def test_texts_lose_only_their_duplicates(spark):
-    rows = [(None, "first"), (1, "menu\n\nstory\n\nmenu"), (2, "menus\nfirst\nnews\n"), (3, "story"), (4, None), (5, "")]
-    rows += [(6, "twice")] * 2
+    rows = [(None, "first"), (1, "menu\n\nstory\n\nmenu"), (2, "menus\nfirst\nnews\n"), (3, "story")]
+    rows += [(4, None), (5, ""), (6, "twice"), (6, "twice")]
     assert rows_of(dedupe_lines(documents(spark, rows)), "doc_id", "text", "n_equal_lines", "n_near_lines", "line") == [
         (1, "menu\n\nstory\n", 1, 0, "extra"),
         (2, "news\n", 1, 1, "extra"),

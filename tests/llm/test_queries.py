@@ -50,7 +50,7 @@ def test_source_mix(spark, data_dir, texts):
 
 def test_deduplicated_lines(spark, data_dir, texts):
     result = queries.deduplicated_lines(spark, data_dir).toPandas()
-    before, after = ([line for text in column for line in text.split("\n") if line.strip()] for column in (texts, result.text))
+    before, after = (list(filter(str.strip, "\n".join(column).split("\n"))) for column in (texts, result.text))
     assert result.n_equal_lines.sum() == len(before) - len(set(before))
     assert len(after) == len(set(after) & set(before)) == len(set(before)) - result.n_near_lines.sum()
 

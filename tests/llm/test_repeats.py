@@ -49,7 +49,8 @@ def test_removal_equals_counting_every_window(spark, monkeypatch, many_partition
     def part():
         at = random.randrange(len(shared))
         unique = "".join(random.choices("xyzéè😀", k=random.randrange(30)))
-        return random.choice([shared[at : at + random.randrange(90)], shared[:55], "ab" * random.randrange(25)]) + unique
+        common = [shared[at : at + random.randrange(90)], shared[:55], "ab" * random.randrange(25)]
+        return random.choice(common) + unique
 
     texts = ["".join(part() for _ in range(random.randrange(5))).encode() for _ in range(60)]
     windows = [[text[at : at + min_bytes] for at in range(len(text) - min_bytes + 1)] for text in texts]
@@ -78,7 +79,8 @@ def test_groups_span_excerpts_and_list_every_occurrence(spark):
 
 def test_odd_rows(spark):
     twice, long = prose(100, 3), prose(300_000, 4)
-    rows = [(None, "b" * 401), (1, None), (2, ""), (3, "c" * 400), (4, "a" * 200_000), (5, twice), (5, twice), (6, long)]
+    rows = [(None, "b" * 401), (1, None), (2, ""), (3, "c" * 400), (4, "a" * 200_000)]
+    rows += [(5, twice), (5, twice), (6, long)]
     assert rows_of(remove_repeats(documents(spark, rows)), "doc_id", "kept", "size") == [
         (doc_id, text.encode(), "extra")
         for doc_id, text in [(1, ""), (2, ""), (3, "c" * 400), (4, ""), (5, ""), (5, ""), (6, long), (None, "")]
