@@ -96,7 +96,8 @@ def ask(
         embedded = embed_texts(questions, "question", embedder)
         contexts = retrieve_context(_succeeded(embedded), store, decimals=6)
     prompts = build_prompts(contexts, instructions)
-    steps = in_steps(checkpoint(prompts), "prompt", answerer.prompts_per_step) if answerer.prompts_per_step else [prompts]
+    per_step = answerer.prompts_per_step
+    steps = in_steps(checkpoint(prompts), "prompt", per_step) if per_step else [prompts]
 
     for number, step in enumerate(steps or [prompts.limit(0)]):
         answered = generate_answers(step, answerer)

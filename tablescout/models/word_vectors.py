@@ -81,11 +81,12 @@ class WordVectorEmbedder:
             "length": F.sqrt(dot("embedding", "embedding")),
         }
         examples = checkpoint(examples.select("description", "embedding").distinct().withColumns(described))
-        uses = examples.withColumn("share", F.try_divide(F.lit(1), F.size("words"))).withColumn("word", F.explode("words"))
-        targets = uses.groupBy("word").agg(
-            F.sum("share").alias("diagonal"), _vector_sum("embedding", F.sqrt("share") / F.col("length")).alias("residual")
-        )
-        return cls(model, dims, _solve_ridge(checkpoint(uses.select("example", "word", "share")), targets, ridge, passes))
+        share = F.try_divide(F.lit(1), F.size("words"))
+        uses = examples.withColumn("share", share).withColumn("word", F.explode("words"))
+        residual = _vector_sum("embedding", F.sqrt("share") / F.col("length"))
+        targets = uses.groupBy("word").agg(F.sum("share").alias("diagonal"), residual.alias("residual"))
+        uses = checkpoint(uses.select("example", "word", "share"))
+        return cls(model, dims, _solve_ridge(uses, targets, ridge, passes))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordVectorEmbedder":
@@ -106,6 +107,7 @@ class WordVectorEmbedder:
         words = rows.select(text_column).distinct().withColumn("_word", F.explode(_words(text_column)))
         known = lookup(words, self.vectors.toDF("_word", "_vector"), ["_word"], "inner")
         sums = known.groupBy(text_column).agg(_vector_sum("_vector").alias("embedding"))
-        embedded = lookup(rows, checkpoint(sums.withColumn("embedding", to_unit("embedding"))).hint("merge"), [text_column])
+        vectors = checkpoint(sums.withColumn("embedding", to_unit("embedding")))
+        embedded = lookup(rows, vectors.hint("merge"), [text_column])
         zeros = F.array_repeat(F.lit(0).cast("float"), dims)
         return embedded.withColumns({"embedding": F.coalesce("embedding", zeros), "error": F.lit(None).cast("string")})

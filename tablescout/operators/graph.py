@@ -92,7 +92,8 @@ def shortest_chains(edges: DataFrame, starts: DataFrame) -> DataFrame:
         return lookup(rows, labels.select(F.col("node").alias(end), label.alias(f"{end}_label")), [end])
 
     blocks = edges.groupBy("scope").agg(F.ceil(F.count("*") / EDGES_PER_BLOCK).alias("n_blocks"))
-    edges = lookup(edges, blocks, ["scope"]).withColumn("block", F.pmod(F.xxhash64("source", "target"), F.col("n_blocks")))
+    block = F.pmod(F.xxhash64("source", "target"), F.col("n_blocks"))
+    edges = lookup(edges, blocks, ["scope"]).withColumn("block", block)
     labels, jumps, hops = best(starts), None, 1
     while True:
         placed = with_label(edges, labels, "target").groupBy("scope", "block")

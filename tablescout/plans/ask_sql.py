@@ -79,7 +79,8 @@ WITH asked AS MATERIALIZED (
     JOIN (SELECT DISTINCT request_id, asked_at FROM ask_requests) USING (request_id)),
 stored AS MATERIALIZED (
     FROM ({INGEST_PAYLOADS}) JOIN (SELECT DISTINCT payload_id, received_at FROM ingest_requests) USING (payload_id))
-SELECT request_id, rank, row_number() OVER (PARTITION BY request_id ORDER BY obj_type <> 'table', rank)::INT AS position,
+SELECT request_id, rank,
+       row_number() OVER (PARTITION BY request_id ORDER BY obj_type <> 'table', rank)::INT AS position,
        text_id, payload_id, distance
 FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, text_id)::INT AS rank
       FROM (SELECT request_id, top_k, text_id, payload_id, obj_type, round({euclidean()}, 6) AS distance

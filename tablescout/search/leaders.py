@@ -12,7 +12,6 @@ from tablescout.functions.vectors import fingerprint
 from tablescout.operators.joins import top_per_group, union_all
 from tablescout.search.candidates import Finder
 from tablescout.search.clustering import Centroids, is_drawn
-from tablescout.search.space import Space
 from tablescout.session import checkpoint
 
 VECTORS_PER_LEADER = 512

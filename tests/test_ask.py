@@ -84,7 +84,8 @@ def test_one_question_gets_the_same_references_alone_and_in_a_log(spark, output,
     texts = local_frame(spark, [text_row(1, "Açar"), text_row(2, "-")], schemas.OBJECT_TEXTS)
     embedder, answerer = HashingEmbedder(), FirstLineAnswerer()
     store = Contents(texts, embed_texts(texts, "description", embedder), embedder.dims)
-    ask.ask(requests(spark, {"question": "other words"}), store, answerer, output, embedder, skip_wordless=skip_wordless)
+    log = requests(spark, {"question": "other words"})
+    ask.ask(log, store, answerer, output, embedder, skip_wordless=skip_wordless)
     alone = ask.ask_one("other words", store, embedder, answerer, skip_wordless=skip_wordless)
     assert alone.reference_ids == output.read(ask.ANSWERS).first().reference_ids == expected
 

@@ -143,7 +143,7 @@ def test_a_dry_run_answers_every_valid_question_from_its_references(spark, awkwa
 @pytest.mark.parametrize(
     ("query", "factory"), [(hosted_model_embeddings, "hosted_embedder"), (hosted_model_answers, "hosted_answerer")]
 )
-def test_a_stopped_query_resumes_without_sending_anything_twice(spark, awkward_dir, tmp_path, monkeypatch, query, factory):
+def test_a_stopped_query_resumes_and_sends_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch, query, factory):
     paid, busy = (spark.sparkContext.accumulator(0) for _ in range(2))
     model = getattr(services, factory)(spark, allow_offline=True)
     unreliable = model.call
@@ -180,7 +180,8 @@ def test_questions_are_embedded_and_searched_at_the_full_vector_length(spark, aw
     texts, questions = (read_pandas(awkward_dir, name) for name in ("object_texts", "saved_questions"))
     texts, asked = texts[texts.description.fillna("") != ""], questions[questions.question != ""]
     vectors = (services.offline_vectors(list(column), 3072) for column in (asked.question, texts.description))
-    hits = brute_force_hits(all_distances(*vectors, decimals=6), np.array(texts.text_id), asked.top_k.fillna(12).map(int))
+    limits = asked.top_k.fillna(12).map(int)
+    hits = brute_force_hits(all_distances(*vectors, decimals=6), np.array(texts.text_id), limits)
     expected = sorted((asked.question_id.iloc[row], *hit) for row, *hit in hits)
     assert rows_of(hosted_model_search(spark, awkward_dir, str(tmp_path)), "question_id", "rank", "text_id") == expected
     kept = TableSet(spark, str(tmp_path / "questions")).read(UNEMBEDDED_QUESTIONS)

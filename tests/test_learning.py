@@ -92,7 +92,8 @@ def test_the_local_embedder_learns_ten_thousand_equally_common_words(spark):
     random = np.random.default_rng(0)
     meanings, texts = random.normal(size=(10_000, 8)), random.integers(10_000, size=(16_000, 4))
     rows = [(" ".join(f"w{word}" for word in text), meanings[text].sum(axis=0).tolist()) for text in texts]
-    seen, unseen = (local_frame(spark, part, "description string, target array<float>") for part in (rows[500:], rows[:500]))
+    schema = "description string, target array<float>"
+    seen, unseen = local_frame(spark, rows[500:], schema), local_frame(spark, rows[:500], schema)
     embedder = WordVectorEmbedder.fit(seen.withColumnRenamed("target", "embedding"), 8, "local")
     similarity = F.coalesce(cosine_similarity("embedding", "target"), F.lit(0))
     assert embedder.vectors.count() == len(np.unique(texts[500:]))

@@ -73,7 +73,8 @@ def test_coverage_counts_blank_comments_as_none_and_adds_up(result_of):
 
 
 def test_tied_types_make_the_smallest_the_usual_one(result_of):
-    rows = described("a", [*ID, ("x", "int", "")]) + described("b", [("ID", " int ", ""), ("x", None, "")], namespace="raw")
+    rows = described("a", [*ID, ("x", "int", "")])
+    rows += described("b", [("ID", " int ", ""), ("x", None, "")], namespace="raw")
     rows += described("c", [("Id", "date", "")]) + described("d", [("id", "date", "")])
     assert result_of(catalog_reports.column_type_conflicts, describe_rows=rows) == [
         ("id", "date", 2, 1, "date", 0.5),
@@ -94,7 +95,8 @@ def test_suggestions_prefer_the_own_namespace_and_then_the_smallest_comment(resu
 
 def test_drift_looks_past_a_failed_crawl_and_ignores_order_and_padding(result_of):
     before = [*ID, ("gone", "int", None), ("note", "int", "old"), ("same", "int", None)]
-    after = [("same", " int", " "), ("note", "int", "new"), ("id", "date", "Day"), ("new", "int", ""), ("same", "date", "")]
+    after = [("same", " int", " "), ("note", "int", "new"), ("id", "date", "Day")]
+    after += [("new", "int", ""), ("same", "date", "")]
     rows = described("t", before) + failing(described("t", before, week=1), "describe") + described("t", after, week=2)
     assert [row[3:] for row in result_of(catalog_reports.schema_drift, describe_rows=rows)] == [
         (WEEKS[2], "gone", WEEKS[0], "removed", "int", None, "", None),

@@ -89,7 +89,7 @@ def test_citations_count_each_request_once_and_list_uncited_tables(result_of):
     crowd = ((text_row(n, table="a"), 1) for n in range(2, 13))
     tables = store_of((text_row(1, table=None), 0), *crowd, (text_row(13, table="b"), 1))
     later = NOON + timedelta(hours=1)
-    requests = [(1, NOON, None, point(1)), (1, NOON, None, point(1)), (2, later, None, point(0)), (3, later, None, None)]
+    requests = [(1, NOON, None, point(1))] * 2 + [(2, later, None, point(0)), (3, later, None, None)]
     assert [row[2:] for row in result_of(search.most_cited_tables, ask_requests=requests, **tables)] == [
         ("a", 22, 2, 1, later),
         ("b", 1, 1, 0, NOON),
