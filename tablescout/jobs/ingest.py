@@ -73,7 +73,7 @@ def ingest(requests: DataFrame, store: SearchStore, embedder: Embedder) -> None:
         "status": F.when(failed, "rolled_back").when(is_accepted(), "stored").otherwise("rejected"),
         "n_stored": F.when(failed, 0).otherwise(accepted_count()),
     }
-    with store.appending(stored, stored) as change:
+    with store.appending_items(stored) as change:
         change.append(RECEIPTS, payloads.join(failures, "payload_id", "left").withColumns(outcome))
         change.append(FAILED_PAYLOADS, union_all(rejected, rolled_back, fill_missing=True))
 
@@ -119,7 +119,7 @@ def append_harvest(
         return
     skipped = checkpoint(skipped_tables(crawl))
     items = _embedded(assign_ids(harvest_items(crawl, strict, skipped), HARVEST_ORDER, store.last_id), embedder)
-    with store.appending(items, items) as change:
+    with store.appending_items(items) as change:
         change.replace(SKIPPED_TABLES, skipped)
         if run_id is not None:
             change.properties["harvest_runs"] = [*earlier_runs, run_id]

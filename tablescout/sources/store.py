@@ -86,6 +86,18 @@ class SearchStore:
             yield change
             self._check(change, may_change_stored=False)
 
+    @contextmanager
+    def appending_items(self, items: DataFrame) -> Iterator[Transaction]:
+        """Like ``appending``, for valid items that hold their vectors and were numbered on from ``last_id``.
+
+        Their ids are unique and new by construction, so checking them needs no shuffle.
+        """
+        with self.tables.transaction() as change:
+            change.append(TEXTS, _with_origin(items))
+            change.append(VECTORS, items)
+            yield change
+            self._conclude(change, change.written(VECTORS).withColumn("fault", vector_fault(self.dims)), "fault")
+
     @contextmanager
     def upserting(self, vectors: DataFrame, texts: DataFrame | None = None) -> Iterator[Transaction]:
         """Insert or replace vectors and texts, together with whatever the block adds to the transaction."""
@@ -149,11 +161,14 @@ class SearchStore:
             .when(was_issued & (stored == 0), "reused_text_id")
         )
         ids = rows.groupBy("text_id", "row_fault").agg(key_fault.alias("key_fault"))
+        self._conclude(change, ids, "row_fault", "key_fault")
+
+    def _conclude(self, change: Transaction, checked: DataFrame, *faults: str) -> None:
         examples = (
             F.min(F.when(F.col(fault).isNotNull(), F.format_string("text_id %s: %s", "text_id", fault)))
-            for fault in ("row_fault", "key_fault")
+            for fault in faults
         )
-        violation, highest_id = ids.agg(F.coalesce(*examples), F.max("text_id")).first()
+        violation, highest_id = checked.agg(F.coalesce(*examples), F.max("text_id")).first()
         if violation:
             raise ConstraintError(violation)
         self._record(change, highest_id)
