@@ -21,6 +21,8 @@ TERM = r"[\p{L}\p{N}\p{M}]++"
 STEM_CHARS = 3
 PHRASING_CHARS = 16
 REMOVED = "[removed]"
+# Up to this size the documents' replacements are broadcast, which spares the corpus a shuffle.
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Policy(NamedTuple):
@@ -55,6 +57,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     used = fetch(keyed(docs).select(*KEY, F.explode(_terms(F.col("text"))).alias("term")), replacements, ["term"])
     notes = used.groupBy(*KEY).agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("terms"))
     notes = materialize(notes, "terms-by-document")
+    if (notes.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        notes = F.broadcast(notes)
     marked = annotate(docs, notes, lambda note: {"spans": _spans(whole_text(), note["terms"], policy.detectors)})
     return marked.withColumn("sanitized", _rewritten(whole_text(), F.col("spans")))
 

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from tablescout.llm import pii
 from tablescout.llm.identifiers import Detector
 from tablescout.llm.pii import Policy, disclosing_terms, sanitize
 from tests.llm.corpora import by_id, documents, prose, runs_python
@@ -36,7 +37,9 @@ def test_disclosure_is_mutual_information_over_information_content(spark, witnes
     assert not runs_python(terms)
 
 
-def test_disclosing_terms_are_generalised_or_removed_even_without_the_entity(spark, witnessed):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_disclosing_terms_are_generalised_or_removed_everywhere(spark, witnessed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(pii, "MAX_BROADCAST_BYTES", broadcast_bytes)
     found = by_id(sanitize(documents(spark, witnessed)))
     assert found[0].sanitized == f"bak* [removed] {prose(8, 0)} [email] {prose(8, 100)}"
     assert found[8].sanitized == "Ask bak* or [removed]."
