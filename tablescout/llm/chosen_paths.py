@@ -30,7 +30,8 @@ def leaf_buckets(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     while missed > 1 - recall:
         runs = max(1, math.ceil(math.log((1 - recall) / missed) / math.log(miss_chance(threshold, EXPECTED_DEPTH))))
         levels = _run(sets, range(done, done + runs), threshold)
-        leaves, done, missed = leaves + levels, done + runs, missed * miss_chance(threshold, len(levels)) ** runs
+        leaves, done = leaves + levels, done + runs
+        missed *= miss_chance(threshold, len(levels) + 1) ** runs
     return union_all(*leaves)
 
 
@@ -45,11 +46,14 @@ def miss_chance(threshold: float, depth: int) -> float:
 
 
 def _run(sets: DataFrame, runs: range, threshold: float) -> list[DataFrame]:
-    """The leaves of some runs, level by level. Sketches travel only with the members of large buckets."""
+    """The leaves of some runs, level by level. Sketches travel only with the members of large buckets.
+
+    The first level is two splits deep, since one shared token ties together far too many unlike sets.
+    """
     path, settled = F.col("path"), F.col("settled")
     totals = (F.count("*").alias("size"), F.sum("weight").alias("load"))
     roots = sets.withColumn("path", F.explode(F.array(*(F.xxhash64(F.lit(run)) for run in runs))))
-    nodes = _split(roots, threshold).drop("sketch")
+    nodes = _split(_split(roots, threshold), threshold).drop("sketch")
     shared = materialize(nodes.groupBy(path).agg(*totals).where("size > 1"), "shared-paths")
     first = materialize(fetch(nodes, shared, ["path"]), "first-level")
     small = F.col("size") <= SMALL_BUCKET
