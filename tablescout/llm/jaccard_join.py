@@ -81,8 +81,10 @@ def _classes(docs: DataFrame, words: int, threshold: float, recall: float) -> Da
     linked = materialize(linked.withColumnRenamed("node", "set_id"), "linked-sets")
     heads = sets.join(linked, "set_id").groupBy("root").agg(F.min("first").alias("head"))
     members = lookup(sets.select("set_id", "copies", "first"), lookup(linked, heads, ["root"]), ["set_id"])
+    members = materialize(members, "classified-sets")
 
-    rows = lookup(profiles.groupBy(*KEY, "set_id").agg(F.count("*").alias("n_rows")), members, ["set_id"])
+    documents = profiles.groupBy(*KEY, "set_id").agg(F.count("*").alias("n_rows"))
+    rows = lookup(documents, members, ["set_id"])
     head = F.coalesce("head", "first", key)
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     results = [n_links.alias("n_links"), head["doc_id"].alias("class_id"), (head != key).alias("is_duplicate")]
