@@ -7,11 +7,13 @@ from typing import NamedTuple
 
 # Elements that flow within a block, that have no content, and whose content is never shown.
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
+    "small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN = set("audio canvas datalist object select svg template video".split())
+# Within these, a custom element such as <user-name> or <o:p> flows too. Elsewhere it is a block.
+RUNNING_TEXT = set("h1 h2 h3 h4 h5 h6 p".split())
 
 # The open elements that a start tag ends. Any block ends a paragraph.
 ENDED_BY = {
@@ -36,10 +38,11 @@ _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+
 _MODIFIER = re.compile(r"\b(?:has|no|with)[-_][\w-]+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b(?!-)|display\s*:\s*none""", re.IGNORECASE)
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 
 class Element:
-    """An element with the words of its class, id and role as ``names``, each behind a dot."""
+    """An element with the words of its class, id, role and custom tag as ``names``, each behind a dot."""
 
     __slots__ = ("tag", "names", "parent", "depth", "hidden")
 
@@ -47,8 +50,9 @@ class Element:
         self.tag, self.parent, self.names = tag, parent, ()
         self.depth = parent.depth + 1 if parent else 0
         self.hidden = tag in UNSHOWN or (parent is not None and parent.hidden)
-        if attributes and tag not in ("html", "body"):
-            words = _NAME_WORD.findall(_MODIFIER.sub("", " ".join(_NAMING.findall(attributes))))
+        own_name = [tag] if _is_custom(tag) else []
+        if own_name or (attributes and tag not in ("html", "body")):
+            words = _NAME_WORD.findall(_MODIFIER.sub("", " ".join(own_name + _NAMING.findall(attributes))))
             self.names = tuple(f".{word.lower()}" for word in words)
             self.hidden = self.hidden or _hides(attributes)
 
@@ -90,32 +94,42 @@ def leaf_blocks(html: str) -> list[Block]:
 
     parts = iter([None, None, None, None, *_MARKUP.split(html.removeprefix("\ufeff"))])
     for _, closing, tag, attributes, text in zip(*[parts] * 5):
-        tag = tag and tag.lower()
+        tag = tag.lower() if tag else ""
+        inline = tag in INLINE or (_is_custom(tag) and current.tag in RUNNING_TEXT and not open_tags[tag])
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
         if tag == "br":
             end_block() if after_break else pieces.append(" ")
             after_break = True
-        elif tag and (tag not in INLINE or open_tags[tag] or (attributes and _hides(attributes))):
-            if pieces and tag not in INLINE and tag not in UNSHOWN and not current.hidden:
+        elif tag and (not inline or open_tags[tag] or (attributes and _hides(attributes))):
+            flows = inline or tag in UNSHOWN
+            if pieces and not flows and not current.hidden:
                 end_block()
             if closing:
                 in_link = in_link and tag not in ("li", "nav", "p", "td")
                 while open_tags[tag] and close() != tag:
                     pass
             elif tag not in VOID and not attributes.endswith(('"/', " /")) and attributes != "/":
-                flows = tag in INLINE or tag in UNSHOWN
                 while (current.tag == "p" and not flows) or current.tag in ENDED_BY.get(tag, ()):
                     close()
                 current = Element(tag, attributes, current)
                 open_tags[tag] += 1
         if text and not current.hidden:
-            pieces.append(unescape(text))
+            pieces.append(_decoded(text) if "&" in text else text)
             link_chars += len(text) if in_link else 0
             after_break = after_break and text.isspace()
     end_block()
     return blocks
 
 
+def _is_custom(tag: str) -> bool:
+    return "-" in tag or ":" in tag
+
+
+def _decoded(text: str) -> str:
+    """Python refuses to parse numbers of thousands of digits, and eight already lie beyond all code points."""
+    return unescape(_LONG_REFERENCE.sub(lambda match: "&#0" + match[1].lstrip("0")[:8], text))
+
+
 def _hides(attributes: str) -> bool:
     return ("hidden" in attributes or "none" in attributes) and _HIDDEN.search(attributes) is not None

@@ -6,7 +6,7 @@ A bidirectional LSTM reads the whole sequence, so each block is judged in the li
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, compress
 from random import Random
 
@@ -74,14 +74,20 @@ def fit_labeller(examples: Sequence[tuple[Sequence[Block], Sequence[float]]], ep
 
 def main_texts(htmls: Iterable[str], labeller: BiLstm) -> Iterator[str]:
     """The main text of each page."""
+    vocabulary = set(labeller.vocabulary.tolist())
+
+    def matters(mark: str) -> bool:
+        """Marks that were never learned add nothing, and would pile up in the paths of a deeply nested page."""
+        return mark in FURNITURE or _hashed(mark) in vocabulary
+
     for pages in in_portions(map(leaf_blocks, htmls), len, BLOCKS_AT_ONCE):
-        is_main = iter((labeller.logits(describe(pages, {})) > 0).tolist() if any(pages) else ())
+        is_main = iter((labeller.logits(describe(pages, {}, matters)) > 0).tolist() if any(pages) else ())
         for blocks in pages:
             yield "\n".join(block.text for block in compress(blocks, is_main))
 
 
-def describe(pages: Sequence[Sequence[Block]], paths: dict) -> Steps:
-    """The labeller's input for some pages. ``paths`` remembers the tag paths met so far."""
+def describe(pages: Sequence[Sequence[Block]], paths: dict, matters: Callable[[str], bool] = lambda mark: True) -> Steps:
+    """The labeller's input for some pages. ``paths`` remembers the tag paths met, and ``matters`` picks their marks."""
     blocks = list(chain.from_iterable(pages))
     n_words = np.array([block.text.count(" ") + 1 for block in blocks])
     buckets = word_hashes(" ".join(block.text for block in blocks).encode().lower()) % WORD_BUCKETS
@@ -89,7 +95,7 @@ def describe(pages: Sequence[Sequence[Block]], paths: dict) -> Steps:
     words = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS) / (n_words[:, None] + 10)
 
     known: dict[Element | None, tuple] = {None: (frozenset(), (), ())}
-    paged_bags = [[_tag_path(block.element, known, paths) for block in page] for page in pages]
+    paged_bags = [[_tag_path(block.element, known, paths, matters) for block in page] for page in pages]
     measures = list(chain.from_iterable(map(_measures, pages, paged_bags)))
     dense = np.column_stack([words, np.log(n_words) / 2 - 1, measures]).astype(np.float32)
     bags = list(chain.from_iterable(paged_bags))
@@ -115,7 +121,7 @@ def _measures(blocks: Sequence[Block], bags: Sequence[tuple]) -> Iterator[tuple]
         yield 1, link_chars / len(text), text[-1] in ".!?", *shares, headed_depth < math.inf, *way
 
 
-def _tag_path(leaf: Element, known: dict, paths: dict) -> tuple[int, ...]:
+def _tag_path(leaf: Element, known: dict, paths: dict, matters: Callable[[str], bool]) -> tuple[int, ...]:
     """Hashes of all tags and names above a block, and apart from them of its own tag and the nearest names."""
     unknown, element = [], leaf
     while element not in known:
@@ -123,11 +129,16 @@ def _tag_path(leaf: Element, known: dict, paths: dict) -> tuple[int, ...]:
         element = element.parent
     for element in reversed(unknown):
         above, nearest, _ = known[element.parent]
-        key = (above, element.tag, nearest := element.names or nearest)
+        nearest = tuple(filter(matters, element.names)) if element.names else nearest
+        key = (above, element.tag, nearest)
         if key not in paths:
-            marks = above.union(element.names, [element.tag])
+            marks = above.union(nearest, filter(matters, [element.tag]))
             tokens = sorted(marks.union(f"={mark}" for mark in (element.tag, *nearest)))
             tokens += [] if FURNITURE.isdisjoint(marks) else ["furniture"] * FURNITURE_WEIGHT
-            paths[key] = (marks, nearest, tuple(xxh32_intdigest(token.encode()) for token in tokens))
+            paths[key] = (marks, nearest, tuple(map(_hashed, tokens)))
         known[element] = paths[key]
     return known[leaf][2]
+
+
+def _hashed(token: str) -> int:
+    return xxh32_intdigest(token.encode())

@@ -1,6 +1,8 @@
 """Main-text extraction. The pages and their comments are made up for the tests."""
 
+import tracemalloc
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -28,6 +30,8 @@ LAYOUTS = {
         <div class=comments><div><p>{OTHER}</div><div><p>{OTHER}</div></div></div><div id=footer>{OTHER}</div>""",
     "bare": f"""<div class=x1>{MENU}</div><div class=q7>{TITLE}{BODY}</div>
         <div><h3>More</h3>{MENU}</div><div>{OTHER}</div>""",
+    "custom elements": f"""<site-nav>{MENU}</site-nav><blog-post>{TITLE}<amp-ad><p>{OTHER}</amp-ad>{BODY}</blog-post>
+        <user-comments><p>{OTHER}<p>{OTHER}</user-comments><app-footer><p>{OTHER}</app-footer>""",
     "table": f"<table><tr><td>{MENU}<td><div>{TITLE}{BODY}</div></table><div>{OTHER}</div>",
 }
 
@@ -46,6 +50,9 @@ def labeller(spark, data_dir):
         ("<p>a<br>b<span hidden>x<span>y</span>z</span> c<svg><text>x</text></svg>d</p>", ["a b cd"]),
         ('<div style="display: none"><p>x</div><div class="not hidden">a</div><p', ["a"]),
         ("a<script>never closed<p>b", ["a"]),
+        ("<x-card><p>a <user-name>b</user-name>,<o:p></o:p><x-tip hidden>x</x-tip> c</x-card>d", ["a b, c", "d"]),
+        ("<p>a <picture><source><img></picture> <ruby>b<rt>c</rt></ruby>", ["a bc"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000}", ["\ufffdA\ufffd"], id="long references"),
     ],
 )
 def test_blocks(html, expected):
@@ -85,6 +92,21 @@ def test_accuracy_on_held_out_pages(labeller, large_data_dir):
     assert np.mean(verdicts == np.concatenate([page.labels for page in made_up])) > 0.97
 
 
+def test_deep_nesting_under_ever_new_names_takes_little_memory_and_changes_no_verdict(labeller):
+    def nested(depth):
+        random = Random(0)
+        names = ("".join(random.choices(ascii_lowercase, k=9)) for _ in range(depth))
+        return "<article>" + "".join(f"<div class={name}><p>{STORY[3]}</p>" for name in names)
+
+    n_main = np.count_nonzero(labeller.logits(describe([leaf_blocks(nested(100))], {})) > 0)
+    assert list(main_texts([nested(100)], labeller)) == ["\n".join([STORY[3]] * n_main)]
+    tracemalloc.start()
+    list(main_texts([nested(3000)], labeller))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 << 20
+
+
 def test_odd_rows(spark, labeller):
     long_page = f"<nav>{MENU}</nav><article>{TITLE}{BODY * 1000}</article>"
     deep_page = f"<article>{'<div>' * 5000}<p>{STORY[1]}"
