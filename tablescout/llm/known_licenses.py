@@ -46,8 +46,27 @@ PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR B
 CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
 OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an acknowledgment in the product documentation would be
+appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
 # The standard file headers of longer licences.
-APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+APACHE_CONTRIBUTION = """Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership.
+The ASF licenses this file to You"""
+
+APACHE_TERMS = """under the Apache License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
@@ -59,12 +78,17 @@ the specific language governing permissions and limitations under the License.""
 MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version."""
+
 TEXTS = {
     "MIT": MIT,
     "ISC": ISC,
     "BSD-2-Clause": f"{BSD_CONDITIONS}\n\n{BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{BSD_CONDITIONS}\n\n{BSD_THIRD_CONDITION}\n\n{BSD_DISCLAIMER}",
-    "Apache-2.0": APACHE_HEADER,
+    "Zlib": ZLIB,
+    "Apache-2.0": f"Licensed {APACHE_TERMS}",
     "MPL-2.0": MPL_HEADER,
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
@@ -75,6 +99,7 @@ NAMES = {
     "ISC": "ISC License",
     "BSD-2-Clause": "BSD 2-Clause License",
     "BSD-3-Clause": "BSD 3-Clause License",
+    "Zlib": "zlib License",
     "Apache-2.0": "Apache License, Version 2.0",
     "MPL-2.0": "Mozilla Public License, Version 2.0",
     "GPL-2.0": "GNU General Public License, Version 2",
@@ -94,9 +119,14 @@ NOTICES = ("Licensed under {}.", "Licensed under the {} license.", "License: {}"
 
 
 def license_texts() -> Iterator[tuple[str, str]]:
-    """Pairs (licence, text): each text with and without its title, and each notice for each name."""
+    """Pairs (licence, text): each text with and without its title, the other headers, and each notice for each name."""
     for identifier, text in TEXTS.items():
         yield identifier, text
         yield identifier, f"{NAMES.get(identifier, '')}\n\n{text}"
+    yield "Apache-2.0", f"{APACHE_CONTRIBUTION} {APACHE_TERMS}"
     for identifier, name in NAMES.items():
         yield from ((identifier, notice.format(called)) for notice in NOTICES for called in (identifier, name))
+        if name.startswith("GNU"):
+            family, version = name.split(", Version ")
+            for work in ("program", "library", "file"):
+                yield f"{identifier}-or-later", GNU_HEADER.format(work=work, name=family, version=version)

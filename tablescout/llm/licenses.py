@@ -6,7 +6,7 @@ that form is joined to the digests of known licences. Any other change of wordin
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout.llm.arrays import let
@@ -37,6 +37,7 @@ EQUIVALENTS = {
     "whilst": "while",
 }
 
+_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n(©]*+"
 _COPYRIGHT = r"(?:©|\(c\) *\d{4}|copyright:? *(?:©|\(c\)|\d|[<\[{]))(?:(?!all rights reserved|licen[cs]ed under).)*+"
 _LIST_NUMBER = r"\(?[0-9a-z][.)] "
@@ -50,22 +51,22 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``licenses``, the sorted identifiers of all matches, and ``is_license_text``.
 
     The entire text is looked up, which decides ``is_license_text``. Failing that, each entire paragraph and
-    line counts, which finds notices in other texts. ``known`` has rows (license, text), such as the SPDX list,
-    and defaults to ``known_licenses``. Null, empty and wordless texts match nothing, a text that
-    two licences share reports both, and repeated rows get equal results.
+    line is, which finds notices and headers in other texts: all paragraphs of a licence must be there, in a row.
+    ``known`` has rows (license, text), as from ``read_licenses``, and defaults to ``known_licenses``. Null, empty and
+    wordless texts match nothing, a text that two licences share reports both, and repeated rows get equal results.
     """
     if known is None:
         known = local_frame(docs.sparkSession, license_texts(), "license string, text string")
-    forms = known.select("license", canonical(F.col("text")).alias("form")).where(F.col("form") != "")
-    digests = materialize(forms.select("license", F.unhex(F.md5("form")).alias("digest")).distinct(), "known-licenses")
-
-    text = F.col("text")
-    parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n")))
-    digested = keyed(docs).select(*KEY, F.posexplode(parts).alias("n", "part"))
-    digested = digested.select(*KEY, "n", F.explode(F.array(F.unhex(F.md5(canonical(F.col("part")))))).alias("digest"))
-    whole = F.min("n") == 0
-    found = F.when(whole, F.collect_set(F.when(F.col("n") == 0, F.col("license")))).otherwise(F.collect_set("license"))
-    by_doc = digested.join(digests, "digest").groupBy(*KEY)
+    digests = materialize(_known_digests(known), "known-licenses")
+
+    parts = keyed(docs).select(*KEY, F.posexplode(_parts(F.col("text"))).alias("n", "part"))
+    # Behind a generator the digest is computed once, and not again for the null check of the join.
+    digested = parts.select(*KEY, "n", F.explode(F.array(_digest(canonical(F.col("part"))))).alias("digest"))
+    hits = digested.join(digests, "digest").withColumn("first", F.col("n") - F.col("place"))
+    runs = hits.groupBy(*KEY, "license", "wording", "n_parts", "first").agg(F.collect_set("place").alias("places"))
+    by_doc = runs.where(F.size("places") == F.col("n_parts")).groupBy(*KEY)
+    whole, of_whole = F.min("first") == 0, F.collect_set(F.when(F.col("first") == 0, F.col("license")))
+    found = F.when(whole, of_whole).otherwise(F.collect_set("license"))
     matches = by_doc.agg(F.sort_array(found).alias("licenses"), whole.alias("whole"))
 
     def columns(note: Column) -> dict[str, Column]:
@@ -74,6 +75,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return annotate(docs, materialize(matches, "license-matches"), columns)
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows (license, text) from a folder with one file ``<identifier>.txt`` per licence, as the SPDX list has."""
+    identifier = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(identifier.alias("license"), F.col("value").alias("text"))
+
+
 def canonical(text: Column) -> Column:
     """The text's words in lower case and standard spelling, without punctuation, list numbers and copyright lines.
 
@@ -93,3 +100,30 @@ def canonical(text: Column) -> Column:
     spelled = let(F.concat_ws(" ", F.lit(""), words, F.lit("")), respelled)
     phrased = F.regexp_replace(F.replace(spelled, F.lit(_RESERVATION)), _GRANT, "licensed under ")
     return F.regexp_replace(phrased, _VERSION, " $1")
+
+
+def _digest(form: Column) -> Column:
+    return F.unhex(F.md5(form))
+
+
+def _parts(text: Column) -> Column:
+    """The entire text, then its paragraphs in order if it has several, then the lines that are no paragraph."""
+
+    def parts(paragraphs: Column) -> Column:
+        larger = F.when(F.size(paragraphs) > 1, F.concat(F.array(text), paragraphs)).otherwise(paragraphs)
+        return F.concat(larger, F.array_except(F.split(text, "\n"), paragraphs))
+
+    return let(F.split(text, _PARAGRAPH_BREAK), parts)
+
+
+def _known_digests(known: DataFrame) -> DataFrame:
+    """Rows (license, wording, n_parts, place, digest): each text as one part, and as the run of its paragraphs."""
+    cuts = F.explode(F.array(F.array("text"), F.split("text", _PARAGRAPH_BREAK)))
+    forms = F.array_remove(F.transform("parts", canonical), "")
+    wordings = known.select("license", cuts.alias("parts")).select("license", forms.alias("forms")).distinct()
+    return wordings.select(
+        "license",
+        F.xxhash64("forms").alias("wording"),
+        F.size("forms").alias("n_parts"),
+        F.posexplode(F.transform("forms", _digest)).alias("place", "digest"),
+    )

@@ -3,7 +3,7 @@
 import textwrap
 
 from tablescout.llm.known_licenses import MIT, TEXTS, license_texts
-from tablescout.llm.licenses import scan_licenses
+from tablescout.llm.licenses import read_licenses, scan_licenses
 from tablescout.session import local_frame
 from tests.llm.corpora import documents, prose
 from tests.support import rows_of
@@ -29,6 +29,35 @@ def test_only_differences_without_legal_meaning_are_ignored(spark):
     assert found == [(n, *expected) for n, expected in enumerate(cases.values())]
 
 
+def test_a_header_counts_only_with_all_its_paragraphs_in_a_row(spark):
+    def source_file(*paragraphs):
+        header = "\n\n".join(["Copyright (c) 2031 Example", *paragraphs])
+        return textwrap.indent(header, "# ", lambda line: True) + "\n\n\n\nimport os\n"
+
+    grant, condition, disclaimer = MIT.split("\n\n")
+    lesser = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either
+        version 2.1 of the License, or (at your option) any later version."""
+    cases = {
+        source_file(grant, condition, "", disclaimer): ["MIT"],
+        source_file(grant, disclaimer): [],
+        source_file(condition, grant, disclaimer): [],
+        source_file(grant, condition, "It shall not be used on Sundays.", disclaimer): [],
+        source_file(TEXTS["BSD-3-Clause"]): ["BSD-3-Clause"],
+        source_file(TEXTS["BSD-3-Clause"], TEXTS["BSD-2-Clause"]): ["BSD-2-Clause", "BSD-3-Clause"],
+        source_file(lesser, TEXTS["Apache-2.0"]).replace("\n", "\r\n"): ["Apache-2.0", "LGPL-2.1-or-later"],
+    }
+    found = rows_of(scan_licenses(documents(spark, cases)), "doc_id", "licenses", "is_license_text")
+    assert found == [(n, expected, False) for n, expected in enumerate(cases.values())]
+
+
+def test_a_folder_of_texts_serves_as_the_list(spark, tmp_path):
+    (tmp_path / "Made-Up-1.0.txt").write_text("Do as you like.\n\nBut do not complain.\n")
+    docs = documents(spark, ["Do as you like, but do not complain!", "Do as you like."])
+    found = scan_licenses(docs, read_licenses(spark, str(tmp_path)))
+    assert rows_of(found, "doc_id", "licenses") == [(0, ["Made-Up-1.0"]), (1, [])]
+
+
 def test_no_two_known_licences_have_one_digest(spark):
     names, texts = zip(*license_texts())
     found = rows_of(scan_licenses(documents(spark, texts)), "doc_id", "licenses")
