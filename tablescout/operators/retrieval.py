@@ -1,6 +1,6 @@
 """Ways to search the store. Questions are rows (question_id, question, top_k, embedding)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescout.functions.text import tokens
@@ -16,6 +16,7 @@ from tablescout.sources.store import Contents
 
 # The constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).
 FUSION_OFFSET = 60
+WORD_SCORE_DECIMALS = 6
 
 
 def search(questions: DataFrame, store: Contents) -> DataFrame:
@@ -78,7 +79,7 @@ def word_search(questions: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """Each question's ``k`` best texts by the summed inverse document frequency of the tokens they share.
 
     Texts that hold the same question tokens score alike for every question. Each such profile is
-    scored once, for its ``k`` lowest ids, so a token found in a third of all texts costs little.
+    scored once, for its ``k`` lowest ids, and only for the questions among whose best it could be.
     """
     asked = questions.select("question_id", F.explode(F.array_distinct(tokens("question"))).alias("token"))
     postings = _named_texts(texts).select("text_id", F.explode(F.array_distinct(tokens("text"))).alias("token"))
@@ -87,24 +88,43 @@ def word_search(questions: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     weights = (
         matched.select(F.explode("tokens").alias("token"))
         .groupBy("token")
-        .agg(F.log(texts.count() / F.count("*")).alias("weight"))
+        .agg(F.log(texts.count() / F.count("*")).alias("weight"), F.count("*").alias("n_texts"))
     )
     profiles = (
         top_per_group(matched, ["tokens"], ["text_id"], k)
         .groupBy("tokens")
         .agg(F.min("text_id").alias("profile"), F.collect_list("text_id").alias("text_ids"))
     )
-    scores = (
-        profiles.select("profile", F.explode("tokens").alias("token"))
-        .join(lookup(asked, weights, ["token"], "inner"), "token")
-        .groupBy("question_id", "profile")
-        .agg(F.round(F.sum("weight"), 6).alias("score"))
-    )
+    scores = _word_scores(lookup(asked, weights, ["token"], "inner"), profiles.drop("text_ids"), k)
     best = top_per_group(scores, ["question_id"], [F.desc("score"), "profile"], k).join(profiles, "profile")
     candidates = best.select("question_id", "score", F.explode("text_ids").alias("text_id"))
     return top_per_group(candidates, ["question_id"], [F.desc("score"), "text_id"], k)
 
 
+def _word_scores(asked: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """Rows (question_id, profile, score) for the profiles that can reach a question's ``k`` best.
+
+    A token that ``k`` texts hold proves that ``k`` texts score at least its weight. The commonest tokens, whose
+    weights add up to less, cannot lift a text that far, so they lead to no profile and only add to the scores
+    of those that the rarer tokens found (MaxScore; Turtle and Flood, 1995).
+    """
+    question = Window.partitionBy("question_id")
+    proven = F.max(F.when(F.col("n_texts") >= k, F.col("weight")).otherwise(0)).over(question)
+    reachable = F.sum("weight").over(question.orderBy("weight", "token"))
+    asked = asked.withColumn("leads", reachable >= proven - 2 / 10**WORD_SCORE_DECIMALS)
+    common = F.collect_list(F.when(~F.col("leads"), F.struct("token", "weight"))).alias("common")
+    found = (
+        profiles.select("profile", F.explode("tokens").alias("token"))
+        .join(asked.where("leads"), "token")
+        .groupBy("question_id", "profile")
+        .agg(F.sum("weight").alias("score"))
+    )
+    pairs = lookup(lookup(found, profiles, ["profile"]), asked.groupBy("question_id").agg(common), ["question_id"])
+    held = F.filter("common", lambda term: F.array_contains("tokens", term["token"]))
+    score = F.aggregate(held, "score", lambda total, term: total + term["weight"])
+    return pairs.select("question_id", "profile", F.round(score, WORD_SCORE_DECIMALS).alias("score"))
+
+
 def hybrid_search(questions: DataFrame, store: Contents, list_length: int = 50, k: int = 12) -> DataFrame:
     """Fuse the vector search with ``word_search``, so that a question quoting an exact name finds it."""
     by_vector = search(with_top_k(questions, list_length), store).withColumn("vector_place", F.col("rank"))
