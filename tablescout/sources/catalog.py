@@ -7,7 +7,7 @@ tables at a time, and each page is written out before the next is fetched.
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 LISTING_SCHEMA = record(catalog=STRING, namespace=STRING, table_name=STRING, identifier=STRING, table_seq=INT)
 TABLES_PER_PAGE = 2000
+NAMES_PER_PAGE = 100_000
+NAMESPACES_AT_ONCE = 8
 
 _STATEMENTS = {DESCRIBE: "DESCRIBE TABLE", DESCRIBE_EXTENDED: "DESCRIBE TABLE EXTENDED"}
 
@@ -135,20 +137,30 @@ def scan_tables(spark: SparkSession, catalog: str, namespaces: Sequence[str] | N
     """The tables of a catalog's top-level namespaces, or of those named, numbered in name order.
 
     A nested namespace is named with dots. Temporary views are not part of any catalog and are left out.
+    A few namespaces are listed at a time, and a listing of more than one page is gathered in the shared folder.
     """
 
-    def tables_in(namespace: str) -> list[tuple[str, str, str]]:
-        levels = _name_parts(namespace)
+    def tables_in(levels: Sequence[str]) -> list[tuple[str, str, str]]:
         listed = spark.sql(f"SHOW TABLES IN {quoted(catalog, *levels)}").collect()
-        names = (table.tableName for table in listed if not table.isTemporary)
+        names = sorted(table.tableName for table in listed if not table.isTemporary)
         return [(".".join(levels), name, quoted(catalog, *levels, name)) for name in names]
 
+    def in_name_order() -> Iterator[tuple[str, str, str]]:
+        ordered = sorted({tuple(_name_parts(namespace)) for namespace in namespaces}, key=".".join)
+        for some in batched(ordered, NAMESPACES_AT_ONCE):
+            yield from chain.from_iterable(run_together(spark, (partial(tables_in, levels) for levels in some)))
+
     if namespaces is None:
         namespaces = [row.namespace for row in spark.sql(f"SHOW NAMESPACES IN {quoted(catalog)}").collect()]
-    listings = run_together(spark, (partial(tables_in, namespace) for namespace in set(namespaces)))
-    tables = sorted(chain.from_iterable(listings))
-    log.info("Found %d tables in %d namespaces of %s", len(tables), len(listings), catalog)
-    return local_frame(spark, ((catalog, *table, seq) for seq, table in enumerate(tables, start=1)), LISTING_SCHEMA)
+    log.info("Listing the tables in %d namespaces of %s", len(namespaces), catalog)
+    pages = batched(((catalog, *table, seq) for seq, table in enumerate(in_name_order(), start=1)), NAMES_PER_PAGE)
+    first = next(pages, ())
+    if len(first) < NAMES_PER_PAGE:
+        return local_frame(spark, first, LISTING_SCHEMA)
+    folder = work_folder(spark, "listing")
+    for page in chain([first], pages):
+        local_frame(spark, page, LISTING_SCHEMA).write.mode("append").parquet(folder)
+    return spark.read.schema(LISTING_SCHEMA).parquet(folder)
 
 
 def _name_parts(name: str) -> list[str]:

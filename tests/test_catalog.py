@@ -83,6 +83,18 @@ def test_a_crawl_quotes_names_skips_views_and_outlives_a_dropped_table(spark, tm
     assert catalog.scan_table_details(listed).where(F.col("col_name") == "Comment").first().data_type == odd_text
 
 
+@pytest.mark.parametrize("names_per_page", [3, 4, 5])
+def test_a_listing_is_numbered_across_pages_and_namespaces(spark, tmp_path, monkeypatch, names_per_page):
+    monkeypatch.setattr(catalog, "NAMES_PER_PAGE", names_per_page)
+    monkeypatch.setattr(catalog, "NAMESPACES_AT_ONCE", 1)
+    expected = [("paged_a", "x", 1), ("paged_a", "y", 2), ("paged_b", "w", 3), ("paged_b", "x", 4)]
+    for namespace, name, seq in reversed(expected):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} (id int) USING parquet LOCATION '{tmp_path}/{seq}'")
+    listed = catalog.scan_tables(spark, CATALOG, ["paged_b", "paged_a", "`paged_b`"])
+    assert rows_of(listed, "namespace", "table_name", "table_seq") == expected
+
+
 def test_an_empty_namespace_gives_no_items_and_an_unknown_one_is_an_error(spark, tmp_path):
     assert harvest(spark, CATALOG, str(tmp_path / "crawl"), ["default"]).isEmpty()
     with pytest.raises(AnalysisException, match="SCHEMA_NOT_FOUND.*nowhere"):
