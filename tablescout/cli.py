@@ -28,7 +28,7 @@ from tablescout.session import build_session
 from tablescout.sources import catalog as live_catalog
 from tablescout.sources import payload_files
 from tablescout.sources.database import Database, load_store
-from tablescout.sources.index import VectorIndex
+from tablescout.sources.index import ENTRIES, VectorIndex
 from tablescout.sources.store import TEXTS, VECTORS, SearchStore
 from tablescout.sources.table_set import TableSet
 from tablescout.streaming import crawls as crawl_streams
@@ -237,6 +237,15 @@ def _compact(spark, *, store):
     print(*tables.unused_folders(), sep="\n")
 
 
+def _compact_index(spark, *, index):
+    """Rewrite an updated index with one folder per list, and print the folders it no longer needs."""
+    tables = TableSet(spark, index)
+    if ENTRIES.name not in tables.folders:
+        raise ValueError(f"There is no index in {index}")
+    tables.compact(ENTRIES)
+    print(*tables.unused_folders(), sep="\n")
+
+
 def _build_index(spark, *, store, index, lists=indexing.DEFAULT_LISTS, retrain=False):
     """Train a cosine index of a store's vectors."""
     contents = SearchStore(spark, store).contents()
@@ -366,6 +375,7 @@ COMMANDS = {
     "backfill": _backfill,
     "compact": _compact,
     "build-index": _build_index,
+    "compact-index": _compact_index,
     "search-index": _search_index,
     "train-embedder": _train_embedder,
     "train-types": _train_types,

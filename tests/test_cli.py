@@ -67,6 +67,7 @@ def test_looking_after_a_store(spark, run, tmp_path):
     run("delete-dropped --crawl {given}/describe_rows.parquet --store {out}/store")
     run("compact --store {out}/store")
     run("build-index --store {out}/store --index {out}/index --lists 3")
+    run("compact-index --index {out}/index")
     run("search-index --questions {given}/saved_questions.parquet --index {out}/index --dims 64 --output {out}/hits")
     run("ask --requests {given}/ask_requests.parquet --store {out}/store --output {out}/answers")
     assert SearchStore(spark, str(tmp_path / "store")).contents().texts.count() == 12
