@@ -24,7 +24,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines within one edit of an earlier one, and drop the documents that are left without a word.
+    """Cut the lines within one character or word of an earlier one, and drop the documents left without a word.
 
     ``n_chars`` is brought up to date. Repeated rows are one document here and all stay.
     """

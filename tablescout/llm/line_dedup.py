@@ -6,26 +6,32 @@ other, and each needs to meet only the earliest of them: no pairs are formed wit
 
 A line has about twice as many keys as characters. Equal lines are therefore reduced to one first,
 and lines that provably have no neighbour emit none.
+
+Near copies mostly change whole words, so the same join can also run with words in place of characters.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescout.llm.arrays import indices, let, running
-from tablescout.llm.documents import KEY, WORD, annotate, deal, fetch, keyed, materialize, whole_text
+from tablescout.llm.documents import KEY, WORD, annotate, deal, fetch, keyed, materialize, whole_text, words_of
 from tablescout.operators.joins import lookup, union_all
 
 BLOCK_CHARS = 64
 GAP = "\n"
+# In shorter lines, one word is too often all that tells two different statements apart.
+MIN_WORDS = 8
 
 
-def dedupe_lines(docs: DataFrame, max_edits: int = 1, with_counts: bool = True) -> DataFrame:
+def dedupe_lines(
+    docs: DataFrame, max_edits: int = 1, with_counts: bool = True, min_words: int | None = MIN_WORDS
+) -> DataFrame:
     """``docs`` without their ``duplicate_lines``. ``with_counts`` adds ``n_equal_lines`` and ``n_near_lines``.
 
     The other lines keep their order. A text that loses nothing is unchanged, even a null one; a text that
     loses all its lines becomes empty.
     """
-    removed = duplicate_lines(docs, max_edits).groupBy(*KEY).agg(
+    removed = duplicate_lines(docs, max_edits, min_words).groupBy(*KEY).agg(
         F.collect_list("line_no").alias("line_nos"),
         F.count_if(F.col("distance") == 0).alias("n_equal_lines"),
         F.count_if(F.col("distance") > 0).alias("n_near_lines"),
@@ -42,26 +48,39 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, with_counts: bool = True)
     return annotate(docs, materialize(removed, "removed-lines"), columns)
 
 
-def duplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def duplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int | None = None) -> DataFrame:
     """Rows (doc_id, text_hash, line_no, earlier, distance): the lines that have an earlier one within ``max_edits``.
 
     Edits insert, delete or replace one character, and the work per line grows as its length to the power
     ``max_edits``. Lines end at ``\\n`` and are ordered by id (null first), text hash and ``line_no``, from 0.
     The ``earlier`` line may be in the same document and may be a duplicate itself. Lines without a word
     are never duplicates. Rows equal in id and text are one document, not copies of each other.
+
+    Given ``min_words``, two lines of at least that many words are also one edit apart if they differ
+    only in white space and in one inserted, deleted or replaced word.
     """
     place, line = F.col("place"), F.col("line")
     lines = keyed(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(line.rlike(WORD)).select(F.struct(*KEY, "line_no").alias("place"), line)
     summary = [place, F.unhex(F.md5(line)).alias("digest"), _segments(line, F.col("length"), max_edits)]
+    if max_edits and min_words:
+        summary.append(_halves(line, min_words))
     seen = materialize(lines.withColumn("length", F.length(line)).select(*summary), "lines")
 
     repeated = seen.groupBy("digest").agg(F.min(place).alias("earlier"), F.count("*").alias("n")).where("n > 1")
     equal = lookup(seen.select("digest", place), repeated, ["digest"], "inner").where(place != F.col("earlier"))
     found = equal.select(place, "earlier", F.lit(0).alias("distance")).distinct()
     if max_edits:
-        suspects = fetch(lines, _suspects(seen), ["place"]).distinct()
-        found = union_all(found, _near_lines(materialize(suspects, "suspect-lines"), max_edits))
+        by_word = F.col("by_word")
+        wanted = _suspects(seen, "segments").withColumn("by_word", F.lit(False))
+        if min_words:
+            wanted = union_all(wanted, _suspects(seen, "halves").withColumn("by_word", F.lit(True)))
+        suspects = materialize(fetch(lines, wanted, ["place"]).distinct(), "suspect-lines")
+        near = _near_lines(suspects.where(~by_word).drop("by_word"), max_edits)
+        if min_words:
+            near = union_all(near, _reworded_lines(suspects.where(by_word).drop("by_word")))
+        earliest = near.groupBy(place).agg(F.min(F.struct("earlier", "distance")).alias("earliest"))
+        found = union_all(found, earliest.select(place, "earliest.*"))
     return found.select("place.*", "earlier", "distance")
 
 
@@ -81,9 +100,24 @@ def _segments(line: Column, length: Column, max_edits: int) -> Column:
     return F.array(*hashes).alias("segments")
 
 
-def _suspects(seen: DataFrame) -> DataFrame:
-    """The first place of every line that shares a segment with a different line."""
-    segments = seen.select(F.explode("segments").alias("segment"), "digest", "place")
+def _halves(line: Column, min_words: int) -> Column:
+    """Hashes of which two lines within one word share at least one: either half of the shorter line's words."""
+
+    def halves(spaced: Column) -> Column:
+        def hashes(n_words: Column) -> Column:
+            sizes = (F.floor((n_words - surplus) / 2).cast("int") for surplus in (0, 1))
+            ends = (size * side for size in sizes for side in (1, -1))
+            found = (F.xxhash64(end, F.call_function("substring_index", spaced, F.lit(" "), end)) for end in ends)
+            return F.when(n_words >= min_words, F.array_distinct(F.array(*found)))
+
+        return let(F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1, hashes)
+
+    return let(F.trim(F.regexp_replace(line, r"\s(?:\s+|(?<! ))", " ")), halves).alias("halves")
+
+
+def _suspects(seen: DataFrame, hashes: str) -> DataFrame:
+    """The first place of every line that shares one of its ``hashes`` with a different line."""
+    segments = seen.select(F.explode(hashes).alias("segment"), "digest", "place")
     differing = F.min(F.xxhash64("digest")) != F.max(F.xxhash64("digest"))
     shared = segments.groupBy("segment").agg(differing.alias("shared")).where("shared").select("segment")
     sharing = fetch(segments, materialize(shared, "shared-segments"), ["segment"])
@@ -91,15 +125,54 @@ def _suspects(seen: DataFrame) -> DataFrame:
 
 
 def _near_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """For distinct lines (place, line), the rows (place, earlier, distance) of each one's earliest neighbour."""
+    """For distinct lines (place, line), rows (place, earlier, distance) that include each one's earliest neighbour."""
     keys = _variant_keys(deal(lines, "place"), max_edits)
     # Lines with one key differ only in its gaps, so the alphabet bounds the size of this window.
     joined = keys.select("place", F.min("place").over(Window.partitionBy("key")).alias("earlier"))
+    return _verified(joined, lines, _distance(F.array("line", "earlier_line"), max_edits))
+
+
+def _reworded_lines(lines: DataFrame) -> DataFrame:
+    """As ``_near_lines``, for the neighbours within one word."""
+    keys = deal(lines, "place").select("place", F.explode_outer(let(words_of(F.col("line")), _word_keys)).alias("key"))
+    # Any number of words can fill a gap, so a window over one key would have no bound.
+    groups = keys.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("n"))
+    joined = fetch(keys, materialize(groups.where("n > 1").drop("n"), "shared-variants"), ["key"]).drop("key")
+    return _verified(joined, lines, _within_one_word(F.array("line", "earlier_line")).cast("int"))
+
+
+def _verified(joined: DataFrame, lines: DataFrame, distance: Column) -> DataFrame:
+    """The pairs (place, earlier) whose ``line`` and ``earlier_line`` have a positive ``distance``, with it."""
     candidates = joined.where(F.col("place") != F.col("earlier")).distinct()
     pairs = lookup(lookup(candidates, lines, ["place"]), lines.toDF("earlier", "earlier_line"), ["earlier"])
-    verified = pairs.withColumn("distance", _distance(F.array("line", "earlier_line"), max_edits)).where("distance > 0")
-    earliest = verified.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("earliest"))
-    return earliest.select("place", "earliest.*")
+    return pairs.select("place", "earlier", distance.alias("distance")).where("distance > 0")
+
+
+def _word_keys(words: Column) -> Column:
+    """A hash of the words before and after each gap that deletes one word or none, in time linear in their number."""
+
+    def keys(before: Column, after: Column) -> Column:
+        def deleting(deleted: int) -> Column:
+            left = F.size(words) - deleted
+            return F.transform(indices(left + 1), lambda at: F.xxhash64(before[at], after[left - at]))
+
+        return F.concat(deleting(0), deleting(1))
+
+    return let(F.transform(F.array(words, F.reverse(words)), _hashes_so_far), lambda both: keys(both[0], both[1]))
+
+
+def _within_one_word(two_lines: Column) -> Column:
+    def equal_start(left: Column, right: Column) -> Column:
+        return F.array_position(F.array_append(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False), False) - 1
+
+    def within(left: Column, right: Column) -> Column:
+        equal = equal_start(left, right) + equal_start(F.reverse(left), F.reverse(right))
+        return equal >= F.greatest(F.size(left), F.size(right)) - 1
+
+    def compare(both: Column) -> Column:
+        return (F.abs(F.size(both[0]) - F.size(both[1])) <= 1) & within(both[0], both[1])
+
+    return let(F.transform(two_lines, words_of), compare)
 
 
 def _variant_keys(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -115,9 +188,6 @@ def _variant_keys(lines: DataFrame, max_edits: int) -> DataFrame:
         lines = lines.withColumn("at", F.explode(indices(F.length(line) + 1)))
         lines = lines.select("place", F.explode(F.array(*gapped)).alias("line"))
 
-    def hashes_so_far(blocks: Column) -> Column:
-        return running(F.transform(blocks, lambda block, number: F.xxhash64(number, block)), _xor)
-
     def describe(own: Column, shifted: Column) -> Column:
         def blocks(before: Column, after: Column) -> Column:
             def block(chars: Column, number: Column) -> Column:
@@ -128,7 +198,7 @@ def _variant_keys(lines: DataFrame, max_edits: int) -> DataFrame:
 
             return F.transform(shifted, block)
 
-        return let(hashes_so_far(own), lambda before: let(hashes_so_far(shifted), lambda after: blocks(before, after)))
+        return let(_hashes_so_far(own), lambda before: let(_hashes_so_far(shifted), lambda rest: blocks(before, rest)))
 
     # Two closing marks give the gap after the last character a block to lie in.
     closed = F.concat(line, F.lit(2 * GAP))
@@ -151,6 +221,10 @@ def _distance(two_lines: Column, max_edits: int) -> Column:
     return let(middles, lambda lines: F.levenshtein(lines[0], lines[1], max_edits))
 
 
+def _hashes_so_far(pieces: Column) -> Column:
+    return running(F.transform(pieces, lambda piece, number: F.xxhash64(number, piece)), _xor)
+
+
 def _cut(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0)
 

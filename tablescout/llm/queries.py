@@ -59,7 +59,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are at most one edit from an earlier line."""
+    """Every document without the lines that are within one character or, unless short, one word of an earlier one."""
     deduplicated = line_dedup.dedupe_lines(read_documents(spark, data_dir))
     return deduplicated.select("doc_id", "n_equal_lines", "n_near_lines", "text")
 

@@ -68,3 +68,26 @@ def test_very_long_lines_are_compared_whole(spark):
     line = prose(20_000, 0)
     texts = [line, line[:-9] + "X" + line[-9:], line[:-20] + "XY" + line[-18:]]
     assert rows_of(duplicate_lines(documents(spark, texts)), "doc_id", "distance") == [(1, 1)]
+
+
+def test_lines_also_meet_their_earliest_neighbour_by_word(spark, many_partitions):
+    # The lines and their edits are made up for the test.
+    random, lines = Random(3), []
+    for _ in range(120):
+        length = random.choice([3, 7, 8, 9, 12])
+        line = prose(length, length).split()
+        for _ in range(random.randrange(3)):
+            at = random.randint(0, len(line))
+            line[at : at + random.randrange(2)] = random.choice([[], ["the"], ["then"], ["other"]])
+        lines.append(random.choice([" ", " ", "\t"]).join(line))
+    lines = list(dict.fromkeys(lines))
+
+    def near(a, b):
+        if min(len(a.split()), len(b.split())) >= 8 and edit_distance(a.split(), b.split()) <= 1:
+            return True
+        return abs(len(a) - len(b)) <= 1 and edit_distance(a, b) <= 1
+
+    firsts = [(n, next((m for m in range(n) if near(line, lines[m])), None)) for n, line in enumerate(lines)]
+    found = duplicate_lines(documents(spark, lines), min_words=8)
+    assert rows_of(found, "doc_id", "earlier.doc_id", "distance") == [(n, m, 1) for n, m in firsts if m is not None]
+    assert not runs_python(found)

@@ -45,3 +45,11 @@ def test_each_stage_takes_out_its_own_case(spark, folder):
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_copy_with_a_word_changed_in_every_line_is_dropped(spark, folder):
+    lines = [prose(25, 200 + n).split() for n in range(4)]
+    copy = [["altogether", *lines[0]], lines[1][:-1], *([*line[:12], "otherwise", *line[13:]] for line in lines[2:])]
+    texts = ["\n".join(map(" ".join, text)) for text in (lines, copy)]
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    assert set(rows_of(corpus_pipeline.run(spark, folder), "doc_id", "text")) == {(0, texts[0])}
