@@ -12,14 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescout.llm.arrays import let, running
-from tablescout.llm.documents import KEY, annotate, fetch, keyed, materialize, whole_text
+from tablescout.llm.arrays import indices, let, running
+from tablescout.llm.documents import KEY, annotate, deal, fetch, keyed, materialize, whole_text
 from tablescout.llm.identifiers import DETECTORS, Detector, find_identifiers, labelled, located_matches
 from tablescout.operators.joins import lookup
 
 TERM = r"[\p{L}\p{N}\p{M}]++"
 STEM_CHARS = 3
-PHRASING_CHARS = 16
+SHINGLE_TERMS = 3
+MINHASH_BANDS = 16
+MINHASHES_PER_BAND = 2
 REMOVED = "[removed]"
 # Up to this size the documents' replacements are broadcast, which spares the corpus a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -28,15 +30,16 @@ MAX_BROADCAST_BYTES = 32 << 20
 class Policy(NamedTuple):
     """What is protected, and how much of it a term may disclose.
 
-    A term occurs with an entity if it lies within ``reach`` characters of it. Documents that lead up to
-    the entity with the same words count as one witness, since copies are no new evidence, and a
-    term needs ``min_witnesses`` of them.
+    A term occurs with an entity if it lies within ``reach`` characters of it. Copies are no new evidence,
+    so documents whose whole texts have a Jaccard similarity of at least ``copy_similarity`` count as
+    one witness, and a term needs ``min_witnesses`` of them.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
     min_witnesses: int = 2
     reach: int = 300
+    copy_similarity: float = 0.7
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -67,11 +70,18 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Rows (term, disclosure): the lower-case terms and stems that disclose more of some entity than is allowed."""
 
     def witnesses(rows: DataFrame, *keys: str) -> DataFrame:
-        per_doc = rows.groupBy(*keys, *KEY).agg(F.min("phrasing").alias("phrasing"))
-        counts = per_doc.groupBy(*keys).agg(F.countDistinct("phrasing").alias("witnesses"), F.count("*").alias("n"))
+        per_doc = rows.select(*keys, *KEY, "witness").distinct()
+        counts = per_doc.groupBy(*keys).agg(F.countDistinct("witness").alias("witnesses"), F.count("*").alias("n"))
         return counts.where(F.col("witnesses") >= policy.min_witnesses)
 
     mentions = materialize(_mentions(docs, policy), "mentions")
+    n_texts = mentions.groupBy("entity").agg(F.countDistinct("text_hash").alias("n"))
+    recurring = n_texts.where(F.col("n") >= policy.min_witnesses).select("entity")
+    mentions = materialize(lookup(mentions, recurring, ["entity"], "inner"), "recurring-mentions")
+    texts = fetch(keyed(docs).drop("doc_id"), mentions.select("text_hash").distinct(), ["text_hash"]).distinct()
+    originals = _originals(materialize(texts, "mentioning-texts"), policy.copy_similarity)
+    mentions = lookup(mentions, originals, ["text_hash"]).withColumn("witness", F.coalesce("original", "text_hash"))
+
     entities = witnesses(mentions, "entity").select("entity", F.col("witnesses").alias("n_entity"))
     nearby = lookup(mentions, entities, ["entity"], "inner").withColumn("term", F.explode(_forms(F.col("nearby"))))
     pairs = materialize(witnesses(nearby, "entity", "n_entity", "term"), "entity-terms")
@@ -87,6 +97,47 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return highest.where(F.col("disclosure") > policy.max_disclosure)
 
 
+def _originals(texts: DataFrame, similarity: float) -> DataFrame:
+    """For distinct texts (text_hash, text), rows (text_hash, original): each near copy and the text it counts as.
+
+    A text is compared with the first text of each of its MinHash bands, so a large group forms no pairs.
+    The comparison is exact: a copy may rarely be missed, but no unlike text is taken for one.
+    """
+    own, original = F.col("text_hash"), F.col("original")
+
+    def band(number: int) -> Column:
+        orders = range(number * MINHASHES_PER_BAND, (number + 1) * MINHASHES_PER_BAND)
+        return F.xxhash64(*(F.min(F.xxhash64("shingle", F.lit(order))) for order in orders))
+
+    def jaccard(sets: Column) -> Column:
+        return F.size(F.array_intersect(sets[0], sets[1])) / F.size(F.array_union(sets[0], sets[1]))
+
+    shingles = deal(texts, "text_hash").select(own, F.explode_outer(_shingles(F.col("text"))).alias("shingle"))
+    sketches = shingles.groupBy(own).agg(F.array(*map(band, range(MINHASH_BANDS))).alias("bands"))
+    bands = materialize(sketches, "sketches").select(own, F.explode("bands").alias("band"))
+    firsts = bands.groupBy("band").agg(F.min(own).alias("original"))
+    candidates = lookup(bands, firsts, ["band"]).where(own != original).select(own, original).distinct()
+    pairs = lookup(lookup(candidates, texts, ["text_hash"]), texts.toDF("original", "other"), ["original"])
+    alike = let(F.transform(F.array("text", "other"), _shingles), jaccard) >= similarity
+    links = deal(pairs, "text_hash").groupBy(own).agg(F.min(F.when(alike, original)).alias("original"))
+    links = materialize(links.where(original.isNotNull()), "copies")
+    while True:
+        jumped = lookup(links, links.toDF("original", "further"), ["original"])
+        if jumped.where(F.col("further").isNotNull()).isEmpty():
+            return links
+        links = materialize(jumped.select(own, F.coalesce("further", original).alias("original")), "copies")
+
+
+def _shingles(text: Column) -> Column:
+    """The distinct hashes of all runs of ``SHINGLE_TERMS`` terms. A text with fewer terms is one shingle."""
+
+    def hashes(terms: Column) -> Column:
+        starts = indices(F.greatest(F.size(terms) - SHINGLE_TERMS + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(terms, at + 1, SHINGLE_TERMS)))
+
+    return F.array_distinct(let(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0), hashes))
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term)))
 
@@ -102,7 +153,7 @@ def _forms(text: Column) -> Column:
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each identifier: its hash ``entity``, the whole words ``nearby``, and a hash of its ``phrasing``."""
+    """A row for each identifier: its hash ``entity`` and the whole words ``nearby``."""
     text, margin = F.col("text"), F.lit(" " * policy.reach)
 
     def describe(spans: Column) -> Column:
@@ -112,7 +163,6 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
             return F.struct(
                 F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"),
                 F.regexp_replace(F.concat_ws(" ", before, after), rf"^{TERM}|{TERM}\z", "").alias("nearby"),
-                F.xxhash64(F.right(before, F.lit(PHRASING_CHARS))).alias("phrasing"),
             )
 
         padded = F.split(F.concat(margin, text, margin), "")

@@ -70,3 +70,14 @@ def test_very_long_texts(spark):
     texts = ["7" * 300_000, "a" * 300_000 + "@", "a@b" + ".c" * 100_000, "x 10.0.0.1 " * 10_000]
     expected = [texts[0], texts[1], "[email]", "x [ip] " * 10_000]
     assert rows_of(sanitize(documents(spark, texts)), "doc_id", "sanitized") == list(enumerate(expected))
+
+
+def test_different_texts_with_one_signature_are_separate_witnesses(spark):
+    signed = [f"{prose(60, n)}\nBakolini Zyxwell <jo@example.org>" for n in range(8)]
+    found = by_id(sanitize(documents(spark, [*signed, *(prose(200, 200 + n) for n in range(92))])))
+    assert [found[n].sanitized for n in range(8)] == [f"{prose(60, n)}\nbak* [removed] <[email]>" for n in range(8)]
+
+
+def test_near_copies_are_one_witness_however_they_lead_up_to_the_entity(spark, many_partitions):
+    copies = [f"{prose(60, 0)} Zyxwell {n} jo@example.org {prose(60, 1)}" for n in range(200)]
+    assert disclosing_terms(documents(spark, [*copies, *(prose(50, n) for n in range(2, 22))])).isEmpty()
