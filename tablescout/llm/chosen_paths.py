@@ -7,6 +7,7 @@ share one child of every bucket it shares, and less similar pairs die out level
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +27,39 @@ def leaf_buckets(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     Runs are added until, given the depth that they reached, a pair at the ``threshold`` shares a
     bucket with probability ``recall``.
     """
-    leaves, done, missed = [], 0, 1.0
+    if (1 - threshold) ** SKETCH_TOKENS >= 1 - recall:
+        raise ValueError(f"Sketches of {SKETCH_TOKENS} tokens cannot reach a recall of {recall} at {threshold}")
+    leaves, depths, missed = [], [], 1.0
     while missed > 1 - recall:
         runs = max(1, math.ceil(math.log((1 - recall) / missed) / math.log(miss_chance(threshold, EXPECTED_DEPTH))))
-        levels = _run(sets, range(done, done + runs), threshold)
-        leaves, done = leaves + levels, done + runs
-        missed *= miss_chance(threshold, len(levels) + 1) ** runs
+        levels = _run(sets, range(len(depths), len(depths) + runs), threshold)
+        leaves, depths = leaves + levels, depths + [len(levels) + 1] * runs
+        missed = joint_miss_chance(threshold, depths)
     return union_all(*leaves)
 
 
-def miss_chance(threshold: float, depth: int) -> float:
-    """The probability that a pair at the threshold shares no path of one run after ``depth`` splits."""
+def joint_miss_chance(threshold: float, depths: Sequence[int]) -> float:
+    """The probability that a pair at the threshold is missed by all runs, which reached these ``depths``.
+
+    The runs draw on the same sketches, so they are independent only given the number of tokens that agree.
+    """
+    total = 0.0
+    for n in range(SKETCH_TOKENS + 1):
+        chance = math.comb(SKETCH_TOKENS, n) * threshold**n * (1 - threshold) ** (SKETCH_TOKENS - n)
+        total += chance * math.prod(miss_chance(threshold, depth, n / SKETCH_TOKENS) for depth in depths)
+    return total
+
+
+def miss_chance(threshold: float, depth: int, agreement: float | None = None) -> float:
+    """The probability that a pair shares no path of one run after ``depth`` splits.
+
+    ``agreement`` is the share of tokens on which its sketches agree, by default the threshold.
+    """
+    agreement = threshold if agreement is None else agreement
     certain, extra = divmod(1 / threshold, 1)
     missed = 0.0
     for _ in range(depth):
-        lost = 1 - threshold * (1 - missed)
+        lost = 1 - agreement * (1 - missed)
         missed = lost**certain * (1 - extra + extra * lost)
     return max(missed, math.ulp(1))
 

@@ -57,6 +57,31 @@ def test_splits_keep_pairs_together_as_often_as_the_bound_says(spark):
     assert 1 - together / n_pairs == pytest.approx(chosen_paths.miss_chance(0.8, 4), abs=0.05)
 
 
+@pytest.mark.parametrize("depth", [2, 8, 12])
+def test_runs_reach_the_recall_although_they_share_their_sketches(monkeypatch, depth):
+    started = []
+
+    def run(sets, runs, threshold):
+        started.extend(runs)
+        return [None] * (depth - 1)
+
+    monkeypatch.setattr(chosen_paths, "_run", run)
+    monkeypatch.setattr(chosen_paths, "union_all", lambda *leaves: None)
+    chosen_paths.leaf_buckets(None, 0.8, 0.999)
+
+    agreement = np.random.default_rng(0).binomial(chosen_paths.SKETCH_TOKENS, 0.8, 10**6) / chosen_paths.SKETCH_TOKENS
+    missed = 0.0
+    for _ in range(depth):
+        lost = 1 - agreement * (1 - missed)
+        missed = 0.75 * lost + 0.25 * lost**2
+    assert np.mean(missed ** len(set(started))) <= 0.001
+
+
+def test_a_recall_beyond_the_sketches_is_refused():
+    with pytest.raises(ValueError, match="recall"):
+        chosen_paths.leaf_buckets(None, 0.01, 0.999)
+
+
 def test_odd_rows(spark):
     long = prose(200_000, 6)
     rows = [(1, None), (2, ""), (3, "a b"), (4, "a\n b"), (6, f"{long} end"), (None, "d")]
