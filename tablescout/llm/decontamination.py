@@ -6,6 +6,7 @@ that they suggest is verified word by word. A Bloom filter of fixed size keeps n
 documents out of the shuffle; a benchmark that fills it costs time, not results.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from tablescout.llm.arrays import covered, indices, let, running
 from tablescout.llm.batches import extended, text_portions, window_hashes, word_hashes
 from tablescout.llm.documents import KEY, KEY_SCHEMA, annotate, keyed, materialize, unused_name
-from tablescout.operators.joins import lookup
+from tablescout.operators.joins import lookup, union_all
+
+log = logging.getLogger(__name__)
 
 FILTER_ADDRESS_BITS = 20
 FILTER_SHIFTS = (0, 6, 12)
@@ -34,11 +37,17 @@ class Overlap(NamedTuple):
     """A leak is a ``window`` of words that equals one of an item but for at most ``substitutions`` of them.
 
     However the substitutions fall, one of the ``masks`` must fit into the window without a ``#`` on any.
+    An item shorter than the window, of at least ``shortest_item`` words, is found by the ``short_masks``.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: Sequence[str] = ("#######", "###-#--###", "##--###-#-#")
+    shortest_item: int = 7
+    short_masks: Sequence[str] = ("##-##",)
+
+    def for_short_items(self) -> "Overlap":
+        return Overlap(self.shortest_item, min(self.substitutions, 1), self.short_masks)
 
     def offsets(self) -> list[list[int]]:
         return [[n for n, mark in enumerate(mask.strip("-")) if mark == "#"] for mask in self.masks]
@@ -76,21 +85,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     """Rows (doc_id, text_hash, item_id, first_word, n_words): each alignment with an item (item_id, text) that leaks.
 
     Words are runs of letters and digits in any case; ``n_words`` counts those in leaking windows. An item
-    shorter than the window must occur whole and unchanged. One that no mask fits is too short to be
-    told from ordinary text and never leaks.
+    shorter than the window must occur whole, with at most one substitution. One below ``shortest_item``
+    cannot be told from ordinary text and never leaks; a warning says how many there are.
     """
-    if not overlap.is_lossless():
+    short = overlap.for_short_items()
+    if not (overlap.is_lossless() and short.is_lossless()):
         raise ValueError(f"The masks would miss some leaks of {overlap}")
 
-    def seeded(texts: DataFrame, bloom: Broadcast | None = None) -> DataFrame:
+    def seeded(texts: DataFrame, masks: list[list[int]], bloom: Broadcast | None = None) -> DataFrame:
         valid = keyed(texts).withColumn("text", F.make_valid_utf8("text"))
-        found = valid.mapInArrow(partial(_seed, masks=overlap.offsets(), bloom=bloom), _SEEDED)
+        found = valid.mapInArrow(partial(_seed, masks=masks, bloom=bloom), _SEEDED)
         return materialize(found.dropDuplicates(KEY), "seeds")
 
+    given, n_words = benchmark.select("item_id", "text").toDF("doc_id", "text"), F.size("words")
+    long_items = seeded(given, overlap.offsets()).where(n_words >= overlap.window)
+    short_items = seeded(given, short.offsets()).where(n_words.between(short.window, overlap.window - 1))
+    masks = overlap.offsets() + ([] if short_items.isEmpty() else short.offsets())
+
     item, seeds = ("item_id", "item_hash"), F.inline(F.arrays_zip("seeds", "starts"))
-    items = seeded(benchmark.select("item_id", "text").toDF("doc_id", "text")).toDF(*item, "wanted", "seeds", "starts")
+    items = union_all(long_items, short_items).toDF(*item, "wanted", "seeds", "starts")
+    if n_unsearched := keyed(given).select(*KEY).distinct().count() - items.count():
+        log.warning("%d benchmark items are too short to be searched", n_unsearched)
     item_seeds = items.select(*item, F.size("wanted").alias("length"), seeds.alias("seed", "item_at"))
-    suspects = seeded(docs, docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds)))
+    suspects = seeded(docs, masks, docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds)))
 
     hits = suspects.select(*KEY, seeds.alias("seed", "at")).join(item_seeds, "seed")
     alignment = F.struct(*item, "length", (F.col("at") - F.col("item_at")).cast("int").alias("shift"))
@@ -111,7 +128,7 @@ def _verified(overlap: Overlap) -> Column:
     """One struct (first_word, n_words) if the words ``found`` leak the item's words ``wanted``, or else none."""
     first, length = F.col("first"), F.col("length")
     width = F.least(length, F.lit(overlap.window))
-    allowed = F.when(length < overlap.window, 0).otherwise(overlap.substitutions)
+    allowed = F.when(length < overlap.window, overlap.for_short_items().substitutions).otherwise(overlap.substitutions)
     differs = F.transform("found", lambda word, n: (word != F.col("wanted")[first + n - F.col("shift")]).cast("int"))
 
     def leaking(so_far: Column) -> Column:

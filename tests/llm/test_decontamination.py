@@ -42,6 +42,18 @@ def test_leaks_equal_trying_every_alignment(spark, monkeypatch, many_partitions,
     assert rows_of(found, "doc_id", "item_id", "first_word", "n_words") == sorted(expected)
 
 
+def test_short_items_bear_one_substitution_and_shorter_ones_are_reported(spark, caplog):
+    items, texts, expected = {length: words(length, length) for length in (2, *range(6, 13))}, [], []
+    for length in range(7, 13):
+        for changed in (places for n in range(3) for places in combinations(range(length), n)):
+            if len(changed) < 2:
+                expected.append((len(texts), length, 1, length))
+            texts.append(" ".join(["so", *("x" if n in changed else word for n, word in enumerate(items[length]))]))
+    found = find_leaks(documents(spark, texts), benchmark(spark, *((n, " ".join(item)) for n, item in items.items())))
+    assert rows_of(found, "doc_id", "item_id", "first_word", "n_words") == expected
+    assert "2 benchmark items are too short" in caplog.text
+
+
 def test_masks_that_could_miss_a_leak_are_refused(spark):
     with pytest.raises(ValueError, match="miss"):
         find_leaks(documents(spark, []), benchmark(spark), Overlap(masks=["#######"]))
@@ -52,15 +64,17 @@ def test_odd_rows(spark):
     items = benchmark(spark, *[(1, " ".join(item))] * 2, (None, " ".join(short)), (3, None), (4, ""), (5, "the"))
     restyled = "“" + ",\n".join(word.replace("b", "B").replace("é", "É") for word in item) + "”"
     rows = [(None, restyled), (1, None), (2, ""), (3, f"{prose(200_000, 3)} {restyled}")]
+    rows += [(6, " ".join(["x", *short[1:8], "x"]))]
     docs = documents(spark, rows + [(4, " ".join(short))] * 2 + [(5, " ".join([*short[:8], "x"]))])
     assert rows_of(flag_contamination(docs, items), "doc_id", "contaminated", "n_items", "longest_leak") == [
         (1, False, 0, 0),
         (2, False, 0, 0),
         (3, True, 1, 20),
         *[(4, True, 1, 9)] * 2,
-        (5, False, 0, 0),
+        (5, True, 1, 9),
+        (6, False, 0, 0),
         (None, True, 1, 20),
     ]
-    assert rows_of(drop_contaminated(docs, items), "doc_id", "clean") == [(1, "extra"), (2, "extra"), (5, "extra")]
+    assert rows_of(drop_contaminated(docs, items), "doc_id", "clean") == [(1, "extra"), (2, "extra"), (6, "extra")]
     assert drop_contaminated(docs, benchmark(spark)).count() == docs.count()
     assert flag_contamination(documents(spark, []), items).isEmpty()
