@@ -4,11 +4,13 @@ Questions are rows (question_id, top_k, embedding), vectors are rows (text_id, e
 are rows (question_id, rank, text_id, distance), ranked from 1 with ties going to the lower id.
 In an exact search, a question with a ``last_id`` sees only the vectors up to that id.
 
-* Questions that pass a size check are broadcast, and the vectors are scanned once where they lie.
+* Questions that pass a size check are broadcast, and the vectors are scanned once: where they lie if
+  the questions are few, or else in tasks that each compare a bounded number of pairs.
 * Otherwise the vectors are clustered into lists. Each distinct question searches its nearest list,
   and then only the lists that could still beat what it found (Lu et al., VLDB 2012).
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -27,6 +29,10 @@ from tablescout.session import checkpoint, collect_bounded
 
 MAX_BROADCAST_QUESTIONS = 50_000
 MAX_BROADCAST_BYTES = 128 << 20
+# With more questions, comparing a vector costs more than shuffling it.
+MAX_QUESTIONS_IN_PLACE = 2_000
+PAIRS_PER_TASK = 1 << 33
+COPIES_PER_TASK = 1 << 22
 
 _HIT = ("question_id", "rank", "text_id", "distance")
 
@@ -58,11 +64,12 @@ def knn_join(questions: DataFrame, vectors: DataFrame, space: Space, per_group:
     questions = _asking(questions)
     vectors = vectors.select("text_id", "embedding", *finder.group_column)
     if (few := _if_broadcastable(questions, space)) is not None:
-        return finder.in_scan(few, vectors).select(*_HIT, *finder.group_column)
+        return finder.in_scan(few, _dealt(vectors, len(few))).select(*_HIT, *finder.group_column)
 
     def search(distinct: DataFrame) -> DataFrame:
-        few = _if_broadcastable(distinct, space)
-        return _search_by_lists(finder, distinct, vectors) if few is None else finder.in_scan(few, vectors)
+        if (few := _if_broadcastable(distinct, space)) is None:
+            return _search_by_lists(finder, distinct, vectors)
+        return finder.in_scan(few, _dealt(vectors, len(few)))
 
     return _once_per_embedding(questions, search).select(*_HIT, *finder.group_column)
 
@@ -133,6 +140,20 @@ def _if_broadcastable(questions: DataFrame, space: Space) -> pa.Table | None:
     return collect_bounded(questions, min(MAX_BROADCAST_QUESTIONS, space.rows_in(MAX_BROADCAST_BYTES)))
 
 
+def _dealt(vectors: DataFrame, n_questions: int) -> DataFrame:
+    """The vectors in partitions sized by the work they bring, with equal ones side by side to be screened once.
+
+    Spark sizes a scan by compressed bytes, and would leave a million vectors to one task however many ask.
+    """
+    if n_questions <= MAX_QUESTIONS_IN_PLACE or not (n_vectors := vectors.count()):
+        return vectors
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(n_questions * n_vectors / PAIRS_PER_TASK / cores)
+    way = F.pmod(F.xxhash64("text_id"), math.ceil(n_vectors / COPIES_PER_TASK))
+    piled = vectors.withColumn("pile", F.xxhash64("embedding", way))
+    return piled.repartition(tasks, "pile").sortWithinPartitions("pile").drop("pile")
+
+
 def _search_by_lists(finder: Finder, questions: DataFrame, vectors: DataFrame) -> DataFrame:
     vectors = checkpoint(finder.without_spare_copies(vectors, questions.agg(F.max("top_k")).first()[0]))
     partitioning = partition(vectors, finder.space, vectors.count())

@@ -188,6 +188,19 @@ def test_a_second_level_of_lists_prunes_more_and_stays_exact(spark, monkeypatch,
     assert n_lists > 20 and visited < n_lists / 4
 
 
+def test_one_file_of_vectors_is_shared_among_tasks_when_many_ask(spark, monkeypatch):
+    scanned, in_scan = [], candidates.Finder.in_scan
+    monkeypatch.setattr(candidates.Finder, "in_scan", lambda *a: scanned.append(a[2]) or in_scan(*a))
+    monkeypatch.setattr(knn, "PAIRS_PER_TASK", 125_000, raising=False)
+    questions, limits = clustered_vectors(2500, seed=3), [2] * 2500
+    vectors = vectors_frame(spark, VECTORS, IDS).coalesce(1)
+    hits = knn.knn_join(questions_frame(spark, questions, limits), vectors, euclidean(8))
+    assert rows_of(hits, *HIT) == brute_force_hits(all_distances(questions, VECTORS), IDS, limits)
+    placed = {(task, tuple(vector)) for task, vector in rows_of(scanned[0], F.spark_partition_id(), "embedding")}
+    assert len({task for task, _ in placed}) == 8
+    assert len(placed) == len(np.unique(VECTORS, axis=0))
+
+
 def test_the_two_metrics_can_disagree(spark):
     vectors = vectors_frame(spark, [[10, 0], [0, 1], [0, 0]])
     assert rows_of(knn.nearest(vectors, [1, 0], k=2), "rank", "text_id") == [(1, 3), (2, 2)]
