@@ -5,6 +5,7 @@ distance. Only pairs that could still enter a question's shortlist are measured
 precision, so results and ties do not depend on how Spark cut the data into blocks.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -14,7 +15,9 @@ from tablescout.search.matrices import EqualRows, expand, squared_norms
 from tablescout.search.space import Space
 
 BLOCK_ROWS = 8192
+_BLOCK_BYTES = 4 << 20
 _PANEL_ROWS = 256
+_STRIPES_PER_BLOCK = 256
 _MEASURED_VALUES = 1 << 17
 # Above this squared length a single-precision screen could overflow.
 _SINGLE_PRECISION_LIMIT = 1e30
@@ -57,22 +60,45 @@ def _occurrence(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return occurrence
 
 
-class _Block:
-    """Vectors ready for screening. Equal vectors are screened once, however many copies they have."""
+def _cells(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the true cells, several times faster than by ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(chosen), chosen.shape[1])
 
-    def __init__(self, space: Space, vectors: np.ndarray, ids: np.ndarray, groups: np.ndarray, per_group: int | None):
-        self.copies = EqualRows(vectors, ids)
-        if per_group:
-            order = self.copies.order
-            self.copies.keep(order[_occurrence(self.copies.index[order], groups[order]) < per_group])
-        self.ids = ids[self.copies.order]
-        self.groups = groups[self.copies.order]
-        self.points = space.points(self.copies.distinct)
-        self.terms = screening_terms(self.points, as_questions=False)
+
+class _Block(NamedTuple):
+    """Distinct vectors ready for screening, by rising lowest id.
+
+    Vector i has ``counts[i]`` copies, which lie in ``ids`` and ``groups`` from ``starts[i]`` on.
+    """
+
+    points: np.ndarray
+    terms: np.ndarray
+    lowest_ids: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    ids: np.ndarray
+    groups: np.ndarray
+
+
+def _blocks(
+    space: Space, vectors: np.ndarray, ids: np.ndarray, groups: np.ndarray, per_group: int | None
+) -> Iterator[_Block]:
+    """Equal vectors are screened once, however many copies they have."""
+    if not len(ids):
+        return
+    copies = EqualRows(vectors, ids)
+    if per_group:
+        copies.keep(copies.order[_occurrence(copies.index[copies.order], groups[copies.order]) < per_group])
+    ids, groups = ids[copies.order], groups[copies.order]
+    n_blocks = math.ceil(len(copies.starts) / min(BLOCK_ROWS, 1 + space.rows_in(_BLOCK_BYTES)))
+    for part in np.array_split(np.argsort(ids[copies.starts]), n_blocks):
+        points, starts = space.points(copies.distinct[part]), copies.starts[part]
+        terms = screening_terms(points, as_questions=False)
+        yield _Block(points, terms, ids[starts], starts, copies.counts[part], ids, groups)
 
 
 class _Panel:
-    """The shortlists of a few distinct questions, kept sorted by question, distance and id."""
+    """The shortlists of a few distinct questions, each kept sorted by distance and id."""
 
     def __init__(
         self,
@@ -89,38 +115,48 @@ class _Panel:
         self.per_group = per_group
         self.points = space.points(vectors)
         self.terms = screening_terms(self.points, as_questions=True)
-        self.reach = space.squared_reach(within)
+        self.distance_to_beat = within.astype(np.float64)
+        self.id_to_beat = np.full(len(vectors), np.iinfo(np.int64).max)
         self.hits = Hits.join([])
 
     def add(self, block: _Block, rows: np.ndarray) -> None:
         """Search the block for the questions in ``rows``.
 
-        While many vectors are in reach, the most promising are measured first, which shortens the reach.
+        The block is folded into stripes, and only those whose least score is in reach are looked at again.
+        While many are, the most promising are measured first, which shortens the reach.
         """
-        scores = self.terms[rows] @ block.terms.T
-        lowest_ids = block.ids[block.copies.starts]
-        if lowest_ids.max() > self.last_id[rows].min():
-            scores[lowest_ids > self.last_id[rows, None]] = np.inf
-        width = int(np.median(self.limits[rows]))
-        inside = self._in_reach(scores, rows)
-        while np.count_nonzero(inside) > width * len(rows):
-            best = scores.argmin(axis=1)[:, None] if width == 1 else scores.argpartition(width, axis=1)[:, :width]
-            row, place = np.nonzero(np.take_along_axis(inside, best, axis=1))
-            self._merge(block, rows[row], best[row, place])
-            np.put_along_axis(scores, best, np.inf, axis=1)
-            inside = self._in_reach(scores, rows)
-            unsettled = inside.any(axis=1)
-            rows = rows[unsettled]
-            scores = scores[unsettled]
-            inside = inside[unsettled]
-            width = width * 4
-        row, vector = np.divmod(np.flatnonzero(inside), inside.shape[1])
-        if len(row):
-            self._merge(block, rows[row], vector)
-
-    def _in_reach(self, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        scores = self._scores(block, rows)
+        least = scores.min(axis=1)
+        unsettled = np.flatnonzero(least.min(axis=1) <= self._reach(rows, scores.dtype))
+        widths = self.limits[rows]
+        while len(unsettled):
+            widths = np.clip(widths, 1, least.shape[1])
+            rising = np.column_stack([np.sort(least[unsettled]), np.full(len(unsettled), np.inf, scores.dtype)])
+            promising = np.nextafter(rising[np.arange(len(unsettled)), widths[unsettled]], -np.inf)
+            cut = np.minimum(promising, self._reach(rows[unsettled], scores.dtype))
+            row, stripe = _cells(least[unsettled] <= cut[:, None])
+            cell, layer = _cells(scores[unsettled[row], :, stripe] <= cut[row, None])
+            row, stripe = unsettled[row[cell]], stripe[cell]
+            if len(row):
+                self._merge(block, rows[row], layer * least.shape[1] + stripe)
+                scores[row, layer, stripe] = np.inf
+            unsettled = unsettled[cut < self._reach(rows[unsettled], scores.dtype)]
+            widths = widths * 4
+
+    def _scores(self, block: _Block, rows: np.ndarray) -> np.ndarray:
+        """The screen's bounds by question, layer and stripe; infinite where a question sees no vector."""
+        last_id = self.last_id[rows]
+        seen_by_all, seen = block.lowest_ids.searchsorted([last_id.min(), last_id.max()], "right")
+        layers = 1 + seen // _STRIPES_PER_BLOCK
+        scores = np.empty((len(rows), layers * (1 + seen // layers)), np.result_type(self.terms, block.terms))
+        np.matmul(self.terms[rows], block.terms[:seen].T, out=scores[:, :seen])
+        scores[:, seen_by_all:seen][block.lowest_ids[seen_by_all:seen] > last_id[:, None]] = np.inf
+        scores[:, seen:] = np.inf
+        return scores.reshape(len(rows), layers, -1)
+
+    def _reach(self, rows: np.ndarray, dtype: np.dtype) -> np.ndarray:
         # An endless reach is capped so that it leaves out the pairs marked as measured by infinity.
-        return scores <= np.minimum(self.reach[rows, None], np.finfo(scores.dtype).max).astype(scores.dtype)
+        return np.minimum(self.space.squared_reach(self.distance_to_beat[rows]), np.finfo(dtype).max).astype(dtype)
 
     def _merge(self, block: _Block, question: np.ndarray, vector: np.ndarray) -> None:
         step = max(1, _MEASURED_VALUES // self.space.dims)
@@ -130,18 +166,23 @@ class _Panel:
                 for at in range(0, len(question), step)
             ]
         )
-        pair, offset = expand(np.minimum(block.copies.counts[vector], self.limits[question]))
-        copy = block.copies.starts[vector[pair]] + offset
+        wins_tie = block.lowest_ids[vector] <= self.id_to_beat[question]
+        to_beat = self.distance_to_beat[question]
+        beats = (distance < to_beat) | (distance == to_beat) & wins_tie
+        pair, offset = expand(np.minimum(block.counts[vector], self.limits[question]) * beats)
+        copy = block.starts[vector[pair]] + offset
         found = Hits(question[pair], distance[pair], block.ids[copy], block.groups[copy])
+        found = found.take(found.id <= self.last_id[found.question])
 
-        hits = Hits.join([self.hits, found.take(found.id <= self.last_id[found.question])])
-        hits = hits.take(np.lexsort((hits.id, hits.distance, hits.question)))
+        contested = np.bincount(found.question, minlength=len(self.points))[self.hits.question] > 0
+        hits = Hits.join([self.hits.take(contested), found])
+        hits = hits.take(np.lexsort((hits.id, hits.distance, hits.question.astype(np.int16))))
         if self.per_group:
             hits = hits.take(_occurrence(hits.question, hits.group) < self.per_group)
         places_left = self.limits[hits.question] - expand(np.bincount(hits.question))[1]
-        last = places_left == 1
-        self.reach[hits.question[last]] = self.space.squared_reach(hits.distance[last])
-        self.hits = hits.take(places_left > 0)
+        last = hits.take(places_left == 1)
+        self.distance_to_beat[last.question], self.id_to_beat[last.question] = last.distance, last.id
+        self.hits = Hits.join([self.hits.take(~contested), hits.take(places_left > 0)])
 
 
 class Shortlists:
@@ -189,9 +230,7 @@ class Shortlists:
         asking = np.full(len(self._copies.distinct), asked_by is None)
         if asked_by is not None:
             asking[self._copies.index[asked_by]] = True
-        for at in range(0, len(ids), BLOCK_ROWS):
-            part = slice(at, at + BLOCK_ROWS)
-            block = _Block(self._space, vectors[part], ids[part], groups[part], self._per_group)
+        for block in _blocks(self._space, vectors, ids, groups, self._per_group):
             for span, panel in zip(self._spans, self._panels):
                 if asking[span].any():
                     panel.add(block, np.flatnonzero(asking[span]))
@@ -204,5 +243,6 @@ class Shortlists:
             n_hits = np.bincount(panel.hits.question, minlength=len(panel.points))
             copy, place = expand(np.minimum(n_hits[distinct], self._limits[rows]))
             first_hit = np.cumsum(n_hits) - n_hits
-            yield panel.hits.take(first_hit[distinct[copy]] + place)._replace(question=rows[copy])
+            by_question = np.argsort(panel.hits.question, kind="stable")
+            yield panel.hits.take(by_question[first_hit[distinct[copy]] + place])._replace(question=rows[copy])
             panel.hits = Hits.join([])

@@ -72,6 +72,17 @@ def test_differences_too_fine_for_the_screen_are_still_ranked_exactly():
     assert Hits.join(shortlists.drain()).id.tolist() == [text_id for *_, text_id in expected]
 
 
+def test_vectors_that_lose_a_tie_never_enter_a_shortlist(monkeypatch):
+    vectors = np.eye(40, dtype=np.float32)
+    shortlists = Shortlists(euclidean(40), np.zeros((1, 40), np.float32), np.array([2]))
+    shortlists.add(vectors[:2], np.array([1, 2]))
+    joined, join = [], Hits.join
+    monkeypatch.setattr(Hits, "join", lambda parts: joined.append(join(parts)) or joined[-1])
+    shortlists.add(vectors[2:], np.array([0, *range(3, 40)]))
+    assert max(len(hits.id) for hits in joined) == 3
+    assert join(shortlists.drain()).id.tolist() == [0, 1]
+
+
 @pytest.fixture(params=["broadcast", "distinct questions broadcast", "tiled"])
 def strategy(request, monkeypatch, many_partitions):
     limits = {"broadcast": 1000, "distinct questions broadcast": 40, "tiled": 2}
