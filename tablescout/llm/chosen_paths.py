@@ -9,17 +9,24 @@ share one child of every bucket it shares, and less similar pairs die out level
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablescout.llm.batches import MULTIPLIER
 from tablescout.llm.documents import fetch, materialize
 from tablescout.operators.joins import lookup, union_all
 
 SKETCH_TOKENS = 128
 SMALL_BUCKET = 128
+# A bucket of up to this many sets, 16 MB of sketches, is split to the end inside one task.
+SETS_PER_TASK = 1 << 15
 EXPECTED_DEPTH = 8
 DENSE_SHARE = 0.8
 
+_LEAF = ("path", "set_id", "load")
+
 
 def leaf_buckets(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Rows (path, set_id, load) for sets (set_id, weight, sketch): the buckets to compare in full, with their weights.
@@ -29,15 +36,24 @@ def leaf_buckets(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """
     if (1 - threshold) ** SKETCH_TOKENS >= 1 - recall:
         raise ValueError(f"Sketches of {SKETCH_TOKENS} tokens cannot reach a recall of {recall} at {threshold}")
-    leaves, depths, missed = [], [], 1.0
-    while missed > 1 - recall:
-        runs = max(1, math.ceil(math.log((1 - recall) / missed) / math.log(miss_chance(threshold, EXPECTED_DEPTH))))
+    leaves, depths = [], []
+    while not depths or joint_miss_chance(threshold, depths) > 1 - recall:
+        runs = _runs_to_add(threshold, recall, depths)
         levels = _run(sets, range(len(depths), len(depths) + runs), threshold)
         leaves, depths = leaves + levels, depths + [len(levels) + 1] * runs
-        missed = joint_miss_chance(threshold, depths)
     return union_all(*leaves)
 
 
+def _runs_to_add(threshold: float, recall: float, depths: list[int]) -> int:
+    """How many more runs should reach the recall, allowing for deeper ones, since each batch is a pass over all."""
+    if not depths:
+        return max(1, math.ceil(math.log(1 - recall) / math.log(miss_chance(threshold, EXPECTED_DEPTH))))
+    for runs in range(1, len(depths)):
+        if joint_miss_chance(threshold, depths + [max(depths) * 3 // 2] * runs) <= 1 - recall:
+            return runs
+    return len(depths)
+
+
 def joint_miss_chance(threshold: float, depths: Sequence[int]) -> float:
     """The probability that a pair at the threshold is missed by all runs, which reached these ``depths``.
 
@@ -69,24 +85,64 @@ def _run(sets: DataFrame, runs: range, threshold: float) -> list[DataFrame]:
 
     The first level is two splits deep, since one shared token ties together far too many unlike sets.
     """
-    path, settled = F.col("path"), F.col("settled")
+    path, dense = F.col("path"), F.col("dense")
     totals = (F.count("*").alias("size"), F.sum("weight").alias("load"))
     roots = sets.withColumn("path", F.explode(F.array(*(F.xxhash64(F.lit(run)) for run in runs))))
     nodes = _split(_split(roots, threshold), threshold).drop("sketch")
     shared = materialize(nodes.groupBy(path).agg(*totals).where("size > 1"), "shared-paths")
     first = materialize(fetch(nodes, shared, ["path"]), "first-level")
-    small = F.col("size") <= SMALL_BUCKET
-    nodes = fetch(sets, first.where(~small).select("set_id", path), ["set_id"])
+    largest = shared.agg(F.max("size")).first()[0] or 0
+    if largest <= SMALL_BUCKET:
+        return [first.select(*_LEAF)]
 
-    levels = []
-    while True:
+    small, fits = F.col("size") <= SMALL_BUCKET, F.col("size") <= SETS_PER_TASK
+    nodes = fetch(sets, first.where(~small).select("set_id", path), ["set_id"])
+    leaves, fitting, depth = [first.where(small).select(*_LEAF, F.lit(0).alias("level"))], [], 0
+    while largest > SETS_PER_TASK:
         buckets = nodes.groupBy(path).agg(*totals, _looks_dense(threshold).alias("dense")).where("size > 1")
-        buckets = buckets.select(path, "load", (small | F.col("dense")).alias("settled"))
-        level = materialize(lookup(nodes, buckets, ["path"], "inner"), "level")
-        levels.append(level.where(settled).select(path, "set_id", "load"))
-        if level.where(~settled).isEmpty():
-            return [union_all(levels[0], first.where(small).select(path, "set_id", "load")), *levels[1:]]
-        nodes = _split(level.where(~settled), threshold)
+        level = materialize(lookup(nodes, buckets, ["path"], "inner"), "level").withColumn("level", F.lit(depth))
+        leaves.append(level.where(~fits & dense).select(*_LEAF, "level"))
+        fitting.append(level.where(fits).select(*nodes.columns, "level"))
+        crowded = level.where(~fits & ~dense)
+        largest = crowded.agg(F.max("size")).first()[0] or 0
+        nodes, depth = _split(crowded, threshold), depth + 1
+
+    finished = _split_in_tasks(union_all(*fitting, nodes.withColumn("level", F.lit(depth))), threshold)
+    n_levels = max(depth, 1 + (finished.agg(F.max("level")).first()[0] or 0))
+    leaves = union_all(*leaves, finished.where("size > 1").select(*_LEAF, "level"))
+    return [leaves.where(F.col("level") == level).select(*_LEAF) for level in range(n_levels)]
+
+
+def _split_in_tasks(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Split each bucket until its parts are small or look dense, and write their members with ``size`` and ``level``.
+
+    A passage that many texts share keeps a bucket large for many levels, and here none of them costs a shuffle.
+    """
+    small_bucket, enough = SMALL_BUCKET, DENSE_SHARE * threshold * SKETCH_TOKENS
+
+    def split(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("set_id")
+        sketches = bucket["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_TOKENS)
+        weights = bucket["weight"].to_numpy()
+        leaves, due = [], [(bucket["path"][0].as_py(), bucket["level"][0].as_py(), np.arange(len(bucket)))]
+        while due:
+            path, level, members = due.pop()
+            random = np.random.default_rng(path % (1 << 64)) if len(members) > small_bucket else None
+            if random is None or np.equal(*sketches[random.choice(members, 2, replace=False)]).sum() >= enough:
+                leaves.append((members, path, weights[members].sum(), len(members), level))
+                continue
+            for coordinate in random.integers(SKETCH_TOKENS, size=math.floor(random.random() + 1 / threshold)):
+                by_token = members[sketches[members, coordinate].argsort(kind="stable")]
+                tokens, starts = np.unique(sketches[by_token, coordinate], return_index=True)
+                paths = tokens.astype(np.uint64) * MULTIPLIER + random.integers(1 << 64, dtype=np.uint64)
+                children = zip(paths.view(np.int64).tolist(), np.split(by_token, starts[1:]))
+                due.extend((child, level + 1, own) for child, own in children)
+        members, *facts = zip(*leaves)
+        columns = dict(zip(("path", "load", "size", "level"), np.repeat(facts, list(map(len, members)), axis=1)))
+        return pa.table({"set_id": bucket["set_id"].take(np.concatenate(members)), **columns})
+
+    schema = "set_id binary, path bigint, load bigint, size bigint, level bigint"
+    return materialize(nodes.groupBy("path").applyInArrow(split, schema), "leaves")
 
 
 def _split(nodes: DataFrame, threshold: float) -> DataFrame:

@@ -54,9 +54,13 @@ def merge_components(partial: DataFrame) -> DataFrame:
     lowest = partial.groupBy("node").agg(F.min("root").alias("lowest"))
     ties = lookup(partial, lowest, ["node"], "inner").where(F.col("root") != F.col("lowest"))
     ties = checkpoint(ties.select(F.col("root").alias("node"), F.col("lowest").alias("neighbour")).distinct())
-    if ties.isEmpty():
+    if not (n_ties := ties.count()):
         return lowest.withColumnRenamed("lowest", "root")
-    merged = lookup(lowest, connected_components(ties).withColumnRenamed("node", "lowest"), ["lowest"])
+    if n_ties <= EDGES_PER_BLOCK:
+        roots = ties.repartition(1).mapInArrow(_label_blocks, ties.toDF("node", "root").schema)
+    else:
+        roots = connected_components(ties)
+    merged = lookup(lowest, roots.withColumnRenamed("node", "lowest"), ["lowest"])
     return merged.select("node", F.coalesce("root", "lowest").alias("root"))
 
 

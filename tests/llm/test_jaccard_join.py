@@ -45,6 +45,19 @@ def test_links_and_classes_equal_comparing_all_pairs(spark, monkeypatch, many_pa
     assert rows_of(found, "doc_id", "class_id", "n_links", "is_duplicate") == by_comparing_all(texts)
 
 
+@pytest.mark.parametrize("fit_a_task", [True, False])
+def test_a_common_passage_costs_a_pass_per_level_only_while_buckets_exceed_a_task(spark, monkeypatch, fit_a_task):
+    monkeypatch.setattr(chosen_paths, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(chosen_paths, "SETS_PER_TASK", 100 if fit_a_task else 16, raising=False)
+    written, materialize = [], chosen_paths.materialize
+    monkeypatch.setattr(chosen_paths, "materialize", lambda rows, name: written.append(name) or materialize(rows, name))
+    texts = [f"{prose(50, 2)} {prose(50, 10 + n // 2)} end{n}" for n in range(80)]
+    found = near_duplicates(documents(spark, texts))
+    assert rows_of(found, "doc_id", "class_id", "n_links", "is_duplicate") == by_comparing_all(texts)
+    assert ("level" not in written) == fit_a_task
+    assert written.count("first-level") <= 2
+
+
 def test_splits_keep_pairs_together_as_often_as_the_bound_says(spark):
     random, n_pairs = np.random.default_rng(0), 1000
     first = random.integers(1 << 30, size=(n_pairs, chosen_paths.SKETCH_TOKENS))
