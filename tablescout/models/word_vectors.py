@@ -2,64 +2,151 @@
 
 A text's vector is the sum of its words' vectors, scaled to unit length. The word vectors are a ridge
 regression, solved by conjugate gradients. They stay in a DataFrame throughout, so every word counts.
+
+Texts are cut into blocks of bounded size, and a word's vector is shuffled once to each block that uses it.
+The vocabulary grows with the texts and Spark takes an array for a few bytes, so no join here may broadcast.
 """
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescout.functions.text import or_empty, tokens
-from tablescout.functions.vectors import dot
-from tablescout.operators.joins import lookup
-from tablescout.schemas import VECTOR
+from tablescout.functions.vectors import dot, fingerprint
+from tablescout.operators.joins import lookup, union_all
 from tablescout.search.matrices import to_matrix, to_vectors, unit_rows
 from tablescout.session import checkpoint
 
+# The words in a block's texts, repeats counted, times the length of a vector.
+VALUES_PER_BLOCK = 1 << 24
+
+_WORD_SCHEMA = "word string, vector array<double>"
 _SAVED_SCHEMA = "model string, dims int, word string, vector array<double>"
 
 
-def _words(text: str) -> Column:
-    return F.array_distinct(tokens(or_empty(text)))
+class _Uses:
+    """Which words the texts of one block hold: text ``text[i]`` holds ``vocabulary[word[i]]``."""
+
+    def __init__(self, texts: pa.Table):
+        lists = texts["words"].combine_chunks()
+        encoded = lists.flatten().dictionary_encode()
+        self.vocabulary, self.word = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        sizes = pc.list_value_length(lists).to_numpy()
+        self.text = np.repeat(np.arange(len(texts)), sizes)
+        self.share = 1 / np.maximum(sizes, 1)[:, None]
+
+    def per_text(self, vectors: pa.Table, dims: int) -> np.ndarray:
+        """For each text, the sum of its words' vectors among the rows (word, vector)."""
+        known = np.zeros((len(self.vocabulary), dims))
+        known[pc.index_in(vectors["word"], self.vocabulary).to_numpy()] = to_matrix(vectors["vector"], dims)
+        return _sums(known, self.word, self.text, len(self.share))
+
+    def per_word(self, by_text: np.ndarray) -> pa.Table:
+        """Rows (word, vector): for each word, the sum of its texts' rows."""
+        sums = _sums(by_text, self.text, self.word, len(self.vocabulary))
+        return pa.table({"word": self.vocabulary, "vector": to_vectors(sums, np.float64)})
+
+
+def _sums(matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_targets: int) -> np.ndarray:
+    return np.array([np.bincount(targets, column[sources], n_targets) for column in matrix.T.copy()]).T
+
 
+@dataclass(frozen=True)
+class _Blocks:
+    """``texts`` with their ``words`` and ``block``, and the distinct rows (block, word) as ``needs``."""
 
-def _vector_sum(vector: str, weight: Column | None = None) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector)), weight))
+    texts: DataFrame
+    needs: DataFrame
+
+    @classmethod
+    def of(cls, texts: DataFrame, dims: int) -> "_Blocks":
+        """Cut rows with a ``text`` into blocks."""
+        texts = checkpoint(texts.withColumn("words", F.array_distinct(tokens(or_empty("text")))))
+        n_uses = texts.agg(F.sum(F.size("words"))).first()[0] or 0
+        n_blocks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_uses * dims / VALUES_PER_BLOCK))
+        texts = texts.withColumn("block", F.pmod(F.xxhash64(*texts.drop("words").columns), n_blocks))
+        return cls(texts, checkpoint(texts.select("block", F.explode("words").alias("word")).distinct()))
+
+    def meet(self, vectors: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``compute`` with each block's rows (text, words) and its words' rows (word, vector), if it has any."""
+        needed = lookup(self.needs, vectors.hint("merge"), ["word"], "inner")
+        # A fresh alias keeps the two sides apart, since both come from the same texts.
+        needed = needed.select(F.col("block").alias("block"), "word", "vector")
+        pairs = self.texts.select("block", "text", "words").groupBy("block").cogroup(needed.groupBy("block"))
+        return pairs.applyInArrow(lambda texts, known: compute(texts, known) if len(known) else pa.table({}), schema)
+
+
+def _sum_by_word(parts: DataFrame, dims: int) -> DataFrame:
+    """One row (word, vector) for each word of ``parts``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, sums = None, np.empty((0, dims))
+        for batch in batches:
+            # The last word of a batch may go on in the next.
+            words = batch["word"] if words is None else pa.concat_arrays([words[-1:], batch["word"]])
+            starts = np.flatnonzero(np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(False)))
+            sums = np.add.reduceat(np.concatenate([sums[-1:], to_matrix(batch["vector"], dims)]), starts)
+            words = words.take(starts)
+            yield pa.record_batch({"word": words[:-1], "vector": to_vectors(sums[:-1], np.float64)})
+        if words is not None:
+            yield pa.record_batch({"word": words[-1:], "vector": to_vectors(sums[-1:], np.float64)})
+
+    return parts.repartition("word").sortWithinPartitions("word").mapInArrow(add_up, _WORD_SCHEMA)
 
 
 def _plus(left: str, factor: float, right: str) -> Column:
     return F.zip_with(left, right, lambda x, y: x + factor * y)
 
 
-def _solve_ridge(uses: DataFrame, targets: DataFrame, ridge: float, passes: int) -> DataFrame:
-    """Rows (word, vector) that solve (X'X + ridge) vector = residual, by Jacobi-preconditioned conjugate gradients.
+def _solve_ridge(examples: _Blocks, dims: int, ridge: float, passes: int) -> DataFrame:
+    """Rows (word, vector) that solve (X'X + ridge) vector = X'Y, by Jacobi-preconditioned conjugate gradients.
 
-    ``uses`` (example, word, share) holds the squared entries of X, which are equal within an example, and
-    ``targets`` the rows (word, diagonal, residual). This form of the method needs one product with X'X
-    and one reduction per pass (Chronopoulos and Gear, 1989).
+    An example's row of X has unit length and equal entries for its words, and its row of Y is its unit
+    ``embedding``. This form of the method needs one product with X'X and one reduction per pass
+    (Chronopoulos and Gear, 1989).
     """
-    zeros = F.transform("residual", lambda _: F.lit(0.0))
-    state = checkpoint(targets).withColumns({"vector": zeros, "direction": zeros, "effect": zeros})
+
+    def guess(weight: float = 1.0) -> Column:
+        return F.transform("residual", lambda x: weight * x / (F.col("diagonal") + ridge)).alias("vector")
+
+    def diagonal_and_target(texts: pa.Table) -> pa.Table:
+        uses = _Uses(texts)
+        target = np.sqrt(uses.share) * unit_rows(to_matrix(texts["embedding"], dims))
+        return uses.per_word(np.column_stack([uses.share, target]))
+
+    def product(texts: pa.Table, guesses: pa.Table) -> pa.Table:
+        uses = _Uses(texts)
+        return uses.per_word(uses.share * uses.per_text(guesses, dims))
+
+    targets = _sum_by_word(examples.texts.groupBy("block").applyInArrow(diagonal_and_target, _WORD_SCHEMA), dims + 1)
+    targets = targets.select("word", F.col("vector")[0].alias("diagonal"), F.slice("vector", 2, dims).alias("residual"))
+    state = checkpoint(targets).withColumn("effect", F.array_repeat(F.lit(0.0), dims))
+    # The direction and the solution are weighted sums of the passes' guesses, so only the weights are carried along.
+    states, direction, weights = [], np.empty(0), np.empty(0)
     last_error = step = None
     for _ in range(passes):
-        state = state.withColumn("guess", F.transform("residual", lambda x: x / (F.col("diagonal") + ridge)))
-        sums = lookup(uses, state.select("word", "guess"), ["word"]).groupBy("example", "share")
-        sums = sums.agg(_vector_sum("guess").alias("total"), F.collect_list("word").alias("words"))
-        products = sums.withColumn("word", F.explode("words")).groupBy("word")
-        products = products.agg(_vector_sum("total", F.col("share")).alias("product"))
-        state = checkpoint(state.join(products, "word").withColumn("product", _plus("product", ridge, "guess")))
+        products = _sum_by_word(examples.meet(state.select("word", guess()), product, _WORD_SCHEMA), dims)
+        state = state.join(products.toDF("word", "product").hint("merge"), "word").withColumn("guess", guess())
+        state = checkpoint(state.withColumn("product", _plus("product", ridge, "guess")))
 
         error, curvature = state.agg(F.sum(dot("residual", "guess")), F.sum(dot("product", "guess"))).first()
         if not error or error < 1e-12:
             break
         momentum = error / last_error if last_error else 0.0
         last_error, step = error, error / (curvature - (momentum * error / step if step else 0))
-        turned = {"direction": _plus("guess", momentum, "direction"), "effect": _plus("product", momentum, "effect")}
-        moved = {"vector": _plus("vector", step, "direction"), "residual": _plus("residual", -step, "effect")}
-        state = state.withColumns(turned).withColumns(moved).drop("product")
-    return checkpoint(state.select("word", "vector"))
+        states.append(state)
+        direction = np.append(momentum * direction, 1)
+        weights = np.append(weights, 0) + step * direction
+        state = state.withColumn("effect", _plus("product", momentum, "effect"))
+        state = state.withColumn("residual", _plus("residual", -step, "effect")).drop("product", "guess")
+    terms = [passed.select("word", guess(weight)) for passed, weight in zip(states, weights.tolist())]
+    return checkpoint(_sum_by_word(union_all(*terms), dims) if terms else state.select("word", guess(0.0)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,18 +162,9 @@ class WordVectorEmbedder:
         cls, examples: DataFrame, dims: int, model: str, ridge: float = 0.1, passes: int = 5
     ) -> "WordVectorEmbedder":
         """Learn from rows (description, embedding). Repeats count once, so stock phrases do not dominate."""
-        described = {
-            "example": F.monotonically_increasing_id(),
-            "words": _words("description"),
-            "length": F.sqrt(dot("embedding", "embedding")),
-        }
-        examples = checkpoint(examples.select("description", "embedding").distinct().withColumns(described))
-        share = F.try_divide(F.lit(1), F.size("words"))
-        uses = examples.withColumn("share", share).withColumn("word", F.explode("words"))
-        residual = _vector_sum("embedding", F.sqrt("share") / F.col("length"))
-        targets = uses.groupBy("word").agg(F.sum("share").alias("diagonal"), residual.alias("residual"))
-        uses = checkpoint(uses.select("example", "word", "share"))
-        return cls(model, dims, _solve_ridge(uses, targets, ridge, passes))
+        examples = examples.select(F.col("description").alias("text"), "embedding", fingerprint().alias("fingerprint"))
+        distinct = examples.dropDuplicates(["text", "fingerprint"]).drop("fingerprint")
+        return cls(model, dims, _solve_ridge(_Blocks.of(distinct, dims), dims, ridge, passes))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordVectorEmbedder":
@@ -103,11 +181,14 @@ class WordVectorEmbedder:
     def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add ``embedding``, and an ``error`` that is always null. Each distinct text is embedded once."""
         dims = self.dims
-        to_unit = F.arrow_udf(lambda sums: to_vectors(unit_rows(to_matrix(sums, dims))), VECTOR)
-        words = rows.select(text_column).distinct().withColumn("_word", F.explode(_words(text_column)))
-        known = lookup(words, self.vectors.toDF("_word", "_vector"), ["_word"], "inner")
-        sums = known.groupBy(text_column).agg(_vector_sum("_vector").alias("embedding"))
-        vectors = checkpoint(sums.withColumn("embedding", to_unit("embedding")))
+
+        def unit_sums(texts: pa.Table, known: pa.Table) -> pa.Table:
+            sums = _Uses(texts).per_text(known, dims)
+            return pa.table({"text": texts["text"], "embedding": to_vectors(unit_rows(sums))})
+
+        blocks = _Blocks.of(rows.select(F.col(text_column).alias("text")).distinct(), dims)
+        vectors = blocks.meet(self.vectors, unit_sums, "text string, embedding array<float>")
+        vectors = checkpoint(vectors.toDF(text_column, "embedding"))
         embedded = lookup(rows, vectors.hint("merge"), [text_column])
         zeros = F.array_repeat(F.lit(0).cast("float"), dims)
         return embedded.withColumns({"embedding": F.coalesce("embedding", zeros), "error": F.lit(None).cast("string")})

@@ -55,6 +55,6 @@ def train_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     embedder = training.train_embedder(seen, CURRENT_MODEL, work_folder(spark, "embedder"))
 
     targets = store.vectors.where(has_direction()).select("text_id", F.col("embedding").alias("target"))
-    compared = embedder.embed(texts.join(targets, "text_id", "left"), "description")
+    compared = embedder.embed(texts.join(targets.hint("merge"), "text_id", "left"), "description")
     similarity = F.when(F.col("target").isNotNull(), F.coalesce(cosine_similarity("embedding", "target"), F.lit(0.0)))
     return compared.select("text_id", "held_out", "embedding", similarity.alias("similarity"))

@@ -34,7 +34,8 @@ class Contents:
 
     def joined(self, how: str = "inner") -> DataFrame:
         """Texts with their vectors; ``how="left"`` keeps the texts that have none."""
-        return self.texts.join(self.vectors, "text_id", how)
+        # Both sides have a row per text and compress well, so size estimates must not choose a broadcast.
+        return self.texts.join(self.vectors.hint("merge"), "text_id", how)
 
     def of_model(self, model: str) -> "Contents":
         """The same texts with the vectors of one model only."""

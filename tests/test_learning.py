@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tablescout.functions.vectors import cosine_similarity
-from tablescout.models import column_types, reranker
+from tablescout.models import column_types, reranker, word_vectors
 from tablescout.models.topics import Topics
 from tablescout.models.word_vectors import WordVectorEmbedder
 from tablescout.operators.context import attach_texts
@@ -15,8 +15,9 @@ from tablescout.plans import learning
 from tablescout.plans.inputs import read_contents, read_saved_questions
 from tablescout.plans.store import similar_columns, store_profile
 from tablescout.search import knn, leaders
+from tablescout.search.matrices import unit_rows
 from tablescout.session import local_frame
-from tests.support import all_distances, clustered_vectors, questions_frame, read_pandas, rows_of
+from tests.support import all_distances, clustered_vectors, plan_of, questions_frame, read_pandas, rows_of, text_row
 
 
 def test_topics_are_all_used_and_tight(spark, data_dir):
@@ -100,6 +101,28 @@ def test_the_local_embedder_learns_ten_thousand_equally_common_words(spark):
     assert embedder.embed(unseen, "description").agg(F.avg(similarity)).first()[0] > 0.9
 
 
+def test_the_local_embedder_solves_the_ridge_regression_without_a_broadcast(result_of, monkeypatch, configure):
+    plans, checkpoint = [], word_vectors.checkpoint
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(word_vectors, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    texts = ["a", "b", "a b", "b c", "c a", "c", "a a", "?"]
+    targets = np.random.default_rng(0).normal(size=(len(texts), 64)).astype(np.float32)
+    found = result_of(
+        lambda *arguments: recorded(learning.train_text_embedder(*arguments)),
+        object_texts=[text_row(n, text) for n, text in enumerate(texts)],
+        text_vectors=[(n, "emb-v2", 64, target.tolist()) for n, target in enumerate(targets)],
+    )
+    uses = unit_rows(np.array([[word in text for word in "abc"] for text in texts], float))
+    solved = np.linalg.solve(uses.T @ uses + 0.1 * np.eye(3), uses.T @ unit_rows(targets))
+    np.testing.assert_allclose([row[2] for row in found], unit_rows(uses @ solved), atol=1e-5)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_saved_embedder_composes_the_words_it_knows(spark, tmp_path):
     rows = [("Hesab", [2.0, 0.0]), ("kredit!", [0.0, 1.0])]
     examples = local_frame(spark, rows, "description string, embedding array<float>")
