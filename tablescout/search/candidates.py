@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tablescout.functions.vectors import fingerprint
 from tablescout.operators.joins import lookup, top_per_group, union_all
 from tablescout.operators.numbering import assign_ids
+from tablescout.search.shelves import visit_lists
 from tablescout.search.shortlists import Shortlists
 from tablescout.search.space import Space
-from tablescout.search.tiles import map_tiles, tile_rows
 from tablescout.session import checkpoint, estimated_bytes
 
 MAX_BROADCAST_HITS = 1_000_000
@@ -83,15 +83,15 @@ class Finder:
         may set ``list_ids`` anew from ``within``, the distance to beat.
         """
         largest_top_k = questions.agg(F.max("top_k")).first()[0] or 0
-        first_list = F.slice("list_ids", 1, 1)
-        found = self._in_tiles(questions.withColumn("list_ids", first_list), lists)
+        first_list, n_vectors = F.slice("list_ids", 1, 1), lists.count()
+        found = self._in_tiles(questions.withColumn("list_ids", first_list), lists, n_vectors)
         found = checkpoint(self._ranked(found, largest_top_k, _merge_ways(lists)))
 
         bounds = last_places(found).select("question_id", F.col("distance").alias("within"))
         bounded = questions.join(bounds, "question_id", "left").fillna({"within": math.inf})
         others = reroute(bounded.withColumn("searched", first_list))
         others = others.withColumn("list_ids", F.array_except("list_ids", "searched")).drop("searched")
-        more = self._in_tiles(checkpoint(others), lists)
+        more = self._in_tiles(checkpoint(others), lists, n_vectors)
         return self._ranked(union_all(found.drop("rank"), more), largest_top_k, _merge_ways(lists))
 
     def _ranked(self, candidates: DataFrame, largest_top_k: int, ways: int) -> DataFrame:
@@ -127,16 +127,9 @@ class Finder:
         before = numbered.groupBy("question_id").agg((F.min("rank") - 1).alias("before"))
         return lookup(numbered, before, ["question_id"]).withColumn("rank", F.expr("int(rank - before)")).drop("before")
 
-    def _in_tiles(self, questions: DataFrame, lists: DataFrame) -> DataFrame:
+    def _in_tiles(self, questions: DataFrame, lists: DataFrame, n_vectors: int) -> DataFrame:
         search = partial(_search, self.space, self.per_group)
-
-        def search_tile(asked: pa.Table, vectors: pa.Table) -> pa.Table:
-            batches = list(search(vectors.combine_chunks().to_batches(), asked))
-            return pa.Table.from_batches(batches) if batches else pa.table({})
-
-        visits = questions.withColumn("list_id", F.explode("list_ids")).drop("list_ids")
-        ids = ("question_id", "text_id")
-        return map_tiles(visits, lists, ["list_id"], ids, tile_rows(self.space), search_tile, _SCHEMA)
+        return visit_lists(questions, lists, n_vectors, self.space, search, _SCHEMA)
 
 
 def _merge_ways(vectors: DataFrame) -> int:

@@ -23,6 +23,7 @@ from tablescout.operators.joins import lookup, top_per_group, union_all
 from tablescout.search.candidates import Finder, last_places
 from tablescout.search.clustering import Centroids
 from tablescout.search.leaders import search_near_leaders
+from tablescout.search.shelves import rows_by_list
 from tablescout.search.space import Space
 from tablescout.search.sublists import partition
 from tablescout.session import checkpoint, collect_bounded
@@ -107,8 +108,7 @@ def ivf_search(questions: DataFrame, centroids: Centroids, lists: DataFrame, pro
     lists = lists.select("list_id", "text_id", "embedding", F.col("list_id").alias("group_id"))
     if (few := _if_broadcastable(questions, centroids.space)) is not None:
         routes = centroids.nearest(centroids.space.matrix(few["embedding"]), probes)
-        by_list = pa.table({"list": routes.id, "row": routes.question}).group_by("list").aggregate([("row", "list")])
-        askers = {key.as_py(): rows.values.to_numpy() for key, rows in zip(by_list["list"], by_list["row_list"])}
+        askers = rows_by_list(routes.id, routes.question)
         hits = finder.in_scan(few, lists.where(F.col("list_id").isin(list(askers))), askers)
     else:
         routed = checkpoint(questions.withColumn("list_ids", centroids.nearest_lists(probes)["list_id"]))

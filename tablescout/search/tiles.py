@@ -13,9 +13,9 @@ TILE_BYTES = 8 << 20
 MIN_TILE_ROWS = 4096
 
 
-def tile_rows(space: Space) -> int:
-    """How many vectors one side of a tile holds on average at most."""
-    return max(MIN_TILE_ROWS, space.rows_in(TILE_BYTES))
+def tile_rows(space: Space, scale: int = 1) -> int:
+    """How many vectors one side of a tile, of ``scale`` times the usual bytes, holds on average at most."""
+    return max(MIN_TILE_ROWS, space.rows_in(scale * TILE_BYTES))
 
 
 def map_tiles(

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.errors import PySparkException
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tablescout.plans import search
@@ -212,6 +213,20 @@ def test_one_file_of_vectors_is_shared_among_tasks_when_many_ask(spark, monkeypa
     assert len(placed) == len(np.unique(VECTORS, axis=0))
 
 
+def test_a_question_that_visits_every_list_is_not_shuffled_once_for_each(spark, monkeypatch):
+    monkeypatch.setattr(knn, "MAX_BROADCAST_QUESTIONS", 2)
+    monkeypatch.setattr(partitioning, "ROWS_PER_LIST", 20)
+    sent, cogroup = [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda left, right: sent.append(left.count()) or cogroup(left, right))
+    questions = questions_frame(spark, QUESTIONS, [400] * 10).withColumn("last_id", 250 - F.col("question_id") * 30)
+    hits = knn.knn_join(questions, vectors_frame(spark, VECTORS, IDS), euclidean(8))
+    distances = all_distances(QUESTIONS[:10], VECTORS)
+    distances[IDS > 250 - np.arange(10)[:, None] * 30] = np.inf
+    assert rows_of(hits, *HIT) == brute_force_hits(distances, IDS, np.isfinite(distances).sum(axis=1))
+    n_sent = sum(count for tile_sizes in sent for (count,) in rows_of(tile_sizes, "count"))
+    assert n_sent <= 10 * (1 + spark.sparkContext.defaultParallelism)
+
+
 def test_the_two_metrics_can_disagree(spark):
     vectors = vectors_frame(spark, [[10, 0], [0, 1], [0, 0]])
     assert rows_of(knn.nearest(vectors, [1, 0], k=2), "rank", "text_id") == [(1, 3), (2, 2)]
