@@ -1,6 +1,7 @@
 """Embedding a whole store anew, as when the model changes."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 TEXTS_PER_STEP = 50_000_000
 # A step of hosted calls should be short enough that losing it to a stop is cheap.
 HOSTED_TEXTS_PER_STEP = 1_000_000
+# Writing and reading vectors costs time by the element, however well they compress.
+ELEMENTS_PER_FILE = 1 << 24
 
 # One row per attempt in which the model failed on a text.
 FAILED_TEXTS = Table("failed_texts", record(text_id=BIGINT, error=STRING))
@@ -34,16 +37,19 @@ def embed_descriptions(
     if output.properties.get("model", embedder.model) != embedder.model:
         raise ConstraintError(f"{output.path} holds vectors of {output.properties['model']}, not {embedder.model}")
     due = texts.select("text_id", "description").dropna().join(output.read(VECTORS), "text_id", "left_anti")
-    usual = HOSTED_TEXTS_PER_STEP if isinstance(embedder, HostedEmbedder) else TEXTS_PER_STEP
+    is_hosted = isinstance(embedder, HostedEmbedder)
+    usual = HOSTED_TEXTS_PER_STEP if is_hosted else TEXTS_PER_STEP
     steps = in_steps(due, "description", texts_per_step or usual)
     for number, step in enumerate(steps, start=1):
         embedded = embed_texts(step, "description", embedder)
+        tasks = math.ceil(step.count() * embedder.dims / ELEMENTS_PER_FILE)
         with output.transaction() as change:
             change.properties["model"] = embedder.model
-            change.append(VECTORS, embedded.where(F.col("error").isNull()))
+            change.append(VECTORS, embedded.where(F.col("error").isNull()), tasks)
             change.append(FAILED_TEXTS, embedded.where(F.col("error").isNotNull()))
             checked = validate_vectors(change.written(VECTORS), embedder.dims)
-            if fault := checked.agg(F.min("reject_reason")).first()[0]:
+            # A hosted embedder has checked each distinct vector as it arrived, and made errors of the unusable.
+            if not is_hosted and (fault := checked.agg(F.min("reject_reason")).first()[0]):
                 raise ConstraintError(f"{embedder.model} gave an unusable vector: {fault}")
         log.info("Embedded step %d of %d", number, len(steps))
 
@@ -57,7 +63,8 @@ def unembedded_texts(output: TableSet) -> DataFrame:
 def migrate_store(source: SearchStore, embedder: Embedder, folder: str) -> SearchStore:
     """Build ``folder/store``: the texts of ``source`` under their own ids, with vectors of another model.
 
-    Progress is kept in ``folder/vectors``. Running again adds the vectors that the model failed on before.
+    The vectors are written once, step by step, to ``folder/vectors``. The store reads them there, so that folder
+    must stay until the store is compacted. Running again adds the vectors that the model failed on before.
     """
     spark = source.tables.spark
     texts = source.contents().texts
@@ -67,6 +74,5 @@ def migrate_store(source: SearchStore, embedder: Embedder, folder: str) -> Searc
     if target.exists:
         target.upsert(progress.read(VECTORS).join(target.contents().vectors, "text_id", "left_anti"))
     else:
-        with target.appending(texts, progress.read(VECTORS)) as change:
-            change.properties["last_id"] = source.last_id
+        target.create_around(texts, progress, source.last_id)
     return target

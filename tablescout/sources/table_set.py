@@ -61,6 +61,15 @@ class TableSet:
         """The table's current rows; none if it was never written."""
         return self.scan(table, self.folders.get(table.name, [])).drop("_folder")
 
+    def paths(self, table: Table) -> list[str]:
+        """As few paths as hold exactly the table's current rows: a whole write where all of it is still in use."""
+        folders = [folder if ":" in folder else f"{self.path}/{folder}" for folder in self.folders.get(table.name, [])]
+        paths = set(folders)
+        for write in {folder.rpartition("/")[0] for folder in folders if folder.startswith(f"{self.path}/")}:
+            if (parts := {f"{write}/{name}" for name in files.list_names(self.spark, write)}) <= paths:
+                paths = paths - parts | {write}
+        return sorted(paths)
+
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders of a table, published or not, each with its ``_folder``."""
 
@@ -111,9 +120,9 @@ class Transaction:
         self._added: dict[str, list[str]] = defaultdict(list)
         self._pending: dict[str, list[Callable]] = defaultdict(list)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows."""
-        self._pending[table.name].append(partial(self._add, table, rows))
+    def append(self, table: Table, rows: DataFrame, tasks: int | None = None) -> None:
+        """Add rows. ``tasks`` says how many share the write, for rows that cost more than their bytes suggest."""
+        self._pending[table.name].append(partial(self._add, table, rows, tasks=tasks))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add rows in place of all earlier rows with the same keys."""
@@ -149,8 +158,8 @@ class Transaction:
         pending, self._pending = self._pending, defaultdict(list)
         run_together(self._tables.spark, (partial(in_turn, steps) for steps in pending.values()))
 
-    def _add(self, table: Table, rows: DataFrame, replacing: bool = False) -> None:
-        added = self._write(table, rows)
+    def _add(self, table: Table, rows: DataFrame, replacing: bool = False, tasks: int | None = None) -> None:
+        added = self._write(table, rows, tasks)
         if replacing and added:
             self._remove(table, self._tables.scan(table, added).select(*table.key))
         partitions = {folder: folder.rpartition("/")[2] for folder in self.folders.get(table.name, [])}
@@ -170,12 +179,14 @@ class Transaction:
     def _rewrite(self, table: Table, folders: Sequence[str], rows: DataFrame) -> None:
         self.folders[table.name] = sorted(set(self.folders[table.name]) - set(folders)) + self._write(table, rows)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, tasks: int | None = None) -> list[str]:
         """Write rows to new partition folders, and return those."""
         folder = f"{table.name}/write={uuid.uuid4()}"
         column = table.partition_by if table.partition_by in table.schema.names else "part"
         rows = rows.select(*table.schema.names).withColumn(column, F.expr(table.partition_by))
-        if table.partition_by != DAY_WRITTEN:
+        if tasks:
+            rows = rows.repartitionByRange(tasks, column, *table.key)
+        elif table.partition_by != DAY_WRITTEN:
             # Rebalancing gathers each partition's rows but splits one that is too large for a task.
             rows = rows.hint("rebalance", column)
         path = f"{self._tables.path}/{folder}"

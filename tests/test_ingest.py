@@ -1,5 +1,6 @@
 """Payloads and harvests reach the store whole, once, and under rising ids."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,18 @@ def test_a_migrated_store_keeps_ids_and_gains_failed_vectors_on_a_second_run(spa
     assert migrated.last_id == 3
 
 
+def test_a_migration_writes_each_vector_once_in_files_of_bounded_size(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(reembed, "ELEMENTS_PER_FILE", 160, raising=False)
+    texts = local_frame(spark, [text_row(n, f"text {n}") for n in range(40)], schemas.OBJECT_TEXTS)
+    store.create(texts, local_frame(spark, [], schemas.TEXT_VECTORS))
+    migrated = reembed.migrate_store(store, HashingEmbedder(16), str(tmp_path / "new"))
+    written = map(pq.read_metadata, (tmp_path / "new").glob("*/vectors/**/*.parquet"))
+    assert [file.num_rows for file in written] == [10] * 4
+    assert rows_of(migrated.contents().joined(), "text_id", "dims") == [(n, 16) for n in range(40)]
+    migrated.cascade_delete(texts.where("text_id > 0"))
+    assert rows_of(migrated.contents().vectors, "text_id") == [(0,)]
+
+
 def test_unusable_vectors_are_not_published(spark, tmp_path):
     class TooShort(HashingEmbedder):
         def embed(self, rows, text_column):
