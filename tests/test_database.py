@@ -37,6 +37,20 @@ def test_loading_again_mirrors_the_store_and_counts_restaged_rows_once(spark, da
     assert served(database) == ([(2, ""), (3, "it's"), (4, None)], [("[3.0,0.5]",)])
 
 
+def test_staging_needs_no_shared_counter_and_bears_being_written_twice(spark, database, monkeypatch):
+    append = Database.append
+
+    def append_twice_with_locked_counters(self, *arguments):
+        with self._connection() as reader:
+            reader.createStatement().executeQuery("SELECT MAX(currentvalue) FROM sys.syssequences WITH RR").next()
+            append(self, *arguments)
+            append(self, *arguments)
+
+    monkeypatch.setattr(Database, "append", append_twice_with_locked_counters)
+    load_store(contents(spark, [(3, "a"), (4, "b")], [3, 4]), database)
+    assert served(database) == ([(3, "a"), (4, "b")], [("[3.0,0.5]",), ("[4.0,0.5]",)])
+
+
 @pytest.mark.parametrize(("dims", "indexed"), [(2000, True), (3072, False)])
 def test_the_statements_for_postgresql(spark, monkeypatch, dims, indexed):
     statements, side_by_side = [], threading.Barrier(2, timeout=30)
