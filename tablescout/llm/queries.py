@@ -72,7 +72,10 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses when all repeats of 400 bytes or more are cut out, and a digest of the rest."""
+    """What every document loses when all repeats of 400 bytes or more are cut out, and a digest of the rest.
+
+    ``n_bytes`` is the length before the cut, and ``has_repeats`` marks the documents that lose anything.
+    """
     n_bytes = F.octet_length(whole_text()).cast("bigint")
     return repeats.remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
@@ -80,6 +83,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
     )
 
 

@@ -23,7 +23,7 @@ cut AS (
               AS kept
     FROM texts LEFT JOIN runs USING (doc_id))
 SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, coalesce(len(starts), 0) AS n_spans,
-       sha256(kept) AS kept_sha256
+       sha256(kept) AS kept_sha256, n_removed > 0 AS has_repeats
 FROM cut"""
 
 NEAR_DUPLICATES = f"""

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tablescout.llm import queries, queries_sql
+from tests.llm.corpora import documents, prose
 from tests.llm.plain import identifiers_in, library_token_count, quality_counts
 from tests.support import assert_same_table, read_pandas, rows_of, run_sql
 
@@ -64,6 +65,23 @@ def test_main_text(spark, data_dir):
     assert rows_of(queries.main_text(spark, data_dir)) == expected
 
 
+def test_repeated_passages_flags_the_documents_that_lose_bytes_whatever_their_length(spark, tmp_path):
+    # Made-up texts: one pair shares exactly 400 bytes, the other one byte fewer.
+    enough, too_short = (prose(100, seed).encode("ascii", "ignore")[:n].decode() for seed, n in [(1, 400), (2, 399)])
+    corpus = [enough, f"1{enough}2", too_short, f"3{too_short}4", prose(2000, 3), "é" * 201, "", None]
+    documents(spark, corpus).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "has_repeats") == [
+        (0, 400, True),
+        (1, 400, True),
+        (2, 0, False),
+        (3, 0, False),
+        (4, 0, False),
+        (5, 402, True),
+        (6, 0, False),
+        (7, 0, False),
+    ]
+
+
 def test_benchmark_leaks(spark, data_dir, texts):
     def windows(text, width):
         words = re.findall(r"[^\W_]+", text.lower())
