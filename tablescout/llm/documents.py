@@ -1,6 +1,7 @@
 """What the operators share: words, the key of a document, intermediate tables and joins back to the corpus."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +58,11 @@ def annotate(docs: DataFrame, notes: DataFrame, columns: Callable[[Column], Mapp
     return joined.withColumns(dict(columns(note))).drop(name, text_hash)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, scope: ExitStack | None = None) -> DataFrame:
     """Write ``rows`` as Parquet into the shared folder and scan them from there.
 
-    The table outlives any executor and is removed when the application ends. The shuffle files that
-    made it are of no further use and are freed at once.
+    The table outlives any executor and is removed when the application ends, or sooner when ``scope``
+    closes. The shuffle files that made it are of no further use and are freed at once.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, name)
@@ -72,7 +73,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.deleteOnExit(path)
+    if scope is not None:
+        scope.callback(file_system.delete, path, True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -16,6 +16,7 @@ PERSONAL_KINDS = ("email", "ip", "card", "phone")
 WEIGHT_CYCLE = (3, 1, 2)
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+PASSAGE_WORDS = 51
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +76,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when all repeats of 400 bytes or more are cut out, and a digest of the rest.
 
     ``n_bytes`` is the length before the cut, and ``has_repeats`` marks the documents that lose anything.
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, whether they are cut or not.
     """
     n_bytes = F.octet_length(whole_text()).cast("bigint")
-    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+    n_words = F.aggregate("repeated_words", F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["start"])
+    return repeats.remove_repeats(read_documents(spark, data_dir), min_words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         (F.size("removed") > 0).alias("has_repeats"),
+        n_words.alias("n_repeated_words"),
     )
 
 

@@ -2,7 +2,7 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
-REPEATED_PASSAGES = """
+REPEATED_PASSAGES = f"""
 WITH texts AS MATERIALIZED (
     SELECT doc_id, encode(coalesce(text, '')) AS data, octet_length(data) AS n_bytes FROM documents),
 windows AS (
@@ -21,9 +21,16 @@ cut AS (
     SELECT *, unhex(array_to_string([hex(data[gap[1] + 1:gap[2]])
                                      FOR gap IN list_zip(list_concat([0], ends), list_concat(starts, [n_bytes]))], ''))
               AS kept
-    FROM texts LEFT JOIN runs USING (doc_id))
+    FROM texts LEFT JOIN runs USING (doc_id)),
+passages AS (
+    SELECT doc_id, start, md5_number(array_to_string(words[start + 1:start + 51], ' ')) AS content
+    FROM (SELECT *, unnest(range(len(words) - 50)) AS start FROM (SELECT doc_id, {_WORDS} AS words FROM documents))),
+gains AS (
+    SELECT doc_id, least(start - lag(start) OVER (PARTITION BY doc_id ORDER BY start), 51) AS n_words
+    FROM (SELECT doc_id, start FROM passages QUALIFY count(*) OVER (PARTITION BY content) > 1))
 SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, coalesce(len(starts), 0) AS n_spans,
-       sha256(kept) AS kept_sha256, n_removed > 0 AS has_repeats
+       sha256(kept) AS kept_sha256, n_removed > 0 AS has_repeats,
+       (SELECT coalesce(sum(n_words), 0)::BIGINT FROM gains WHERE gains.doc_id = cut.doc_id) AS n_repeated_words
 FROM cut"""
 
 NEAR_DUPLICATES = f"""

@@ -4,10 +4,12 @@ Every window of ``min_bytes`` picks an anchor: the part of it with the lowest ha
 equal anchors, so all occurrences of a window meet in the bucket of its anchor. Consecutive windows with
 one anchor travel together as an excerpt. Only hashes are shuffled until an anchor proves to be repeated;
 equal excerpts are then reduced to one, and each task scans the suffix array of a few buckets at a time.
+Repeats of words are found by the same scan, over texts in which each word is a code of a fixed width.
 """
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
 from itertools import chain
 
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from tablescout.llm.arrays import let, running
-from tablescout.llm.batches import as_batches, extended, in_portions, sorted_groups, text_portions
+from tablescout.llm.batches import as_batches, extended, in_portions, sorted_groups, text_portions, word_hashes
 from tablescout.llm.documents import KEY, KEY_SCHEMA, annotate, deal, fetch, keyed, materialize, whole_text
 from tablescout.llm.suffix_array import RollingHash, SuffixArray, build_suffix_array, maximal_repeats
 from tablescout.operators.joins import lookup, union_all
@@ -28,27 +30,34 @@ EXCERPTS_PER_SHARD = 1024
 WINDOWS_AT_ONCE = 1 << 16
 WINDOWS_PER_CUT = (16, 1)
 
+_WORD_CODE = np.dtype("<u4")
 _EXCERPT_FIELDS = ("start", "size", "lead", "anchor", "excerpt")
 _FOUND = pa.schema(
     {"bucket": pa.int64(), "part": pa.int64(), "at": pa.int32(), "length": pa.int32(), "piece": pa.binary()}
 )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """``docs`` with ``removed``, the maximal runs (start, end) of repeated UTF-8 bytes, and the other bytes, ``kept``.
 
     A byte is repeated if a string of ``min_bytes`` that covers it also starts anywhere else, in the same
     text or another; all occurrences go. ``kept`` is binary, since a run may end inside a character. Null,
     empty and shorter texts lose nothing. Repeated rows are copies of each other and lose everything.
+
+    A long passage escapes that rule if its words are short or spaced differently. With ``min_words``, the column
+    ``repeated_words`` also lists the maximal runs (start, end), counted in words, that repeats of so many words
+    cover. They are reported, not cut. Words lie between ASCII white space and are compared by 32-bit hashes.
     """
-    covered = _scan(docs, min_bytes, _covered_runs)
-    run = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    runs = covered.groupBy(*KEY).agg(let(F.sort_array(F.collect_set(run)), _merged).alias("runs"))
+    found = {"removed": _repeated_runs(docs, min_bytes)}
+    if min_words is not None:
+        found["repeated_words"] = _repeated_runs(docs, min_words, _WORD_CODE.itemsize, _word_codes)
+    runs = union_all(*(table.withColumnRenamed("runs", name) for name, table in found.items()), fill_missing=True)
+    notes = runs.groupBy(*KEY).agg(*(F.first(name, ignorenulls=True).alias(name) for name in found))
 
     def columns(note: Column) -> dict[str, Column]:
-        return {"removed": F.coalesce(note["runs"], F.array())}
+        return {name: F.coalesce(note[name], F.array()) for name in found}
 
-    marked = annotate(docs, materialize(runs, "repeated-runs"), columns)
+    marked = annotate(docs, materialize(notes, "repeat-notes"), columns)
     return marked.withColumn("kept", _without(whole_text().cast("binary"), F.col("removed")))
 
 
@@ -74,15 +83,39 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return whole.select(repeat_id, length, "n_occurrences", "doc_id", start)
 
 
-def _scan(docs: DataFrame, min_bytes: int, report: Callable) -> DataFrame:
-    """Rows (doc_id, text_hash, start, length, piece): what ``report`` finds in the shards, placed in the documents."""
+def _word_codes(text: bytes) -> bytes:
+    return word_hashes(text).astype(_WORD_CODE).tobytes()
+
+
+def _repeated_runs(docs: DataFrame, min_units: int, unit: int = 1, encode: Callable | None = None) -> DataFrame:
+    """Rows (doc_id, text_hash, runs): the maximal runs that repeats cover, in whole units of ``unit`` bytes."""
+    start, end = F.ceil(F.col("start") / unit), F.floor((F.col("start") + F.col("length")) / unit)
+    runs = let(F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end")))), _merged)
+    with ExitStack() as scope:
+        covered = _scan(docs, min_units * unit, partial(_covered_runs, unit=unit), encode, scope)
+        return materialize(covered.groupBy(*KEY).agg(runs.alias("runs")), "repeated-runs")
+
+
+def _scan(
+    docs: DataFrame, min_bytes: int, report: Callable, encode: Callable | None = None, scope: ExitStack | None = None
+) -> DataFrame:
+    """Rows (doc_id, text_hash, start, length, piece): what ``report`` finds in the shards, placed in the documents.
+
+    With ``encode``, the bytes that it makes of each text are scanned. The rows can be read until ``scope`` closes.
+    """
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
     schema = ", ".join([KEY_SCHEMA, *(f"{name} bigint" for name in _EXCERPT_FIELDS)])
-    excerpts = materialize(texts.mapInArrow(partial(_list_excerpts, min_bytes=min_bytes), schema), "excerpts")
-    anchors = materialize(excerpts.groupBy("anchor").count().where("count > 1").drop("count"), "repeated-anchors")
-    places = materialize(fetch(excerpts, anchors, ["anchor"]), "repeat-candidates")
-
-    parts = _cut_crowded_buckets(_distinct_excerpts(texts, places), min_bytes)
+    listed = texts.mapInArrow(partial(_list_excerpts, min_bytes=min_bytes, encode=encode), schema)
+    excerpts = materialize(listed, "excerpts", scope)
+    repeated = excerpts.groupBy("anchor").count().where("count > 1")
+    frequent = (F.col("count") > EXCERPTS_PER_SHARD).alias("frequent")
+    anchors = materialize(repeated.select("anchor", frequent), "repeated-anchors", scope)
+    places = materialize(fetch(excerpts, anchors, ["anchor"]), "repeat-candidates", scope)
+
+    whole = _distinct_excerpts(texts, places, encode, scope)
+    # Only a frequent anchor can have a crowded bucket, so the many others are neither counted nor written again.
+    cut = _cut_crowded_buckets(whole.where("frequent"), min_bytes, scope)
+    parts = union_all(whole.where("NOT frequent"), cut).drop("frequent")
     distinct = parts.groupBy("bucket", "part", "bytes").agg(F.sum("copies").alias("copies"))
     shards = deal(distinct, "bucket").sortWithinPartitions("bucket")
     found = shards.mapInArrow(partial(_scan_shards, min_bytes=min_bytes, report=report), from_arrow_schema(_FOUND))
@@ -91,7 +124,9 @@ def _scan(docs: DataFrame, min_bytes: int, report: Callable) -> DataFrame:
     return lookup(places, in_excerpts, ["anchor", "excerpt"], "inner").select(*KEY, start, "length", "piece")
 
 
-def _list_excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _list_excerpts(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, encode: Callable | None
+) -> Iterator[pa.RecordBatch]:
     """Each excerpt's place, the distance ``lead`` to its anchor, and the hashes of both."""
     rolling = RollingHash()
     choices = 1 << max((2 * min_bytes // 3).bit_length() - 1, 0)
@@ -116,18 +151,21 @@ def _list_excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterato
             yield start, len(excerpt), anchor - start, anchor_hash, xxh3_64_intdigest(excerpt)
 
     for keys, texts in text_portions(batches):
+        texts = [encode(text) for text in texts] if encode else texts
         values = (chain.from_iterable(excerpts_of(text)) if len(text) >= min_bytes else () for text in texts)
         listed = [np.fromiter(own, np.uint64).reshape(-1, len(_EXCERPT_FIELDS)) for own in values]
         owners = keys.take(np.repeat(np.arange(len(texts)), [len(own) for own in listed]))
         yield extended(owners, **dict(zip(_EXCERPT_FIELDS, np.concatenate(listed).view(np.int64).T.copy())))
 
 
-def _distinct_excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
+def _distinct_excerpts(
+    texts: DataFrame, places: DataFrame, encode: Callable | None, scope: ExitStack | None
+) -> DataFrame:
     """The bytes of each distinct excerpt, read from its first place, with its number of ``copies``."""
-    firsts = places.groupBy("anchor", "excerpt", "size", "lead").agg(
+    firsts = places.groupBy("anchor", "frequent", "excerpt", "size", "lead").agg(
         F.min(F.struct(*KEY, "start")).alias("first"), F.count("*").alias("copies")
     )
-    wanted = F.struct("anchor", "excerpt", "lead", "copies", "first.start", "size")
+    wanted = F.struct("anchor", "frequent", "excerpt", "lead", "copies", "first.start", "size")
     by_doc = firsts.groupBy("first.doc_id", "first.text_hash").agg(F.collect_list(wanted).alias("wanted"))
 
     def read(text: Column) -> Column:
@@ -136,12 +174,14 @@ def _distinct_excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
 
         return F.transform("wanted", with_bytes)
 
-    read_out = fetch(texts, materialize(by_doc, "wanted-excerpts"), KEY).select(F.inline(let(F.col("text"), read)))
+    sources = fetch(texts, materialize(by_doc, "wanted-excerpts", scope), KEY)
+    scanned = F.udf(encode, "binary", useArrow=False)("text") if encode else F.col("text")
+    read_out = sources.select(F.inline(let(scanned, read)))
     whole = {"bucket": F.col("anchor"), "part": F.col("excerpt"), "offset": F.lit(0)}
-    return materialize(read_out.drop("start", "size").withColumns(whole), "distinct-excerpts")
+    return materialize(read_out.drop("start", "size").withColumns(whole), "distinct-excerpts", scope)
 
 
-def _cut_crowded_buckets(parts: DataFrame, min_bytes: int) -> DataFrame:
+def _cut_crowded_buckets(parts: DataFrame, min_bytes: int, scope: ExitStack | None) -> DataFrame:
     """Split the buckets that hold too many different excerpts, as those at the edges of a common passage do.
 
     Equal windows lie equally far before their anchor. So an excerpt is cut at fixed distances, and each part is
@@ -150,7 +190,7 @@ def _cut_crowded_buckets(parts: DataFrame, min_bytes: int) -> DataFrame:
     lead, cell = F.col("lead"), F.col("cell")
     for windows in (min(windows, min_bytes) for windows in WINDOWS_PER_CUT):
         sizes = parts.groupBy("bucket").agg(F.countDistinct("part").alias("crowd"))
-        crowded = materialize(sizes.where(F.col("crowd") > EXCERPTS_PER_SHARD), "crowded-buckets")
+        crowded = materialize(sizes.where(F.col("crowd") > EXCERPTS_PER_SHARD), "crowded-buckets", scope)
         if crowded.isEmpty():
             break
         last_window, nearest = F.length("bytes") - min_bytes, lead - cell * windows
@@ -167,7 +207,8 @@ def _cut_crowded_buckets(parts: DataFrame, min_bytes: int) -> DataFrame:
                 "lead": lead - first,
             }
         )
-        parts = materialize(union_all(parts.join(crowded, "bucket", "left_anti"), cut.drop("cell")), "cut-excerpts")
+        uncut = parts.join(crowded, "bucket", "left_anti")
+        parts = materialize(union_all(uncut, cut.drop("cell")), "cut-excerpts", scope)
     return parts
 
 
@@ -188,14 +229,17 @@ def _occurrences(strings: tuple[bytes, ...], array: SuffixArray, repeats: Iterab
             yield string, offset, length, piece
 
 
-def _covered_runs(strings: tuple[bytes, ...], array: SuffixArray, repeats: Iterable) -> Iterator[tuple]:
-    """The same occurrences, merged within each string, so that nested repeats cost no more rows."""
+def _covered_runs(strings: tuple[bytes, ...], array: SuffixArray, repeats: Iterable, unit: int) -> Iterator[tuple]:
+    """The same occurrences, merged within each string, so that nested repeats cost no more rows.
+
+    Two that may meet inside a code of ``unit`` bytes stay apart, since neither need cover all of it.
+    """
     longest = np.zeros(len(array.strings), np.int32)
     for length, first, end in repeats:
         np.maximum(longest[first:end], length, out=longest[first:end])
     runs = [[] for _ in strings]
     for string, start, length in sorted(zip(array.strings, array.offsets, longest.tolist())):
-        if length and runs[string] and start <= runs[string][-1][1]:
+        if length and runs[string] and start + unit - 1 <= runs[string][-1][1]:
             runs[string][-1][1] = max(runs[string][-1][1], start + length)
         elif length:
             runs[string].append([start, start + length])

@@ -82,6 +82,16 @@ def test_repeated_passages_flags_the_documents_that_lose_bytes_whatever_their_le
     ]
 
 
+def test_repeated_passages_reports_over_fifty_shared_words_that_it_does_not_cut(spark, tmp_path):
+    # Made-up texts: pairs that share 51 short words, 50 short words, and 120 words with other white space.
+    enough, too_few = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("a", 51), ("b", 50)])
+    corpus = [enough, f"one {enough} two", too_few, f"three {too_few} four"]
+    corpus += [prose(120, 1), prose(120, 1).replace(" ", "\r\n"), prose(2000, 2), "", None]
+    documents(spark, corpus).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = rows_of(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_repeated_words")
+    assert rows == [(doc_id, 0, n_words) for doc_id, n_words in enumerate([51, 51, 0, 0, 120, 120, 0, 0, 0])]
+
+
 def test_benchmark_leaks(spark, data_dir, texts):
     def windows(text, width):
         words = re.findall(r"[^\W_]+", text.lower())

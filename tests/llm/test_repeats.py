@@ -1,6 +1,8 @@
 """Exact substring deduplication."""
 
 from collections import Counter, defaultdict
+from itertools import count
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,7 +13,8 @@ from tablescout.llm import documents as documents_module
 from tablescout.llm import repeats
 from tablescout.llm.repeats import remove_repeats, repeat_groups
 from tablescout.llm.suffix_array import RollingHash, build_suffix_array, maximal_repeats
-from tests.llm.corpora import by_id, documents, prose
+from tablescout.session import shared_folder
+from tests.llm.corpora import by_id, documents, prose, words
 from tests.support import rows_of
 
 
@@ -62,6 +65,60 @@ def test_removal_equals_counting_every_window(spark, monkeypatch, many_partition
         assert [run.start for run in found[n].removed] == sorted(at for at in gone if at - 1 not in gone)
 
 
+def test_repeated_words_equal_counting_every_window(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "EXCERPTS_PER_SHARD", 2)
+    random, shared, min_words = Random(0), words(80, 0), 8
+
+    def part():
+        at = random.randrange(len(shared))
+        common = [shared[at : at + random.randrange(20)], shared[:11], ["ab"] * random.randrange(12)]
+        return random.choice(common) + words(random.randrange(4), random.random())
+
+    texts = [[word for _ in range(random.randrange(5)) for word in part()] for _ in range(60)]
+    windows = [[tuple(text[at : at + min_words]) for at in range(len(text) - min_words + 1)] for text in texts]
+    times = Counter(window for own in windows for window in own)
+    spaced = [random.choice([" ", "\n", " \t"]).join(text) for text in texts]
+    found = by_id(remove_repeats(documents(spark, spaced), min_words=min_words))
+    for n, own in enumerate(windows):
+        covered = {at + k for at, window in enumerate(own) if times[window] > 1 for k in range(min_words)}
+        assert [at for start, end in found[n].repeated_words for at in range(start, end)] == sorted(covered)
+        assert len(found[n].repeated_words) == sum(at - 1 not in covered for at in covered)
+
+
+def test_a_word_between_two_repeats_is_not_covered_by_halves_of_other_words_codes(spark):
+    def word_with(half):
+        wanted = repeats._word_codes(b"between")[half]
+        return next(f"w{n}" for n in count() if repeats._word_codes(b"w%d" % n)[half] == wanted)
+
+    before, after = prose(20, 1), prose(20, 2)
+    texts = [f"{before} between {after}", f"{before} {word_with(slice(2))}", f"{word_with(slice(2, 4))} {after}"]
+    found = by_id(remove_repeats(documents(spark, texts), min_words=20))
+    assert found[0].repeated_words == [(0, 20), (21, 41)]
+
+
+def test_the_tables_of_a_finished_scan_are_freed(spark):
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.iterdir())
+    result = remove_repeats(documents(spark, [(None, prose(100, 5))] * 2), min_words=51)
+    assert earlier <= set(folder.iterdir())
+    assert [path.name for path in set(folder.iterdir()) - earlier if "excerpts" in path.name] == []
+    assert [(row.kept, row.repeated_words) for row in result.collect()] == [(b"", [(0, 100)])] * 2
+
+
+def test_only_excerpts_of_frequent_anchors_are_checked_for_crowding(spark, monkeypatch):
+    checked, cut = [], repeats._cut_crowded_buckets
+
+    def recording(parts, *settings):
+        checked.extend(row.bytes for row in parts.collect())
+        return cut(parts, *settings)
+
+    monkeypatch.setattr(repeats, "EXCERPTS_PER_SHARD", 4)
+    monkeypatch.setattr(repeats, "_cut_crowded_buckets", recording)
+    common, rare = prose(100, 6), prose(100, 7)
+    assert rows_of(remove_repeats(documents(spark, [common] * 5 + [rare] * 4)), "kept") == [(b"",)] * 9
+    assert checked and all(excerpt in common.encode() for excerpt in checked)
+
+
 def test_groups_span_excerpts_and_list_every_occurrence(spark):
     long, short = prose(500, 1), prose(80, 2)
     n_long, n_short = len(long.encode()), len(short.encode())
