hosted_model_search: read long vectors in batches of 4 MB

Symptom: Searching vectors of 3,072 elements took most of the query's CPU, and on 252,889 texts an executor went over its 3,000 MB.
Evidence: Spark sizes Parquet and Arrow batches in thousands of rows, so each task kept growing huge buffers. On 25,473 texts the search stage took 64.6 of the query's 93.0 task seconds.
Fix: search_by_text runs its search with both batch sizes lowered to 4 MB of vectors, and then puts the session's settings back. Every stored vector is still searched at full length.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2313 -> 1968 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 307 -> 307 MB; at 6 GB of input CPU 11036 -> 8666 s, shuffle 5.02 -> 5.02 GB, spill 0.38 -> 0.38 GB, read 3.11 -> 3.11 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 3851 -> 3851 MB; with hot keys, at 1 GB of input CPU 2220 -> 1856 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 307 -> 307 MB.

@@ -25,7 +25,7 @@ from tablescout.operators.questions import DEFAULT_TOP_K, validate_questions
 from tablescout.schemas import ASK_REQUESTS, BIGINT, INT, REFERENCE_FIELDS, STRING, TIMESTAMP, record
 from tablescout.search.knn import knn_join
 from tablescout.search.space import euclidean
-from tablescout.session import checkpoint, in_steps, local_frame, work_folder
+from tablescout.session import batches_of, checkpoint, in_steps, local_frame, work_folder
 from tablescout.sources import files
 from tablescout.sources.store import Contents, SearchStore
 from tablescout.sources.table_set import Table, TableSet
@@ -52,6 +52,9 @@ UNEMBEDDED_QUESTIONS = Table("unembedded_questions", record(question_id=BIGINT,
 
 PROMPTS_SCHEMA = record(question_id=BIGINT, n_references=INT, context=STRING, instructions=STRING, prompt=STRING)
 
+# Spark counts a batch in rows. Thousands of long vectors would take hundreds of megabytes of buffers in each task.
+VECTOR_BYTES_PER_BATCH = 4 << 20
+
 
 def retrieve_context(questions: DataFrame, store: Contents, decimals: int | None = None) -> DataFrame:
     """Each question with its ``top_k`` nearest texts, tables first, as references and as context."""
@@ -152,7 +155,10 @@ def search_by_text(questions: DataFrame, store: Contents, embedder: Embedder, ou
     embedded = embed_texts(questions, "question", embedder)
     with output.transaction() as change:
         change.replace(UNEMBEDDED_QUESTIONS, embedded.where(F.col("error").isNotNull()))
-    return attach_texts(knn_join(_succeeded(embedded), vectors, euclidean(store.dims, decimals=6)), store.texts)
+    space = euclidean(store.dims, decimals=6)
+    # The checkpoint runs the search while the batch size holds.
+    with batches_of(questions.sparkSession, max(1, space.rows_in(VECTOR_BYTES_PER_BATCH))):
+        return checkpoint(attach_texts(knn_join(_succeeded(embedded), vectors, space), store.texts))
 
 
 def catalog_to_answers(

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 import pyarrow as pa
@@ -29,6 +29,7 @@ DEFAULT_SETTINGS = {
 
 _BYTES_WORTH_A_TASK = 256 << 10
 _BYTES_PER_SCAN_TASK = 4 << 20
+_ROWS_PER_BATCH = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,6 +48,28 @@ def avoid_union_defect(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Change settings for the length of a block. The whole session sees them, so they may steer speed only."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def batches_of(spark: SparkSession, max_rows: int) -> AbstractContextManager:
+    """A block whose actions read Parquet, and hand rows to Python, at most ``max_rows`` at a time."""
+    too_large = (key for key in _ROWS_PER_BATCH if not 0 < int(spark.conf.get(key)) <= max_rows)
+    return overriding(spark, dict.fromkeys(too_large, max_rows))
+
+
 @cache
 def _local_folder() -> str:
     folder = tempfile.TemporaryDirectory(prefix="tablescout-", ignore_cleanup_errors=True)

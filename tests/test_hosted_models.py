@@ -17,10 +17,11 @@ from tablescout.models.hosted import CallPolicy, HostedEmbedder, InputRefused, T
 from tablescout.plans.ask import hosted_model_answers, hosted_model_search
 from tablescout.plans.ask_sql import ASK_QUESTIONS
 from tablescout.plans.ingest import hosted_model_embeddings
+from tablescout.search import candidates
 from tablescout.session import local_frame
 from tablescout.sources import files
 from tablescout.sources.table_set import TableSet
-from tests.support import all_distances, brute_force_hits, read_pandas, rows_of, run_sql
+from tests.support import all_distances, brute_force_hits, read_pandas, rows_of, run_sql, text_row
 
 PATIENT = CallPolicy(attempts=3, first_wait_seconds=0)
 ENDPOINT = services.HttpModel("https://models.example/v1", "example-model", "EXAMPLE_KEY")
@@ -186,3 +187,23 @@ def test_questions_are_embedded_and_searched_at_the_full_vector_length(spark, aw
     assert rows_of(hosted_model_search(spark, awkward_dir, str(tmp_path)), "question_id", "rank", "text_id") == expected
     kept = TableSet(spark, str(tmp_path / "questions")).read(UNEMBEDDED_QUESTIONS)
     assert kept.count() == len(questions) - len(asked)
+
+
+def test_long_vectors_reach_the_search_a_few_megabytes_at_a_time(spark, result_of, monkeypatch):
+    searched, oversized = (spark.sparkContext.accumulator(0) for _ in range(2))
+    search = candidates._search
+
+    def counted(batch):
+        searched.add(len(batch))
+        oversized.add(int(batch.nbytes > 5 << 20))
+        return batch
+
+    def watched(space, per_group, batches, *questions):
+        return search(space, per_group, map(counted, batches), *questions)
+
+    monkeypatch.setattr(candidates, "_search", watched)
+    texts = [text_row(-2, None), text_row(-1, ""), *(text_row(n, f"text {n % 500}") for n in range(1000))]
+    asked = [(1, "text 7", 2), (2, "text 7", 1), (3, "", 2), (4, "text 8", 0)]
+    hits = result_of(hosted_model_search, object_texts=texts, saved_questions=[(*one, [0.0], None) for one in asked])
+    assert [hit[:4] for hit in hits] == [(1, 1, 7, 0.0), (1, 2, 507, 0.0), (2, 1, 7, 0.0)]
+    assert (searched.value, oversized.value) == (1000, 0)

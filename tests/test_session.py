@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablescout.session import collect_bounded, run_together, shared_folder, work_folder
+from tablescout.session import batches_of, collect_bounded, run_together, shared_folder, work_folder
 
 
 def session_without_a_shared_folder(master):
@@ -33,3 +33,12 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_batches_are_only_ever_made_smaller_and_only_within_the_block(spark, configure):
+    parquet, arrow = "spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    configure({arrow: "10"})
+    with pytest.raises(KeyboardInterrupt), batches_of(spark, 50):
+        assert (spark.conf.get(parquet), spark.conf.get(arrow)) == ("50", "10")
+        raise KeyboardInterrupt
+    assert (spark.conf.get(parquet, None), spark.conf.get(arrow)) == (None, "10")
