@@ -132,17 +132,22 @@ def upsert_harvest(crawl: DataFrame, store: SearchStore, embedder: Embedder, str
     every harvested object: 'inserted', 'updated' or 'unchanged'.
     """
     content = ("data_type", "description")
-    first_item = F.min(F.struct("row_seq", *content, "source_ref"))
     skipped = checkpoint(skipped_tables(crawl))
-    harvested = harvest_items(crawl, strict, skipped).groupBy(*OBJECT_KEY).agg(first_item.alias("item"))
-    stored = store.contents().texts.groupBy(*OBJECT_KEY).agg(F.max(F.struct("text_id", *content)).alias("old"))
+    items = harvest_items(crawl, strict, skipped, keep_copies=True)
+    both = union_all(
+        items.select(*OBJECT_KEY, F.struct("row_seq", *content, "source_ref").alias("item")),
+        store.contents().texts.select(*OBJECT_KEY, F.struct("text_id", *content).alias("old")),
+        fill_missing=True,
+    )
+    # One shuffle drops the copies on either side and pairs what is left.
+    paired = both.groupBy(*OBJECT_KEY).agg(F.min("item").alias("item"), F.max("old").alias("old"))
 
     same_type, same_description = (F.col("item")[name].eqNullSafe(F.col("old")[name]) for name in content)
     action = (
         F.when(F.col("old").isNull(), "inserted").when(same_type & same_description, "unchanged").otherwise("updated")
     )
     matched = checkpoint(
-        lookup(harvested, stored, OBJECT_KEY).select(
+        paired.where(F.col("item").isNotNull()).select(
             *OBJECT_KEY, "item.*", "old.text_id", action.alias("action"), (~same_description).alias("needs_vector")
         )
     )

@@ -76,18 +76,19 @@ def skipped_tables(rows: DataFrame) -> DataFrame:
     return sightings(rows).where(F.col("status") != "ready").select(*SIGHTING_KEY, cause.alias("cause"))
 
 
-def stripped_cells(rows: DataFrame, characters: str = WHITE_SPACE) -> DataFrame:
-    """Each distinct row with its three cells stripped, null becoming empty."""
-    return rows.select(*SIGHTING_KEY, "row_seq", *(strip(cell, characters).alias(cell) for cell in CELLS)).distinct()
+def stripped_cells(rows: DataFrame, characters: str = WHITE_SPACE, keep_copies: bool = False) -> DataFrame:
+    """Each distinct row, or with ``keep_copies`` each row, with its three cells stripped, null becoming empty."""
+    stripped = rows.select(*SIGHTING_KEY, "row_seq", *(strip(cell, characters).alias(cell) for cell in CELLS))
+    return stripped if keep_copies else stripped.distinct()
 
 
-def declared_columns(rows: DataFrame) -> DataFrame:
+def declared_columns(rows: DataFrame, keep_copies: bool = False) -> DataFrame:
     """A table's own columns, stripped: the plain rows before the first blank row or section header."""
     plain = rows.where(is_plain())
     is_break = (or_empty("col_name") == "") | F.col("col_name").startswith("# ")
     breaks = plain.where(is_break).groupBy(*SIGHTING_KEY).agg(F.min("row_seq").alias("break_seq"))
     before_break = F.col("break_seq").isNull() | (F.col("row_seq") < F.col("break_seq"))
-    return stripped_cells(lookup(plain, breaks, SIGHTING_KEY).where(before_break))
+    return stripped_cells(lookup(plain, breaks, SIGHTING_KEY).where(before_break), keep_copies=keep_copies)
 
 
 def details_start() -> Column:

@@ -39,11 +39,11 @@ def comment_value() -> Column:
     return F.coalesce(non_empty("data_type"), non_empty("comment"))
 
 
-def clean_columns(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """The distinct plain rows that name a column, with their cells stripped."""
+def clean_columns(rows: DataFrame, strict: bool = False, keep_copies: bool = False) -> DataFrame:
+    """The plain rows that name a column, with their cells stripped; distinct unless ``keep_copies`` is set."""
     if strict:
-        return crawls.declared_columns(rows).where(_is_column_name(F.col("col_name")))
-    return crawls.stripped_cells(rows.where(is_column_row()), WHITE_SPACE_AND_SEPARATORS)
+        return crawls.declared_columns(rows, keep_copies).where(_is_column_name(F.col("col_name")))
+    return crawls.stripped_cells(rows.where(is_column_row()), WHITE_SPACE_AND_SEPARATORS, keep_copies)
 
 
 def table_comments(rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -86,15 +86,19 @@ def union_items(tables: DataFrame, columns: DataFrame) -> DataFrame:
     return union_all(tables, columns)
 
 
-def harvest_items(rows: DataFrame, strict: bool = False, skipped: DataFrame | None = None) -> DataFrame:
+def harvest_items(
+    rows: DataFrame, strict: bool = False, skipped: DataFrame | None = None, keep_copies: bool = False
+) -> DataFrame:
     """The items of all crawls in ``rows``. A table that failed either command gives none.
 
-    A job that has stored ``crawls.skipped_tables(rows)`` anyway can pass it in and save a scan.
+    A job that has stored ``crawls.skipped_tables(rows)`` anyway can pass it in and save a scan. One that
+    groups the items anyway can save a shuffle with ``keep_copies``: a repeated column row then repeats its item.
     """
     if skipped is None:
         statuses = rows.groupBy(*SIGHTING_KEY).agg(crawls.sighting_status().alias("status"))
         skipped = statuses.where(F.col("status") != "ready")
-    items = union_items(table_items(table_comments(rows, strict)), column_items(clean_columns(rows, strict)))
+    columns = clean_columns(rows, strict, keep_copies)
+    items = union_items(table_items(table_comments(rows, strict)), column_items(columns))
     return lookup(items, skipped.select(*SIGHTING_KEY), SIGHTING_KEY, "left_anti")
 
 

@@ -3,13 +3,14 @@
 import contextlib
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tablescout.session import build_session
 from tablescout.sources.tables import DECLARED_SCHEMAS
 from tests import awkward_tables
-from tests.support import rows_of, write_parquet
+from tests.support import plan_of, rows_of, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +58,19 @@ def many_partitions(configure):
     configure({"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of the frames that a test has ``written`` and ``checkpointed`` so far."""
+    seen, frame_type = SimpleNamespace(written=[], checkpointed=[]), type(spark.range(0))
+
+    def recording(action, into):
+        return lambda frame: into.append(plan_of(frame)) or action(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget, seen.written)))
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, seen.checkpointed))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

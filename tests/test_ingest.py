@@ -1,5 +1,7 @@
 """Payloads and harvests reach the store whole, once, and under rising ids."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,19 @@ def test_merging_embeds_only_new_and_changed_descriptions(spark, store):
     assert rows_of(store.contents().joined()) == merged
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_merging_pairs_repeated_and_unnamed_objects_in_one_shuffle(spark, store, plans, strict):
+    table = (3, "table", "bank", "core", "t", None, None, "core.t: Cədvəl", "describe_extended")
+    texts = [text_row(1, "Köhnə", column="a"), text_row(2, "Bir", column="a"), table, text_row(4, None, column="b")]
+    texts.append(text_row(5, table=None, column=None))
+    store.create(local_frame(spark, texts, schemas.OBJECT_TEXTS), local_frame(spark, [], schemas.TEXT_VECTORS))
+    rows = crawl(spark, ("a", "int", "Bir"), ("b", "int", "İki"), ("a", "int", "Sonra"), ("c", None, None))
+    actions = rows_of(ingest.upsert_harvest(rows.union(rows), store, EMBEDDER, strict))
+    assert actions == [(2, "unchanged"), (3, "unchanged"), (4, "updated"), (6, "inserted")]
+    assert rows_of(store.contents().texts, "text_id") == [(n,) for n in range(1, 7)]
+    assert len(re.findall(r"Exchange hashpartitioning.*col(umn)?_name#", "\n".join(plans.checkpointed))) == 1
+
+
 class StopsAfter:
     """An embedder whose job is stopped after some steps."""
 
