@@ -11,7 +11,7 @@ from tablescout.models.embedding import Embedder, embed_texts
 from tablescout.operators.constraints import is_accepted
 from tablescout.operators.crawls import skipped_tables
 from tablescout.operators.items import harvest_items
-from tablescout.operators.joins import lookup, union_all, unseen
+from tablescout.operators.joins import broadcast_if_few, lookup, union_all, unseen
 from tablescout.operators.numbering import assign_ids
 from tablescout.operators.payloads import accepted_count, accepted_items, parse_payloads
 from tablescout.schemas import (
@@ -133,7 +133,7 @@ def upsert_harvest(crawl: DataFrame, store: SearchStore, embedder: Embedder, str
     """
     content = ("data_type", "description")
     skipped = checkpoint(skipped_tables(crawl))
-    items = harvest_items(crawl, strict, skipped, keep_copies=True)
+    items = harvest_items(crawl, strict, broadcast_if_few(skipped), keep_copies=True)
     both = union_all(
         items.select(*OBJECT_KEY, F.struct("row_seq", *content, "source_ref").alias("item")),
         store.contents().texts.select(*OBJECT_KEY, F.struct("text_id", *content).alias("old")),

@@ -12,6 +12,8 @@ from tablescout.session import avoid_union_defect, collect_bounded, estimated_by
 
 MAX_NARROWING_KEYS = 1_000_000
 BYTES_WORTH_NARROWING = 64 << 20
+# So many keys of several names each make a hash table of a few tens of megabytes, less than a join's sort takes.
+MAX_BROADCAST_KEYS = 200_000
 
 
 def union_all(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:
@@ -32,6 +34,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Checkpointed ``keys``, marked for a broadcast if a count shows them to be few.
+
+    The optimizer sizes a checkpoint by its source, and learns better only once the other side is shuffled.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows of ``table`` whose non-null keys are in ``wanted``, ahead of a join between the two.
 

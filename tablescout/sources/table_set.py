@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablescout.operators.joins import lookup, narrow_to, union_all
-from tablescout.session import checkpoint, local_frame, run_together
+from tablescout.operators.joins import broadcast_if_few, lookup, narrow_to, union_all
+from tablescout.session import checkpoint, local_frame, overriding, run_together
 from tablescout.sources import files
 
 DAY_WRITTEN = "current_date()"
 # A partition that a stream has scattered over more folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 64
+# A task writes to this many partitions side by side, without sorting its rows.
+MAX_PARTITIONS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -156,7 +158,10 @@ class Transaction:
                 step()
 
         pending, self._pending = self._pending, defaultdict(list)
-        run_together(self._tables.spark, (partial(in_turn, steps) for steps in pending.values()))
+        spark = self._tables.spark
+        # Spark falls back on a sort as soon as it has opened this many files.
+        with overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": MAX_PARTITIONS_PER_TASK + 1}):
+            run_together(spark, (partial(in_turn, steps) for steps in pending.values()))
 
     def _add(self, table: Table, rows: DataFrame, replacing: bool = False, tasks: int | None = None) -> None:
         added = self._write(table, rows, tasks)
@@ -172,21 +177,27 @@ class Transaction:
         if not self.folders.get(table.name):
             return
         stored = narrow_to(self._tables.scan(table, self.folders[table.name]), keys, table.key)
-        holding = lookup(stored, keys, table.key, "left_semi").select("_folder").distinct()
-        if touched := [folder for (folder,) in holding.collect()]:
-            self._rewrite(table, touched, lookup(self._tables.scan(table, touched), keys, table.key, "left_anti"))
+        held = checkpoint(lookup(stored, keys, table.key, "left_semi").select(*table.key, "_folder"))
+        if touched := [folder for (folder,) in held.select("_folder").distinct().collect()]:
+            leaving = broadcast_if_few(held.drop("_folder"))
+            staying = lookup(self._tables.scan(table, touched), leaving, table.key, "left_anti")
+            self._rewrite(table, touched, staying, in_place=True)
 
-    def _rewrite(self, table: Table, folders: Sequence[str], rows: DataFrame) -> None:
-        self.folders[table.name] = sorted(set(self.folders[table.name]) - set(folders)) + self._write(table, rows)
+    def _rewrite(self, table: Table, folders: Sequence[str], rows: DataFrame, in_place: bool = False) -> None:
+        rewritten = self._write(table, rows, in_place=in_place)
+        self.folders[table.name] = sorted(set(self.folders[table.name]) - set(folders)) + rewritten
 
-    def _write(self, table: Table, rows: DataFrame, tasks: int | None = None) -> list[str]:
-        """Write rows to new partition folders, and return those."""
+    def _write(self, table: Table, rows: DataFrame, tasks: int | None = None, in_place: bool = False) -> list[str]:
+        """Write rows to new partition folders, and return those.
+
+        With ``in_place`` each task writes the rows that it holds, unless that would scatter them over many files.
+        """
         folder = f"{table.name}/write={uuid.uuid4()}"
         column = table.partition_by if table.partition_by in table.schema.names else "part"
         rows = rows.select(*table.schema.names).withColumn(column, F.expr(table.partition_by))
         if tasks:
             rows = rows.repartitionByRange(tasks, column, *table.key)
-        elif table.partition_by != DAY_WRITTEN:
+        elif table.partition_by != DAY_WRITTEN and (not in_place or _is_scattered(rows, column)):
             # Rebalancing gathers each partition's rows but splits one that is too large for a task.
             rows = rows.hint("rebalance", column)
         path = f"{self._tables.path}/{folder}"
@@ -196,3 +207,9 @@ class Transaction:
     def _record(self, table: Table, folders: list[str]) -> None:
         self.folders.setdefault(table.name, []).extend(folders)
         self._added[table.name].extend(folders)
+
+
+def _is_scattered(rows: DataFrame, column: str) -> bool:
+    """Whether some task holds rows of more partitions than it can write side by side."""
+    pieces = rows.select(F.spark_partition_id().alias("task"), column).distinct()
+    return not pieces.groupBy("task").count().where(F.col("count") > MAX_PARTITIONS_PER_TASK).isEmpty()

@@ -7,6 +7,7 @@ import pytest
 
 from tablescout import schemas
 from tablescout.jobs import maintenance
+from tablescout.operators import joins
 from tablescout.operators.crawls import latest_crawl
 from tablescout.plans.inputs import filled_store
 from tablescout.schemas import INT, STRING, record
@@ -15,7 +16,7 @@ from tablescout.sources import table_set
 from tablescout.sources.store import ConstraintError, SearchStore
 from tablescout.sources.table_set import Table, TableSet
 from tablescout.sources.tables import read_table
-from tests.support import plan_of, rows_of, text_row, vectors_frame
+from tests.support import plan_of, rows_of, text_row, vectors_frame, write_parquet
 
 COUNTS = Table("counts", record(name=STRING, n=INT), key=("name",), partition_by="n")
 
@@ -72,6 +73,29 @@ class TestTableSet:
         assert sorted(folder.split("/")[-1] for folder in tables.folders["counts"]) == ["n=1", "n=2", "n=3"]
         assert tables.unused_folders() == [str(tmp_path / touched), str(tmp_path / emptied)]
 
+    @pytest.mark.parametrize("max_keys", [3, 2])
+    def test_rows_that_stay_are_shuffled_only_if_many_go(
+        self, spark, tmp_path, configure, plans, monkeypatch, max_keys
+    ):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_keys, raising=False)
+        tables = TableSet(spark, str(tmp_path))
+        change_counts(tables, "append", ("a", 1), ("a", 2), (None, 1), ("b", 1), ("b", 1), ("", 2))
+        change_counts(tables, "upsert", ("a", 3), (None, 3), ("c", 3), ("d", None))
+        assert rows_of(tables.read(COUNTS)) == [("", 2), ("a", 3), ("b", 1), ("b", 1), ("c", 3), ("d", None), (None, 3)]
+        rewrite = plans.written[-1]
+        assert ("BroadcastExchange" in rewrite, "Exchange hashpartitioning" in rewrite) == (max_keys > 2, max_keys < 3)
+
+    def test_a_file_that_spans_many_partitions_is_gathered_when_it_is_rewritten(self, spark, tmp_path, plans):
+        rows = [(f"name {n:02}", n) for n in range(12)]
+        write_parquet(tmp_path / "export.parquet", rows, COUNTS.schema)
+        tables = TableSet(spark, str(tmp_path / "tables"))
+        with tables.transaction() as change:
+            change.link(COUNTS, str(tmp_path / "export.parquet"))
+        change_counts(tables, "delete", rows[0])
+        assert rows_of(tables.read(COUNTS)) == rows[1:]
+        assert "REBALANCE" in plans.written[-1]
+
     def test_a_stop_after_rewriting_a_partition_publishes_nothing(self, spark, tmp_path):
         tables = TableSet(spark, str(tmp_path))
         change_counts(tables, "append", ("a", 1), ("b", 1))
