@@ -94,8 +94,8 @@ class SearchStore:
         Their ids are unique and new by construction, so checking them needs no shuffle.
         """
         with self.tables.transaction() as change:
-            change.append(TEXTS, _with_origin(items))
-            change.append(VECTORS, items)
+            change.append(TEXTS, _with_origin(items), in_place=True)
+            change.append(VECTORS, items, in_place=True)
             yield change
             self._conclude(change, change.written(VECTORS).withColumn("fault", vector_fault(self.dims)), "fault")
 

@@ -122,9 +122,12 @@ class Transaction:
         self._added: dict[str, list[str]] = defaultdict(list)
         self._pending: dict[str, list[Callable]] = defaultdict(list)
 
-    def append(self, table: Table, rows: DataFrame, tasks: int | None = None) -> None:
-        """Add rows. ``tasks`` says how many share the write, for rows that cost more than their bytes suggest."""
-        self._pending[table.name].append(partial(self._add, table, rows, tasks=tasks))
+    def append(self, table: Table, rows: DataFrame, tasks: int | None = None, in_place: bool = False) -> None:
+        """Add rows. ``tasks`` says how many share the write, for rows that cost more than their bytes suggest.
+
+        ``in_place`` saves the shuffle for rows that are already in the order of their partitions.
+        """
+        self._pending[table.name].append(partial(self._add, table, rows, tasks=tasks, in_place=in_place))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add rows in place of all earlier rows with the same keys."""
@@ -163,8 +166,10 @@ class Transaction:
         with overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": MAX_PARTITIONS_PER_TASK + 1}):
             run_together(spark, (partial(in_turn, steps) for steps in pending.values()))
 
-    def _add(self, table: Table, rows: DataFrame, replacing: bool = False, tasks: int | None = None) -> None:
-        added = self._write(table, rows, tasks)
+    def _add(
+        self, table: Table, rows: DataFrame, replacing: bool = False, tasks: int | None = None, in_place: bool = False
+    ) -> None:
+        added = self._write(table, rows, tasks, in_place)
         if replacing and added:
             self._remove(table, self._tables.scan(table, added).select(*table.key))
         partitions = {folder: folder.rpartition("/")[2] for folder in self.folders.get(table.name, [])}

@@ -37,6 +37,18 @@ def test_ids_continue_and_only_a_repeated_payload_id_is_skipped(spark, store):
     assert rows_of(store.tables.read(ingest.RECEIPTS)) == [(1, "stored", 2), (2, "stored", 0), (3, "stored", 2)]
 
 
+def test_numbered_items_are_written_to_their_id_ranges_without_another_shuffle(spark, store, plans):
+    with store.tables.transaction() as change:
+        change.properties["last_id"] = 999_998
+    bodies = [payload(item("a"), item("")), None, payload(), payload(item("a"))]
+    ingest.ingest(requests_frame(spark, bodies), store, EMBEDDER)
+    stored = rows_of(store.contents().joined(), "text_id", "payload_id", "description")
+    assert stored == [(999_999, 1, "a"), (1_000_000, 1, ""), (1_000_001, 4, "a")]
+    for name in ("texts", "vectors"):
+        assert [folder.rpartition("/")[2] for folder in store.tables.folders[name]] == ["part=0", "part=1"]
+    assert plans.written and not any("Exchange" in plan for plan in plans.written)
+
+
 def test_failed_payloads_leave_nothing_but_their_cause_and_can_be_retried(spark, store):
     bodies = [payload(item("a"), item("too long")), payload(item("b")), payload(item("c"), item(None))]
     ingest.ingest(requests_frame(spark, bodies), store, LengthLimited(EMBEDDER, max_chars=3))
