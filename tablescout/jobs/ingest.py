@@ -11,7 +11,7 @@ from tablescout.models.embedding import Embedder, embed_texts
 from tablescout.operators.constraints import is_accepted
 from tablescout.operators.crawls import skipped_tables
 from tablescout.operators.items import harvest_items
-from tablescout.operators.joins import broadcast_if_few, lookup, union_all, unseen
+from tablescout.operators.joins import broadcast_if_few, lookup, union_all, unseen, without_copies
 from tablescout.operators.numbering import assign_ids
 from tablescout.operators.payloads import accepted_count, accepted_items, parse_payloads
 from tablescout.schemas import (
@@ -58,8 +58,8 @@ def ingest(requests: DataFrame, store: SearchStore, embedder: Embedder) -> None:
     if the model fails on one of its items. Receipts are published together with the texts, so a
     ``payload_id`` that comes again is skipped, unless it was rolled back.
     """
-    fresh = unseen(requests.select(*INGEST_REQUESTS.names), _settled(store), "payload_id")
-    fresh = spread(fresh, "payload_id").distinct()
+    requests = spread(requests.select(*INGEST_REQUESTS.names), "payload_id", unless_split=True)
+    fresh = unseen(without_copies(requests, "payload_id"), _settled(store), "payload_id")
     payloads = checkpoint(parse_payloads(fresh).withColumn("body", F.when(~is_accepted(), F.col("body"))))
     items = _embedded(assign_ids(accepted_items(payloads), ARRIVAL_ORDER, store.last_id), embedder)
 

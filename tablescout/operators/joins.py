@@ -64,6 +64,21 @@ def unseen(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return rows.join(narrow_to(history.select(key), rows, [key]), key, "left_anti")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows, for wide rows whose ``key`` seldom repeats.
+
+    The keys are counted first. If few repeat, only their rows are shuffled.
+    """
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    few = collect_bounded(repeated, MAX_BROADCAST_KEYS)
+    if few is None:
+        return rows.distinct()
+    if not few.num_rows:
+        return rows
+    keys = F.broadcast(rows.sparkSession.createDataFrame(few, repeated.schema))
+    return union_all(lookup(rows, keys, [key], "left_anti"), lookup(rows, keys, [key], "left_semi").distinct())
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str = "rank"
 ) -> DataFrame:

@@ -129,15 +129,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str, unless_split: bool = False) -> DataFrame:
     """Share a small input among the cores ahead of costly per-row work. A large one is left alone.
 
     Spark sizes tasks by bytes, so it would give a few megabytes to one task however long they take.
+    ``unless_split`` also leaves alone an input that lies in so many files that its scan is shared anyway.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _BYTES_PER_SCAN_TASK else rows
+    if tasks <= 1 or size >= cores * _BYTES_PER_SCAN_TASK or (unless_split and len(rows.inputFiles()) >= tasks):
+        return rows
+    return rows.repartition(tasks, key)
 
 
 def collect_bounded(rows: DataFrame, max_rows: int) -> pa.Table | None:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tablescout import schemas
 from tablescout.jobs import harvest, ingest, reembed
 from tablescout.models.embedding import HashingEmbedder, LengthLimited
+from tablescout.operators import joins
 from tablescout.session import local_frame
 from tablescout.sources.store import VECTORS, ConstraintError, SearchStore
 from tablescout.sources.table_set import TableSet
-from tests.support import described, failing, item, payload, requests_frame, rows_of, text_row
+from tests.support import described, failing, item, payload, requests_frame, rows_of, text_row, write_parquet
 
 EMBEDDER = HashingEmbedder(8)
 
@@ -49,6 +50,18 @@ def test_numbered_items_are_written_to_their_id_ranges_without_another_shuffle(s
     assert plans.written and not any("Exchange" in plan for plan in plans.written)
 
 
+@pytest.mark.parametrize("max_keys", [3, 2])
+def test_only_repeated_payloads_are_shuffled_unless_many_repeat(spark, store, tmp_path, plans, monkeypatch, max_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_keys, raising=False)
+    first, second, third = requests_frame(spark, [payload(item(text)) for text in "abc"]).collect()
+    rows = [first, *[second] * 20, third, (*third[:2], None), *[(None, first[1], None)] * 2]
+    write_parquet(tmp_path / "log.parquet", rows, schemas.INGEST_REQUESTS)
+    ingest.ingest(spark.read.parquet(str(tmp_path / "log.parquet")), store, EMBEDDER)
+    assert rows_of(store.contents().texts, "text_id", "description") == [(1, "a"), (2, "b"), (3, "c")]
+    assert rows_of(store.tables.read(ingest.FAILED_PAYLOADS), "payload_id") == [(3,), (None,)]
+    assert ("LeftSemi" in plans.checkpointed[0].partition("Exchange hashpartitioning")[2]) == (max_keys > 2)
+
+
 def test_failed_payloads_leave_nothing_but_their_cause_and_can_be_retried(spark, store):
     bodies = [payload(item("a"), item("too long")), payload(item("b")), payload(item("c"), item(None))]
     ingest.ingest(requests_frame(spark, bodies), store, LengthLimited(EMBEDDER, max_chars=3))

@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablescout.session import batches_of, collect_bounded, run_together, shared_folder, work_folder
+from tablescout import session
+from tablescout.session import batches_of, collect_bounded, run_together, shared_folder, spread, work_folder
+from tests.support import plan_of
 
 
 def session_without_a_shared_folder(master):
@@ -42,3 +44,12 @@ def test_batches_are_only_ever_made_smaller_and_only_within_the_block(spark, con
         assert (spark.conf.get(parquet), spark.conf.get(arrow)) == ("50", "10")
         raise KeyboardInterrupt
     assert (spark.conf.get(parquet, None), spark.conf.get(arrow)) == (None, "10")
+
+
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_an_input_with_a_file_for_each_core_need_not_be_spread(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(session, "_BYTES_WORTH_A_TASK", 1)
+    spark.range(8, numPartitions=n_files).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert "Exchange" in plan_of(spread(rows, "id"))
+    assert ("Exchange" in plan_of(spread(rows, "id", unless_split=True))) == (n_files == 1)
